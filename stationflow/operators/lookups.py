@@ -1,0 +1,70 @@
+"""Look up the records of each level of the feed: stations, counties, offices and observations."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from stationflow.functions.times import Moment, parse_instant
+from stationflow.operators.headers import conform_to_header
+from stationflow.operators.keys import require_station_ids
+from stationflow.operators.limits import States, per_station_limit, station_limit, time_range_filter
+from stationflow.operators.records import REJECT_COLUMNS, records_of, rejects_of, unpack_responses
+from stationflow.schemas import COUNTY, OBSERVATION, OFFICE, STATION, Entity
+from stationflow.sources.feeds import Feed
+from stationflow.sources.request_table import observation_params
+from stationflow.storage import materialize
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """What a lookup found.
+
+    Attributes:
+        records: The chosen records: ``run_ts, request_key, response_id, pos`` and the entity's header.
+        candidates: The same before any limit, which is cheaper to ask whether a run found anything.
+        rejects: The failed responses, malformed bodies and unusable elements.
+    """
+
+    records: DataFrame
+    candidates: DataFrame
+    rejects: DataFrame
+
+
+def station_listing(feed: Feed, states: States = None, limit: int | None = None, run_ts: Moment | None = None) -> Lookup:
+    """The stations of ``states``, at most ``limit`` per run."""
+    stations, rejects = _read(feed.listing(run_ts, states, limit), STATION)
+    return Lookup(station_limit(stations, limit), stations, rejects)
+
+
+def county_lookup(county_ids: DataFrame, feed: Feed) -> Lookup:
+    """The record of each county id. An id that fails or is unknown adds no row."""
+    counties, rejects = _read(feed.lookup(COUNTY, county_ids, {}), COUNTY)
+    return Lookup(counties, counties, rejects)
+
+
+def office_lookup(office_ids: DataFrame, feed: Feed) -> Lookup:
+    """The record of each forecast office id. An id that fails or is unknown adds no row."""
+    offices, rejects = _read(feed.lookup(OFFICE, office_ids, {}), OFFICE)
+    return Lookup(offices, offices, rejects)
+
+
+def observation_lookup(
+    station_ids: DataFrame, feed: Feed, start: Moment | None = None, end: Moment | None = None, limit: int | None = None
+) -> Lookup:
+    """Each station's newest ``limit`` observations between the bounds, with their ``observationTime``.
+
+    The bounds may be expressions of ``run_ts``. Raises ``NoStationIds`` if there are no ids.
+    """
+    require_station_ids(station_ids)
+    found, rejects = _read(feed.lookup(OBSERVATION, station_ids, observation_params(start, end, limit)), OBSERVATION)
+    in_range = time_range_filter(found.withColumn("observationTime", parse_instant("timestamp")), start, end)
+    return Lookup(per_station_limit(in_range, limit), in_range, rejects)
+
+
+def _read(responses: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
+    """Records and rejects. Bodies are parsed once and stored, because several steps read the outcome."""
+    unpacked = unpack_responses(responses).select(*REJECT_COLUMNS, "record")
+    stored = materialize(conform_to_header(unpacked, entity.header), entity.folder)
+    return records_of(stored).drop("url", "status", "reason"), rejects_of(stored)
