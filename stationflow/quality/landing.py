@@ -87,12 +87,14 @@ def find_orphans(observations: DataFrame, stations: DataFrame, counties: DataFra
         ("station_county", stations, id_from_url("county", COUNTY.id_width), counties.select("id")),
         ("county_office", counties, id_from_url("forecastOffice", OFFICE.id_width), offices.select("id")),
     )
+    # Spark would move an anti join before the counting, where a hot id still has all its rows.
     return union_batches(
         *(
-            rows.groupBy(F.lit(name).alias("link"), linked_id.alias("missing_id"))
+            rows.groupBy(linked_id.alias("missing_id"))
             .agg(F.count("*").alias("referring_rows"))
-            .dropna()
-            .join(targets.toDF("missing_id").distinct(), "missing_id", "left_anti")
+            .join(targets.toDF("target").distinct(), F.col("missing_id") == F.col("target"), "left")
+            .where(F.col("missing_id").isNotNull() & F.col("target").isNull())
+            .select(F.lit(name).alias("link"), "missing_id", "referring_rows")
             for name, rows, linked_id, targets in links
         )
     )
