@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stationflow.functions.columns import as_column, bind
+from stationflow.functions.columns import as_column, bind, empty_to_null
 from stationflow.functions.json_text import json_number, parse_whole
 from stationflow.schemas import ADDRESS_PARTS, QUALITY_FLAGS, Quantity
 
@@ -26,32 +26,26 @@ _IN_BRACES = r"(?s)\A\s*+\{.*\}\s*+\z"
 _SPELLED_AS_JSON = r"""\A(?:"(?:[^"\\]++|\\["\\/bfnrtu])*+"|[^'"NTF]++)*+\z"""
 _BARE_WORD_OR_REST = rf"""(?s)[A-Za-z]++|(?:{_QUOTED}|[^'"A-Za-z]++)++|."""
 _ESCAPE_OR_REST = r"(?s)[^\\]++|\\U0000|\\U(?:000\p{XDigit}|0010)\p{XDigit}{4}|\\.?"
-
-# Flat objects whose texts hold no space, quote or escape, so that plain replacing is safe.
-_PLAIN_DICT = rf"\A\{{(?:'\w++': (?:'[\w:.]*+'|{_NUMBER}|None|True|False)(?:, (?=')|\}}\z))++\z"
-_PLAIN_JSON = rf'\A\{{(?:"\w++":(?:"[\w:.]*+"|{_NUMBER}|null|true|false)(?:,(?=")|\}}\z))++\z'
-_PLAIN_REPLACEMENTS = {" None": "null", " True": "true", " False": "false", " ": "", "'": '"'}
-
+_LAST_PLAIN_VALUE = rf"""\A.*['"]value['"]: ?+({_NUMBER})?+"""
+_KEYWORDS = {"None": "null", "True": "true", "False": "false"}
 _SPELLINGS = (repr, partial(json.dumps, separators=(",", ":")))
 
 
 def parse_cell(cell: Column | str, value_type: str) -> Column:
     """A well-formed cell as a value of the Spark type ``value_type``; any other cell gives null."""
     cell = as_column(cell)
-    text = (
-        F.when(cell.rlike(_SPELLED_AS_JSON), cell)
-        .when(cell.rlike(_PLAIN_DICT), _plain_dict_to_json(cell))
-        .otherwise(_respell(cell))
-    )
+    text = F.when(cell.rlike(_SPELLED_AS_JSON), cell).otherwise(_respell(cell))
     return F.when(cell.rlike(_IN_BRACES), parse_whole(text, value_type, single_quotes=True))
 
 
 def cell_to_json(cell: Column | str) -> Column:
-    """A well-formed cell as compact, strict JSON of equal content; otherwise null."""
+    """A well-formed cell as strict JSON of equal content; otherwise null. Converting again changes nothing."""
     cell = as_column(cell)
+    double_quoted = F.replace(cell, F.lit("'"), F.lit('"'))
     return (
-        F.when(cell.rlike(_PLAIN_DICT), _plain_dict_to_json(cell))
-        .when(cell.rlike(_PLAIN_JSON), cell)
+        F.when(cell.rlike(_plain("'")), double_quoted)
+        .when(cell.rlike(_plain('"', *_KEYWORDS.values())), cell)
+        .when(cell.rlike(_plain("'", "(?<= )None")), F.replace(double_quoted, F.lit(" None"), F.lit(" null")))
         .otherwise(parse_cell(cell, "string"))
     )
 
@@ -64,7 +58,12 @@ def parse_address(cell: Column | str) -> Column:
 def reading(cell: Column | str, quantity: Quantity) -> Column:
     """The unquoted number under ``value`` in a well-formed cell, otherwise null. Units are ignored."""
     cell = as_column(cell)
-    return _when_usual(cell, quantity, lambda value: value).otherwise(_parse_any_quantity(cell)["value"])
+    is_plain = cell.rlike("|".join([_plain("'", *_KEYWORDS), _plain('"', *_KEYWORDS.values())]))
+    return (
+        _when_usual(cell, quantity, lambda value: value)
+        .when(is_plain, empty_to_null(F.regexp_extract(cell, _LAST_PLAIN_VALUE, 1)).cast("double"))
+        .otherwise(_parse_any_quantity(cell)["value"])
+    )
 
 
 def parse_quantity(cell: Column | str, quantity: Quantity) -> Column:
@@ -89,7 +88,7 @@ def _parse_any_quantity(cell: Column) -> Column:
 def _when_usual(cell: Column, quantity: Quantity, result: Callable[[Column], Column]) -> Column:
     """An open conditional that gives ``result(value)`` for cells in one of the quantity's usual layouts."""
     text = _text_between_usual_ends(cell, quantity)
-    blank = text.isin("None", "null")
+    blank = text == F.when(cell.startswith("{'"), "None").otherwise("null")
     # Naming the text twice in the first condition makes Spark compute it once for all branches.
     return F.when(text.rlike(rf"\A{_NUMBER}\z") | blank, result(F.when(~blank, text.cast("double"))))
 
@@ -109,10 +108,10 @@ def _text_between_usual_ends(cell: Column, quantity: Quantity) -> Column:
     return F.coalesce(*candidates).cast("string")
 
 
-def _plain_dict_to_json(cell: Column) -> Column:
-    for old, new in _PLAIN_REPLACEMENTS.items():
-        cell = F.replace(cell, F.lit(old), F.lit(new))
-    return cell
+def _plain(quote: str, *keywords: str) -> str:
+    """The pattern of a flat object whose texts hold no space, quote or escape, so that it needs no real parser."""
+    value = "|".join([rf"{quote}[\w:.]*+{quote}", _NUMBER, *keywords])
+    return rf"\A\{{(?:{quote}\w++{quote}: ?+(?:{value})(?:, ?+(?={quote})|\}}\z))++\z"
 
 
 def _respell(text: Column) -> Column:

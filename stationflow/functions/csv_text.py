@@ -28,5 +28,6 @@ def raw_cells(row: Column) -> Column:
 
 def unquote(cell: Column) -> Column:
     """The content of a raw CSV cell: outer quotes removed and doubled quotes made single."""
-    inner = F.regexp_replace(cell, rf'\A"({_INSIDE_QUOTES})"?+', "$1")
+    closed = F.substring(cell.cast("binary"), 2, F.octet_length(cell) - 2).cast("string")
+    inner = F.when(cell.endswith('"'), closed).otherwise(F.regexp_replace(cell, rf'\A"({_INSIDE_QUOTES})"?+', "$1"))
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

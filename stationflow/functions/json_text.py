@@ -34,16 +34,21 @@ def is_json_object(text: Column) -> Column:
     return parse_whole(text, "struct<unread: string>").isNotNull()
 
 
-def json_kind(json_text: Column) -> Column:
-    """The kind of a compact JSON value: string, object, array, boolean, number, or empty for null."""
-    first = F.substring(json_text, 1, 1)
+def is_json_string(value: Column) -> Column:
+    """Whether a variant is a string. Only strings convert to bytes, and asking costs less than naming the type."""
+    return value.try_cast("binary").isNotNull()
+
+
+def json_kind(value: Column) -> Column:
+    """The kind of a variant: string, object, array, boolean or number; empty for JSON null, missing for no value."""
     return (
-        F.when(first == '"', "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first != "n", "number")
-        .otherwise("empty")
+        F.when(value.isNull(), "missing")
+        .when(F.is_variant_null(value), "empty")
+        .when(value.try_cast("struct<unread: string>").isNotNull(), "object")
+        .when(is_json_string(value), "string")
+        .when(F.schema_of_variant(value).startswith("ARRAY"), "array")
+        .when(json_boolean(value).isNotNull(), "boolean")
+        .otherwise("number")
     )
 
 

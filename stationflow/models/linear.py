@@ -14,6 +14,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.storage import materialize
+
 # A light ridge penalty keeps constant or duplicate features from making the fit singular.
 _RIDGE = 1e-3
 # Weights are rounded so that the order in which tasks add up their sums leaves no trace.
@@ -35,17 +37,23 @@ def fit_linear(training: DataFrame, features: Sequence[Column], target: Column)
 
 
 def fit_logistic(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The probability that the boolean ``label`` is true. It is 0.5 if there is nothing to learn from."""
-    examples = _examples(training, features, label)
+    """The probability that the boolean ``label`` is true. It is 0.5 if there is nothing to learn from.
+
+    Equal examples are counted first. With features that take few values, the data is so read once,
+    and the iterations run over a small table of counts.
+    """
+    columns = [_filled(feature).alias(f"x{place}") for place, feature in enumerate(features)]
+    counts = materialize(training.groupBy(*columns, label.alias("label")).count(), "examples")
+    examples = _examples(counts, [F.col(name) for name in counts.columns[: len(features)]], F.col("label"), "count")
     if examples.isEmpty():
         return F.lit(0.5)
-    model = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=25, tol=1e-4).fit(examples)
+    model = LogisticRegression(family="binomial", weightCol="count", regParam=_RIDGE, tol=1e-4).fit(examples)
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 
 
-def _examples(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+def _examples(rows: DataFrame, features: Sequence[Column], label: Column, *keep: str) -> DataFrame:
     vector = array_to_vector(F.array(*map(_filled, features)))
-    return rows.where(label.isNotNull()).select(vector.alias("features"), label.cast("double").alias("label"))
+    return rows.where(label.isNotNull()).select(vector.alias("features"), label.cast("double").alias("label"), *keep)
 
 
 def _weighted_sum(features: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:

@@ -13,7 +13,7 @@ from stationflow.models.humidity import impute_humidity
 from stationflow.models.suspects import score_temperatures
 from stationflow.schemas import HUMIDITY, OBSERVATION, TEMPERATURE, WEATHER
 
-# Models learn from the UTC days before this one; the rest is held out to judge them by.
+# Models learn from the UTC days before this one; the rest is held out to measure their error.
 FIRST_HELD_OUT_DAY = date(2025, 7, 8)
 
 

@@ -60,5 +60,5 @@ def score_temperatures(landed: DataFrame, train_before: Moment) -> DataFrame:
 
 
 def _ramps(difference: Column) -> list[Column]:
-    """Features that rise from 0 to 1 across each step, so that an absurd value weighs no more than a large one."""
-    return [clamp((difference - low) / (high - low), 0.0, 1.0) for low, high in _STEPS]
+    """Features that count the whole degrees within each step, so an absurd value weighs no more than a large one."""
+    return [F.rint(clamp(difference, low, high)) - low for low, high in _STEPS]

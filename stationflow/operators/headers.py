@@ -19,10 +19,10 @@ def arrival_order() -> Column:
     return F.struct("request_key", "response_id", "pos")
 
 
-def header_discovery(records: DataFrame, keys: Sequence[str] = ("run_ts",)) -> DataFrame:
+def header_discovery(json_records: DataFrame, keys: Sequence[str] = ("run_ts",)) -> DataFrame:
     """Per group of records, the ``header``: the field names of its first record, in document order."""
-    names = records.select(*keys, arrival_order().alias("arrival"), F.map_keys("record").alias("names"))
-    return names.groupBy(*keys).agg(F.array_distinct(F.min_by("names", "arrival")).alias("header"))
+    first = json_records.groupBy(*keys).agg(F.min_by("record", arrival_order()).alias("record"))
+    return first.select(*keys, F.array_distinct(F.json_object_keys("record")).alias("header"))
 
 
 def stamped_header(header: Column | str) -> Column:
@@ -43,32 +43,22 @@ def ingestion_stamp(rows: DataFrame, run_ts: Moment) -> DataFrame:
     return rows.withColumn("_stamp", stamp).drop(STAMP).withColumnRenamed("_stamp", STAMP)
 
 
-def describe_fields(typed_records: DataFrame) -> DataFrame:
-    """Turn typed records into text records, with each field's JSON kind in the map ``kinds``."""
+def with_fields(json_records: DataFrame) -> DataFrame:
+    """Turn records from JSON text into maps from field name to text."""
+    return json_records.withColumn("record", F.from_json("record", "map<string, string>"))
 
-    def described(_: Column, value: Column) -> Column:
-        return bind(
-            F.to_json(value),
-            lambda text: F.struct(
-                json_kind(text).alias("kind"),
-                F.when(text.startswith("{"), text).otherwise(value.cast("string")).alias("text"),
-            ),
-        )
 
-    fields = typed_records.withColumn("record", F.transform_values("record", described))
-    names, values = F.map_keys("record"), F.map_values("record")
-    return fields.withColumns(
-        {"kinds": F.map_from_arrays(names, values["kind"]), "record": F.map_from_arrays(names, values["text"])}
-    )
-
-
-def header_cells(described: DataFrame, headers: DataFrame) -> DataFrame:
+def header_cells(json_records: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per record and column of its run's header: the kind of value there and, for a string, its text."""
-    cells = join_lookup(described, headers, "run_ts").withColumn("column_name", F.explode("header"))
-    name = F.col("column_name")
-    kind = F.coalesce(F.col("kinds")[name], F.lit("missing"))
-    text = F.when(kind == "string", F.col("record")[name])
-    return cells.select("response_id", "pos", name, kind.alias("kind"), text.alias("text_value"))
+    values = bind(
+        F.from_json("record", "map<string, variant>"),
+        lambda fields: F.map_from_arrays("header", F.transform("header", lambda name: fields[name])),
+    )
+    cells = join_lookup(json_records, headers, "run_ts").select(
+        "response_id", "pos", F.explode(values).alias("column_name", "value")
+    )
+    text = F.when(F.col("kind") == "string", F.col("value").cast("string"))
+    return cells.withColumn("kind", json_kind(F.col("value"))).withColumn("text_value", text).drop("value")
 
 
 def _distinct_names(names: Sequence[str]) -> list[str]:

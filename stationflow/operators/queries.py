@@ -39,20 +39,20 @@ def feature_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all stored responses, whatever the shape of their bodies, as JSON text."""
     responses = FeedExport(spark, data_dir).responses_by_endpoint(*ENTITIES)
-    return records.read_records(responses, records.TYPED_RECORD).select(
+    return records.read_records(responses, as_json=True).select(
         "endpoint",
         "response_id",
         "pos",
         "request_key",
         "unwrapped",
-        F.array_join(F.map_keys("record"), ",").alias("field_names"),
-        F.to_json("record").alias("record"),
+        F.array_join(F.json_object_keys("record"), ",").alias("field_names"),
+        "record",
     )
 
 
 def header_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each run would land for each endpoint: its first record's fields, then the stamp."""
-    found = records.read_records(FeedExport(spark, data_dir).responses_by_endpoint(*ENTITIES))
+    found = records.read_records(FeedExport(spark, data_dir).responses_by_endpoint(*ENTITIES), as_json=True)
     columns = F.posexplode(headers.stamped_header("header")).alias("column_pos", "column_name")
     return headers.header_discovery(found, ["endpoint", "run_ts"]).select("endpoint", "run_ts", columns)
 

@@ -7,18 +7,15 @@ All of this is decided within the response's own row, so unpacking needs no shuf
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.columns import bind
-from stationflow.functions.json_text import is_json_object, parse_whole
+from stationflow.functions.json_text import is_json_object, is_json_string, parse_whole
 
-# A record keeps its fields in document order. As text, nested values are JSON, ready to be landed;
-# as variants, a number or boolean can still be told from its quoted form.
-TEXT_RECORD = "map<string, string>"
-TYPED_RECORD = "map<string, variant>"
+_FIELDS = "map<string, string>"
 
 REJECT_COLUMNS = ("run_ts", "response_id", "pos", "cause", "request_key", "url", "status", "reason", "rejected_text")
 
@@ -51,24 +48,23 @@ def body_elements(body: Column) -> Column:
     items = F.zip_with(
         texts,
         F.coalesce(values, F.array()),
-        lambda text, value: F.when(F.to_json(value).startswith('"'), F.to_json(value)).otherwise(text),
+        lambda text, value: F.when(is_json_string(value), F.to_json(value)).otherwise(text),
     )
     return F.when(F.array_contains(F.json_object_keys(body), "features"), items).otherwise(F.array(body))
 
 
-def properties_unwrap(elements: Column, record_type: str = TEXT_RECORD) -> Column:
+def properties_unwrap(elements: Column, as_json: bool = False) -> Column:
     """Turn one body's elements into an array of outcomes: a record each, or else a reject."""
 
     def properties(element: Column) -> Column:
-        return F.from_json(element, f"properties {record_type}")["properties"]
+        return F.from_json(element, f"properties {_FIELDS}")["properties"]
 
     def outcome(element: Column, unwrapped: Column) -> Column:
-        record = F.when(unwrapped, properties(element)).otherwise(F.from_json(element, record_type))
+        text = F.when(unwrapped, F.get_json_object(element, "$.properties")).otherwise(element)
+        reject = _reject("record", F.coalesce(element, F.lit("null")))
         return bind(
-            record,
-            lambda found: F.when(found.isNotNull(), _record(found, unwrapped)).otherwise(
-                _reject("record", F.coalesce(element, F.lit("null")))
-            ),
+            F.when(unwrapped, properties(element)).otherwise(F.from_json(element, _FIELDS)),
+            lambda fields: F.when(fields.isNull(), reject).otherwise(_record(text if as_json else fields, unwrapped)),
         )
 
     def outcomes(items: Column) -> Column:
@@ -78,24 +74,16 @@ def properties_unwrap(elements: Column, record_type: str = TEXT_RECORD) -> Colum
     return bind(elements, outcomes)
 
 
-def unpack_responses(responses: DataFrame, record_type: str = TEXT_RECORD) -> DataFrame:
+def unpack_responses(responses: DataFrame, as_json: bool = False) -> DataFrame:
     """One row per record or reject, with the response's columns apart from its body.
 
-    A record has ``pos``, ``unwrapped`` and ``record``. A reject has ``rejected_text`` and a
-    ``cause``: ``status`` or ``body`` for a whole response (``pos`` is then -1), ``record`` for an
-    element that yields no object.
+    A record has ``pos``, ``unwrapped`` and ``record``: a map from field name to text in document
+    order, in which nested values are JSON, or with ``as_json`` the whole record as JSON text. A
+    reject has ``rejected_text`` and a ``cause``: ``status`` or ``body`` for a whole response
+    (``pos`` is then -1), ``record`` for an element that yields no object.
     """
-    body = F.col("body")
-    outcomes = F.when(~is_accepted(), F.array(_reject("status", body))).otherwise(
-        F.coalesce(
-            _regular_collection(body, record_type),
-            F.when(is_json_object(body), properties_unwrap(body_elements(body), record_type)).otherwise(
-                F.array(_reject("body", body))
-            ),
-        )
-    )
     carried = [name for name in responses.columns if name != "body"]
-    exploded = responses.select(*carried, F.posexplode(outcomes).alias("pos", "outcome"))
+    exploded = responses.select(*carried, F.posexplode(_outcomes(as_json)).alias("pos", "outcome"))
     whole_response = F.col("outcome.cause").isin("status", "body")
     return exploded.select(*carried, F.when(whole_response, -1).otherwise(F.col("pos")).alias("pos"), "outcome.*")
 
@@ -110,9 +98,9 @@ def rejects_of(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("cause").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def read_records(responses: DataFrame, record_type: str = TEXT_RECORD) -> DataFrame:
+def read_records(responses: DataFrame, as_json: bool = False) -> DataFrame:
     """The records of the responses, for jobs that have no use for the rejects."""
-    return records_of(unpack_responses(response_status_filter(responses), record_type))
+    return records_of(unpack_responses(response_status_filter(responses), as_json))
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -120,19 +108,31 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda stacked, batch: stacked.unionByName(batch, allowMissingColumns=True), batches)
 
 
-def _regular_collection(body: Column, record_type: str) -> Column:
+@cache
+def _outcomes(as_json: bool) -> Column:
+    """All outcomes of a response. The expression takes hundreds of calls into the JVM, so it is built once."""
+    body = F.col("body")
+    any_object = F.when(is_json_object(body), properties_unwrap(body_elements(body), as_json))
+    accepted = F.coalesce(_regular_collection(body, as_json), any_object.otherwise(F.array(_reject("body", body))))
+    return F.when(is_accepted(), accepted).otherwise(F.array(_reject("status", body)))
+
+
+def _regular_collection(body: Column, as_json: bool) -> Column:
     """The outcomes of a collection in which every feature has properties, from a single parse.
 
     Nearly all data arrives like this. Any other body gives null and takes the general way.
     """
+    record_type = "string" if as_json else _FIELDS
     collection = parse_whole(body, f"struct<features: array<struct<properties: {record_type}>>>")
-    return bind(
+    outcomes = bind(
         collection["features"]["properties"],
         lambda records: F.when(
-            F.forall(records, lambda record: F.size(record) > 0),
+            F.forall(records, lambda record: record.startswith('{"') if as_json else F.size(record) > 0),
             F.transform(records, lambda record: _record(record, F.lit(True))),
         ),
     )
+    # Read as text, a string that starts with a brace would pass for an object.
+    return F.when(~body.contains('"{'), outcomes) if as_json else outcomes
 
 
 def _record(record: Column, unwrapped: Column) -> Column:

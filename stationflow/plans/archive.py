@@ -9,11 +9,11 @@ from stationflow.functions.times import parse_instant, parse_stamp
 from stationflow.operators.curate import curate_observation
 from stationflow.operators.joins import join_lookup
 from stationflow.plans.observations import CURATED_COLUMNS
-from stationflow.schemas import FILE_DAY, QUANTITIES, STAMP
+from stationflow.schemas import FILE_DAY, OBSERVATION, STAMP
 from stationflow.session import run_together
 from stationflow.sinks.load_log import log_rows_read, record_count
 from stationflow.sinks.warehouse import Warehouse
-from stationflow.sources.archive import GOOD, RAGGED, archive_rows, cell_named
+from stationflow.sources.archive import GOOD, RAGGED, archive_rows, with_named_cells
 from stationflow.sources.csv_folder import day_of_file
 from stationflow.storage import materialize, temporary_folder
 
@@ -28,14 +28,15 @@ def load_archive(files: DataFrame, warehouse: Warehouse) -> int:
     repeated headers are passed over. A file replaces the rows it gave before, so loading it again
     adds nothing.
     """
-    rows = archive_rows(files).where(F.col("kind").isin(GOOD, RAGGED))
-    landed = rows.select(
-        "file_path",
-        day_of_file(F.col("file_path")).alias(FILE_DAY),
-        "row_number",
-        F.when(F.col("kind") == RAGGED, F.col("row_text")).alias("ragged_text"),
-        *(cell_named(name).alias(name) for name in ("station", "timestamp", *(q.field for q in QUANTITIES), STAMP)),
-    ).withColumns({"timestamp": parse_instant("timestamp"), STAMP: parse_stamp(STAMP)})
+    rows = archive_rows(files.withColumn(FILE_DAY, day_of_file(F.col("file_path"))))
+    named = with_named_cells(rows.where(F.col("kind").isin(GOOD, RAGGED)), OBSERVATION.landing_schema.names)
+    landed = named.withColumns(
+        {
+            "timestamp": parse_instant("timestamp"),
+            STAMP: parse_stamp(STAMP),
+            "ragged_text": F.when(F.col("kind") == RAGGED, F.col("row_text")),
+        }
+    )
     curated, rows_read = record_count(
         curate_observation(landed, keep=["file_path", FILE_DAY, "row_number", "ragged_text"])
     )

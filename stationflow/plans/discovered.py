@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.operators.headers import conform_to_header, ingestion_stamp
+from stationflow.operators.headers import conform_to_header, ingestion_stamp, with_fields
 from stationflow.schemas import STAMP
 from stationflow.sinks.csv_folder import csv_daily_sink
-from stationflow.sinks.runs import RUN, run_label
+from stationflow.sinks.runs import run_label
 
+_RUN_FOLDER = "landing_run"
 
-def land_under_headers(records: DataFrame, headers: DataFrame, path: str) -> None:
-    """Write each run's text records as CSV below ``path``, in a folder of its own that a rerun replaces.
+
+def land_under_headers(json_records: DataFrame, headers: DataFrame, path: str) -> None:
+    """Write each run's records as CSV below ``path``, in a folder of its own that a rerun replaces.
 
     ``headers`` has one row per ``run_ts``. Runs with equal headers share one write.
     """
+    records = with_fields(json_records)
     runs_by_header = headers.groupBy("header").agg(F.collect_list(F.unix_micros("run_ts")))
     for header, runs in runs_by_header.collect():
         fields = [field for field in header if field != STAMP]
         if not fields:
             continue
         of_runs = records.where(F.col("run_ts").isin([F.timestamp_micros(F.lit(run)) for run in runs]))
-        stamped = ingestion_stamp(of_runs, F.col("run_ts")).select(run_label().alias(RUN), STAMP, "record")
-        csv_daily_sink(ingestion_stamp(conform_to_header(stamped, fields), F.col(STAMP)), path, RUN)
+        stamped = ingestion_stamp(of_runs, F.col("run_ts")).select(run_label().alias(_RUN_FOLDER), STAMP, "record")
+        csv_daily_sink(ingestion_stamp(conform_to_header(stamped, fields), F.col(STAMP)), path, _RUN_FOLDER)

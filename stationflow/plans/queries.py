@@ -14,14 +14,8 @@ from stationflow.functions.cells import parse_address, reading
 from stationflow.functions.columns import empty_to_null
 from stationflow.functions.times import Moment
 from stationflow.operators import curate
-from stationflow.operators.headers import describe_fields, header_cells, header_discovery
-from stationflow.operators.records import (
-    REJECT_COLUMNS,
-    TYPED_RECORD,
-    read_records,
-    union_batches,
-    unpack_responses,
-)
+from stationflow.operators.headers import header_cells, header_discovery
+from stationflow.operators.records import REJECT_COLUMNS, read_records, union_batches, unpack_responses
 from stationflow.plans import backfill, observations, stations
 from stationflow.plans.discovered import land_under_headers
 from stationflow.plans.end_to_end import ingest_and_process
@@ -113,10 +107,8 @@ def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_to_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each run's observation records under its discovered header, and show what fills every cell."""
-    typed = read_records(FeedExport(spark, data_dir).responses(OBSERVATION), TYPED_RECORD)
-    records = materialize(
-        describe_fields(typed.select("run_ts", "request_key", "response_id", "pos", "record")), "records"
-    )
+    records = read_records(FeedExport(spark, data_dir).responses(OBSERVATION), as_json=True)
+    records = materialize(records.select("run_ts", "request_key", "response_id", "pos", "record"), "records")
     headers = materialize(header_discovery(records), "headers")
     land_under_headers(records, headers, work_folder(spark, "landing"))
     return header_cells(records, headers)

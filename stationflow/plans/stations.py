@@ -15,8 +15,9 @@ from stationflow.functions.json_text import json_boolean
 from stationflow.functions.links import id_from_url
 from stationflow.functions.times import utc_date
 from stationflow.operators.headers import conform_to_header, ingestion_stamp
-from stationflow.operators.records import TYPED_RECORD, read_records, union_batches
+from stationflow.operators.records import read_records, union_batches
 from stationflow.schemas import COUNTY, STAMP, STATION
+from stationflow.session import run_together
 from stationflow.sinks.warehouse import Warehouse
 from stationflow.storage import materialize, temporary_folder
 
@@ -50,11 +51,11 @@ def stack_station_batches(landed: DataFrame, responses: DataFrame) -> DataFrame:
     Newer listings also carry ``provider`` and ``automated``, which are null in the other rows.
     """
     shared = ["stationIdentifier", "name", "county", "timeZone"]
-    record = F.col("record")
-    listed = ingestion_stamp(read_records(responses, TYPED_RECORD), F.col("run_ts")).select(
-        *(record[field].cast("string").alias(field) for field in (*shared, "provider")),
-        json_boolean(record["automated"]).alias("automated"),
-        STAMP,
+    texts = [*shared, "provider"]
+    fields = F.from_json("record", ", ".join([*(f"{name} string" for name in texts), "automated variant"]))
+    records = ingestion_stamp(read_records(responses, as_json=True), F.col("run_ts"))
+    listed = records.select(fields.alias("fields"), STAMP).select(
+        *(f"fields.{name}" for name in texts), json_boolean(F.col("fields.automated")).alias("automated"), STAMP
     )
     return union_batches(listed, landed.select(*shared, STAMP))
 
@@ -77,9 +78,12 @@ def upsert_stations(sightings: DataFrame, warehouse: Warehouse) -> None:
     with temporary_folder(warehouse.spark, "stations") as scratch:
         sightings = materialize(sightings, "sightings", scratch)
         keyless = sightings.where(F.col("id").isNull())
-        warehouse.merge(keyless, KEYLESS_TABLE, lambda stored, batch: stored.exceptAll(batch).union(batch))
         spans = sightings.withColumns({"first_seen": F.col("seen_at"), "last_seen": F.col("seen_at")})
-        warehouse.merge(spans.drop("seen_at").dropna(subset="id"), REGISTRY_TABLE, combine)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.merge(keyless, KEYLESS_TABLE, lambda stored, batch: stored.exceptAll(batch).union(batch)),
+            lambda: warehouse.merge(spans.drop("seen_at").dropna(subset="id"), REGISTRY_TABLE, combine),
+        )
 
 
 def station_versions(sightings: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ def audit_landings(landed: DataFrame) -> DataFrame:
 
     ``landings`` and ``landed_rows`` cover all landings of a day; the other counts cover its last.
     """
-    copies = landed.groupBy(FILE_DAY, STAMP, *OBSERVATION.header).agg(F.count("*").alias("copies"))
+    # Long cells are shuffled as 64-bit hashes, which only have to differ within one station and time.
+    content = (name if name in ("station", "timestamp") else F.xxhash64(name) for name in OBSERVATION.header)
+    copies = landed.groupBy(FILE_DAY, STAMP, *content).agg(F.count("*").alias("copies"))
     per_station = (
         copies.groupBy(FILE_DAY, STAMP, id_from_url("station").alias("stationId"), utc_date("timestamp").alias(OBS_DATE))
         .agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"))

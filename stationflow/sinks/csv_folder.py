@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, MapType, StructField, StructType, Times
 from stationflow.functions.columns import as_column
 from stationflow.functions.times import format_timestamp
 from stationflow.schemas import FILE_DAY, STAMP
+from stationflow.storage import appending
 
 # A file whose cells may hold line breaks cannot be split among readers, so none may grow large.
 ROWS_PER_FILE = 400_000
@@ -30,12 +31,18 @@ _WRITE_OPTIONS = {
 
 def csv_snapshot_sink(rows: DataFrame, path: str) -> bool:
     """Replace the folder's content by ``rows``. Without rows, keep it and return false."""
-    return _write_unless_empty(rows, path, "overwrite")
+    if not _has_cells(rows):
+        return False
+    _writer(rows).csv(path, mode="overwrite")
+    return True
 
 
 def csv_append_sink(rows: DataFrame, path: str) -> bool:
     """Add ``rows`` to the folder as new files. Without rows, write nothing and return false."""
-    return _write_unless_empty(rows, path, "append")
+    if not _has_cells(rows):
+        return False
+    appending(_writer(rows)).csv(path)
+    return True
 
 
 def csv_daily_sink(rows: DataFrame, path: str, partition: str = FILE_DAY) -> None:
@@ -43,11 +50,8 @@ def csv_daily_sink(rows: DataFrame, path: str, partition: str = FILE_DAY) -> Non
     _writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(partition).csv(path, mode="overwrite")
 
 
-def _write_unless_empty(rows: DataFrame, path: str, mode: str) -> bool:
-    if not rows.columns or rows.isEmpty():
-        return False
-    _writer(rows).csv(path, mode=mode)
-    return True
+def _has_cells(rows: DataFrame) -> bool:
+    return bool(rows.columns) and not rows.isEmpty()
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationflow.storage import Location, OwnFolder, work_folder
+from stationflow.storage import Location, OwnFolder, appending, work_folder
 
 WRITE_MODES = ("overwrite", "append", "truncate")
 
@@ -53,7 +53,7 @@ class _Layout:
         """Write rows that replace everything (``static``), their own partitions (``dynamic``) or nothing."""
         writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
         if scope == "append":
-            writer.parquet(folder.path, mode="append")
+            appending(writer).parquet(folder.path)
         else:
             writer.option("partitionOverwriteMode", scope).parquet(folder.path, mode="overwrite")
 
@@ -169,9 +169,12 @@ class Warehouse:
         if self.exists(name):
             self.recover(name)
             return False
-        layout = _Layout(rows.schema, partition_by)
-        layout.write(rows, self.root / name, "static")
+        layout, folder = _Layout(rows.schema, partition_by), self.root / name
+        if folder.names():
+            raise FileExistsError(f"{folder.path} holds files that belong to no table of this warehouse.")
+        folder.make_folder()
         layout.save(self._layout_file(name))
+        layout.write(rows, folder, "append")
         return True
 
     def _replace(self, rows: DataFrame, name: str, layout: _Layout, scope: str) -> None:

@@ -6,10 +6,11 @@ so no shuffle is needed. Cells may hold line breaks, which is why a file is the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions.columns import bind
 from stationflow.functions.csv_text import csv_rows, raw_cells, unquote
 from stationflow.storage import Location
 
@@ -29,17 +30,18 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 def archive_rows(files: DataFrame) -> DataFrame:
     """One row per CSV row after a file's header, and a single row without a ``kind`` for a file that has none.
 
-    Columns: ``file_path``, ``header`` (its names), ``row_number`` (the header is 0), ``row_text``,
+    ``file_text`` gives way to ``header`` (its names), ``row_number`` (the header is 0), ``row_text``,
     ``cells`` (still quoted) and ``kind``. A row that starts with the header's first name is a
     repeated header, another with a different number of cells is ragged, and the rest are good.
     """
-    lines = files.select("file_path", csv_rows(F.col("file_text")).alias("lines"))
+    carried = [name for name in files.columns if name != "file_text"]
+    lines = files.select(*carried, csv_rows(F.col("file_text")).alias("lines"))
     headed = lines.select(
-        "file_path",
+        *carried,
         F.transform(raw_cells(F.get("lines", 0)), unquote).alias("header"),
         F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(0))).alias("lines"),
     )
-    rows = headed.select("file_path", "header", F.posexplode_outer("lines").alias("position", "row_text"))
+    rows = headed.select(*carried, "header", F.posexplode_outer("lines").alias("position", "row_text"))
     # Coming out of a generator, the cells are not split again by a later filter on the row's kind.
     split = rows.withColumn("cells", F.explode_outer(F.array(raw_cells(F.col("row_text")))))
     kind = (
@@ -49,10 +51,10 @@ def archive_rows(files: DataFrame) -> DataFrame:
         .otherwise(GOOD)
     )
     row_number = (F.col("position") + 1).alias("row_number")
-    return split.select("file_path", "header", row_number, "row_text", "cells", kind.alias("kind"))
+    return split.select(*carried, "header", row_number, "row_text", "cells", kind.alias("kind"))
 
 
-def cell_named(name: str) -> Column:
-    """In an archive row, the content of the cell under this header name; null if absent or empty."""
-    raw = F.get("cells", (F.array_position("header", name) - 1).cast("int"))
-    return bind(raw, lambda cell: F.when(~cell.isin("", '""'), unquote(cell)))
+def with_named_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add to archive rows a column per header name, which is null where the cell is absent or empty."""
+    raw = rows.withColumns({name: F.get("cells", (F.array_position("header", name) - 1).cast("int")) for name in names})
+    return raw.withColumns({name: F.when(~F.col(name).isin("", '""'), unquote(F.col(name))) for name in names})

@@ -17,7 +17,7 @@ respelled AS (
             WHEN token[1] IN ('''', '"') AND length(token) > 1 THEN to_json(coalesce(array_to_string([
                 CASE
                     WHEN piece[1] <> '\' THEN piece
-                    WHEN length(piece) > 2 THEN chr(('0x' || piece[3:])::INTEGER)
+                    WHEN length(piece) > 2 THEN try(chr(('0x' || piece[3:])::INTEGER))
                     ELSE translate(piece[2], 'nrt', chr(10) || chr(13) || chr(9))
                 END
                 FOR piece IN regexp_extract_all(token[2:-2], '\\x..|\\u....|\\U........|\\.|[^\\]+')

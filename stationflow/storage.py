@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +19,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -41,6 +42,9 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:
@@ -61,7 +65,7 @@ class OwnFolder(Location):
 
     def __init__(self, parent: Location, purpose: str):
         super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
-        self._file_system.mkdirs(self._hadoop_path)
+        self.make_folder()
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
@@ -102,6 +106,15 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.remove()
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """A writer that adds files to a folder.
+
+    It commits under an attempt number of its own. Under the default one, Hadoop would also publish
+    whatever the finished tasks of a killed job have left in the folder.
+    """
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+
+
 def materialize(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table on shared storage, and read that.
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,10 @@ import pytest
 from stationflow.plans.landing import LandingArea
 from stationflow.session import build_session
 from stationflow.sinks.warehouse import Warehouse
+from stationflow.specs import sql_for
+from tests.awkward import write_awkward_export
+from tests.comparing import assert_matches_sql
+from tests.feeds import write_export
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +21,9 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            # The tests are many short jobs, for which the JVM's quick compiler is the better one.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone far from UTC, and not by whole hours, exposes any reliance on the session's zone.
@@ -32,6 +39,30 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def exports(data_root, tmp_path_factory) -> dict[str, Path]:
+    """The folders of the feed exports that whole queries are run on."""
+    return {
+        "sample": data_root / "sf0.01",
+        "awkward": write_awkward_export(tmp_path_factory.mktemp("awkward")),
+        "empty": write_export(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="module")
+def sql_comparisons(request, spark, exports):
+    """A future per selected test with a ``query`` and an ``export``. Small jobs mostly wait, so several run at once."""
+
+    def compare(query, export):
+        assert_matches_sql(query(spark, str(exports[export])), sql_for(query), exports[export])
+
+    tests = [test for test in request.session.items if test.module is request.module and "export" in test.fixturenames]
+    cases = [(test.callspec.params["query"], test.callspec.params["export"]) for test in tests]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,29 +1,22 @@
-"""Every query that SQL can state gives what DuckDB gives."""
+"""Every query that SQL can state gives what DuckDB gives: on a sample feed, an awkward one and an empty one."""
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
-from stationflow.analytics import queries as analytics
-from stationflow.operators import queries as operators
-from stationflow.plans import queries as plans
-from stationflow.quality import queries as quality
-from stationflow.sources import queries as sources
+from stationflow.cli import ready_made_queries
+from stationflow.operators.keys import NoStationIds
 from stationflow.specs import sql_for
-from stationflow.streaming import queries as streaming
-from tests.comparing import assert_matches_sql
 
-QUERIES = [
-    function
-    for module in (sources, operators, plans, quality, analytics, streaming)
-    for _, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and sql_for(function)
-]
+QUERIES = [query for query in ready_made_queries().values() if sql_for(query)]
+NEED_A_STATION = ("request_plan", "observation_lookup")
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_on_a_feed_export(spark, data_root, query):
-    folder = data_root / "sf0.01"
-    assert_matches_sql(query(spark, str(folder)), sql_for(query), folder)
+@pytest.mark.parametrize("export", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_matches_its_sql(sql_comparisons, query, export):
+    comparison = sql_comparisons[query, export]
+    if export == "empty" and query.__name__ in NEED_A_STATION:
+        assert isinstance(comparison.exception(), NoStationIds)
+    else:
+        comparison.result()
