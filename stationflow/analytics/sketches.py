@@ -19,7 +19,8 @@ def estimate_reporting_stations(observations: DataFrame) -> DataFrame:
     """Per UTC day: its exact rows, and about how many stations reported on it and in the week ending on it."""
     days = observations.where(has_key()).groupBy(utc_date("observationTime").alias("day"))
     # Ids are hashed first because the sketch would pass over an empty one.
-    sketches = days.agg(F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64("stationId"), _LOG_REGISTERS).alias("ids"))
+    ids = F.hll_sketch_agg(F.xxhash64("stationId"), _LOG_REGISTERS).alias("ids")
+    sketches = days.agg(F.count("*").alias("rows"), ids)
     aged = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
     own_day = F.col("age") == 0
     weeks = aged.groupBy(F.date_add("day", "age").alias(OBS_DATE)).agg(

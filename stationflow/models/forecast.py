@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.times import utc_date
-from stationflow.models.linear import clamp, fit_linear
+from stationflow.models.features import clamp
+from stationflow.models.linear import fit_linear
 from stationflow.operators.curate import has_key
 from stationflow.storage import materialize
 

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.times import Moment, instant
-from stationflow.models.linear import clamp, fit_linear
+from stationflow.models.features import clamp, is_possible_temperature
+from stationflow.models.linear import fit_linear
 from stationflow.operators.curate import OBSERVATION_KEY, has_key
 from stationflow.operators.joins import join_lookup
 from stationflow.storage import materialize
 
-# Temperatures that are possible in Celsius or in Fahrenheit, since units are not looked at.
-_POSSIBLE_TEMPERATURES = (-130, 140)
 _CREDIBLE_DEVIATIONS = 3.0
 _HUMIDITY_WITHOUT_HISTORY = 50.0
 
@@ -32,7 +31,7 @@ def impute_humidity(observations: DataFrame, train_before: Moment) -> DataFrame:
     reports = materialize(reports.where(temperature.isNotNull()), "reports")
 
     is_training = humidity.isNotNull() & (F.col("observationTime") < instant(train_before))
-    is_sound = is_training & humidity.between(0, 100) & temperature.between(*_POSSIBLE_TEMPERATURES)
+    is_sound = is_training & humidity.between(0, 100) & is_possible_temperature(temperature)
     habits = reports.where(is_sound).groupBy("stationId")
     habits = habits.agg(
         F.avg(humidity).alias("usual_humidity"),

@@ -22,11 +22,6 @@ _RIDGE = 1e-3
 _WEIGHT_DECIMALS = 6
 
 
-def clamp(value: Column, lowest: float, highest: float) -> Column:
-    """The value, moved into the range if it lies outside. Null stays null."""
-    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
-
-
 def fit_linear(training: DataFrame, features: Sequence[Column], target: Column) -> Column:
     """The least-squares prediction of ``target``, fitted in one pass. It is 0 if there is nothing to learn from."""
     examples = _examples(training, features, target)

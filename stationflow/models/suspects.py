@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.times import Moment, instant, time_slot
-from stationflow.models.linear import clamp, fit_logistic
+from stationflow.models.features import clamp, is_possible_temperature
+from stationflow.models.linear import fit_logistic
 from stationflow.operators.curate import OBSERVATION_KEY, has_key, parse_observation
 from stationflow.operators.joins import join_lookup
 from stationflow.operators.series import with_neighbours
@@ -18,8 +19,6 @@ from stationflow.storage import materialize
 _NEIGHBOURS = {"second_before": -2, "before": -1, "after": 1, "second_after": 2}
 _REACH = timedelta(hours=6)
 _PARTS_OF_DAY = 8
-# Temperatures that are possible in Celsius or in Fahrenheit, since units are not looked at.
-_POSSIBLE_TEMPERATURES = (-130, 140)
 # Ranges of degrees over each of which a difference gets a weight of its own.
 _STEPS = ((3, 7), (7, 12), (12, 25))
 
@@ -46,7 +45,7 @@ def score_temperatures(landed: DataFrame, train_before: Moment) -> DataFrame:
     )
     in_context = materialize(in_context, "reports")
 
-    calm = in_context.where(value.between(*_POSSIBLE_TEMPERATURES) & (F.zeroifnull("jump") < _STEPS[0][1]))
+    calm = in_context.where(is_possible_temperature(value) & (F.zeroifnull("jump") < _STEPS[0][1]))
     habits = calm.groupBy("stationId", "part_of_day").agg(F.avg(value).alias("usual"))
     known = join_lookup(in_context, materialize(habits, "habits"), ["stationId", "part_of_day"], "left")
     features = [

@@ -75,8 +75,8 @@ def _jump_to_ends(links: DataFrame, scratch: str) -> tuple[DataFrame, int]:
             F.coalesce("onward.open", F.lit(False)).alias("open"),
         )
         progress = Observation()
-        stretches = extended.unionByName(stretches.where("not open")).observe(progress, F.count_if("open").alias("open"))
-        stretches = materialize(stretches, "stretches", scratch)
+        stretches = extended.unionByName(stretches.where("not open"))
+        stretches = materialize(stretches.observe(progress, F.count_if("open").alias("open")), "stretches", scratch)
         span, still_open = 2 * span, progress.get["open"]
         # A pass that finishes no stretch shows that only those leading into loops remain.
         if still_open == 0 or (still_open == open_before and span >= still_open):

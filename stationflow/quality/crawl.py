@@ -100,7 +100,8 @@ def _page_summary(body: Column) -> Column:
     """``struct<features, next_url>`` for a JSON object body, in one parse if it has the usual shape."""
 
     def summary(features: Column, next_url: Column) -> Column:
-        return F.struct(F.greatest(F.size(features), F.lit(0)).cast("bigint").alias("features"), next_url.alias("next_url"))
+        count = F.zeroifnull(F.array_size(features)).cast("bigint")
+        return F.struct(count.alias("features"), next_url.alias("next_url"))
 
     pagination = "pagination: struct<next: string>"
     usual = bind(

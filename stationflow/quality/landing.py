@@ -25,8 +25,9 @@ def audit_landings(landed: DataFrame) -> DataFrame:
     # Long cells are shuffled as 64-bit hashes, which only have to differ within one station and time.
     content = (name if name in ("station", "timestamp") else F.xxhash64(name) for name in OBSERVATION.header)
     copies = landed.groupBy(FILE_DAY, STAMP, *content).agg(F.count("*").alias("copies"))
+    station_day = [id_from_url("station").alias("stationId"), utc_date("timestamp").alias(OBS_DATE)]
     per_station = (
-        copies.groupBy(FILE_DAY, STAMP, id_from_url("station").alias("stationId"), utc_date("timestamp").alias(OBS_DATE))
+        copies.groupBy(FILE_DAY, STAMP, *station_day)
         .agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"))
         .withColumn("file_date", parse_day(FILE_DAY))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -10,6 +12,8 @@ from stationflow.functions.columns import as_column, empty_to_null
 from stationflow.schemas import FILE_DAY
 from stationflow.storage import Location
 
+log = logging.getLogger(__name__)
+
 _READ_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -36,8 +40,12 @@ def csv_dir_scan(
     in_day_folders = all(name.startswith(f"{FILE_DAY}=") for name in names)
     reader = spark.read.options(**_READ_OPTIONS, recursiveFileLookup=not in_day_folders)
     day_columns = [FILE_DAY] if in_day_folders else []
-    found = reader.csv(path, inferSchema=schema is None).drop(*day_columns).schema
+    # One day is enough to learn the header, which spares listing all days twice.
+    sample = f"{path}/{names[-1]}" if schema and in_day_folders else path
+    found = reader.csv(sample, inferSchema=schema is None).drop(*day_columns).schema
     schema = schema or found
+    if absent := [name for name in schema.names if name not in found.names]:
+        log.warning("The files in %s lack the columns %s, which are read as null.", path, absent)
 
     def declared(name: str) -> StructField:
         return schema[name] if name in schema.names else StructField(name, StringType())

@@ -16,9 +16,12 @@ _SHARED = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def sql_for(query: Callable) -> str | None:
-    """The query as one self-contained SQL statement, or ``None`` if SQL cannot state its result."""
-    file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+def sql_for(query: Callable, part: str | None = None) -> str | None:
+    """The query as one self-contained SQL statement, or ``None`` if SQL cannot state its result.
+
+    For such a query, ``part`` names a statement beside it that gives what is exact about it.
+    """
+    file = Path(inspect.getfile(query)).parent / "sql" / f"{part or query.__name__}.sql"
     return with_definitions(file.read_text(encoding="utf-8")) if file.exists() else None
 
 

@@ -13,6 +13,8 @@ from tests.feeds import BASE, RUN, collection, csv_text, observation, quantity,
 STATIONS = ["00123", "12E34", "KAB1", "ABCDE", "XABCDE", "abcde", "ＡBCD", "\U0001d400BCD", "LONGID7"]
 COUNTIES = ["CAC001", "CAC001", "CAC001", "AZC002", "cac001", "NVC404", "CAC001/", None]
 NAMES = ["Mast", " Mast ", 'Old "Mast", north', "two\nlines", "back\\slash\\", "NULL", "観測", "#1", "", None]
+TEMPERATURES = [12.1, 20.1, 20.2, 28.2, 35, 35, 36.5, -0.0]
+HUMIDITIES = [-1, 10, 20, 20.1, 100]
 RUNS = [RUN, RUN + timedelta(days=1), RUN + timedelta(days=1, hours=9), RUN + timedelta(days=2)]
 SNAPSHOT = datetime(2025, 7, 13, 0, 30, 4)
 FAILURES = [(None, None), (429, "slow down"), (503, ""), (404, "{}"), (206, '{"id":"X"}'), (200, None), (200, "<html>")]
@@ -21,6 +23,7 @@ FAILURES += [(200, '{"features":[{"properties":{"a":'), (200, "[{}]"), (200, '{"
 
 def write_awkward_export(folder: Path, seed: int = 0) -> Path:
     rng = random.Random(seed)
+    listed = [*STATIONS[:-1], *STATIONS[:2], "QUIET", None, ""]
     return write_export(
         folder,
         station_responses=_responses(rng, ["CA", "AZ", "NV"], _station),
@@ -29,7 +32,7 @@ def write_awkward_export(folder: Path, seed: int = 0) -> Path:
         observation_responses=_responses(rng, STATIONS[1:], _observation),
         landed_stations=[
             (key, rng.choice(NAMES), county and f"{BASE}zones/county/{county}", None, "UTC-08", SNAPSHOT)
-            for key, county in zip([*STATIONS[:-1], *STATIONS[:2], "QUIET", None, ""], COUNTIES[:3] * 2 + COUNTIES[3:] * 2)
+            for key, county in zip(listed, COUNTIES[:3] * 2 + COUNTIES[3:] * 2)
         ],
         landed_counties=[
             (key, rng.choice(NAMES), rng.choice(["CA", "AZ"]), f"{BASE}offices/{office}", SNAPSHOT)
@@ -80,7 +83,8 @@ def _responses(rng, keys, make_record):
                 damaged = [*paged["features"], None, 7, '{"id":"text"}', {"properties": {}}, {"properties": "{}"}]
                 bodies = [paged] * 7 + [records[0], {"properties": records[0]}, {"features": rng.choice([[], None, 3])}]
                 bodies += [{"features": damaged}, {"features": rng.sample(damaged, 5)}, json.dumps(paged, indent=1)]
-                status, body = rng.choice(FAILURES) if rng.random() < 0.3 or run == RUNS[-1] else (200, rng.choice(bodies))
+                fails = rng.random() < 0.3 or run == RUNS[-1]
+                status, body = rng.choice(FAILURES) if fails else (200, rng.choice(bodies))
                 fetched = run.replace(second=0, microsecond=0) + timedelta(seconds=150 * rng.randrange(9))
                 rows.append(response(key, body, status, run, rng.choice(pages), fetched))
     return rows
@@ -98,9 +102,10 @@ def _landed_observations(rng):
     pauses = [timedelta(minutes=minutes) for minutes in [20, 40, 60, 60, 60, 60, 60, 60, 180, 360, 1440]]
     for number, key in enumerate([*STATIONS, "", None]):
         time, temperature = datetime(2025, 6, 28), 20.0
+        unit = "unit:degF" if number == 4 else "unit:degC"
         for _ in range(110):
             time += rng.choice(pauses)
-            temperature = temperature if rng.random() < 0.7 else rng.choice([12.1, 20.1, 20.2, 28.2, 35, 35, 36.5, -0.0])
+            temperature = temperature if rng.random() < 0.7 else rng.choice(TEMPERATURES)
             observed = time + timedelta(milliseconds=rng.choice([0] * 8 + [1, -500]))
             for copy in range(rng.choice([1, 1, 1, 2, 3])):
                 day = time.replace(hour=0, minute=30) + timedelta(days=rng.choice([0] * 9 + [3]))
@@ -109,9 +114,9 @@ def _landed_observations(rng):
                     None if key is None else f"{BASE}stations/{key}",
                     observed if rng.random() > 0.02 else None,
                     _cell(rng, {"unitCode": "unit:ft" if number == 3 else "unit:m", "value": 250 * (number % 4)}),
-                    _cell(rng, quantity(value, "unit:degF" if number == 4 else "unit:degC", rng.choice([*"VVQX", None]))),
+                    _cell(rng, quantity(value, unit, rng.choice([*"VVQX", None]))),
                     _cell(rng, quantity(rng.choice([24.9, 25, 30, 401, None]), rng.choice(["unit:km_h", "unit:m_s"]))),
-                    _cell(rng, quantity(rng.choice([-1, 10, 20, 20.1, 100]), rng.choice(["unit:percent", "unit:unknown"]))),
+                    _cell(rng, quantity(rng.choice(HUMIDITIES), rng.choice(["unit:percent", "unit:unknown"]))),
                     rng.choice(NAMES),
                     f"{day:%Y%m%d}" if rng.random() > 0.01 else rng.choice(["20250231", "soon", "2025-07-01"]),
                     day + timedelta(days=1, hours=rng.choice([0, 0, 7])),

@@ -42,7 +42,8 @@ def test_files_load_by_header_name_and_replace_only_their_own_rows(spark, wareho
     }
     for _ in range(2):
         assert load("all sites", files) == 3
-        assert rows_of(warehouse.table(TABLE), "file_path", "file_day", "stationId", "tempInDegC", "observationTime") == [
+        loaded = warehouse.table(TABLE)
+        assert rows_of(loaded, "file_path", "file_day", "stationId", "tempInDegC", "observationTime") == [
             (north, "20250608", "A", 1.5, at("2025-06-08 01:00")),
             (south, "20250608", "C", 2.0, None),
         ]

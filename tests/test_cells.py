@@ -96,7 +96,7 @@ def test_usual_and_unusual_layouts_are_read_alike(spark, quantity):
 
 
 def test_an_address_keeps_its_text_and_loses_only_what_is_missing(spark):
-    cell = repr({"@type": "Postal", "streetAddress": " None O'Hara\xa0Rd", "addressRegion": None, "postalCode": "00100"})
+    cell = repr({"@type": "Post", "streetAddress": " None O'Hara\xa0Rd", "addressRegion": None, "postalCode": "00100"})
     (_, whole), (_, cut_off) = evaluate(spark, [cell, cell[:-1]], parse_address("cell"))
     assert whole == (" None O'Hara\xa0Rd", None, None, "00100")
     assert cut_off is None

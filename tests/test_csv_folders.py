@@ -13,7 +13,8 @@ from tests.comparing import rows_of
 from tests.feeds import at, frame
 
 SCHEMA = "id int, text string, last string"
-TRICKY = ["00123", "12E34", "NULL", " a ", " ", 'a "b", c', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#a", ""]
+TRICKY = ["00123", "12E34", "NULL", " a ", " ", 'a "b", c', '"', '""', "\\", '\\"', "#a", ""]
+TRICKY += ["a\nb", "a\r\nb", "a\rb", "\n"]
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -30,7 +31,8 @@ def test_any_text_survives_the_trip_and_other_readers_agree(spark, tmp_path_fact
 
 
 def test_times_and_nested_values_are_written_in_standard_forms(spark, tmp_path):
-    rows = frame(spark, [(at("2025-07-01 12:00:00.25"), at("2025-07-02"))], "seen timestamp, ingestionDatetime timestamp")
+    times = (at("2025-07-01 12:00:00.25"), at("2025-07-02"))
+    rows = frame(spark, [times], "seen timestamp, ingestionDatetime timestamp")
     csv_snapshot_sink(rows.withColumn("cell", F.struct(F.lit(None).cast("double").alias("value"))), str(tmp_path))
     assert next(tmp_path.glob("*.csv")).read_text().splitlines() == [
         "seen,ingestionDatetime,cell",

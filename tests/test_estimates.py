@@ -65,9 +65,8 @@ def test_busiest_stations(spark, folder):
 def test_sketches_with_far_more_stations_than_they_can_hold(spark):
     number = F.col("id")
     station = F.when(number % 3 == 0, "hot").when(number % 99 == 1, "busy").otherwise(number.cast("string"))
-    rows = spark.range(0, 297_000, numPartitions=5).withColumns(
-        {"station": station, "stationId": station, "file_day": F.lit("20250701"), "observationTime": F.timestamp_seconds(F.lit(0))}
-    )
+    one_day = {"file_day": F.lit("20250701"), "observationTime": F.timestamp_seconds(F.lit(0))}
+    rows = spark.range(0, 297_000, numPartitions=5).withColumns({"station": station, "stationId": station, **one_day})
     busy = dict(rows_of(estimate_busiest_stations(rows), "stationId", "estimated_rows"))
     assert busy == pytest.approx({"hot": 99_000, "busy": 3_000}, abs=297)
     assert estimate_reporting_stations(rows).first().day_stations == pytest.approx(195_002, rel=0.03)

@@ -35,7 +35,13 @@ def test_addresses_carry_their_encoded_parameters(spark):
 
 
 def test_only_passing_failures_are_retried_and_a_rerun_stores_nothing_twice(spark, warehouse):
-    statuses = {"good": [200, 500], "flaky": [None, 429, 200], "down": [503], "gone": [404, 200], "slow": [500] * 3 + [200]}
+    statuses = {
+        "good": [200, 500],
+        "flaky": [None, 429, 200],
+        "down": [503],
+        "gone": [404, 200],
+        "slow": [500, 500, 500, 200],
+    }
     stored = responses_frame(spark, [response(key, key, status) for key in statuses for status in statuses[key]])
     for _ in range(2):
         final = fetch_and_store(requests_for(spark, *statuses, "unknown"), ReplayService(stored), warehouse)
@@ -74,7 +80,8 @@ def test_an_error_status_is_an_answer(monkeypatch):
 def test_every_planned_request_is_sent_with_its_parameters(spark, exports):
     folder, echo = str(exports["awkward"]), WebService(lambda url, timeout: (200, "OK", url), tasks=2)
     outcomes = queries.rest_fetch_live(spark, folder, service=echo)
-    assert rows_of(outcomes, "endpoint", "request_key") == rows_of(queries.request_plan(spark, folder), "endpoint", "request_key")
+    plan = queries.request_plan(spark, folder)
+    assert rows_of(outcomes, "endpoint", "request_key") == rows_of(plan, "endpoint", "request_key")
     url = f"{BASE}stations/KAB1/observations?start=2025-07-13T00:00:00Z&end=2025-07-13T23:59:59Z&limit=100"
     assert ("observation", "KAB1", url, 1, 200, "OK", len(url), True) in rows_of(outcomes)
 

@@ -12,7 +12,7 @@ from stationflow.plans.ingest import ingest
 from stationflow.plans.landing import LandingArea
 from stationflow.schemas import COUNTY, ENTITIES, OBSERVATION, OFFICE, STATION
 from stationflow.sources.feeds import StoredFeed
-from stationflow.specs import with_definitions
+from stationflow.specs import sql_for
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tests.feeds import BASE, RUN, at, collection, observation, response, station, write_export
 
@@ -38,7 +38,10 @@ def feed(spark, tmp_path_factory):
             response("CAC002", None, status=500),
             response("CAC999", {"properties": {"id": "CAC999", "forecastOffice": f"{BASE}offices/QZZ"}}),
         ],
-        office_responses=[response("QAA", {"id": "QAA", "address": {"postalCode": None}}), response("QZZ", {"id": "QZZ"})],
+        office_responses=[
+            response("QAA", {"id": "QAA", "address": {"postalCode": None}}),
+            response("QZZ", {"id": "QZZ"}),
+        ],
         observation_responses=[
             response("A", reports("A", 13, 1, 3, 2)),
             response("A", reports("A", 12, 23)),
@@ -59,7 +62,8 @@ def test_one_run_lands_what_its_stations_lead_to_and_reports_the_rest(feed, land
     assert [file.read_text() for file in Path(landing.path(OFFICE)).glob("*.csv")] == [
         'id,name,address,ingestionDatetime\nQAA,,"{""postalCode"":null}",2025-07-14 00:30:04\n'
     ]
-    assert rows_of(landing.rejects.table("county"), "request_key", "status", "reason") == [("CAC002", 500, "reason 500")]
+    rejects = landing.rejects.table("county")
+    assert rows_of(rejects, "request_key", "status", "reason") == [("CAC002", 500, "reason 500")]
     assert "status 500, reason 500" in caplog.text
 
 
@@ -81,11 +85,8 @@ def test_replaying_all_runs_at_once_equals_running_them_in_turn(spark, feed, lan
 
 @pytest.mark.parametrize("name", ["sample", "awkward"])
 def test_the_office_snapshot_holds_the_latest_linked_records(spark, exports, name):
-    latest = """
--- uses: linked_offices
-SELECT record::VARCHAR, ingestionDatetime FROM linked_offices QUALIFY run_ts = max(run_ts) OVER ()"""
     expected = []
-    for text, stamp in sql_rows(with_definitions(latest), exports[name]):
+    for text, stamp in sql_rows(sql_for(queries.ingest_offices, "latest_office_records"), exports[name]):
         record = json.loads(text)
         address = record.get("address")
         street = (address or {}).get("streetAddress")

@@ -16,31 +16,17 @@ from stationflow.models.forecast import forecast_highs
 from stationflow.models.humidity import impute_humidity
 from stationflow.models.suspects import score_temperatures
 from stationflow.schemas import OBSERVATION, WEATHER
-from stationflow.specs import with_definitions
+from stationflow.specs import sql_for
 from tests.comparing import assert_matches_sql, rows_of
 from tests.feeds import CURATED, at, frame, landed_frame, landed_row
 
 CUT = "2025-07-08"
 
 EXACT_PARTS = {
-    queries.station_climate_clusters: """
-        SELECT stationId, avg(tempInDegC) AS mean_temp, avg(windSpeedInKmpH) AS mean_wind,
-            avg(relHumidityInPct) AS mean_humidity
-        FROM reports GROUP BY 1 HAVING mean_temp + mean_wind + mean_humidity IS NOT NULL""",
-    queries.next_day_high_forecast: f"""
-        WITH highs AS (SELECT stationId, obs_date, max(tempInDegC) AS high FROM reports GROUP BY ALL)
-        SELECT a.stationId, a.obs_date + 1 AS forecast_date, a.high AS previous_high, b.high AS actual_high
-        FROM highs a LEFT JOIN highs b ON b.stationId = a.stationId AND b.obs_date = a.obs_date + 1
-        WHERE a.high IS NOT NULL AND forecast_date >= '{CUT}'""",
-    queries.humidity_imputation: f"""
-        SELECT stationId, observationTime, max(r.tempInDegC) AS tempInDegC, max(relHumidityInPct) AS actual_humidity
-        FROM reports r GROUP BY 1, 2
-        HAVING count(r.tempInDegC) > 0 AND (actual_humidity IS NULL OR observationTime >= '{CUT}')""",
-    queries.suspect_temperature_classifier: f"""
-        SELECT stationId, observationTime, max(reading) AS tempInDegC,
-            count(*) FILTER (qualityControl IN ('Q', 'X')) > 0 AS flagged
-        FROM reports JOIN cells ON cell = temperature
-        WHERE reading IS NOT NULL AND observationTime >= '{CUT}' GROUP BY ALL""",
+    queries.station_climate_clusters: "station_means",
+    queries.next_day_high_forecast: "days_to_forecast",
+    queries.humidity_imputation: "reports_to_impute",
+    queries.suspect_temperature_classifier: "reports_to_score",
 }
 RANGES = {"cluster_id": (0, 4), "predicted_high": (-1e6, 1e6), "predicted_humidity": (0, 100), "score": (0, 1)}
 
@@ -59,7 +45,7 @@ def changed_from(rows, moment, column, value, time="observationTime"):
 def test_every_due_row_gets_a_prediction_in_range(spark, exports, query, feed):
     result = query(spark, str(exports[feed]))
     prediction = result.columns[-1]
-    assert_matches_sql(result.drop(prediction), with_definitions(f"-- uses: reports{EXACT_PARTS[query]}"), exports[feed])
+    assert_matches_sql(result.drop(prediction), sql_for(query, EXACT_PARTS[query]), exports[feed])
     lowest, highest = RANGES[prediction]
     assert all(lowest <= value <= highest for (value,) in rows_of(result, prediction))
 
@@ -69,8 +55,8 @@ def test_the_forecast_beats_yesterdays_high_without_seeing_its_own_day(sample):
     forecast = forecast_highs(observations, first)
     known = forecast.toPandas().dropna()
     assert len(known) >= 500
-    error, naive_error = ((known[name] - known.actual_high).abs().mean() for name in ("predicted_high", "previous_high"))
-    assert error <= 0.9 * naive_error
+    errors = [(known[name] - known.actual_high).abs().mean() for name in ("predicted_high", "previous_high")]
+    assert errors[0] <= 0.9 * errors[1]
 
     for day in (first, first + timedelta(days=2)):
         altered = forecast_highs(changed_from(observations, day.isoformat(), "tempInDegC", F.lit(55.0)), first)

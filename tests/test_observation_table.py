@@ -49,7 +49,8 @@ def test_a_range_read_opens_only_its_own_days(spark, warehouse):
 
 def test_a_backfill_adds_each_lost_report_once_and_never_changes_it(spark, warehouse):
     def fetched(run, temperature, *times):
-        return response("A", collection(*(observation("A", f"2025-07-{time}Z", temperature) for time in times)), run=run)
+        records = (observation("A", f"2025-07-{time}Z", temperature) for time in times)
+        return response("A", collection(*records), run=run)
 
     lost, landed, on_time = "11T10:00:00", "01T12:00:00", "13T10:00:00"
     responses = [fetched(RUN, 1, lost, landed, on_time), fetched(RUN + timedelta(days=1), 2, lost, on_time)]

@@ -28,14 +28,13 @@ def land_day(landing, day, *temperatures):
 
 def test_single_files_with_further_columns_become_the_four_tables(landing, warehouse):
     address = {"@type": "PostalAddress", "streetAddress": "1 O'Hara Rd, Unit 2", "postalCode": "00100"}
-    land_file(landing, "stations/stations.csv", ["name", "stationIdentifier", "ingestionDatetime"], ["a\nb", "00123", STAMP])
-    land_file(
-        landing,
-        "counties/counties.csv",
-        ["id", "type", "name", "state", "forecastOffice", "ingestionDatetime"],
-        ["CAC001", "county", "", "CA", f"{BASE}offices/QAA", STAMP],
-    )
-    land_file(landing, "offices/offices.csv", ["id", "name", "address", "ingestionDatetime"], ["QAA", "N", address, STAMP])
+    snapshots = {
+        "stations": {"name": "a\nb", "stationIdentifier": "00123"},
+        "counties": {"id": "CAC001", "type": "zone", "name": "", "state": "CA", "forecastOffice": f"{BASE}offices/QAA"},
+        "offices": {"id": "QAA", "name": "N", "address": address},
+    }
+    for folder, record in snapshots.items():
+        land_file(landing, f"{folder}/{folder}.csv", [*record, "ingestionDatetime"], [*record.values(), STAMP])
     land_day(landing, "20250701", 70)
 
     assert process(landing, warehouse) == {"station": 1, "county": 1, "office": 1, "observation": 1}
@@ -54,7 +53,8 @@ def test_a_second_load_replaces_or_repeats_the_earlier_days(landing, warehouse,
     process(landing, warehouse, [OBSERVATION], mode, station_id_width=5)
     land_day(landing, "20250702", 3, 4)
     process(landing, warehouse, [OBSERVATION], mode, station_id_width=5)
-    assert rows_of(warehouse.table("observation"), "stationId", "tempInDegC") == [("/KAB1", value) for value in expected]
+    loaded = rows_of(warehouse.table("observation"), "stationId", "tempInDegC")
+    assert loaded == [("/KAB1", value) for value in expected]
     assert rows_of(warehouse.table("load_log"), "rows_read") == [(2,), (3,)]
 
 

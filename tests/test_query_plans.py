@@ -57,7 +57,9 @@ def test_scans_read_only_the_needed_columns_and_rows(plan_of):
     assert "EqualNullSafe(status,200)" in plan_of("response_records")
 
 
-@pytest.mark.parametrize("name", ["newest_observations_per_station", "station_balanced_sample", "office_hottest_stations"])
+@pytest.mark.parametrize(
+    "name", ["newest_observations_per_station", "station_balanced_sample", "office_hottest_stations"]
+)
 def test_limits_per_group_apply_before_the_shuffle(plan_of, name):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of(name).splitlines())
 

@@ -8,7 +8,7 @@ from tests.feeds import at, frame
 
 FIRST, SECOND, THIRD = at("2025-07-01"), at("2025-07-02"), at("2025-07-02 09:00")
 LISTINGS = [
-    [("A", FIRST, "Old", "CAC001"), ("B", FIRST, None, None), (None, FIRST, "No id", None), (None, FIRST, "No id", None)],
+    [("A", FIRST, "Old", "CAC001"), ("B", FIRST, None, None), *[(None, FIRST, "No id", None)] * 2],
     [("A", SECOND, "New", None), ("A", SECOND, "New", "CAC002"), ("A", SECOND, None, "CAC000")],
     [("A", THIRD, "Old", "CAC001"), ("B", THIRD, None, None)],
 ]

@@ -50,7 +50,8 @@ class Deliveries:
                 forget_commit(self.checkpoint, part)
 
     def check(self, result, query) -> None:
-        assert_matches_sql(result.select(run_sql(sql_for(query), self.export).column_names), sql_for(query), self.export)
+        sql = sql_for(query)
+        assert_matches_sql(result.select(run_sql(sql, self.export).column_names), sql, self.export)
 
 
 def forget_commit(checkpoint, batch: int) -> None:
@@ -73,9 +74,10 @@ def test_streams_of_responses(deliveries, warehouse, query):
     )
     deliveries.check(warehouse.table(table), query)
     if job is loads.ingest_responses:
-        failed = "SELECT response_id, body AS rejected_text FROM observation_responses WHERE status IS DISTINCT FROM 200"
+        responses = FeedExport(warehouse.spark, str(deliveries.export)).responses(OBSERVATION)
+        failed = responses.where("status is distinct from 200")
         rejects = warehouse.table(loads.REJECT_TABLE).where("cause = 'status'")
-        assert_matches_sql(rejects.select("response_id", "rejected_text"), failed, deliveries.export)
+        assert rows_of(rejects, "response_id", "rejected_text") == rows_of(failed, "response_id", "body")
 
 
 @pytest.mark.parametrize("query", OBSERVATION_STREAMS)
