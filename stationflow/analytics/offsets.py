@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.operators.geography import hourly_station_means
-from stationflow.storage import materialize, temporary_folder
+from stationflow.storage import cached, materialize, temporary_folder
 
 _COUNTY_HOUR = ["countyId", "hour_start"]
 
@@ -27,19 +27,14 @@ def estimate_offsets(observations: DataFrame, directory: DataFrame, iterations:
     value = F.col("station_temp")
     offset = F.avg(value - F.col("level"))
     values = hourly_station_means(observations, directory).repartition("stationId").sortWithinPartitions("stationId")
-    values.persist()
-    try:
-        with temporary_folder(values.sparkSession, "offsets") as scratch:
-
-            def with_levels(adjusted: DataFrame) -> DataFrame:
-                levels = adjusted.groupBy(*_COUNTY_HOUR).agg(F.avg(value - F.col("offset")).alias("level"))
-                return values.join(materialize(levels, "levels", scratch), _COUNTY_HOUR, "left")
-
-            levelled = with_levels(values.withColumn("offset", F.lit(0.0)))
-            for _ in range(iterations - 1):
-                levelled = with_levels(levelled.withColumn("offset", offset.over(Window.partitionBy("stationId"))))
-            stations = levelled.groupBy("stationId", "countyId")
-            offsets = stations.agg(F.count("*").alias("station_hours"), offset.alias("temp_offset"))
-            return materialize(offsets, "offsets")
-    finally:
-        values.unpersist()
+    with cached(values), temporary_folder(values.sparkSession, "levels") as scratch:
+
+        def with_levels(adjusted: DataFrame) -> DataFrame:
+            levels = adjusted.groupBy(*_COUNTY_HOUR).agg(F.avg(value - F.col("offset")).alias("level"))
+            return values.join(materialize(levels, "levels", scratch), _COUNTY_HOUR, "left")
+
+        levelled = with_levels(values.withColumn("offset", F.lit(0.0)))
+        for _ in range(iterations - 1):
+            levelled = with_levels(levelled.withColumn("offset", offset.over(Window.partitionBy("stationId"))))
+        stations = levelled.groupBy("stationId", "countyId")
+        return materialize(stations.agg(F.count("*").alias("station_hours"), offset.alias("temp_offset")), "offsets")

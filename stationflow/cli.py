@@ -61,12 +61,10 @@ def _ingest(spark: SparkSession, options: Namespace) -> int:
 
 def _process(spark: SparkSession, options: Namespace) -> None:
     """Curate the landing folders and load the four warehouse tables."""
-    process(
-        LandingArea(spark, options.landing),
-        Warehouse(spark, options.warehouse),
-        observation_mode=options.observation_mode,
-        station_id_width=options.station_id_width,
-    )
+    landing, warehouse = LandingArea(spark, options.landing), Warehouse(spark, options.warehouse)
+    process(landing, warehouse, observation_mode=options.observation_mode, station_id_width=options.station_id_width)
+    if options.database:
+        warehouse.register(options.database)
 
 
 def _load_new_days(spark: SparkSession, options: Namespace) -> None:
@@ -86,7 +84,7 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a SQL statement on the warehouse's tables."""
-    Warehouse(spark, options.warehouse).register()
+    Warehouse(spark, options.warehouse).create_views()
     _deliver(spark.sql(options.statement), options.output)
 
 
@@ -135,6 +133,7 @@ def _parser() -> ArgumentParser:
     command = add_command("process", _process, "landing", "warehouse")
     command.add_argument("--observation-mode", choices=OBSERVATION_MODES, default="replace_days")
     command.add_argument("--station-id-width", type=int, help="keep only so many characters of a station link")
+    command.add_argument("--database", help="also enter the tables in this database of Spark's catalog")
 
     add_command("load-new-days", _load_new_days, "landing", "warehouse", "checkpoint")
     add_command("load-archive", _load_archive, "archive", "warehouse")

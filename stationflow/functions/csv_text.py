@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quote opens a quoted stretch only at the start of a cell; a cut-off file may leave it open.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
+_INSIDE_QUOTES = r'[^"]*(?:""[^"]*)*+'
+_CELL = rf'(?>(?:"{_INSIDE_QUOTES}"?)?[^,\r\n]*)'
 _ROW = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 _COMMA_AND_CELL = rf",({_CELL})"
 
@@ -21,13 +21,12 @@ def csv_rows(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_ROW), 0)
 
 
-def raw_cells(row: Column) -> Column:
-    """The cells of one CSV row as they are written, quotes included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(_COMMA_AND_CELL), 1)
+def csv_cells(row: Column) -> Column:
+    """The cells of one CSV row, with outer quotes removed and doubled quotes made single."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(_COMMA_AND_CELL), 1), _unquote)
 
 
-def unquote(cell: Column) -> Column:
-    """The content of a raw CSV cell: outer quotes removed and doubled quotes made single."""
+def _unquote(cell: Column) -> Column:
     closed = F.substring(cell.cast("binary"), 2, F.octet_length(cell) - 2).cast("string")
-    inner = F.when(cell.endswith('"'), closed).otherwise(F.regexp_replace(cell, rf'\A"({_INSIDE_QUOTES})"?+', "$1"))
+    inner = F.when(cell.endswith('"'), closed).otherwise(F.regexp_replace(cell, rf'\A"({_INSIDE_QUOTES})"?', "$1"))
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -17,7 +17,9 @@ _DAY_SECONDS = 86_400
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?+"
+_MINUTE = r"[0-9]{2}:[0-9]{2}"
+_SECOND = _MINUTE + r":[0-9]{2}"
+_TIME = _SECOND + r"(?:\.[0-9]++)?+"
 _ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
 
@@ -39,12 +41,14 @@ def instant(moment: Moment) -> Column:
 
 def parse_instant(text: Column | str) -> Column:
     """ISO 8601 text with ``Z`` or an offset as a timestamp; null for any other text."""
-    return _parse_if(as_column(text), f"{_DATE}T{_TIME}{_ZONE}")
+    text = as_column(text)
+    with_seconds = F.overlay(text, F.lit(":00"), len("yyyy-MM-ddTHH:mm") + 1, 0).try_cast("timestamp")
+    return _parse_if(text, f"{_DATE}T{_TIME}{_ZONE}").when(text.rlike(rf"\A{_DATE}T{_MINUTE}{_ZONE}\z"), with_seconds)
 
 
 def parse_stamp(text: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in UTC as a timestamp; null for any other text."""
-    return _parse_if(F.concat(as_column(text), F.lit("Z")), _DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}Z")
+    return _parse_if(F.concat(as_column(text), F.lit("Z")), f"{_DATE} {_SECOND}Z")
 
 
 def is_date_time(text: Column) -> Column:

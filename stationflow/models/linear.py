@@ -42,7 +42,7 @@ def fit_logistic(training: DataFrame, features: Sequence[Column], label: Column)
     examples = _examples(counts, [F.col(name) for name in counts.columns[: len(features)]], F.col("label"), "count")
     if examples.isEmpty():
         return F.lit(0.5)
-    model = LogisticRegression(family="binomial", weightCol="count", regParam=_RIDGE, tol=1e-4).fit(examples)
+    model = LogisticRegression(family="binomial", weightCol="count", regParam=_RIDGE, maxIter=20).fit(examples)
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 
 

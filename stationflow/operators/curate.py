@@ -54,23 +54,15 @@ def curate_observation(
     )
 
 
-def parse_observation(
-    landed: DataFrame, quantities: Sequence[Quantity] = QUANTITIES, keep: Sequence[Column | str] = ()
-) -> DataFrame:
+def parse_observation(landed: DataFrame, quantities: Sequence[Quantity]) -> DataFrame:
     """Like ``curate_observation``, but each quantity is a struct of unit, value and flag, named as in reports.
 
     The structs come out of a generator, past which Spark pushes no filter. A filter on their
     fields would otherwise be moved before the projection and parse every cell a second time.
     """
-    parsed = F.struct(*(_parsed(quantity).alias(quantity.name) for quantity in quantities))
-    rows = landed.select(
-        F.col("timestamp").alias("observationTime"),
-        id_from_url("station").alias("stationId"),
-        parsed.alias("_parsed"),
-        STAMP,
-        *keep,
-    )
-    return rows.select("*", F.inline(F.array("_parsed"))).drop("_parsed")
+    parsed = F.struct(*(parsed_cell(quantity).alias(quantity.name) for quantity in quantities))
+    key = [F.col("timestamp").alias("observationTime"), id_from_url("station").alias("stationId")]
+    return landed.select(*key, parsed.alias("cells")).select("*", F.inline(F.array("cells"))).drop("cells")
 
 
 def as_landed_observations(records: DataFrame) -> DataFrame:
@@ -89,12 +81,12 @@ def literal_cells_to_json(landed: DataFrame, columns: Sequence[str]) -> DataFram
     return landed.withColumns({name: F.coalesce(cell_to_json(name), F.col(name)) for name in columns})
 
 
-# These two expressions take hundreds of calls into the JVM to build, so each is built once.
 @cache
-def _reading_of(quantity: Quantity) -> Column:
-    return reading(quantity.field, quantity)
+def parsed_cell(quantity: Quantity) -> Column:
+    """A landed row's cell of this quantity as a struct. The expression is slow to build, so it is built once."""
+    return parse_quantity(quantity.field, quantity)
 
 
 @cache
-def _parsed(quantity: Quantity) -> Column:
-    return parse_quantity(quantity.field, quantity)
+def _reading_of(quantity: Quantity) -> Column:
+    return reading(quantity.field, quantity)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.operators.curate import parse_observation
+from stationflow.functions.links import id_from_url
+from stationflow.operators.curate import OBSERVATION_KEY, parsed_cell
 from stationflow.schemas import ELEVATION, QUANTITIES, TEMPERATURE, WIND
 
 # How a value in another unit becomes one in its quantity's standard unit.
@@ -19,8 +20,14 @@ _TO_STANDARD = {
 def unfold_cells(landed: DataFrame) -> DataFrame:
     """One row per well-formed cell: ``stationId, observationTime, quantity, unitCode, value, qualityControl``."""
     names = [quantity.name for quantity in QUANTITIES]
-    cells = parse_observation(landed).unpivot(["stationId", "observationTime"], names, "quantity", "cell")
-    return cells.where(F.col("cell").isNotNull()).select("stationId", "observationTime", "quantity", "cell.*")
+    parsed = landed.select(
+        id_from_url("station").alias("stationId"),
+        F.col("timestamp").alias("observationTime"),
+        *(parsed_cell(quantity).alias(quantity.name) for quantity in QUANTITIES),
+    )
+    named = F.array(*(F.struct(F.lit(name).alias("quantity"), F.col(name).alias("cell")) for name in names))
+    cells = parsed.select(*OBSERVATION_KEY, F.inline(named))
+    return cells.where(F.col("cell").isNotNull()).select(*OBSERVATION_KEY, "quantity", "cell.*")
 
 
 def standard_measurements(landed: DataFrame) -> DataFrame:

@@ -48,14 +48,18 @@ def with_neighbours(
     lent_ahead = reach if min(offsets.values()) < 0 else timedelta()
     slots = F.sequence(time_slot(time, slot, -lent_back), time_slot(time, slot, lent_ahead))
 
-    def neighbour(offset: int) -> Column:
-        distance = F.abs(F.unix_micros(F.lead(time, offset).over(in_slot_order())) - F.unix_micros(time))
-        value = F.lead(column, offset).over(in_slot_order())
-        return F.when(distance <= micros(reach), F.struct(distance.alias("distance"), value.alias("value")))
+    def within_reach(point: Column) -> Column:
+        distance = F.abs(F.unix_micros(point["time"]) - F.unix_micros(time))
+        return F.when(distance <= micros(reach), F.struct(distance.alias("distance"), point["value"].alias("value")))
+
+    def point_at(offset: int) -> Column:
+        fields = {"time": time, "value": F.col(column)}
+        return F.struct(*(F.lead(field, offset).over(in_slot_order()).alias(name) for name, field in fields.items()))
 
     shared = series.withColumn("slot", F.explode(slots))
-    found = shared.withColumns({name: neighbour(offset) for name, offset in offsets.items()})
-    return found.where(F.col("slot") == time_slot(time, slot)).drop("slot")
+    found = shared.withColumns({name: point_at(offset) for name, offset in offsets.items()})
+    own = found.where(F.col("slot") == time_slot(time, slot)).drop("slot")
+    return own.withColumns({name: within_reach(F.col(name)) for name in offsets})
 
 
 def with_trailing_statistics(series: DataFrame, column: str, length: timedelta) -> DataFrame:
@@ -71,19 +75,23 @@ def with_trailing_statistics(series: DataFrame, column: str, length: timedelta)
         {"slot": slot + echo, "phase": F.unix_micros("observationTime") - slot * micros(length)}
     )
     running = Window.partitionBy("stationId", "slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def figures(values: str, *order: Column | str) -> Column:
+        aggregates = {"count": F.count, "min": F.min, "max": F.max, "sum": F.sum}
+        return F.struct(*(each(values).over(running.orderBy(*order)).alias(name) for name, each in aggregates.items()))
+
     # Going backwards a point precedes the echo of the same phase, which is exactly one length old.
     halves = (
-        (F.when(echo == 0, F.col(column)), running.orderBy("phase")),
-        (F.when(echo == 1, F.col(column)), running.orderBy(F.desc("phase"), "echo")),
-    )
-    counts, lows, highs, sums = (
-        [aggregate(value).over(window) for value, window in halves] for aggregate in (F.count, F.min, F.max, F.sum)
+        doubled.withColumn("echoed", F.when(echo == 1, F.col(column)))
+        .withColumn("echoed", figures("echoed", F.desc("phase"), "echo"))
+        .where(echo == 0)
+        .withColumn("own", figures(column, "phase"))
     )
-    count = counts[0] + counts[1]
+    count = F.col("own.count") + F.col("echoed.count")
     trailing = F.struct(
         count.alias("count"),
-        F.least(*lows).alias("min"),
-        F.greatest(*highs).alias("max"),
-        F.try_divide(sums[0] + F.zeroifnull(sums[1]), count).alias("mean"),
+        F.least("own.min", "echoed.min").alias("min"),
+        F.greatest("own.max", "echoed.max").alias("max"),
+        ((F.col("own.sum") + F.zeroifnull("echoed.sum")) / count).alias("mean"),
     )
-    return doubled.withColumn("trailing", trailing).where(echo == 0).drop("echo", "slot", "phase")
+    return halves.select(*series.columns, trailing.alias("trailing"))

@@ -11,11 +11,11 @@ from stationflow.operators.joins import join_lookup
 from stationflow.plans.observations import CURATED_COLUMNS
 from stationflow.schemas import FILE_DAY, OBSERVATION, STAMP
 from stationflow.session import run_together
-from stationflow.sinks.load_log import log_rows_read, record_count
+from stationflow.sinks.load_log import log_rows_read
 from stationflow.sinks.warehouse import Warehouse
 from stationflow.sources.archive import GOOD, RAGGED, archive_rows, with_named_cells
 from stationflow.sources.csv_folder import day_of_file
-from stationflow.storage import materialize, temporary_folder
+from stationflow.storage import cached
 
 TABLE = "archived_observation"
 RAGGED_TABLE = "archived_ragged_row"
@@ -25,8 +25,8 @@ def load_archive(files: DataFrame, warehouse: Warehouse) -> int:
     """Load ``file_path, file_text`` rows into ``archived_observation`` and return the number of rows read.
 
     Cells are taken by header name. Ragged rows go to ``archived_ragged_row`` with their file, and
-    repeated headers are passed over. A file replaces the rows it gave before, so loading it again
-    adds nothing.
+    repeated headers are passed over. A file's rows replace those it gave before, so loading it
+    again adds nothing.
     """
     rows = archive_rows(files.withColumn(FILE_DAY, day_of_file(F.col("file_path"))))
     named = with_named_cells(rows.where(F.col("kind").isin(GOOD, RAGGED)), OBSERVATION.landing_schema.names)
@@ -37,12 +37,9 @@ def load_archive(files: DataFrame, warehouse: Warehouse) -> int:
             "ragged_text": F.when(F.col("kind") == RAGGED, F.col("row_text")),
         }
     )
-    curated, rows_read = record_count(
-        curate_observation(landed, keep=["file_path", FILE_DAY, "row_number", "ragged_text"])
-    )
 
-    with temporary_folder(warehouse.spark, "archive") as scratch:
-        curated = materialize(curated, "rows", scratch)
+    with cached(curate_observation(landed, keep=["file_path", FILE_DAY, "row_number", "ragged_text"])) as curated:
+        rows_read = curated.count()
         is_ragged = F.col("ragged_text").isNotNull()
         good = curated.where(~is_ragged).select("file_path", FILE_DAY, *CURATED_COLUMNS)
         ragged = curated.where(is_ragged).select("file_path", FILE_DAY, "row_number", "ragged_text")
@@ -56,5 +53,5 @@ def load_archive(files: DataFrame, warehouse: Warehouse) -> int:
             lambda: warehouse.merge(good, TABLE, replace_files, FILE_DAY),
             lambda: warehouse.merge(ragged, RAGGED_TABLE, replace_files),
         )
-    log_rows_read(warehouse, {TABLE: rows_read()})
-    return rows_read()
+    log_rows_read(warehouse, {TABLE: rows_read})
+    return rows_read

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.headers import conform_to_header, ingestion_stamp, with_fields
 from stationflow.schemas import STAMP
+from stationflow.session import run_together
 from stationflow.sinks.csv_folder import csv_daily_sink
 from stationflow.sinks.runs import run_label
 
@@ -19,11 +22,12 @@ def land_under_headers(json_records: DataFrame, headers: DataFrame, path: str) -
     ``headers`` has one row per ``run_ts``. Runs with equal headers share one write.
     """
     records = with_fields(json_records)
-    runs_by_header = headers.groupBy("header").agg(F.collect_list(F.unix_micros("run_ts")))
-    for header, runs in runs_by_header.collect():
-        fields = [field for field in header if field != STAMP]
-        if not fields:
-            continue
+
+    def land(header: list[str], runs: list[int]) -> None:
         of_runs = records.where(F.col("run_ts").isin([F.timestamp_micros(F.lit(run)) for run in runs]))
-        stamped = ingestion_stamp(of_runs, F.col("run_ts")).select(run_label().alias(_RUN_FOLDER), STAMP, "record")
-        csv_daily_sink(ingestion_stamp(conform_to_header(stamped, fields), F.col(STAMP)), path, _RUN_FOLDER)
+        labelled = of_runs.select(run_label().alias(_RUN_FOLDER), F.col("run_ts").alias(STAMP), "record")
+        csv_daily_sink(ingestion_stamp(conform_to_header(labelled, header), F.col(STAMP)), path, _RUN_FOLDER)
+
+    with_columns = headers.withColumn("header", F.array_remove("header", STAMP)).where(F.size("header") > 0)
+    runs_by_header = with_columns.groupBy("header").agg(F.collect_list(F.unix_micros("run_ts"))).collect()
+    run_together(records.sparkSession, *(partial(land, header, runs) for header, runs in runs_by_header))

@@ -14,6 +14,7 @@ from stationflow.operators.curate import OBSERVATION_KEY, has_key
 from stationflow.operators.limits import time_range_filter
 from stationflow.schemas import ELEVATION, FILE_DAY, OBS_DATE, OBSERVATION, QUANTITIES, STAMP, WEATHER
 from stationflow.sinks.warehouse import Warehouse, clustered
+from stationflow.storage import cached
 
 TABLE = OBSERVATION.name
 KEYLESS_TABLE = "observation_without_key"
@@ -60,9 +61,10 @@ def upsert_observations(curated: DataFrame, warehouse: Warehouse, batch_name: st
         winners = stored.unionByName(batch).groupBy(*OBSERVATION_KEY).agg(F.max(precedence).alias("winner"))
         return with_obs_date(winners.select(*OBSERVATION_KEY, "winner.*").select(*CURATED_COLUMNS))
 
-    rows = curated.select(*CURATED_COLUMNS)
-    warehouse.replace_partitions(rows.where(~has_key()).withColumn("batch", F.lit(batch_name)), KEYLESS_TABLE, "batch")
-    warehouse.merge(with_obs_date(rows.where(has_key())), TABLE, keep_winners, OBS_DATE)
+    with cached(curated.select(*CURATED_COLUMNS)) as rows:
+        keyless = rows.where(~has_key()).withColumn("batch", F.lit(batch_name))
+        warehouse.replace_partitions(keyless, KEYLESS_TABLE, "batch")
+        warehouse.merge(with_obs_date(rows.where(has_key())), TABLE, keep_winners, OBS_DATE)
 
 
 def compact_observations(warehouse: Warehouse) -> None:

@@ -19,7 +19,7 @@ from stationflow.operators.records import read_records, union_batches
 from stationflow.schemas import COUNTY, STAMP, STATION
 from stationflow.session import run_together
 from stationflow.sinks.warehouse import Warehouse
-from stationflow.storage import materialize, temporary_folder
+from stationflow.storage import cached, materialize
 
 REGISTRY_TABLE = "station_registry"
 KEYLESS_TABLE = "station_without_id"
@@ -75,8 +75,7 @@ def upsert_stations(sightings: DataFrame, warehouse: Warehouse) -> None:
             .agg(*latest, F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
         )
 
-    with temporary_folder(warehouse.spark, "stations") as scratch:
-        sightings = materialize(sightings, "sightings", scratch)
+    with cached(sightings):
         keyless = sightings.where(F.col("id").isNull())
         spans = sightings.withColumns({"first_seen": F.col("seen_at"), "last_seen": F.col("seen_at")})
         run_together(

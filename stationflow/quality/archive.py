@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.csv_text import unquote
 from stationflow.functions.times import is_date_time
 from stationflow.schemas import QUANTITIES, STAMP
 from stationflow.sources.archive import GOOD, RAGGED, REPEATED_HEADER, archive_rows
@@ -40,8 +39,8 @@ def audit_files(files: DataFrame) -> DataFrame:
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per header name: the files that have it, its filled cells and the narrowest type that fits them all."""
     rows = archive_rows(files).withColumn("cells", F.when(F.col("kind") == GOOD, F.col("cells")).otherwise(F.array()))
-    cells = rows.select("file_path", F.inline(F.arrays_zip("header", "cells")).alias("column_name", "raw"))
-    typed = cells.withColumn("cell", unquote(F.col("raw"))).withColumn("fits", _fitting_types(F.col("cell")))
+    cells = rows.select("file_path", F.inline(F.arrays_zip("header", "cells")).alias("column_name", "cell"))
+    typed = cells.withColumn("fits", _fitting_types(F.col("cell")))
     per_file = typed.groupBy("column_name", "file_path").agg(
         F.count("fits").alias("filled"), F.bit_and("fits").alias("fits")
     )

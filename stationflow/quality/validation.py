@@ -8,12 +8,12 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.operators.curate import parse_observation
-from stationflow.schemas import HUMIDITY, QUANTITIES, STAMP, TEMPERATURE, WIND
+from stationflow.functions.cells import cell_to_json
+from stationflow.operators.curate import curate_observation
+from stationflow.schemas import HUMIDITY, QUANTITIES, TEMPERATURE, WIND
 from stationflow.session import run_together
-from stationflow.sinks.load_log import record_count
 from stationflow.sinks.warehouse import Warehouse
-from stationflow.storage import materialize, temporary_folder
+from stationflow.storage import cached
 
 CLEAN_TABLE = "clean_observation"
 QUARANTINE_TABLE = "quarantined_observation"
@@ -28,24 +28,21 @@ PLAUSIBLE_RANGES = {
 
 def with_verdicts(landed: DataFrame) -> DataFrame:
     """Curated rows with a ``verdict``: ``ok`` or the first fault found. Faulty rows keep their ``raw_cells``."""
-    raw_cells = F.struct("station", *(quantity.field for quantity in QUANTITIES)).alias("raw_cells")
-    malformed = ((F.col("raw_cells")[each.field] != "") & F.col(each.name).isNull() for each in QUANTITIES)
+    raw = ["station", *(quantity.field for quantity in QUANTITIES)]
+    # Only a cell without a reading can be malformed, so few are looked at a second time.
+    malformed = (
+        F.when(F.col(each.column).isNull() & (F.col(each.field) != ""), cell_to_json(each.field).isNull())
+        for each in QUANTITIES
+    )
     verdict = (
         F.when(F.col("stationId").isNull() | (F.col("stationId") == ""), "no_station")
         .when(F.col("observationTime").isNull(), "no_time")
         .when(reduce(or_, malformed), "bad_cell")
     )
     for fault, (quantity, lowest, highest) in PLAUSIBLE_RANGES.items():
-        verdict = verdict.when(~F.col(quantity.name)["value"].between(lowest, highest), fault)
-    checked = parse_observation(landed, keep=[raw_cells]).withColumn("verdict", verdict.otherwise("ok"))
-    return checked.select(
-        "observationTime",
-        "stationId",
-        *(F.col(quantity.name)["value"].alias(quantity.column) for quantity in QUANTITIES),
-        STAMP,
-        "verdict",
-        F.when(F.col("verdict") != "ok", F.col("raw_cells")).alias("raw_cells"),
-    )
+        verdict = verdict.when(~F.col(quantity.column).between(lowest, highest), fault)
+    checked = curate_observation(landed, keep=raw).withColumn("verdict", verdict.otherwise("ok"))
+    return checked.withColumn("raw_cells", F.when(F.col("verdict") != "ok", F.struct(*raw))).drop(*raw)
 
 
 def validate_observations(landed: DataFrame, warehouse: Warehouse) -> dict[str, int]:
@@ -53,15 +50,14 @@ def validate_observations(landed: DataFrame, warehouse: Warehouse) -> dict[str,
 
     Raises ``RuntimeError`` unless the two stored tables together hold every landed row.
     """
-    with temporary_folder(warehouse.spark, "validation") as scratch:
-        counted, rows_read = record_count(with_verdicts(landed))
-        checked = materialize(counted, "verdicts", scratch)
+    with cached(with_verdicts(landed)) as checked:
+        rows_read = checked.count()
         run_together(
             warehouse.spark,
             lambda: warehouse.overwrite(checked.where("verdict = 'ok'").drop("raw_cells"), CLEAN_TABLE),
             lambda: warehouse.overwrite(checked.where("verdict != 'ok'"), QUARANTINE_TABLE),
         )
     stored = {name: warehouse.table(name).count() for name in (CLEAN_TABLE, QUARANTINE_TABLE)}
-    if sum(stored.values()) != rows_read():
-        raise RuntimeError(f"{rows_read()} rows were read, but the tables hold {stored}.")
+    if sum(stored.values()) != rows_read:
+        raise RuntimeError(f"{rows_read} rows were read, but the tables hold {stored}.")
     return stored

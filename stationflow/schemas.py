@@ -30,14 +30,14 @@ class Entity:
         folder: Name of the landing folder.
         url_template: Path below the service's base address; ``{}`` stands for the request key.
         header: The fields that are landed, in order. The stamp follows them.
-        id_width: Number of characters at the end of a link that are taken as the id.
+        id_width: Number of characters at the end of a link that are taken as the id, if any link to it.
     """
 
     name: str
     folder: str
     url_template: str
     header: tuple[str, ...]
-    id_width: int
+    id_width: int | None = None
 
     @property
     def landing_schema(self) -> StructType:
@@ -88,7 +88,6 @@ OBSERVATION = Entity(
     "observations",
     "stations/{}/observations",
     ("station", "timestamp", *(quantity.field for quantity in QUANTITIES), "textDescription"),
-    5,
 )
 DIMENSIONS = (STATION, COUNTY, OFFICE)
 ENTITIES = (*DIMENSIONS, OBSERVATION)

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_ACTIONS_AT_ONCE = 12
+
 # None of these changes a result: the jobs work in any session, whatever its time zone.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,6 +40,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     All actions run to their end; the first failure is then raised.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

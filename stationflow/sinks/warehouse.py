@@ -89,11 +89,30 @@ class Warehouse:
             raise UnfinishedLoad(f"A load of {name!r} has not finished. Wait for it, repeat it or call recover().")
         return self._layout(name).read(self.root / name)
 
-    def register(self) -> None:
-        """Make every table available to ``spark.sql`` under its name. Repeat it to see later loads."""
+    def create_views(self) -> None:
+        """Make every table available to this session's SQL under its name. Repeat it to see later loads."""
         for name in self.names():
             self.table(name).createOrReplaceTempView(name)
 
+    def register(self, database: str) -> None:
+        """Enter every table in Spark's catalog as the external table ``database.name``. Repeat it after loads.
+
+        With a metastore, other applications then find the tables without this library.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{_checked(database)}`")
+        catalog = self.spark.catalog
+        for name in self.names():
+            entry, layout = f"`{database}`.`{name}`", self._layout(name)
+            # Dropping an external table leaves its files. Any other table of that name makes the creation fail.
+            if catalog.tableExists(entry) and catalog.getTable(entry).tableType == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {entry}")
+            partitioning = f"PARTITIONED BY (`{layout.partition_by}`)" if layout.partition_by else ""
+            location = json.dumps((self.root / name).qualified(), ensure_ascii=False)
+            columns = layout.schema.toNullable().toDDL()
+            self.spark.sql(f"CREATE TABLE {entry} ({columns}) USING parquet {partitioning} LOCATION {location}")
+            if layout.partition_by:
+                catalog.recoverPartitions(entry)
+
     def load(self, rows: DataFrame, name: str, mode: str) -> None:
         """Load a table in one of the ``WRITE_MODES``."""
         loaders = dict(zip(WRITE_MODES, (self.overwrite, self.append, self.truncate_append)))

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions.csv_text import csv_rows, raw_cells, unquote
+from stationflow.functions.columns import empty_to_null
+from stationflow.functions.csv_text import csv_cells, csv_rows
 from stationflow.storage import Location
 
 GOOD, REPEATED_HEADER, RAGGED = "good", "repeated_header", "ragged"
@@ -31,22 +32,22 @@ def archive_rows(files: DataFrame) -> DataFrame:
     """One row per CSV row after a file's header, and a single row without a ``kind`` for a file that has none.
 
     ``file_text`` gives way to ``header`` (its names), ``row_number`` (the header is 0), ``row_text``,
-    ``cells`` (still quoted) and ``kind``. A row that starts with the header's first name is a
-    repeated header, another with a different number of cells is ragged, and the rest are good.
+    ``cells`` and ``kind``. A row that starts with the header's first name is a repeated header,
+    another with a different number of cells is ragged, and the rest are good.
     """
     carried = [name for name in files.columns if name != "file_text"]
     lines = files.select(*carried, csv_rows(F.col("file_text")).alias("lines"))
     headed = lines.select(
         *carried,
-        F.transform(raw_cells(F.get("lines", 0)), unquote).alias("header"),
+        csv_cells(F.get("lines", 0)).alias("header"),
         F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(0))).alias("lines"),
     )
     rows = headed.select(*carried, "header", F.posexplode_outer("lines").alias("position", "row_text"))
     # Coming out of a generator, the cells are not split again by a later filter on the row's kind.
-    split = rows.withColumn("cells", F.explode_outer(F.array(raw_cells(F.col("row_text")))))
+    split = rows.withColumn("cells", F.explode_outer(F.array(csv_cells(F.col("row_text")))))
     kind = (
         F.when(F.col("row_text").isNull(), None)
-        .when(unquote(F.get("cells", 0)) == F.get("header", 0), REPEATED_HEADER)
+        .when(F.get("cells", 0) == F.get("header", 0), REPEATED_HEADER)
         .when(F.size("cells") != F.size("header"), RAGGED)
         .otherwise(GOOD)
     )
@@ -56,5 +57,5 @@ def archive_rows(files: DataFrame) -> DataFrame:
 
 def with_named_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add to archive rows a column per header name, which is null where the cell is absent or empty."""
-    raw = rows.withColumns({name: F.get("cells", (F.array_position("header", name) - 1).cast("int")) for name in names})
-    return raw.withColumns({name: F.when(~F.col(name).isin("", '""'), unquote(F.col(name))) for name in names})
+    places = {name: (F.array_position("header", name) - 1).cast("int") for name in names}
+    return rows.withColumns({name: empty_to_null(F.get("cells", place)) for name, place in places.items()})

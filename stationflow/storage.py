@@ -115,6 +115,15 @@ def appending(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors until the ``with`` block ends. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table on shared storage, and read that.
 

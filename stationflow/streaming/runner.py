@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stationflow.sinks.warehouse import Warehouse
-from stationflow.storage import materialize, temporary_folder
+from stationflow.storage import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -23,13 +23,13 @@ def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler, output_mode:
 
 
 def computed_once(handle: BatchHandler) -> BatchHandler:
-    """Store each batch before ``handle`` sees it, for handlers that read it more than once."""
+    """Cache each batch while ``handle`` runs, for handlers that read it more than once."""
 
-    def stored_first(batch: DataFrame, batch_id: int) -> None:
-        with temporary_folder(batch.sparkSession, "batch") as scratch:
-            handle(materialize(batch, "rows", scratch), batch_id)
+    def with_cache(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            handle(batch, batch_id)
 
-    return stored_first
+    return with_cache
 
 
 def keep_table_updated(

@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone far from UTC, and not by whole hours, exposes any reliance on the session's zone.
             "spark.sql.session.timeZone": "Australia/Adelaide",
         },

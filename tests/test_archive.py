@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stationflow.functions.csv_text import csv_rows, raw_cells, unquote
+from stationflow.functions.csv_text import csv_cells, csv_rows
 from stationflow.plans.archive import RAGGED_TABLE, TABLE, load_archive
 from stationflow.sources.archive import read_archive_folder
 from tests.comparing import rows_of
@@ -22,7 +22,7 @@ tables = st.lists(st.lists(st.text('aé ,"\\\r\n', max_size=6), max_size=4), max
 @given(st.lists(tables.map(csv_text), min_size=30, max_size=30))
 def test_rows_and_cells_are_those_of_pythons_reader(spark, texts):
     texts = [*texts, 'a 5" pipe,b\nc,d', 'a,"cut\noff', '"closed"late,b', "a,b\n\n,\n"]
-    parsed = F.transform(csv_rows(F.col("text")), lambda row: F.transform(raw_cells(row), unquote))
+    parsed = F.transform(csv_rows(F.col("text")), csv_cells)
     for text, rows in frame(spark, [(text,) for text in texts], "text string").select("text", parsed).collect():
         assert rows == [row for row in csv.reader(io.StringIO(text, newline="")) if row], text
 

@@ -27,6 +27,7 @@ def test_an_instant_needs_a_valid_date_a_time_and_a_zone(spark):
     invalid = ["2025-07-01T12:00:00", "2025-02-30T00:00:00Z", "2025", "unknown", " 2025-07-01T12:00:00Z", "", None]
     parsed = values(spark, valid + invalid, "string", times.parse_instant("value"))
     assert parsed == [at("2025-07-01 12:00:00.5")] * len(valid) + [None] * len(invalid)
+    assert values(spark, ["2025-07-01T04:00-08"], "string", times.parse_instant("value")) == [at("2025-07-01 12:00")]
 
 
 def test_a_run_asks_for_the_previous_utc_day(spark):

@@ -101,7 +101,20 @@ def test_foreign_files_are_never_overwritten(spark, warehouse):
 def test_another_session_finds_the_tables_by_name(spark, warehouse):
     warehouse.append(frame(spark, [(1, "20250701")], DAYS), "readings", "day")
     later = Warehouse(spark.newSession(), warehouse.root.path)
-    later.register()
+    later.create_views()
     assert rows_of(later.spark.sql("SELECT * FROM readings")) == [(1, "20250701")]
     with pytest.raises(MissingTable):
         later.table("other")
+
+
+def test_the_catalog_follows_new_partitions_and_schemas(spark, warehouse):
+    warehouse.append(frame(spark, [(1, "a")], DAYS), "readings", "day")
+    warehouse.overwrite(spark.range(1), "places")
+    warehouse.register("weather")
+    assert rows_of(spark.table("weather.readings")) == [(1, "a")]
+
+    warehouse.append(frame(spark, [(2, "b")], DAYS), "readings")
+    warehouse.overwrite(frame(spark, [("Mesa",)], "name string"), "places")
+    warehouse.register("weather")
+    assert rows_of(spark.table("weather.readings")) == [(1, "a"), (2, "b")]
+    assert rows_of(spark.table("weather.places")) == [("Mesa",)]
