@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.dataset import FeedExport
+from stationflow.operators.keys import NoStationIds
 from stationflow.plans.archive import load_archive
 from stationflow.plans.ingest import ingest
 from stationflow.plans.landing import LandingArea
@@ -18,12 +19,14 @@ from stationflow.plans.observations import compact_observations
 from stationflow.plans.process import OBSERVATION_MODES, process
 from stationflow.schemas import OBSERVATION
 from stationflow.session import build_session
-from stationflow.sinks.warehouse import Warehouse
+from stationflow.sinks.warehouse import MissingTable, UnfinishedLoad, Warehouse
 from stationflow.sources.archive import read_archive_folder
 from stationflow.sources.feeds import LiveFeed, StoredFeed
 from stationflow.sources.web import WebService
 from stationflow.streaming.loads import load_new_days
 
+log = logging.getLogger(__name__)
+
 _QUERY_PACKAGES = ("sources", "operators", "plans", "quality", "analytics", "models", "streaming")
 
 
@@ -32,7 +35,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stationflow").setLevel(logging.INFO)
-    return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
+    try:
+        return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
+    except (MissingTable, UnfinishedLoad, NoStationIds) as problem:
+        log.error("%s", problem)
+        return 1
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

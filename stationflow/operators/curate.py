@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.cells import cell_to_json, parse_address, parse_quantity, reading
+from stationflow.functions.cells import parse_address, parse_quantity, reading
 from stationflow.functions.links import id_from_url
 from stationflow.functions.times import parse_instant
 from stationflow.operators.headers import conform_to_header, ingestion_stamp
@@ -76,11 +76,6 @@ def has_key() -> Column:
     return F.col("stationId").isNotNull() & F.col("observationTime").isNotNull()
 
 
-def literal_cells_to_json(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rewrite the nested cells in ``columns`` as strict JSON. Malformed cells stay as they are."""
-    return landed.withColumns({name: F.coalesce(cell_to_json(name), F.col(name)) for name in columns})
-
-
 @cache
 def parsed_cell(quantity: Quantity) -> Column:
     """A landed row's cell of this quantity as a struct. The expression is slow to build, so it is built once."""

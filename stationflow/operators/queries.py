@@ -6,13 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.dataset import FeedExport
-from stationflow.functions.times import previous_day_bounds
-from stationflow.operators import curate, headers, keys, lookups, records
+from stationflow.operators import curate, headers, records
 from stationflow.operators.measurements import standard_measurements
-from stationflow.schemas import COUNTY, ENTITIES, OBSERVATION, STATION
-from stationflow.sources.feeds import StoredFeed
-
-_PROVENANCE = ("run_ts", "request_key", "response_id", "pos")
+from stationflow.schemas import ENTITIES, OBSERVATION, STATION
 
 
 def response_status_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,46 +53,6 @@ def header_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.header_discovery(found, ["endpoint", "run_ts"]).select("endpoint", "run_ts", columns)
 
 
-def station_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station records of every run, under the state that they were listed for."""
-    stations = lookups.station_listing(_feed(spark, data_dir)).records
-    return stations.select(*_PROVENANCE, "stationIdentifier", "name", "county", "timeZone")
-
-
-def distinct_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations that each run must ask observations for."""
-    return keys.distinct_station_ids(station_listing(spark, data_dir))
-
-
-def distinct_county_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counties that each run must look up for its stations."""
-    return keys.distinct_county_ids(station_listing(spark, data_dir))
-
-
-def county_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The county records that each run reaches through its stations."""
-    counties = lookups.county_lookup(distinct_county_ids(spark, data_dir), _feed(spark, data_dir))
-    return counties.records.select(*_PROVENANCE, *COUNTY.header)
-
-
-def distinct_office_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast offices that each run must look up for its counties."""
-    return keys.distinct_office_ids(county_lookup(spark, data_dir))
-
-
-def office_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast office records that each run reaches through its stations and their counties."""
-    offices = lookups.office_lookup(distinct_office_ids(spark, data_dir), _feed(spark, data_dir))
-    return offices.records.select(*_PROVENANCE, "id", "name")
-
-
-def observation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observation records that each run finds for its stations within the day that it asks for."""
-    start, end = previous_day_bounds(F.col("run_ts"))
-    found = lookups.observation_lookup(distinct_station_ids(spark, data_dir), _feed(spark, data_dir), start, end)
-    return found.records.select(*_PROVENANCE, "station", "observationTime", "textDescription")
-
-
 def curate_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed observation in the warehouse's columns, with whole station ids."""
     return curate.curate_observation(FeedExport(spark, data_dir).landed(OBSERVATION))
@@ -105,7 +61,3 @@ def curate_observation(spark: SparkSession, data_dir: str) -> DataFrame:
 def measurements_in_standard_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reading, with its flag and its value in the unit that the warehouse's column names promise."""
     return standard_measurements(FeedExport(spark, data_dir).landed(OBSERVATION))
-
-
-def _feed(spark: SparkSession, data_dir: str) -> StoredFeed:
-    return StoredFeed(FeedExport(spark, data_dir).responses)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.times import utc_date
 from stationflow.operators.curate import OBSERVATION_KEY, as_landed_observations, curate_observation, has_key
+from stationflow.operators.limits import time_range_filter
 from stationflow.operators.records import read_records
 from stationflow.plans.observations import with_obs_date
 from stationflow.schemas import OBS_DATE, QUANTITIES, STAMP
@@ -36,10 +37,13 @@ def backfill_late_observations(responses: DataFrame, observations: DataFrame, wa
         late = reports.where(is_late).groupBy(*OBSERVATION_KEY).agg(last_copy).select(*OBSERVATION_KEY, "last.*")
         late = materialize(with_obs_date(late), "late", scratch)
 
-        known = reports.where("days_late = 0").select(*OBSERVATION_KEY).union(observations.select(*OBSERVATION_KEY))
+        # As a plain value, the earliest late time lets the scan skip all older history.
+        earliest = F.timestamp_micros(F.lit(late.agg(F.min(F.unix_micros("observationTime"))).first()[0]))
+        recent = time_range_filter(observations, start=earliest)
+        known = reports.where("days_late = 0").select(*OBSERVATION_KEY).union(recent.select(*OBSERVATION_KEY))
         if warehouse.exists(TABLE):
             known = known.union(warehouse.matching_partitions(TABLE, late).select(*OBSERVATION_KEY))
-        # Late reports are usually few. Filtering by them first spares shuffling every known key.
-        arrived_anyway = known.join(late, OBSERVATION_KEY, "left_semi").distinct()
+        # Late reports are usually few. Spark then filters by them first and need not shuffle every known key.
+        arrived_anyway = known.distinct().join(late, OBSERVATION_KEY, "left_semi")
         recovered = late.join(arrived_anyway, OBSERVATION_KEY, "left_anti")
         warehouse.append(clustered(recovered, OBS_DATE), TABLE, OBS_DATE)

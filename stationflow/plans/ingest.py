@@ -18,12 +18,12 @@ from stationflow.functions.times import Moment, format_timestamp, previous_day_b
 from stationflow.operators.headers import ingestion_stamp
 from stationflow.operators.keys import NoStationIds, distinct_county_ids, distinct_office_ids, distinct_station_ids
 from stationflow.operators.limits import States
-from stationflow.operators.lookups import Lookup, county_lookup, observation_lookup, office_lookup, station_listing
 from stationflow.plans.landing import LandingArea
 from stationflow.schemas import COUNTY, ENTITIES, FILE_DAY, OBSERVATION, OFFICE, STATION, Entity
 from stationflow.session import run_together
 from stationflow.sinks.runs import store_by_run
 from stationflow.sources.feeds import Feed
+from stationflow.sources.lookups import Lookup, county_lookup, observation_lookup, office_lookup, station_listing
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,8 @@ def ingest(
     nothing. A snapshot or day without new records keeps its old ones. Every write replaces its
     own part, so a run that stopped halfway is simply started again.
     """
-    stations = station_listing(feed, states, station_limit, run_ts)
+    feed = feed if run_ts is None else feed.for_run(run_ts)
+    stations = station_listing(feed, states, station_limit)
 
     def follow_links() -> dict[Entity, Lookup]:
         found = {}
@@ -104,9 +105,13 @@ def _land(entity: Entity, found: Lookup, landing: LandingArea) -> None:
 
 def _report_rejects(entity: Entity, rejects: DataFrame, landing: LandingArea) -> None:
     store_by_run(rejects, landing.rejects, entity.name)
-    summary = rejects.groupBy("cause", "status").agg(F.count("*"), F.min("reason"))
-    for cause, status, count, reason in summary.collect():
-        log.warning("%d %s rejects with cause %r: status %s, %s", count, entity.name, cause, status, reason)
+    kinds = rejects.groupBy("cause", "status").agg(F.count("*"), F.min("reason")).collect()
+    counts = sorted(
+        f"status {status}, {reason}: {count}" if cause == "status" else f"unusable {cause}: {count}"
+        for cause, status, count, reason in kinds
+    )
+    if counts:
+        log.warning("Rejects among the %s responses: %s", entity.name, "; ".join(counts))
 
 
 def _report_runs_without_stations(stations: Lookup) -> list[str]:

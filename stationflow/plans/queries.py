@@ -13,7 +13,7 @@ from stationflow.dataset import FeedExport
 from stationflow.functions.cells import parse_address, reading
 from stationflow.functions.columns import empty_to_null
 from stationflow.functions.times import Moment
-from stationflow.operators import curate
+from stationflow.operators import curate, literal_cells
 from stationflow.operators.headers import header_cells, header_discovery
 from stationflow.operators.records import REJECT_COLUMNS, read_records, union_batches, unpack_responses
 from stationflow.plans import backfill, observations, stations
@@ -21,7 +21,6 @@ from stationflow.plans.discovered import land_under_headers
 from stationflow.plans.end_to_end import ingest_and_process
 from stationflow.plans.ingest import ingest
 from stationflow.plans.landing import LandingArea
-from stationflow.quality.landing import cell_inventory
 from stationflow.schemas import (
     COUNTY,
     ENTITIES,
@@ -119,8 +118,8 @@ def literal_cells_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     export, warehouse = FeedExport(spark, data_dir), Warehouse.disposable(spark)
     nested = {"landed_observations": [quantity.name for quantity in QUANTITIES], "landed_offices": ["address"]}
     for name, columns in nested.items():
-        warehouse.overwrite(curate.literal_cells_to_json(export.table(name), columns), name)
-    return union_batches(*(cell_inventory(export.table(name), columns) for name, columns in nested.items()))
+        warehouse.overwrite(literal_cells.literal_cells_to_json(export.table(name), columns), name)
+    return union_batches(*(literal_cells.cell_inventory(export.table(name), nested[name]) for name in nested))
 
 
 def late_observation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.cells import cell_to_json
 from stationflow.functions.links import id_from_url
 from stationflow.functions.times import parse_day, utc_date
 from stationflow.operators.curate import OBSERVATION_KEY, has_key
@@ -22,30 +19,10 @@ def audit_landings(landed: DataFrame) -> DataFrame:
 
     ``landings`` and ``landed_rows`` cover all landings of a day; the other counts cover its last.
     """
-    # Long cells are shuffled as 64-bit hashes, which only have to differ within one station and time.
-    content = (name if name in ("station", "timestamp") else F.xxhash64(name) for name in OBSERVATION.header)
-    copies = landed.groupBy(FILE_DAY, STAMP, *content).agg(F.count("*").alias("copies"))
-    station_day = [id_from_url("station").alias("stationId"), utc_date("timestamp").alias(OBS_DATE)]
-    per_station = (
-        copies.groupBy(FILE_DAY, STAMP, *station_day)
-        .agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"))
-        .withColumn("file_date", parse_day(FILE_DAY))
-    )
-    rows, late = F.col("rows"), F.col(OBS_DATE) < F.col("file_date")
-    figures = {
-        "current_rows": F.sum(rows),
-        "repeated_rows": F.sum(rows - F.col("distinct_rows")),
-        "stations": F.count_distinct("stationId"),
-        "late_rows": F.sum(F.when(late, rows)),
-        "undated_rows": F.sum(F.when(F.col(OBS_DATE).isNull(), rows)),
-    }
-    landings = per_station.groupBy("file_date", F.col(STAMP).alias("last_landed")).agg(
-        *(figure.alias(name) for name, figure in figures.items())
-    )
+    landings = _count_landings(landed)
+    last = F.max(F.struct(*(name for name in landings.columns if name != "file_date")))
     days = landings.groupBy("file_date").agg(
-        F.count("*").alias("landings"),
-        F.sum("current_rows").alias("landed_rows"),
-        F.max(F.struct("last_landed", *figures)).alias("last"),
+        F.count("*").alias("landings"), F.sum("current_rows").alias("landed_rows"), last.alias("last")
     )
     file_dates = landed.select(FILE_DAY).distinct().select(parse_day(FILE_DAY).alias("file_date"))
     calendar = _all_dates(file_dates, "file_date").select(F.explode("dates").alias("file_date"))
@@ -132,18 +109,23 @@ def profile_units_and_flags(landed: DataFrame) -> DataFrame:
     )
 
 
-def cell_inventory(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every distinct nested cell in ``columns``: how often it occurs, and its JSON if it is well-formed."""
-    cells = landed.unpivot([], list(columns), "source_column", "cell").dropna()
-    counted = cells.groupBy("source_column", "cell").agg(F.count("*").alias("occurrences"))
-    converted = counted.withColumn("json_text", cell_to_json("cell"))
-    parsed = converted.withColumn("values", F.map_values(F.from_json("json_text", "map<string, string>")))
-    return parsed.select(
-        *counted.columns,
-        F.col("json_text").isNotNull().alias("well_formed"),
-        "json_text",
-        F.array_size("values").alias("entries"),
-        (F.array_size("values") - F.array_size(F.array_compact("values"))).alias("null_entries"),
+def _count_landings(landed: DataFrame) -> DataFrame:
+    """One row per ``file_date`` and stamp; the stamp comes before the counts."""
+    # Long cells are shuffled as 64-bit hashes, which only have to differ within one station and time.
+    content = (name if name in ("station", "timestamp") else F.xxhash64(name) for name in OBSERVATION.header)
+    distinct = landed.groupBy(FILE_DAY, STAMP, *content).count()
+    station_days = distinct.groupBy(
+        FILE_DAY, STAMP, id_from_url("station").alias("stationId"), utc_date("timestamp").alias(OBS_DATE)
+    ).agg(F.sum("count").alias("rows"), F.count("*").alias("distinct_rows"))
+
+    rows, day_observed = F.col("rows"), F.col(OBS_DATE)
+    dated = station_days.withColumn("file_date", parse_day(FILE_DAY))
+    return dated.groupBy("file_date", F.col(STAMP).alias("last_landed")).agg(
+        F.sum(rows).alias("current_rows"),
+        F.sum(rows - F.col("distinct_rows")).alias("repeated_rows"),
+        F.count_distinct("stationId").alias("stations"),
+        F.sum(F.when(day_observed < F.col("file_date"), rows)).alias("late_rows"),
+        F.sum(F.when(day_observed.isNull(), rows)).alias("undated_rows"),
     )
 
 

@@ -27,7 +27,7 @@ _READ_OPTIONS = {
 def csv_dir_scan(
     spark: SparkSession, path: str, schema: StructType | None = None, with_day: bool = False
 ) -> DataFrame | None:
-    """All CSV files of a folder as one table, or ``None`` if the folder is missing or holds no files.
+    """All CSV files of a folder as one table, or ``None`` if the folder is missing or none has a header.
 
     With a ``schema``, its columns are picked from the files by name: other columns are ignored and
     absent ones are null. Without one, types are inferred in an extra pass, which also turns an id
@@ -43,6 +43,8 @@ def csv_dir_scan(
     # One day is enough to learn the header, which spares listing all days twice.
     sample = f"{path}/{names[-1]}" if schema and in_day_folders else path
     found = reader.csv(sample, inferSchema=schema is None).drop(*day_columns).schema
+    if not found.names:
+        return None
     schema = schema or found
     if absent := [name for name in schema.names if name not in found.names]:
         log.warning("The files in %s lack the columns %s, which are read as null.", path, absent)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from typing import Protocol
 
@@ -26,7 +26,10 @@ from stationflow.storage import materialize
 class Feed(Protocol):
     """Gives tables of responses. Parameters are hints: the caller applies bounds and limits again."""
 
-    def listing(self, run_ts: Moment | None, states: States, limit: int | None) -> DataFrame:
+    def for_run(self, run_ts: Moment) -> Feed:
+        """The same feed for one run."""
+
+    def listing(self, states: States, limit: int | None) -> DataFrame:
         """The responses that list the stations of ``states``."""
 
     def lookup(self, entity: Entity, keys: DataFrame, params: Mapping[str, Column]) -> DataFrame:
@@ -41,12 +44,20 @@ class StoredFeed:
     """
 
     responses: Callable[[Entity], DataFrame]
+    run_ts: Moment | None = None
+
+    def for_run(self, run_ts: Moment) -> StoredFeed:
+        return replace(self, run_ts=run_ts)
 
-    def listing(self, run_ts: Moment | None, states: States, limit: int | None) -> DataFrame:
-        return state_filter(time_range_filter(self.responses(STATION), run_ts, run_ts, "run_ts"), states)
+    def listing(self, states: States, limit: int | None) -> DataFrame:
+        return state_filter(self._of_run(STATION), states)
 
     def lookup(self, entity: Entity, keys: DataFrame, params: Mapping[str, Column]) -> DataFrame:
-        return join_lookup(self.responses(entity), keys, REQUEST_KEY, "left_semi")
+        return join_lookup(self._of_run(entity), keys, REQUEST_KEY, "left_semi")
+
+    def _of_run(self, entity: Entity) -> DataFrame:
+        """The run is a filter of its own, so that the scan skips the bodies of all other runs."""
+        return time_range_filter(self.responses(entity), self.run_ts, self.run_ts, "run_ts")
 
 
 @dataclass(frozen=True)
@@ -62,9 +73,13 @@ class LiveFeed:
     store: Warehouse
     policy: RetryPolicy = RetryPolicy(pause_seconds=2.0)
     follow_pages: bool = False
+    run_ts: Moment | None = None
+
+    def for_run(self, run_ts: Moment) -> LiveFeed:
+        return replace(self, run_ts=run_ts)
 
-    def listing(self, run_ts: Moment | None, states: States, limit: int | None) -> DataFrame:
-        run_ts = datetime.now(timezone.utc) if run_ts is None else run_ts
+    def listing(self, states: States, limit: int | None) -> DataFrame:
+        run_ts = datetime.now(timezone.utc) if self.run_ts is None else self.run_ts
         codes = F.lit([""] if states is None else state_codes(states))
         keys = self.store.spark.range(1).select(instant(run_ts).alias("run_ts"), F.explode(codes).alias("request_key"))
         state = F.lit(None) if states is None else F.col("request_key")

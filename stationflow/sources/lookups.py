@@ -32,11 +32,9 @@ class Lookup:
     rejects: DataFrame
 
 
-def station_listing(
-    feed: Feed, states: States = None, limit: int | None = None, run_ts: Moment | None = None
-) -> Lookup:
+def station_listing(feed: Feed, states: States = None, limit: int | None = None) -> Lookup:
     """The stations of ``states``, at most ``limit`` per run."""
-    stations, rejects = _read(feed.listing(run_ts, states, limit), STATION)
+    stations, rejects = _read(feed.listing(states, limit), STATION)
     return Lookup(station_limit(stations, limit), stations, rejects)
 
 

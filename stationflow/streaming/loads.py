@@ -14,6 +14,7 @@ from stationflow.operators.records import REJECT_COLUMNS, records_of, rejects_of
 from stationflow.plans.landing import LandingArea
 from stationflow.plans.observations import CURATED_COLUMNS, REPORT_COLUMNS, replace_days, with_obs_date
 from stationflow.schemas import FILE_DAY, OBS_DATE, OBSERVATION, STAMP
+from stationflow.sinks.load_log import log_rows_read, record_count
 from stationflow.sinks.warehouse import Warehouse, clustered
 from stationflow.sources.csv_folder import csv_day_stream
 from stationflow.storage import Location
@@ -50,7 +51,9 @@ def load_new_days(
             return
         due_stamp = F.map_from_arrays(F.lit(list(due)), F.lit(list(due.values())))[F.col(FILE_DAY)]
         landed = landing.read(OBSERVATION).where(F.col(FILE_DAY).isin(list(due)) & (F.unix_micros(STAMP) == due_stamp))
+        landed, rows_read = record_count(landed)
         replace_days(curate_observation(landed, station_id_width=station_id_width, keep=[FILE_DAY]), warehouse)
+        log_rows_read(warehouse, {OBSERVATION.name: rows_read()})
 
     drain(csv_day_stream(spark, folder, OBSERVATION.landing_schema, files_per_batch), checkpoint, load)
 

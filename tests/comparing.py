@@ -8,7 +8,9 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from stationflow.dataset import TABLE_SCHEMAS
@@ -44,7 +46,20 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: Path) -> None:
     """The DataFrame has the column names, types and rows that the statement gives."""
     actual, expected = frame.toArrow(), run_sql(sql, folder)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    assert_same_rows(_arrow_rows(actual), _arrow_rows(expected))
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    for name, found, wanted in zip(actual.column_names, _in_order(actual), _in_order(expected)):
+        found = found.cast(wanted.type)
+        if pa.types.is_floating(wanted.type):
+            assert found.is_null().equals(wanted.is_null()), f"{name} is null in other rows"
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=5e-10, atol=5e-10, err_msg=name)
+        else:
+            assert found.equals(wanted), f"{name} differs: {found.combine_chunks().diff(wanted.combine_chunks())}"
+
+
+def _in_order(table: pa.Table) -> list[pa.ChunkedArray]:
+    keys = [pc.round(column, 6) if pa.types.is_floating(column.type) else column for column in table.columns]
+    order = pc.sort_indices(pa.table(keys, table.column_names), [(name, "ascending") for name in table.column_names])
+    return table.take(order).columns
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

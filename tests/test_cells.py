@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationflow.dataset import FeedExport
 from stationflow.functions.cells import cell_to_json, parse_address, parse_quantity, reading
-from stationflow.operators.curate import literal_cells_to_json
+from stationflow.operators.literal_cells import literal_cells_to_json
 from stationflow.plans import queries
 from stationflow.schemas import QUANTITIES
 from tests.comparing import rows_of

@@ -24,3 +24,8 @@ def test_from_stored_responses_to_a_sql_answer(spark, landing, warehouse, tmp_pa
 def test_a_ready_made_query_is_printed(spark, exports, capsys):
     assert main(["query", "orphan_links", "--data", str(exports["awkward"])]) == 0
     assert "LONGID7" in capsys.readouterr().out
+
+
+def test_a_missing_table_is_reported_without_a_traceback(warehouse, caplog):
+    assert main(["compact", "--warehouse", warehouse.root.path]) == 1
+    assert "There is no table 'observation'" in caplog.text

@@ -65,6 +65,8 @@ def test_a_day_replaces_only_itself(spark, tmp_path):
 def test_a_missing_or_empty_folder_gives_no_table(spark, tmp_path):
     assert csv_dir_scan(spark, str(tmp_path)) is None
     assert csv_dir_scan(spark, str(tmp_path / "missing")) is None
+    (tmp_path / "blank.csv").touch()
+    assert csv_dir_scan(spark, str(tmp_path), frame(spark, [], SCHEMA).schema) is None
 
 
 def test_types_are_inferred_only_without_a_schema(spark, tmp_path):

@@ -58,7 +58,7 @@ def test_a_second_load_replaces_or_repeats_the_earlier_days(landing, warehouse,
     assert rows_of(warehouse.table("load_log"), "rows_read") == [(2,), (3,)]
 
 
-def test_a_missing_folder_keeps_its_table_but_an_empty_file_empties_it(spark, landing, warehouse, caplog):
+def test_a_missing_folder_keeps_its_table_but_a_file_without_rows_empties_it(spark, landing, warehouse, caplog):
     for name in ("station", "county"):
         warehouse.overwrite(spark.range(1), name)
     land_file(landing, "counties/counties.csv", ["id", "name"])

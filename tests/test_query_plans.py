@@ -6,7 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow.cli import ready_made_queries
+from stationflow.dataset import FeedExport
 from stationflow.operators.joins import join_lookup
+from stationflow.schemas import OBSERVATION
+from stationflow.sources.feeds import StoredFeed
+from tests.feeds import RUN, frame
 
 # Queries that write nothing on the way, so that one plan shows all their work, and the cells each must parse per row.
 PARSED_CELLS = {
@@ -57,6 +61,12 @@ def test_scans_read_only_the_needed_columns_and_rows(plan_of):
     assert "EqualNullSafe(status,200)" in plan_of("response_records")
 
 
+def test_replaying_one_run_skips_the_stored_responses_of_other_runs(spark, exports):
+    feed = StoredFeed(FeedExport(spark, str(exports["sample"])).responses).for_run(RUN)
+    keys = frame(spark, [(RUN, "KAB1")], "run_ts timestamp, request_key string")
+    assert "GreaterThanOrEqual(run_ts," in plan_text(feed.lookup(OBSERVATION, keys, {}))
+
+
 @pytest.mark.parametrize(
     "name", ["newest_observations_per_station", "station_balanced_sample", "office_hottest_stations"]
 )
