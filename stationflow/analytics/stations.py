@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.times import micros, utc_date
 from stationflow.operators.curate import OBSERVATION_KEY, has_key
 from stationflow.operators.limits import first_per_group
-from stationflow.operators.series import SLOT, newest_reading, with_neighbours, with_trailing_statistics
+from stationflow.operators.series import SLOT, newest_reading, per_report, with_neighbours, with_trailing_statistics
 from stationflow.schemas import OBS_DATE, STAMP, WEATHER
 
 
@@ -19,8 +19,7 @@ def summarize_days(observations: DataFrame) -> DataFrame:
 
     A time that was reported more than once counts once, with each quantity's latest reading.
     """
-    readings = (newest_reading(quantity.column) for quantity in WEATHER)
-    reports = observations.where(has_key()).groupBy(*OBSERVATION_KEY).agg(*readings)
+    reports = per_report(observations, *(newest_reading(quantity.column) for quantity in WEATHER))
     return reports.groupBy("stationId", utc_date("observationTime").alias(OBS_DATE)).agg(
         F.count("*").alias("reports"),
         F.count("tempInDegC").alias("temp_reports"),

@@ -41,6 +41,9 @@ FIELD_NAMES = {
     "ingestion_datetime": STAMP,
 }
 
+# A large backlog is taken in batches, so that a stop costs at most one of them.
+_BYTES_PER_BATCH = 256 << 30
+
 
 @dataclass(frozen=True)
 class FeedExport:
@@ -53,8 +56,9 @@ class FeedExport:
     def table(self, name: str) -> DataFrame:
         """A table under its own column names."""
         if self.streaming:
+            reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
             # A stream needs a folder or a pattern, and the table may be a single file.
-            return self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{{{name}}}.parquet")
+            return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def landed(self, entity: Entity) -> DataFrame:

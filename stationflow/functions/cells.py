@@ -1,9 +1,11 @@
 """Nested landing cells: addresses and quantities, written as JSON or as Python prints a dict.
 
-A cell is well-formed if its whole text is one such object. Everything here is a built-in column
-expression, so no row leaves the JVM. Reading cells is the main cost of most jobs, so the layouts
-that nearly all cells have are recognised by comparing bytes, and only the rest is parsed in full.
-Both ways give the same result.
+A cell is well-formed if its whole text is one such object. Spellings that Python would read but
+never prints, such as ``21.`` or a trailing comma, count as malformed.
+
+Everything here is a built-in column expression, so no row leaves the JVM. Reading cells is the main
+cost of most jobs, so the layouts that nearly all cells have are recognised by comparing bytes, other
+flat ones by a pattern, and only the rest is parsed in full. All ways give the same result.
 """
 
 from __future__ import annotations
@@ -102,6 +104,7 @@ def _text_between_usual_ends(cell: Column, quantity: Quantity) -> Column:
         tails = [spell({"value": 0, **ending}).partition("0")[2] for ending in endings]
         ends_as_usual = reduce(or_, map(cell.endswith, tails))
         for unit in quantity.units:
+            # A sample cell with the value 0 shows what stands before and after the value.
             head = spell({"unitCode": unit, "value": 0}).rpartition("0")[0]
             between = F.substring(as_bytes, len(head) + 1, size - len(head + tails[0]))
             candidates.append(F.when(cell.startswith(head) & ends_as_usual, between))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from stationflow.functions.times import Moment, instant
 from stationflow.models.features import clamp, is_possible_temperature
 from stationflow.models.linear import fit_linear
-from stationflow.operators.curate import OBSERVATION_KEY, has_key
 from stationflow.operators.joins import join_lookup
+from stationflow.operators.series import per_report
 from stationflow.storage import materialize
 
 _CREDIBLE_DEVIATIONS = 3.0
@@ -26,9 +26,8 @@ def impute_humidity(observations: DataFrame, train_before: Moment) -> DataFrame:
     the time of day. A station without history starts from the network's mean.
     """
     temperature, humidity = F.col("tempInDegC"), F.col("actual_humidity")
-    reports = observations.where(has_key()).groupBy(*OBSERVATION_KEY)
-    reports = reports.agg(F.max(temperature).alias("tempInDegC"), F.max("relHumidityInPct").alias("actual_humidity"))
-    reports = materialize(reports.where(temperature.isNotNull()), "reports")
+    readings = F.max(temperature).alias("tempInDegC"), F.max("relHumidityInPct").alias("actual_humidity")
+    reports = materialize(per_report(observations, *readings).where(temperature.isNotNull()), "reports")
 
     is_training = humidity.isNotNull() & (F.col("observationTime") < instant(train_before))
     is_sound = is_training & humidity.between(0, 100) & is_possible_temperature(temperature)

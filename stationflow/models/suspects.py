@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from stationflow.functions.times import Moment, instant, time_slot
 from stationflow.models.features import clamp, is_possible_temperature
 from stationflow.models.linear import fit_logistic
-from stationflow.operators.curate import OBSERVATION_KEY, has_key, parse_observation
+from stationflow.operators.curate import parse_observation
 from stationflow.operators.joins import join_lookup
-from stationflow.operators.series import with_neighbours
+from stationflow.operators.series import per_report, with_neighbours
 from stationflow.schemas import SUSPECT_FLAGS, TEMPERATURE
 from stationflow.storage import materialize
 
@@ -31,8 +31,8 @@ def score_temperatures(landed: DataFrame, train_before: Moment) -> DataFrame:
     a value that does not change. Later flags play no part in any score.
     """
     value, cell = F.col("tempInDegC"), F.col(TEMPERATURE.name)
-    readings = parse_observation(landed, [TEMPERATURE]).where(has_key() & cell["value"].isNotNull())
-    reports = readings.groupBy(*OBSERVATION_KEY).agg(
+    reports = per_report(
+        parse_observation(landed, [TEMPERATURE]).where(cell["value"].isNotNull()),
         F.max(cell["value"]).alias("tempInDegC"),
         (F.count_if(cell["qualityControl"].isin(*SUSPECT_FLAGS)) > 0).alias("flagged"),
     )

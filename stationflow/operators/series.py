@@ -1,7 +1,8 @@
 """Ordered operations on each station's time series that never gather a whole station in one task.
 
 A single fast feed may send a third of all rows. Repeats are therefore collapsed before any shuffle,
-and windows are partitioned by station and time slot, with just enough overlap to stay exact.
+and windows are partitioned by station and time slot, with just enough overlap to stay exact. A slot
+holds one point per distinct time, so its size is bounded by the clock and not by the data.
 """
 
 from __future__ import annotations
@@ -19,6 +20,13 @@ from stationflow.schemas import STAMP
 SLOT = timedelta(days=1)
 
 
+def per_report(observations: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per ``stationId`` and ``observationTime`` with the aggregates. Rows that lack either are left out."""
+    # Where Spark aggregates by sorting, it is faster with the time first, which a fast feed's rows do not share.
+    reports = observations.where(has_key()).groupBy("observationTime", "stationId").agg(*aggregates)
+    return reports.select(*OBSERVATION_KEY, *reports.columns[2:])
+
+
 def newest_reading(column: str) -> Column:
     """Aggregate: the non-null reading that was landed last; of several, the highest."""
     return F.max(F.when(F.col(column).isNotNull(), F.struct(STAMP, column)))[column].alias(column)
@@ -26,8 +34,7 @@ def newest_reading(column: str) -> Column:
 
 def temperature_series(observations: DataFrame) -> DataFrame:
     """One point per station and time that has a temperature: ``stationId, observationTime, tempInDegC``."""
-    points = observations.where(has_key()).groupBy(*OBSERVATION_KEY).agg(newest_reading("tempInDegC"))
-    return points.where(F.col("tempInDegC").isNotNull())
+    return per_report(observations, newest_reading("tempInDegC")).where(F.col("tempInDegC").isNotNull())
 
 
 def in_slot_order() -> WindowSpec:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.times import Moment, instant, utc_date
 from stationflow.operators.curate import OBSERVATION_KEY, has_key
 from stationflow.operators.limits import time_range_filter
+from stationflow.operators.series import per_report
 from stationflow.schemas import ELEVATION, FILE_DAY, OBS_DATE, OBSERVATION, QUANTITIES, STAMP, WEATHER
 from stationflow.sinks.warehouse import Warehouse, clustered
 from stationflow.storage import cached
@@ -58,7 +59,7 @@ def upsert_observations(curated: DataFrame, warehouse: Warehouse, batch_name: st
     precedence = F.struct(STAMP, *(quantity.column for quantity in (*WEATHER, ELEVATION)))
 
     def keep_winners(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        winners = stored.unionByName(batch).groupBy(*OBSERVATION_KEY).agg(F.max(precedence).alias("winner"))
+        winners = per_report(stored.unionByName(batch), F.max(precedence).alias("winner"))
         return with_obs_date(winners.select(*OBSERVATION_KEY, "winner.*").select(*CURATED_COLUMNS))
 
     with cached(curated.select(*CURATED_COLUMNS)) as rows:
