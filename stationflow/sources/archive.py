@@ -1,7 +1,7 @@
 """Read an archive of CSV files in which every file may have its own header.
 
-Each file is split into rows by the task that reads it, and its header travels with those rows,
-so no shuffle is needed. Cells may hold line breaks, which is why a file is the unit of work.
+Cells may hold line breaks, so each file is split into rows by the task that reads it. Its header
+travels with those rows, and only the rows of a very large file are shuffled.
 """
 
 from __future__ import annotations
@@ -16,19 +16,21 @@ from stationflow.functions.csv_text import csv_cells, csv_rows
 from stationflow.storage import Location
 
 GOOD, REPEATED_HEADER, RAGGED = "good", "repeated_header", "ragged"
+LARGE_FILE_BYTES = 4 << 20
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``.csv`` file below ``folder`` as its ``file_path``, relative to the folder, and ``file_text``."""
+    """Every CSV file below ``folder`` as ``file_path``, relative to the folder, ``file_bytes`` and ``file_text``."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
     prefix = Location(spark, folder).qualified() + "/"
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+        F.col("length").alias("file_bytes"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
 
 
-def archive_rows(files: DataFrame) -> DataFrame:
+def archive_rows(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """One row per CSV row after a file's header, and a single row without a ``kind`` for a file that has none.
 
     ``file_text`` gives way to ``header`` (its names), ``row_number`` (the header is 0), ``row_text``,
@@ -36,13 +38,10 @@ def archive_rows(files: DataFrame) -> DataFrame:
     another with a different number of cells is ragged, and the rest are good.
     """
     carried = [name for name in files.columns if name != "file_text"]
-    lines = files.select(*carried, csv_rows(F.col("file_text")).alias("lines"))
-    headed = lines.select(
-        *carried,
-        csv_cells(F.get("lines", 0)).alias("header"),
-        F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(0))).alias("lines"),
-    )
-    rows = headed.select(*carried, "header", F.posexplode_outer("lines").alias("position", "row_text"))
+    # A folder's listing gives the sizes, so that each of its files is still opened only once.
+    size = F.col("file_bytes") if "file_bytes" in carried else F.octet_length("file_text")
+    of_large_files = _row_texts(files.where(size > large_file_bytes), carried).hint("rebalance")
+    rows = _row_texts(files.where(size <= large_file_bytes), carried).union(of_large_files)
     # Coming out of a generator, the cells are not split again by a later filter on the row's kind.
     split = rows.withColumn("cells", F.explode_outer(F.array(csv_cells(F.col("row_text")))))
     kind = (
@@ -59,3 +58,13 @@ def with_named_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add to archive rows a column per header name, which is null where the cell is absent or empty."""
     places = {name: (F.array_position("header", name) - 1).cast("int") for name in names}
     return rows.withColumns({name: empty_to_null(F.get("cells", place)) for name, place in places.items()})
+
+
+def _row_texts(files: DataFrame, carried: Sequence[str]) -> DataFrame:
+    lines = files.select(*carried, csv_rows(F.col("file_text")).alias("lines"))
+    headed = lines.select(
+        *carried,
+        csv_cells(F.get("lines", 0)).alias("header"),
+        F.slice("lines", 2, F.size("lines")).alias("lines"),
+    )
+    return headed.select(*carried, "header", F.posexplode_outer("lines").alias("position", "row_text"))

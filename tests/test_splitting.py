@@ -17,6 +17,7 @@ from stationflow.operators.series import temperature_series
 from stationflow.quality import queries as quality
 from stationflow.quality.sensors import find_gaps, find_spikes, find_stuck_runs
 from stationflow.schemas import TEMPERATURE
+from stationflow.sources.archive import archive_rows
 from stationflow.specs import sql_for
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.feeds import frame
@@ -37,6 +38,11 @@ def test_the_length_of_time_slots(spark, exports, slot):
         assert_matches_sql(result, sql_for(query), exports["awkward"])
 
 
+def test_whether_the_rows_of_an_archived_file_are_spread(spark, exports):
+    files = FeedExport(spark, str(exports["awkward"])).archive()
+    assert rows_of(archive_rows(files, large_file_bytes=1_000)) == rows_of(archive_rows(files))
+
+
 @pytest.mark.parametrize("band_width", [0.01, 1.0, 1000.0])
 def test_the_width_of_median_bands(spark, band_width):
     rng = random.Random(1)
