@@ -23,6 +23,7 @@ WRITE_MODES = ("overwrite", "append", "truncate")
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _LAYOUT, _READY, _DONE = "layout.json", "READY", "DONE"
+_CATALOG_COMMENT = "Registered by stationflow"
 
 
 class MissingTable(LookupError):
@@ -103,13 +104,16 @@ class Warehouse:
         catalog = self.spark.catalog
         for name in self.names():
             entry, layout = f"`{database}`.`{name}`", self._layout(name)
-            # Dropping an external table leaves its files. Any other table of that name makes the creation fail.
-            if catalog.tableExists(entry) and catalog.getTable(entry).tableType == "EXTERNAL":
+            # Only an earlier entry made here is dropped. Anyone else's table of that name makes the creation fail.
+            if catalog.tableExists(entry) and catalog.getTable(entry).description == _CATALOG_COMMENT:
                 self.spark.sql(f"DROP TABLE {entry}")
             partitioning = f"PARTITIONED BY (`{layout.partition_by}`)" if layout.partition_by else ""
             location = json.dumps((self.root / name).qualified(), ensure_ascii=False)
             columns = layout.schema.toNullable().toDDL()
-            self.spark.sql(f"CREATE TABLE {entry} ({columns}) USING parquet {partitioning} LOCATION {location}")
+            self.spark.sql(
+                f"CREATE TABLE {entry} ({columns}) USING parquet {partitioning} "
+                f"LOCATION {location} COMMENT '{_CATALOG_COMMENT}'"
+            )
             if layout.partition_by:
                 catalog.recoverPartitions(entry)
 
@@ -172,7 +176,8 @@ class Warehouse:
             return
         self.recover(name)
         layout = self._partitioned_layout(name, partition_by)
-        merged = combine(self.matching_partitions(name, batch), batch).select(*layout.schema.names)
+        merged = combine(self.matching_partitions(name, batch), batch)
+        merged = layout.fit_by_position(merged.select(*layout.schema.names))
         self._replace(clustered(merged, partition_by), name, layout, "dynamic" if partition_by else "static")
 
     def upsert(self, batch: DataFrame, name: str, keys: list[str], partition_by: str | None = None) -> None:
@@ -197,6 +202,7 @@ class Warehouse:
         return True
 
     def _replace(self, rows: DataFrame, name: str, layout: _Layout, scope: str) -> None:
+        """Set the rows aside and then publish them. The folder's name keeps the scope for a later recovery."""
         pending = OwnFolder(self.root / "_pending" / name, scope)
         try:
             layout.write(rows, pending / "rows", "append")

@@ -118,3 +118,12 @@ def test_the_catalog_follows_new_partitions_and_schemas(spark, warehouse):
     warehouse.register("weather")
     assert rows_of(spark.table("weather.readings")) == [(1, "a"), (2, "b")]
     assert rows_of(spark.table("weather.places")) == [("Mesa",)]
+
+
+def test_registering_never_replaces_someone_elses_table(spark, warehouse, tmp_path):
+    spark.sql("CREATE DATABASE shared")
+    spark.range(5, 6).write.saveAsTable("shared.places", path=str(tmp_path / "theirs"))
+    warehouse.overwrite(spark.range(1), "places")
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        warehouse.register("shared")
+    assert rows_of(spark.table("shared.places")) == [(5,)]
