@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,17 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return rows.withColumn("text", map_slices(ids, tokenizer.decode, "string"))
 
 
+def encode_verified(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add ``token_ids`` as ``encode`` does, ``n_tokens``, and ``round_trips``: whether they decode to the text again."""
+
+    def verified(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        same = pc.equal(tokenizer.decode(ids), texts)
+        return struct_array(token_ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()), round_trips=same)
+
+    return with_fields(documents, map_slices(text_of(), verified, "token_ids array<int>, n_tokens long, round_trips boolean"))
+
+
 def audit_round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Encode and decode each row's ``text`` within one task, and add only what identifies the results.
 

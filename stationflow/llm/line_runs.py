@@ -15,7 +15,9 @@ from stationflow.llm.tables import document_key, settle, spare_name, text_of, wi
 from stationflow.storage import temporary_folder
 
 
-def delete_repeated_runs(documents: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def delete_repeated_runs(
+    documents: DataFrame, min_lines: int = 3, gram_lines: int = 2, removed_column: str = "removed_lines"
+) -> DataFrame:
     """Delete from ``text`` every run of ``min_lines`` or more lines that also occurs earlier.
 
     Earlier means in a document with a smaller id, or ending before it begins in the same one; the
@@ -24,7 +26,7 @@ def delete_repeated_runs(documents: DataFrame, min_lines: int = 3, gram_lines: i
     nor interrupt a run, and go with the run around them. Fingerprints span ``gram_lines`` lines, which
     affects only the amount of work.
 
-    ``removed_lines`` is added, with the deleted lines' numbers from 0. Every row is kept, a null text stays
+    ``removed_column`` is added, with the deleted lines' numbers from 0. Every row is kept, a null text stays
     null, and repeated rows are one document with one result. Null ids come last.
     """
     if not 1 <= gram_lines <= min_lines:
@@ -46,7 +48,7 @@ def delete_repeated_runs(documents: DataFrame, min_lines: int = 3, gram_lines: i
     remaining = bind(F.split(text_of(), "\n"), lambda lines: _without(lines, F.col(name)))
     results = {
         "text": F.when(F.col(name).isNotNull(), remaining).otherwise(F.col("text")),
-        "removed_lines": F.coalesce(F.col(name), F.array()),
+        removed_column: F.coalesce(F.col(name), F.array()),
     }
     return with_findings(documents, removed, name).withColumns(results).drop(name)
 

@@ -8,9 +8,37 @@ from pyspark.sql import functions as F
 from stationflow.llm.bpe import Tokenizer, audit_round_trip
 from stationflow.llm.credentials import BASE_DETECTORS, scan_credentials
 from stationflow.llm.decontamination import find_overlap
+from stationflow.llm.jaccard import jaccard_join
 from stationflow.llm.language import identify_languages, learn_languages
 from stationflow.llm.line_runs import delete_repeated_runs
-from stationflow.llm.tables import read_table
+from stationflow.llm.main_text import extract_main_text, train_labeller
+from stationflow.llm.repeats import remove_repeats
+from stationflow.llm.spot_signatures import match_signatures
+from stationflow.llm.tables import read_table, text_of
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length, by a labeller trained for this crawl."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def spot_signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by spot signatures that are at least 0.75 alike."""
+    return match_signatures(read_table(spark, data_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much goes with the 50-byte strings that earlier documents have, and a digest of the rest."""
+    size = F.octet_length(text_of()).cast("long")
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        _count("removed").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +82,11 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component and number of links, where five-word shingle sets at least 0.75 alike are linked."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter of them, chosen by a checksum of the id, is not learned from."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from stationflow.storage import materialize
 
+KEY_TYPE = "struct<unnamed: boolean, doc_id: long, digest: long>"
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -28,12 +28,14 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
         yield slice(start, start + count)
 
 
-def map_slices(texts: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_slices(
+    texts: Column, compute: Callable[[pa.Array], pa.Array], result_type: str, size: int = SLICE_BYTES
+) -> Column:
     """A column computed from slices of ``texts``. Every task works with its own copy of ``compute``."""
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size):
                 yield compute(batch[part])
 
     # The mark only keeps the optimizer from copying the call into filters, which would run it twice.
