@@ -55,9 +55,14 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """Add the second column of ``findings``, whose first is a unique document key, as ``name``; null without one."""
+    """Add the second column of ``findings``, whose first is a unique document key, as ``name``; null without one.
+
+    Findings grow with the corpus, and their lists are far larger in memory than their files suggest, so
+    they are never broadcast.
+    """
     key = spare_name(documents, f"{name}_key")
-    return documents.withColumn(key, document_key()).join(findings.toDF(key, name), key, "left").drop(key)
+    keyed = documents.withColumn(key, document_key())
+    return keyed.join(findings.toDF(key, name).hint("merge"), key, "left").drop(key)
 
 
 def settle(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
