@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.columns import as_column
 from stationflow.llm.arrays import expand, offsets_of
 from stationflow.llm.components import components_by_pivots, connected_components, first_of_component
 from stationflow.llm.incidence import profile_documents, shared_rows
@@ -71,7 +72,7 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, words: i
 
     key, place = spare_name(documents, "key"), spare_name(documents, "place")
     keyed = documents.withColumn(key, document_key())
-    by_other_columns = F.to_json(F.struct(key, *(keyed[at] for at, name in enumerate(documents.columns) if name != "text")))
+    by_other_columns = F.to_json(F.struct(key, *(as_column(name) for name in documents.columns if name != "text")))
     once = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(by_other_columns)))
     return once.where(F.col(place) == 1).join(kept.toDF(key), key, "left_semi").drop(key, place)
 
