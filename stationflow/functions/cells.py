@@ -1,7 +1,7 @@
 """Nested landing cells: addresses and quantities, written as JSON or as Python prints a dict.
 
-A cell is well-formed if its whole text is one such object. Spellings that Python would read but
-never prints, such as ``21.`` or a trailing comma, count as malformed.
+A cell is well-formed if its whole text is one such object. Tuples become lists, keys that are numbers
+or keywords become text, and hand-written spellings such as ``21.`` or a trailing comma are read too.
 
 Everything here is a built-in column expression, so no row leaves the JVM. Reading cells is the main
 cost of most jobs, so the layouts that nearly all cells have are recognised by comparing bytes, other
@@ -27,6 +27,17 @@ _QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 _IN_BRACES = r"(?s)\A\s*+\{.*\}\s*+\z"
 _SPELLED_AS_JSON = r"""\A(?:"(?:[^"\\]++|\\["\\/bfnrtu])*+"|[^'"NTF]++)*+\z"""
 _BARE_WORD_OR_REST = rf"""(?s)[A-Za-z]++|(?:{_QUOTED}|[^'"A-Za-z]++)++|."""
+_PARENTHESIZED_TEXT_OR_REST = rf"""(?s)\(\s*+(?:{_QUOTED})\s*+\)|{_QUOTED}|(?:[^'"(]++|\((?!\s*+['"]))++|."""
+_MAY_BE_LOOSE = r"""[(+]|(?<![0-9])\.|\.(?![0-9])|,\s*+[}\]]|[{,]\s*+[\w.-]++\s*+:"""
+# Rewrites, in order, of what stands outside quotes: from spellings that only Python reads to those that JSON has.
+_TIGHTENINGS = (
+    (r"(?<=[:,\[({\s])\(\s*+([\w.+-]++)\s*+\)", "$1 "),
+    (r"([:,\[({]\s*+)\+\s*+(?=[0-9.])", "$1"),
+    (r"(?<![0-9.])\.(?=[0-9])", "0."),
+    (r"(?<=[0-9])\.(?![0-9])", ".0"),
+    (r"([{,]\s*+)(-?[0-9][0-9.eE+-]*+|None|True|False)(?=\s*+:)", "$1'$2'"),
+    (r"(\A|[^{\[(,\s])\s*+,\s*+(?=[}\])])", "$1"),
+)
 _ESCAPE_OR_REST = r"(?s)[^\\]++|\\U0000|\\U(?:000\p{XDigit}|0010)\p{XDigit}{4}|\\.?"
 _LAST_PLAIN_VALUE = rf"""\A.*['"]value['"]: ?+({_NUMBER})?+"""
 _KEYWORDS = {"None": "null", "True": "true", "False": "false"}
@@ -36,7 +47,8 @@ _SPELLINGS = (repr, partial(json.dumps, separators=(",", ":")))
 def parse_cell(cell: Column | str, value_type: str) -> Column:
     """A well-formed cell as a value of the Spark type ``value_type``; any other cell gives null."""
     cell = as_column(cell)
-    text = F.when(cell.rlike(_SPELLED_AS_JSON), cell).otherwise(_respell(cell))
+    tight = F.when(cell.rlike(_MAY_BE_LOOSE), _tighten(cell)).otherwise(cell)
+    text = bind(tight, lambda text: F.when(text.rlike(_SPELLED_AS_JSON), text).otherwise(_respell(text)))
     return F.when(cell.rlike(_IN_BRACES), parse_whole(text, value_type, single_quotes=True))
 
 
@@ -117,6 +129,17 @@ def _plain(quote: str, *keywords: str) -> str:
     return rf"\A\{{(?:{quote}\w++{quote}: ?+(?:{value})(?:, ?+(?={quote})|\}}\z))++\z"
 
 
+def _tighten(text: Column) -> Column:
+    """Tuples, keys, numbers and commas as JSON writes them. What stands in quotes is left alone."""
+
+    def tightened(token: Column) -> Column:
+        outside = reduce(lambda text, rule: F.regexp_replace(text, *rule), _TIGHTENINGS, token)
+        is_quoted = token.contains("'") | token.contains('"')
+        return F.when(is_quoted, F.btrim(token, F.lit("()"))).otherwise(F.translate(outside, "()", "[]"))
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PARENTHESIZED_TEXT_OR_REST), 0), tightened), "")
+
+
 def _respell(text: Column) -> Column:
     """Python's keywords and escapes as JSON writes them. Quote marks stay as they are."""
     for pattern, rewrite in ((_BARE_WORD_OR_REST, _json_word), (_ESCAPE_OR_REST, _json_escape)):

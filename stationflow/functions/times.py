@@ -41,9 +41,7 @@ def instant(moment: Moment) -> Column:
 
 def parse_instant(text: Column | str) -> Column:
     """ISO 8601 text with ``Z`` or an offset as a timestamp; null for any other text."""
-    text = as_column(text)
-    with_seconds = F.overlay(text, F.lit(":00"), len("yyyy-MM-ddTHH:mm") + 1, 0).try_cast("timestamp")
-    return _parse_if(text, f"{_DATE}T{_TIME}{_ZONE}").when(text.rlike(rf"\A{_DATE}T{_MINUTE}{_ZONE}\z"), with_seconds)
+    return _parse_iso(as_column(text), "T", _ZONE)
 
 
 def parse_stamp(text: Column | str) -> Column:
@@ -53,7 +51,7 @@ def parse_stamp(text: Column | str) -> Column:
 
 def is_date_time(text: Column) -> Column:
     """Whether the text is a valid ISO 8601 date and time, with ``T`` or a space, and with or without a zone."""
-    return _parse_if(text, f"{_DATE}[T ]{_TIME}{_ZONE}?").isNotNull()
+    return _parse_iso(text, "[T ]", f"{_ZONE}?").isNotNull()
 
 
 def parse_day(text: Column | str) -> Column:
@@ -104,6 +102,13 @@ def format_timestamp(time: Column | str, style: Literal["iso", "stamp", "day"])
     raise ValueError(f"Unknown timestamp style {style!r}; use 'iso', 'stamp' or 'day'.")
 
 
+def _parse_iso(text: Column, separator: str, zone: str) -> Column:
+    """A date and a time of day, whose seconds may be missing."""
+    with_seconds = F.overlay(text, F.lit(":00"), len("yyyy-MM-ddTHH:mm") + 1, 0).try_cast("timestamp")
+    lacks_seconds = text.rlike(rf"\A{_DATE}{separator}{_MINUTE}{zone}\z")
+    return _parse_if(text, f"{_DATE}{separator}{_TIME}{zone}").when(lacks_seconds, with_seconds)
+
+
 def _parse_if(text: Column, pattern: str) -> Column:
     # A cast alone would also accept a bare year or a time without a date.
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast("timestamp"))

@@ -35,6 +35,11 @@ MALFORMED = [
     "{'value': 1, 'flag': Nonesuch}",
     "{'value': nan}",
     "{value: 1}",
+    "{,}",
+    "{'value': 1,,}",
+    "{'value': (1}",
+    "{'value': 1 + }",
+    "{'value': .}",
     '{"value": 1, "raw": {"a": x}}',
 ]
 
@@ -95,6 +100,15 @@ def test_usual_and_unusual_layouts_are_read_alike(spark, quantity):
             assert parts == (entries.get("unitCode"), expected, entries.get("qualityControl")), cell
 
 
+def test_spellings_that_python_reads_but_never_prints(spark):
+    cells = ["{'value': 5, 'm': {1: 'a', None: (), -2.5: ('b',)}}", "{'value': 5, 'r': (1, [2,], '(.5,)')}"]
+    cells += [f"{{'value': {number}, 'note': ('it' ), }}" for number in ("21.", ".5", "+5", "-.5e+1", "1.e2", "(7)")]
+    cells += ["{'value': 21.5,}", '{"value": +5}']
+    for cell, text, number in evaluate(spark, cells, cell_to_json("cell"), reading("cell", QUANTITIES[0])):
+        entries = ast.literal_eval(cell.replace("None", "'None'"))
+        assert (json.loads(text), number) == (json.loads(json.dumps(entries)), entries["value"]), cell
+
+
 def test_an_address_keeps_its_text_and_loses_only_what_is_missing(spark):
     cell = repr({"@type": "Post", "streetAddress": " None O'Hara\xa0Rd", "addressRegion": None, "postalCode": "00100"})
     (_, whole), (_, cut_off) = evaluate(spark, [cell, cell[:-1]], parse_address("cell"))

@@ -56,3 +56,8 @@ def test_times_before_the_epoch_are_cut_downwards(spark):
     assert values(spark, moment, "timestamp", times.utc_date("value")) == [date(1969, 12, 31)]
     assert values(spark, moment, "timestamp", times.utc_hour("value")) == [at("1969-12-31 23:00")]
     assert values(spark, moment, "timestamp", times.whole_seconds("value")) == [at("1969-12-31 23:59:59")]
+
+
+def test_a_date_and_time_needs_no_seconds(spark):
+    texts = ["2025-06-08T10:30Z", "2025-06-08 10:30", "2025-06-08T25:30Z", "2025-06-08T10"]
+    assert values(spark, texts, "string", times.is_date_time(F.col("value"))) == [True, True, False, False]
