@@ -75,10 +75,10 @@ def resample(
     )
 
 
-def rolling_day(series: DataFrame) -> DataFrame:
+def rolling_day(series: DataFrame, slot: timedelta = SLOT) -> DataFrame:
     """Every point with the number, low, high and mean of its station's points in the 24 hours up to it."""
     figures = {"count": "points_24h", "min": "min_24h", "max": "max_24h", "mean": "mean_24h"}
-    rolled = with_trailing_statistics(series, "tempInDegC", timedelta(hours=24))
+    rolled = with_trailing_statistics(series, "tempInDegC", timedelta(hours=24), slot)
     return rolled.select(*series.columns, *(F.col("trailing")[field].alias(name) for field, name in figures.items()))
 
 

@@ -2,51 +2,85 @@
 
 from __future__ import annotations
 
-import math
+from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.curate import has_key
-from stationflow.storage import materialize
+from stationflow.session import run_together
+from stationflow.storage import cached, materialize
+
+Centres = list[list[float]]
 
 _MEANS = {"mean_temp": "tempInDegC", "mean_wind": "windSpeedInKmpH", "mean_humidity": "relHumidityInPct"}
-_STATIONS_PER_TASK = 1_000_000
 # A spread below this is rounding noise: the mean is the same at all stations.
 _LEAST_SPREAD = 1e-9
-_SEEDS_TO_TRY = 10
+# Points are whole millionths of a standard deviation, so that their sums do not depend on the order of rows.
+_UNITS = 10**6
+_STARTS, _MAX_ITERATIONS, _SETTLED = 3, 50, 0.01 * _UNITS
 
 
 def cluster_stations(observations: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Every station that has all three means, with a ``cluster_id`` from k-means on the standardized means.
 
-    Seeding draws from the rows as they lie, so they are first laid out by station id alone. The
-    same input then gives the same grouping on any cluster and in any row order.
+    Centres are drawn by hashes of the station ids, and each iteration is an exact aggregation over all
+    cores. The same input therefore gives the same grouping in any row order and on any number of
+    partitions. The tightest of a few starts is kept.
     """
+    spark = observations.sparkSession
     stations = observations.where(has_key()).groupBy("stationId")
     means = stations.agg(*(F.avg(column).alias(name) for name, column in _MEANS.items())).dropna()
     means = materialize(means, "station-means")
     count, *scales = means.agg(F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in _MEANS)).first()
     standardized = [
-        F.round((F.col(name) - centre) / spread, 6)
+        F.round((F.col(name) - centre) / spread * _UNITS).cast("bigint")
         for name, (centre, spread) in zip(_MEANS, scales)
         if count and spread > _LEAST_SPREAD
     ]
     if not standardized:
         return means.withColumn("cluster_id", F.lit(0))
 
-    points = means.withColumn("features", array_to_vector(F.array(standardized)))
-    laid_out = points.repartition(math.ceil(count / _STATIONS_PER_TASK), "stationId").sortWithinPartitions("stationId")
-    attainable = means.select(standardized).distinct().limit(clusters).count()
-    return _fit_all_clusters(laid_out, attainable, seed).transform(points).drop("features")
+    points = means.withColumn("point", F.array(standardized))
+    with cached(points.repartition(spark.sparkContext.defaultParallelism, "stationId")) as spread_out:
+        fits = run_together(spark, *(partial(_fit, spread_out, clusters, seed + start) for start in range(_STARTS)))
+    _, centres = min(fits, key=lambda fit: (-len(fit[1]), fit[0]))
+    return points.withColumn("cluster_id", _nearest(centres)["cluster"]).drop("point")
+
+
+def _fit(points: DataFrame, clusters: int, seed: int) -> tuple[int, Centres]:
+    """The squared error and the centres that Lloyd's iterations reach from one start. No cluster is empty."""
+    centres = _draw_centres(points, [], clusters, seed)
+    for _ in range(_MAX_ITERATIONS):
+        nearest, sums = _nearest(centres), (F.sum(F.col("point")[axis]) for axis in range(len(centres[0])))
+        error = F.sum(F.floor(nearest["distance"] / _UNITS))
+        groups = sorted(points.groupBy(nearest["cluster"]).agg(error, F.count("*"), *sums).collect())
+        moved = [[total / size for total in totals] for _, _, size, *totals in groups]
+        if len(moved) < len(centres):
+            moved = _draw_centres(points, moved, clusters, seed)
+        elif all(abs(new - old) < _SETTLED for pair in zip(moved, centres) for new, old in zip(*pair)):
+            break
+        centres = moved
+    return sum(group[1] for group in groups), centres
 
 
-def _fit_all_clusters(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """K-means can leave a cluster empty, above all on few points; another seed is then tried."""
-    for attempt in range(_SEEDS_TO_TRY):
-        model = KMeans(k=clusters, seed=seed + attempt, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+def _draw_centres(points: DataFrame, centres: Centres, clusters: int, seed: int) -> Centres:
+    """Add centres as k-means++ does: each station wins with a chance in proportion to its squared distance."""
+    while len(centres) < clusters:
+        uniform = (F.pmod(F.xxhash64("stationId", F.lit(seed), F.lit(len(centres))), 2**40) + 0.5) / 2**40
+        weight = _nearest(centres)["distance"] if centres else F.lit(1.0)
+        winner = points.where(weight > 0).orderBy(-F.log(uniform) / weight, "stationId").first()
+        if winner is None:
             break
-    return model
+        centres = [*centres, [float(value) for value in winner.point]]
+    return centres
+
+
+def _nearest(centres: Centres) -> Column:
+    """The squared ``distance`` of a row's point to its nearest centre, and that centre's number as ``cluster``."""
+
+    def measure(centre: Column, number: Column) -> Column:
+        gaps = [F.col("point")[axis] - centre[axis] for axis in range(len(centres[0]))]
+        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), number.alias("cluster"))
+
+    return F.array_min(F.transform(F.lit(centres), measure))

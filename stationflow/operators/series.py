@@ -1,8 +1,8 @@
 """Ordered operations on each station's time series that never gather a whole station in one task.
 
 A single fast feed may send a third of all rows. Repeats are therefore collapsed before any shuffle,
-and windows are partitioned by station and time slot, with just enough overlap to stay exact. A slot
-holds one point per distinct time, so its size is bounded by the clock and not by the data.
+and windows are partitioned by station and a short time slot. A slot holds one point per distinct time
+and tells other slots only its outermost points or its totals, so the clock bounds every window.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ from stationflow.functions.times import micros, time_slot
 from stationflow.operators.curate import OBSERVATION_KEY, has_key
 from stationflow.schemas import STAMP
 
-SLOT = timedelta(days=1)
+SLOT = timedelta(minutes=30)
+
+# How the totals of several stretches of a series combine.
+_MERGES = {"count": F.sum, "min": F.min, "max": F.max, "sum": F.sum}
 
 
 def per_report(observations: DataFrame, *aggregates: Column) -> DataFrame:
@@ -48,57 +51,70 @@ def with_neighbours(
     """Add, under each name in ``offsets``, the point so many places away as ``struct<distance, value>``.
 
     ``distance`` is in microseconds and never negative. A neighbour farther than ``reach`` is null.
-    Points within reach of a slot's edge are lent to the adjoining slot, so one shuffle suffices.
+    Most neighbours lie in a point's own slot. The others lie in the rim of another: its first and last
+    few points, which alone are put in order per station.
     """
-    time = F.col("observationTime")
-    lent_back = reach if max(offsets.values()) > 0 else timedelta()
-    lent_ahead = reach if min(offsets.values()) < 0 else timedelta()
-    slots = F.sequence(time_slot(time, slot, -lent_back), time_slot(time, slot, lent_ahead))
+    time, depth = F.col("observationTime"), max(map(abs, offsets.values()))
 
     def within_reach(point: Column) -> Column:
         distance = F.abs(F.unix_micros(point["time"]) - F.unix_micros(time))
         return F.when(distance <= micros(reach), F.struct(distance.alias("distance"), point["value"].alias("value")))
 
-    def point_at(offset: int) -> Column:
-        fields = {"time": time, "value": F.col(column)}
-        return F.struct(*(F.lead(field, offset).over(in_slot_order()).alias(name) for name, field in fields.items()))
+    def point_at(offset: int, order: WindowSpec) -> Column:
+        return F.lead("point", offset).over(order)
 
-    shared = series.withColumn("slot", F.explode(slots))
-    found = shared.withColumns({name: point_at(offset) for name, offset in offsets.items()})
-    own = found.where(F.col("slot") == time_slot(time, slot)).drop("slot")
-    return own.withColumns({name: within_reach(F.col(name)) for name in offsets})
+    points = series.withColumns(
+        {"slot": time_slot(time, slot), "point": F.struct(time.alias("time"), F.col(column).alias("value"))}
+    )
+    is_inner = point_at(-depth, in_slot_order()).isNotNull() & point_at(depth, in_slot_order()).isNotNull()
+    near = {name: point_at(offset, in_slot_order()) for name, offset in offsets.items()}
+    # Rims give up their slot, and so form one group. Inner points keep it, and pass through evenly spread.
+    regrouped = points.withColumns({**near, "slot": F.when(is_inner, F.col("slot"))})
+    found = regrouped.withColumns({name: F.coalesce(name, near[name]) for name in offsets})
+    return found.select(*series.columns, *(within_reach(F.col(name)).alias(name) for name in offsets))
 
 
-def with_trailing_statistics(series: DataFrame, column: str, length: timedelta) -> DataFrame:
+def with_trailing_statistics(series: DataFrame, column: str, length: timedelta, slot: timedelta = SLOT) -> DataFrame:
     """Add ``trailing``: count, min, max and mean over the points less than ``length`` before each, and itself.
 
-    A sliding frame would rescan the window for every point, which is quadratic for a fast feed.
-    With slots as long as the window, every window is the start of its own slot plus the end of the
-    one before. Each point is therefore echoed into the next slot, and two running aggregates, one
-    forwards over own points and one backwards over echoes, give the answer in linear time.
+    A sliding frame would rescan the window for every point, which is quadratic for a fast feed. But a
+    window is the end of one slot, some whole slots and the start of the point's own. So each point is
+    echoed into the slot one ``length`` later, and each slot gets one row with the totals of the whole
+    slots between. Two running aggregates then give the answer in linear time. ``slot`` must divide ``length``.
     """
-    slot, echo = time_slot("observationTime", length), F.col("echo")
-    doubled = series.withColumn("echo", F.explode(F.lit([0, 1]))).withColumns(
-        {"slot": slot + echo, "phase": F.unix_micros("observationTime") - slot * micros(length)}
+    slots, rest = divmod(length, slot)
+    if rest:
+        raise ValueError(f"A window of {length} is no whole number of slots of {slot}.")
+    value, echo = F.col(column), F.col("echo")
+    points = series.withColumns(
+        {
+            "slot": time_slot("observationTime", slot),
+            "phase": F.pmod(F.unix_micros("observationTime"), micros(slot)),
+            "count": F.lit(1),
+            **dict.fromkeys(("min", "max", "sum"), value),
+        }
     )
-    running = Window.partitionBy("stationId", "slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def figures(values: str, *order: Column | str) -> Column:
-        aggregates = {"count": F.count, "min": F.min, "max": F.max, "sum": F.sum}
-        return F.struct(*(each(values).over(running.orderBy(*order)).alias(name) for name, each in aggregates.items()))
+    between = Window.partitionBy("stationId").orderBy("slot").rangeBetween(min(1 - slots, -1), -1)
+    totals = points.groupBy("stationId", "slot").agg(*(merge(name).alias(name) for name, merge in _MERGES.items()))
+    middles = totals.withColumns({name: merge(name).over(between) for name, merge in _MERGES.items()})
+    middles = middles.where(F.lit(slots > 1)).withColumns({"echo": F.lit(1), "phase": F.lit(micros(slot))})
+    doubled = points.withColumn("echo", F.explode(F.lit([0, 1]))).withColumn("slot", F.col("slot") + slots * echo)
 
+    running = Window.partitionBy("stationId", "slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Going backwards a point precedes the echo of the same phase, which is exactly one length old.
+    backwards, forwards = running.orderBy(F.desc("phase"), "echo"), running.orderBy("phase")
+    earlier = (merge(F.when(echo == 1, F.col(name))).over(backwards).alias(name) for name, merge in _MERGES.items())
     halves = (
-        doubled.withColumn("echoed", F.when(echo == 1, F.col(column)))
-        .withColumn("echoed", figures("echoed", F.desc("phase"), "echo"))
+        doubled.unionByName(middles, allowMissingColumns=True)
+        .withColumn("earlier", F.struct(*earlier))
         .where(echo == 0)
-        .withColumn("own", figures(column, "phase"))
+        .withColumn("own", F.struct(*(merge(name).over(forwards).alias(name) for name, merge in _MERGES.items())))
     )
-    count = F.col("own.count") + F.col("echoed.count")
+    count = F.col("own.count") + F.zeroifnull("earlier.count")
     trailing = F.struct(
         count.alias("count"),
-        F.least("own.min", "echoed.min").alias("min"),
-        F.greatest("own.max", "echoed.max").alias("max"),
-        ((F.col("own.sum") + F.zeroifnull("echoed.sum")) / count).alias("mean"),
+        F.least("own.min", "earlier.min").alias("min"),
+        F.greatest("own.max", "earlier.max").alias("max"),
+        ((F.col("own.sum") + F.zeroifnull("earlier.sum")) / count).alias("mean"),
     )
     return halves.select(*series.columns, trailing.alias("trailing"))

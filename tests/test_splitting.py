@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 import statistics
+from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationflow.analytics import queries as analytics
 from stationflow.analytics.baselines import clipped_baselines
-from stationflow.analytics.stations import resample
+from stationflow.analytics.stations import resample, rolling_day
 from stationflow.dataset import FeedExport
 from stationflow.operators.medians import group_medians
 from stationflow.operators.series import temperature_series
@@ -38,6 +40,24 @@ def test_the_length_of_time_slots(spark, exports, slot):
         assert_matches_sql(result, sql_for(query), exports["awkward"])
 
 
+@pytest.mark.parametrize("slot", [timedelta(minutes=20), timedelta(hours=12), timedelta(days=1)], ids=str)
+def test_the_slots_of_the_rolling_day(spark, exports, slot):
+    series = temperature_series(FeedExport(spark, str(exports["awkward"])).observations(TEMPERATURE))
+    assert_matches_sql(rolling_day(series, slot), sql_for(analytics.rolling_day_temperature), exports["awkward"])
+
+
+@pytest.mark.parametrize("job", [rolling_day, find_spikes])
+def test_one_dense_day_is_spread_over_many_tasks(spark, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    series = session.range(20_000).selectExpr(
+        "concat('A', id div 20000) stationId", "timestamp_seconds(4 * id) observationTime", "id % 2 * 9D tempInDegC"
+    )
+    shares = Counter(rows_of(job(series).withColumn("task", F.spark_partition_id()).where("hash(*) != 0"), "task"))
+    assert shares.total() >= 19_998 and max(shares.values()) < 4_000
+
+
 def test_whether_the_rows_of_an_archived_file_are_spread(spark, exports):
     files = FeedExport(spark, str(exports["awkward"])).archive()
     assert rows_of(archive_rows(files, large_file_bytes=1_000)) == rows_of(archive_rows(files))
