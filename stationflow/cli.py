@@ -16,18 +16,19 @@ from stationflow.plans.archive import load_archive
 from stationflow.plans.ingest import ingest
 from stationflow.plans.landing import LandingArea
 from stationflow.plans.observations import compact_observations
-from stationflow.plans.process import OBSERVATION_MODES, process
-from stationflow.schemas import OBSERVATION
+from stationflow.plans.process import MODES, process
+from stationflow.schemas import ENTITIES, OBSERVATION
 from stationflow.session import build_session
 from stationflow.sinks.warehouse import MissingTable, UnfinishedLoad, Warehouse
 from stationflow.sources.archive import read_archive_folder
-from stationflow.sources.feeds import LiveFeed, StoredFeed
+from stationflow.sources.feeds import CrawlFeed, StoredFeed
+from stationflow.sources.sites import WebSite
 from stationflow.sources.web import WebService
-from stationflow.streaming.loads import load_new_days
+from stationflow.streaming.loads import load_daily_files, load_new_days
 
 log = logging.getLogger(__name__)
 
-_QUERY_PACKAGES = ("sources", "operators", "plans", "quality", "analytics", "models", "streaming")
+_QUERY_PACKAGES = ("sources", "operators", "plans", "quality", "analytics", "spatial", "models", "streaming")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -58,18 +59,21 @@ def _ingest(spark: SparkSession, options: Namespace) -> int:
     if options.replay:
         feed = StoredFeed(FeedExport(spark, options.replay).responses)
     else:
-        service = WebService(timeout_seconds=options.timeout, tasks=options.fetch_tasks)
+        site = WebSite(WebService(timeout_seconds=options.timeout, tasks=options.fetch_tasks), options.base_url)
+        params: dict[str, dict[str, list[str]]] = {}
+        for endpoint, name, value in options.param:
+            params.setdefault(endpoint, {}).setdefault(name, []).append(value)
         store = Warehouse(spark, f"{options.landing}/responses")
-        feed = LiveFeed(service, options.base_url, store, follow_pages=options.follow_pages)
-    landing = LandingArea(spark, options.landing)
-    result = ingest(feed, landing, options.run_time, options.states, options.station_limit, options.observation_limit)
-    return 0 if OBSERVATION in result.lookups else 1
+        feed = CrawlFeed(site, store, follow_pages=not options.first_page_only, params=params)
+    limits = options.states, options.station_limit, options.observation_limit
+    result = ingest(feed, LandingArea(spark, options.landing), options.run_time, *limits, all_fields=options.all_fields)
+    return int(result.runs_without_stations == result.runs)
 
 
 def _process(spark: SparkSession, options: Namespace) -> None:
     """Curate the landing folders and load the four warehouse tables."""
     landing, warehouse = LandingArea(spark, options.landing), Warehouse(spark, options.warehouse)
-    process(landing, warehouse, observation_mode=options.observation_mode, station_id_width=options.station_id_width)
+    process(landing, warehouse, modes=dict(options.mode), station_id_width=options.station_id_width)
     if options.database:
         warehouse.register(options.database)
 
@@ -79,6 +83,11 @@ def _load_new_days(spark: SparkSession, options: Namespace) -> None:
     load_new_days(LandingArea(spark, options.landing), Warehouse(spark, options.warehouse), options.checkpoint)
 
 
+def _load_daily_files(spark: SparkSession, options: Namespace) -> None:
+    """Load the daily files of many sites that have arrived or changed since the last start."""
+    load_daily_files(options.files, Warehouse(spark, options.warehouse), options.checkpoint, options.table)
+
+
 def _load_archive(spark: SparkSession, options: Namespace) -> None:
     """Load a folder of daily observation files whose layouts differ."""
     load_archive(read_archive_folder(spark, options.archive), Warehouse(spark, options.warehouse))
@@ -114,6 +123,21 @@ def _or_all(convert: Callable[[str], object]) -> Callable[[str], object]:
     return restriction
 
 
+def _request_parameter(text: str) -> tuple[str, str, str]:
+    target, value = text.split("=", 1)
+    endpoint, name = target.split(":", 1)
+    if endpoint not in (entity.name for entity in ENTITIES):
+        raise ValueError(text)
+    return endpoint, name, value
+
+
+def _table_mode(text: str) -> tuple[str, str]:
+    table, mode = text.split("=")
+    if mode not in MODES.get(table, ()):
+        raise ValueError(text)
+    return table, mode
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stationflow", description="Turn weather-station feeds into analysis-ready tables.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -128,21 +152,39 @@ def _parser() -> ArgumentParser:
     command = add_command("ingest", _ingest, "landing")
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--base-url", help="address of the live service")
-    source.add_argument("--replay", metavar="FOLDER", help="feed export with stored responses")
+    source.add_argument("--replay", metavar="FOLDER", help="a feed export, or the responses that a crawl stored")
     command.add_argument("--run-time", help="ISO 8601; by default now, or every stored run when replaying")
     command.add_argument("--states", type=_or_all(str), default="CA", help="comma-separated codes, or all")
     command.add_argument("--station-limit", type=_or_all(int), default=10, help="stations in total, or all")
     command.add_argument("--observation-limit", type=_or_all(int), default=100, help="per station, or all")
-    command.add_argument("--follow-pages", action="store_true", help="fetch every page of a long answer")
+    command.add_argument("--all-fields", action="store_true", help="land every field that the records carry")
+    command.add_argument("--first-page-only", action="store_true", help="list further pages as rejects instead")
+    command.add_argument(
+        "--param",
+        type=_request_parameter,
+        action="append",
+        default=[],
+        metavar="ENDPOINT:NAME=VALUE",
+        help="a further request parameter; repeat it for a list",
+    )
     command.add_argument("--fetch-tasks", type=int, default=WebService.tasks, help="tasks that send requests")
     command.add_argument("--timeout", type=float, default=WebService.timeout_seconds, help="seconds per request")
 
     command = add_command("process", _process, "landing", "warehouse")
-    command.add_argument("--observation-mode", choices=OBSERVATION_MODES, default="replace_days")
+    command.add_argument(
+        "--mode",
+        type=_table_mode,
+        action="append",
+        default=[],
+        metavar="TABLE=MODE",
+        help="overwrite, append or truncate; by default, observation replaces days and the others are overwritten",
+    )
     command.add_argument("--station-id-width", type=int, help="keep only so many characters of a station link")
     command.add_argument("--database", help="also enter the tables in this database of Spark's catalog")
 
     add_command("load-new-days", _load_new_days, "landing", "warehouse", "checkpoint")
+    command = add_command("load-daily-files", _load_daily_files, "files", "warehouse", "checkpoint")
+    command.add_argument("--table", default=OBSERVATION.name)
     add_command("load-archive", _load_archive, "archive", "warehouse")
     add_command("compact", _compact, "warehouse")
 

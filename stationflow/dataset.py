@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from stationflow.operators.curate import curate_observation
 from stationflow.operators.records import union_batches
 from stationflow.schemas import OBSERVATION, RESPONSE_SCHEMA, STAMP, Entity, Quantity
+from stationflow.storage import Location
 
 TABLE_SCHEMAS = {
     "station_responses": RESPONSE_SCHEMA,
     "county_responses": RESPONSE_SCHEMA,
     "office_responses": RESPONSE_SCHEMA,
     "observation_responses": RESPONSE_SCHEMA,
+    "earlier_station_responses": RESPONSE_SCHEMA,
     "landed_stations": (
         "station_identifier string, name string, county string, elevation string, time_zone string, "
         "ingestion_datetime timestamp"
@@ -47,7 +49,10 @@ _BYTES_PER_BATCH = 256 << 30
 
 @dataclass(frozen=True)
 class FeedExport:
-    """The tables in ``folder``, each a file or folder ``<name>.parquet``, read as batches or as streams."""
+    """The tables in ``folder``, each a file or folder ``<name>.parquet``, read as batches or as streams.
+
+    The store of a crawl can be read in the same way, although its tables are folders ``<name>``.
+    """
 
     spark: SparkSession
     folder: str
@@ -55,11 +60,13 @@ class FeedExport:
 
     def table(self, name: str) -> DataFrame:
         """A table under its own column names."""
+        suffix = "" if Location(self.spark, f"{self.folder}/{name}").exists() else ".parquet"
+        reader = self.spark.readStream if self.streaming else self.spark.read
+        reader = reader.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", not suffix)
         if self.streaming:
-            reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
             # A stream needs a folder or a pattern, and the table may be a single file.
-            return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+            return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(f"{self.folder}/{{{name}}}{suffix}")
+        return reader.parquet(f"{self.folder}/{name}{suffix}")
 
     def landed(self, entity: Entity) -> DataFrame:
         """An entity's landed rows under the feed's field names."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +25,13 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def empty_to_null(text: Column | str) -> Column:
     """Empty text as null, which is how it comes back from a CSV file."""
     return F.nullif(as_column(text), F.lit(""))
+
+
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """Spark does not tell apart columns whose names differ only in case, so later ones gain underscores."""
+    taken: dict[str, str] = {}
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return list(taken.values())

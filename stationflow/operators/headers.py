@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.columns import bind
+from stationflow.functions.columns import bind, distinct_names
 from stationflow.functions.json_text import json_kind
 from stationflow.functions.times import Moment, instant, whole_seconds
 from stationflow.operators.joins import join_lookup
@@ -30,10 +30,10 @@ def stamped_header(header: Column | str) -> Column:
     return F.array_append(F.array_remove(header, STAMP), STAMP)
 
 
-def conform_to_header(records: DataFrame, header: Sequence[str]) -> DataFrame:
-    """Replace ``record`` by one column per header field. Missing fields are null, others are dropped."""
-    carried = [name for name in records.columns if name != "record"]
-    names = _distinct_names([*carried, *header])[len(carried) :]
+def conform_to_header(records: DataFrame, header: Sequence[str], keep_record: bool = False) -> DataFrame:
+    """Replace ``record``, unless it is kept, by one column per header field. Missing fields are null."""
+    carried = [name for name in records.columns if keep_record or name != "record"]
+    names = distinct_names([*carried, *header])[len(carried) :]
     return records.select(*carried, *(F.col("record")[field].alias(name) for field, name in zip(header, names)))
 
 
@@ -59,13 +59,3 @@ def header_cells(json_records: DataFrame, headers: DataFrame) -> DataFrame:
     )
     text = F.when(F.col("kind") == "string", F.col("value").cast("string"))
     return cells.withColumn("kind", json_kind(F.col("value"))).withColumn("text_value", text).drop("value")
-
-
-def _distinct_names(names: Sequence[str]) -> list[str]:
-    """Spark cannot write columns whose names differ only in case, so later ones gain underscores."""
-    taken: dict[str, str] = {}
-    for name in names:
-        while name.lower() in taken:
-            name += "_"
-        taken[name.lower()] = name
-    return list(taken.values())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FIELD_OVERHEAD = 24
@@ -20,6 +22,20 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: s
     return facts.join(lookup.hint("rebalance"), on, how)
 
 
+def narrow_matching(
+    wide: DataFrame, keys: DataFrame, narrow: Callable[[DataFrame], DataFrame], ranged: str, max_broadcast_bytes: int
+) -> DataFrame:
+    """``narrow`` of the rows of ``wide`` that match a row of ``keys``, without ever shuffling a wide row.
+
+    The keys are measured. If they are few, they are broadcast, and the range of their text column
+    ``ranged`` goes into the scan. Otherwise all rows are narrowed where they lie and joined afterwards.
+    """
+    size, lowest, highest = keys.agg(_size(keys), F.min(ranged), F.max(ranged)).first()
+    if size > max_broadcast_bytes:
+        return join_lookup(narrow(wide), keys, keys.columns, "left_semi")
+    return narrow(wide.where(F.col(ranged).between(lowest, highest)).join(F.broadcast(keys), keys.columns, "left_semi"))
+
+
 def join_stream(stream: DataFrame, lookup: DataFrame, on: str, max_broadcast_bytes: int = 64 << 20) -> DataFrame:
     """Inner join of a stream to a static table of text columns with one row per key.
 
@@ -27,9 +43,14 @@ def join_stream(stream: DataFrame, lookup: DataFrame, on: str, max_broadcast_byt
     and broadcast if it is small. Otherwise each key's rows are dealt out among several copies of
     its lookup row, which splits a hot key.
     """
-    row_bytes = sum(F.zeroifnull(F.octet_length(name)) + _FIELD_OVERHEAD for name in lookup.columns)
-    if lookup.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_broadcast_bytes:
+    if lookup.agg(_size(lookup)).first()[0] <= max_broadcast_bytes:
         return stream.join(F.broadcast(lookup), on)
     salted = stream.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *stream.columns), _SALTS))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies.hint("merge"), [on, "_salt"]).drop("_salt")
+
+
+def _size(rows: DataFrame) -> Column:
+    """Aggregate: about the bytes that the rows take in memory."""
+    fields = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) + _FIELD_OVERHEAD for name in rows.columns)
+    return F.zeroifnull(F.sum(sum(fields)))

@@ -27,16 +27,22 @@ def state_filter(rows: DataFrame, states: States, column: str = "request_key") -
 def time_range_filter(
     rows: DataFrame, start: Moment | None = None, end: Moment | None = None, column: str = "observationTime"
 ) -> DataFrame:
-    """Keep the rows between two optional, inclusive bounds.
+    """Keep the rows between two optional, inclusive bounds."""
+    return rows.where(in_time_range(start, end, column))
+
+
+def in_time_range(start: Moment | None, end: Moment | None, column: str = "observationTime") -> Column:
+    """Whether a time lies between two optional, inclusive bounds.
 
     The end covers its whole second, so 23:59:59.5 belongs to a day that ends at 23:59:59. The
     column is compared as it is, which lets a file scan skip data by its statistics.
     """
+    inside = F.lit(True)
     if start is not None:
-        rows = rows.where(F.col(column) >= instant(start))
+        inside &= F.col(column) >= instant(start)
     if end is not None:
-        rows = rows.where(F.col(column) < F.timestamp_seconds(F.unix_seconds(instant(end)) + 1))
-    return rows
+        inside &= F.col(column) < F.timestamp_seconds(F.unix_seconds(instant(end)) + 1)
+    return inside
 
 
 def first_per_group(

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.columns import bind
 from stationflow.functions.json_text import is_json_object, is_json_string, parse_whole
+from stationflow.schemas import QUANTITIES
 
 _FIELDS = "map<string, string>"
+_NESTED_FIELDS = ["address", *(quantity.field for quantity in QUANTITIES)]
 
 REJECT_COLUMNS = ("run_ts", "response_id", "pos", "cause", "request_key", "url", "status", "reason", "rejected_text")
 
@@ -64,7 +66,9 @@ def properties_unwrap(elements: Column, as_json: bool = False) -> Column:
         reject = _reject("record", F.coalesce(element, F.lit("null")))
         return bind(
             F.when(unwrapped, properties(element)).otherwise(F.from_json(element, _FIELDS)),
-            lambda fields: F.when(fields.isNull(), reject).otherwise(_record(text if as_json else fields, unwrapped)),
+            lambda fields: F.when(fields.isNull(), reject).otherwise(
+                _record(text if as_json else _quote_lookalikes(fields, text), unwrapped)
+            ),
         )
 
     def outcomes(items: Column) -> Column:
@@ -103,6 +107,31 @@ def read_records(responses: DataFrame, as_json: bool = False) -> DataFrame:
     return records_of(unpack_responses(response_status_filter(responses), as_json))
 
 
+def count_records() -> Column:
+    """The number of records that a response brings."""
+    records = F.filter(_outcomes(False), lambda outcome: outcome["cause"].isNull())
+    return F.zeroifnull(F.array_size(records)).cast("bigint")
+
+
+def page_summary(body: Column) -> Column:
+    """``struct<features, next_url>`` for a JSON object body, in one parse if it has the usual shape."""
+
+    def summary(features: Column, next_url: Column) -> Column:
+        count = F.zeroifnull(F.array_size(features)).cast("bigint")
+        return F.struct(count.alias("features"), next_url.alias("next_url"))
+
+    pagination = "pagination: struct<next: string>"
+    usual = bind(
+        parse_whole(body, f"struct<features: array<struct<unread: string>>, {pagination}>"),
+        lambda page: F.when(page.isNotNull(), summary(page["features"], page["pagination"]["next"])),
+    )
+    any_shape = summary(
+        F.from_json(body, "features array<string>")["features"],
+        F.from_json(body, f"struct<{pagination}>")["pagination"]["next"],
+    )
+    return F.coalesce(usual, F.when(is_json_object(body), any_shape))
+
+
 def union_batches(*batches: DataFrame) -> DataFrame:
     """Stack batches by column name, keeping repeats. A column that a batch lacks is null there."""
     return reduce(lambda stacked, batch: stacked.unionByName(batch, allowMissingColumns=True), batches)
@@ -132,7 +161,18 @@ def _regular_collection(body: Column, as_json: bool) -> Column:
         ),
     )
     # Read as text, a string that starts with a brace would pass for an object.
-    return F.when(~body.contains('"{'), outcomes) if as_json else outcomes
+    return F.when(~body.contains('"{') & ~body.contains('" {'), outcomes)
+
+
+def _quote_lookalikes(fields: Column, record: Column) -> Column:
+    """The fields, in which a string that only looks like a nested cell keeps its quotes and is never read as one."""
+
+    def cell(name: Column, text: Column) -> Column:
+        value = F.from_json(record, "map<string, variant>")[name]
+        is_lookalike = name.isin(_NESTED_FIELDS) & F.ltrim(text).startswith("{") & is_json_string(value)
+        return F.when(is_lookalike, F.to_json(value)).otherwise(text)
+
+    return F.transform_values(fields, cell)
 
 
 def _record(record: Column, unwrapped: Column) -> Column:

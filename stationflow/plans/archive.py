@@ -1,4 +1,4 @@
-"""Load an archive of daily observation files, whose layouts differ, into one curated table."""
+"""Load daily observation files of many sites, whose layouts differ, into one curated table."""
 
 from __future__ import annotations
 
@@ -21,37 +21,46 @@ TABLE = "archived_observation"
 RAGGED_TABLE = "archived_ragged_row"
 
 
-def load_archive(files: DataFrame, warehouse: Warehouse) -> int:
-    """Load ``file_path, file_text`` rows into ``archived_observation`` and return the number of rows read.
+def load_archive(
+    files: DataFrame,
+    warehouse: Warehouse,
+    table: str = TABLE,
+    ragged_table: str = RAGGED_TABLE,
+    station_id_width: int | None = None,
+) -> int:
+    """Load ``file_path, file_text`` rows into ``table`` and return the number of rows read after the headers.
 
-    Cells are taken by header name. Ragged rows go to ``archived_ragged_row`` with their file, and
-    repeated headers are passed over. A file's rows replace those it gave before, so loading it
-    again adds nothing.
+    Cells are taken by header name. Repeated headers and ragged rows are left out and counted in
+    ``load_log``; the ragged ones go to ``ragged_table`` with their file. A file's rows replace those it
+    gave before, even if it has none now, so loading it again adds nothing.
     """
+    if warehouse.exists(table) and "file_path" not in warehouse.columns(table):
+        raise ValueError(f"{table!r} does not say which file each row came from. Load the files into another table.")
     rows = archive_rows(files.withColumn(FILE_DAY, day_of_file(F.col("file_path"))))
-    named = with_named_cells(rows.where(F.col("kind").isin(GOOD, RAGGED)), OBSERVATION.landing_schema.names)
-    landed = named.withColumns(
+    kind = F.col("kind")
+    landed = with_named_cells(rows, OBSERVATION.landing_schema.names).withColumns(
         {
             "timestamp": parse_instant("timestamp"),
             STAMP: parse_stamp(STAMP),
-            "ragged_text": F.when(F.col("kind") == RAGGED, F.col("row_text")),
+            "ragged_text": F.when(kind == RAGGED, F.col("row_text")),
         }
     )
+    carried = ["file_path", FILE_DAY, "row_number", "ragged_text"]
 
-    with cached(curate_observation(landed, keep=["file_path", FILE_DAY, "row_number", "ragged_text"])) as curated:
-        rows_read = curated.count()
-        is_ragged = F.col("ragged_text").isNotNull()
-        good = curated.where(~is_ragged).select("file_path", FILE_DAY, *CURATED_COLUMNS)
-        ragged = curated.where(is_ragged).select("file_path", FILE_DAY, "row_number", "ragged_text")
-        loaded_files = curated.select("file_path").distinct()
+    with cached(curate_observation(landed, station_id_width=station_id_width, keep=[*carried, "kind"])) as curated:
+        rows_read, left_out = curated.agg(F.count(kind), F.count_if(kind != GOOD)).first()
+        good = curated.where(kind == GOOD).select("file_path", FILE_DAY, *CURATED_COLUMNS)
+        if warehouse.exists(table) and "copies" in warehouse.columns(table):
+            good = good.withColumn("copies", F.lit(1))
+        loaded_files = curated.select("file_path", FILE_DAY).distinct()
 
         def replace_files(stored: DataFrame, batch: DataFrame) -> DataFrame:
             return batch.unionByName(join_lookup(stored, loaded_files, "file_path", "left_anti"))
 
         run_together(
             warehouse.spark,
-            lambda: warehouse.merge(good, TABLE, replace_files, FILE_DAY),
-            lambda: warehouse.merge(ragged, RAGGED_TABLE, replace_files),
+            lambda: warehouse.merge(good, table, replace_files, FILE_DAY, touching=loaded_files),
+            lambda: warehouse.merge(curated.where(kind == RAGGED).select(*carried), ragged_table, replace_files),
         )
-    log_rows_read(warehouse, {TABLE: rows_read})
+    log_rows_read(warehouse, {table: rows_read}, left_out)
     return rows_read

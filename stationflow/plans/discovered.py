@@ -1,4 +1,4 @@
-"""Land records under the header that each run's first record gives, for fields that nobody has declared."""
+"""Land records under headers that the records themselves give, for fields that nobody has declared."""
 
 from __future__ import annotations
 
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from stationflow.operators.headers import conform_to_header, ingestion_stamp, with_fields
 from stationflow.schemas import STAMP
 from stationflow.session import run_together
-from stationflow.sinks.csv_folder import csv_daily_sink
+from stationflow.sinks.csv_folder import csv_daily_sink, csv_snapshot_sink
 from stationflow.sinks.runs import run_label
 
 _RUN_FOLDER = "landing_run"
+# Spark's CSV reader takes at most 20,480 columns.
+_MAX_FIELDS = 20_000
 
 
 def land_under_headers(json_records: DataFrame, headers: DataFrame, path: str) -> None:
@@ -31,3 +33,16 @@ def land_under_headers(json_records: DataFrame, headers: DataFrame, path: str) -
     with_columns = headers.withColumn("header", F.array_remove("header", STAMP)).where(F.size("header") > 0)
     runs_by_header = with_columns.groupBy("header").agg(F.collect_list(F.unix_micros("run_ts"))).collect()
     run_together(records.sparkSession, *(partial(land, header, runs) for header, runs in runs_by_header))
+
+
+def land_all_fields(stamped_records: DataFrame, path: str) -> None:
+    """Replace a CSV folder by records under a header of every field that any of them has, with the stamp last.
+
+    Fields keep their earliest place in a record. If names differ only in case, the session must be case-sensitive.
+    """
+    places = stamped_records.select(F.posexplode(F.map_keys("record")).alias("place", "field"))
+    fields = places.where(F.col("field") != STAMP).groupBy("field").agg(F.min("place").alias("place"))
+    header = [row.field for row in fields.orderBy("place", "field").take(_MAX_FIELDS + 1)]
+    if len(header) > _MAX_FIELDS:
+        raise ValueError(f"The records for {path} have more than {_MAX_FIELDS} fields, too many for a CSV file.")
+    csv_snapshot_sink(stamped_records.select(*(F.col("record")[field].alias(field) for field in header), STAMP), path)

@@ -7,21 +7,23 @@ same few Spark jobs, and leave the landing area as running them one after the ot
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.times import Moment, format_timestamp, previous_day_bounds, utc_date
+from stationflow.functions.times import Moment, format_timestamp, previous_day_bounds
 from stationflow.operators.headers import ingestion_stamp
-from stationflow.operators.keys import NoStationIds, distinct_county_ids, distinct_office_ids, distinct_station_ids
+from stationflow.operators.keys import distinct_county_ids, distinct_office_ids, distinct_station_ids
 from stationflow.operators.limits import States
+from stationflow.plans.discovered import land_all_fields
 from stationflow.plans.landing import LandingArea
 from stationflow.schemas import COUNTY, ENTITIES, FILE_DAY, OBSERVATION, OFFICE, STATION, Entity
-from stationflow.session import run_together
-from stationflow.sinks.runs import store_by_run
+from stationflow.session import run_together, setting
+from stationflow.sinks.runs import run_times, store_by_run
 from stationflow.sources.feeds import Feed
 from stationflow.sources.lookups import Lookup, county_lookup, observation_lookup, office_lookup, station_listing
 
@@ -34,10 +36,12 @@ class IngestResult:
 
     Attributes:
         lookups: The chosen records and the rejects of each entity that was looked up.
+        runs: The times of all runs.
         runs_without_stations: The times of the runs that had no station id to ask observations for.
     """
 
     lookups: dict[Entity, Lookup]
+    runs: list[str]
     runs_without_stations: list[str]
 
 
@@ -49,6 +53,7 @@ def ingest(
     station_limit: int | None = 10,
     observation_limit: int | None = 100,
     entities: Collection[Entity] = ENTITIES,
+    all_fields: bool = False,
 ) -> IngestResult:
     """Land the stations of ``states``, what they link to, and their observations of the day before ``run_ts``.
 
@@ -56,55 +61,66 @@ def ingest(
     leads to them is looked up in any case. Failures go to the landing area's rejects and stop
     nothing. A snapshot or day without new records keeps its old ones. Every write replaces its
     own part, so a run that stopped halfway is simply started again.
+
+    With ``all_fields``, each snapshot and day gets a column for every field that its records carry,
+    instead of the entity's declared header.
     """
-    feed = feed if run_ts is None else feed.for_run(run_ts)
-    stations = station_listing(feed, states, station_limit)
+    feed = feed.for_run(run_ts)
+    stations, runs = run_together(
+        landing.spark, lambda: station_listing(feed, states, station_limit, all_fields), lambda: feed.runs
+    )
 
     def follow_links() -> dict[Entity, Lookup]:
         found = {}
         if COUNTY in entities or OFFICE in entities:
-            found[COUNTY] = county_lookup(distinct_county_ids(stations.records), feed)
+            found[COUNTY] = county_lookup(distinct_county_ids(stations.records), feed, all_fields)
         if OFFICE in entities:
-            found[OFFICE] = office_lookup(distinct_office_ids(found[COUNTY].records), feed)
+            found[OFFICE] = office_lookup(distinct_office_ids(found[COUNTY].records), feed, all_fields)
         return found
 
     def fetch_observations() -> dict[Entity, Lookup]:
         if OBSERVATION not in entities:
             return {}
-        station_ids = distinct_station_ids(stations.records)
-        start, end = previous_day_bounds(F.col("run_ts"))
-        try:
-            return {OBSERVATION: observation_lookup(station_ids, feed, start, end, observation_limit)}
-        except NoStationIds as error:
-            log.error("%s", error)
-            return {}
+        ids, (start, end) = distinct_station_ids(stations.records), previous_day_bounds(F.col("run_ts"))
+        found = observation_lookup(ids, feed, start, end, observation_limit, all_fields, ids_required=False)
+        return {OBSERVATION: found}
+
+    def complete(look_up: Callable[[], dict[Entity, Lookup]]) -> dict[Entity, Lookup]:
+        found = look_up()
+        run_together(
+            landing.spark,
+            *(partial(_land, entity, found[entity], landing, all_fields) for entity in found if entity in entities),
+            *(partial(_report_rejects, entity, found[entity].rejects, landing, runs) for entity in found),
+        )
+        return found
 
-    linked, observed = run_together(landing.spark, follow_links, fetch_observations)
-    lookups = {STATION: stations, **linked, **observed}
-    idle_runs, *_ = run_together(
-        landing.spark,
-        partial(_report_runs_without_stations, stations),
-        *(partial(_land, entity, found, landing) for entity, found in lookups.items() if entity in entities),
-        *(partial(_report_rejects, entity, found.rejects, landing) for entity, found in lookups.items()),
-    )
-    return IngestResult(lookups, idle_runs)
+    with setting(landing.spark, "spark.sql.caseSensitive", "true") if all_fields else nullcontext():
+        listed, linked, observed, idle_runs = run_together(
+            landing.spark,
+            *(partial(complete, branch) for branch in (lambda: {STATION: stations}, follow_links, fetch_observations)),
+            partial(_report_runs_without_stations, stations, runs),
+        )
+    return IngestResult({**listed, **linked, **observed}, runs, idle_runs)
 
 
-def _land(entity: Entity, found: Lookup, landing: LandingArea) -> None:
+def _land(entity: Entity, found: Lookup, landing: LandingArea, all_fields: bool) -> None:
     """Write what the latest run with records found; for observations, the latest such run of each day."""
-    replaces = [utc_date("run_ts")] if entity is OBSERVATION else []
-    latest = found.candidates.groupBy(*replaces).agg(F.unix_micros(F.max("run_ts")).alias("run"))
-    runs = [F.timestamp_micros(F.lit(row.run)) for row in latest.collect() if row.run is not None]
+    run = F.col("run_ts")
+    day = format_timestamp(previous_day_bounds(run)[0], "day") if entity is OBSERVATION else F.lit(None).cast("string")
+    latest = found.candidates.groupBy(day).agg(F.unix_micros(F.max(run))).collect()
+    runs = {day: F.timestamp_micros(F.lit(micros)) for day, micros in latest}
+    rows = ingestion_stamp(found.records, run)
     if not runs:
         log.warning("No %s records were found; what has landed before is kept.", entity.name)
-        return
-    rows = ingestion_stamp(found.records.where(F.col("run_ts").isin(runs)), F.col("run_ts"))
-    day_asked_for, _ = previous_day_bounds(F.col("run_ts"))
-    landing.write(entity, rows.withColumn(FILE_DAY, format_timestamp(day_asked_for, "day")))
+    elif all_fields:
+        folders = (partial(land_all_fields, rows.where(run == runs[day]), landing.path(entity, day)) for day in runs)
+        run_together(landing.spark, *folders)
+    else:
+        landing.write(entity, rows.where(run.isin(list(runs.values()))).withColumn(FILE_DAY, day))
 
 
-def _report_rejects(entity: Entity, rejects: DataFrame, landing: LandingArea) -> None:
-    store_by_run(rejects, landing.rejects, entity.name)
+def _report_rejects(entity: Entity, rejects: DataFrame, landing: LandingArea, runs: list[str]) -> None:
+    store_by_run(rejects, landing.rejects, entity.name, runs)
     kinds = rejects.groupBy("cause", "status").agg(F.count("*"), F.min("reason")).collect()
     counts = sorted(
         f"status {status}, {reason}: {count}" if cause == "status" else f"unusable {cause}: {count}"
@@ -114,11 +130,8 @@ def _report_rejects(entity: Entity, rejects: DataFrame, landing: LandingArea) ->
         log.warning("Rejects among the %s responses: %s", entity.name, "; ".join(counts))
 
 
-def _report_runs_without_stations(stations: Lookup) -> list[str]:
-    with_id = stations.records.select("run_ts", (F.col("stationIdentifier") != "").alias("has_id"))
-    runs = with_id.unionByName(stations.rejects.select("run_ts"), allowMissingColumns=True)
-    idle = runs.groupBy("run_ts").agg(F.count_if("has_id").alias("ids")).where("ids = 0")
-    times = sorted(row[0] for row in idle.select(format_timestamp("run_ts", "iso")).collect())
+def _report_runs_without_stations(stations: Lookup, runs: list[str]) -> list[str]:
+    times = sorted({*runs} - {*run_times(stations.records.where(F.col("stationIdentifier") != ""))})
     for time in times:
         log.error("The run of %s found no station id, so it has no observations.", time)
     return times

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,9 @@ class LandingArea:
         """One table per entity with what its responses failed to deliver."""
         return Warehouse(self.spark, f"{self.root}/rejects")
 
-    def path(self, entity: Entity) -> str:
-        return f"{self.root}/{entity.folder}"
+    def path(self, entity: Entity, day: str | None = None) -> str:
+        """The folder of an entity, or that of one day within it."""
+        return f"{self.root}/{entity.folder}" + (f"/{FILE_DAY}={day}" if day else "")
 
     def write(self, entity: Entity, rows: DataFrame) -> None:
         """Replace a snapshot, or the observation days named in ``file_day``. Without rows, nothing changes."""
@@ -42,9 +44,9 @@ class LandingArea:
         else:
             csv_snapshot_sink(rows.select(*columns), self.path(entity))
 
-    def scan(self, entity: Entity) -> DataFrame | None:
-        """An entity's landed rows under their declared schema, or ``None`` if nothing has landed."""
-        return csv_dir_scan(self.spark, self.path(entity), entity.landing_schema, with_day=entity is OBSERVATION)
+    def scan(self, entity: Entity, days: Collection[str | None] | None = None) -> DataFrame | None:
+        """An entity's landed rows, or those of some days, under their declared schema; ``None`` if none has landed."""
+        return csv_dir_scan(self.spark, self.path(entity), entity.landing_schema, entity is OBSERVATION, days)
 
     def read(self, entity: Entity) -> DataFrame:
         """Like ``scan``, but a table without rows if nothing has landed."""

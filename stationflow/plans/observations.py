@@ -1,11 +1,15 @@
 """Ways to load, repair and read the observation table.
 
-Loads that follow the landing area partition it by ``file_day``, the day that was asked for. Loads
-that go by station and time partition it by ``obs_date``, the UTC day observed.
+Every load fits its rows to the layout that the table has, so loads and compactions can follow each
+other in any order. A table made by replacing days is partitioned by ``file_day``, the day that was asked
+for, and stays so. One made by plain loads is partitioned by ``obs_date``, the UTC day observed, once it
+is compacted. Upserts keep a table of their own, since theirs has one row per station and time.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +19,12 @@ from stationflow.operators.limits import time_range_filter
 from stationflow.operators.series import per_report
 from stationflow.schemas import ELEVATION, FILE_DAY, OBS_DATE, OBSERVATION, QUANTITIES, STAMP, WEATHER
 from stationflow.sinks.warehouse import Warehouse, clustered
-from stationflow.storage import cached
+from stationflow.storage import cached, materialize, temporary_folder
+
+log = logging.getLogger(__name__)
 
 TABLE = OBSERVATION.name
+CURRENT_TABLE = "current_observation"
 KEYLESS_TABLE = "observation_without_key"
 
 REPORT_COLUMNS = ["observationTime", "stationId", *(quantity.column for quantity in QUANTITIES)]
@@ -29,18 +36,28 @@ def with_obs_date(observations: DataFrame) -> DataFrame:
     return observations.withColumn(OBS_DATE, utc_date("observationTime"))
 
 
-def append_observations(curated: DataFrame, warehouse: Warehouse) -> None:
-    """Add every row, even one that is already there. The table may have been partitioned or compacted."""
-    columns = CURATED_COLUMNS
-    if warehouse.exists(TABLE):
-        warehouse.recover(TABLE)
-        columns = warehouse.table(TABLE).columns
-    warehouse.append(with_obs_date(curated).withColumn("copies", F.lit(1)).select(*columns), TABLE)
+def load_observations(curated: DataFrame, warehouse: Warehouse, mode: str = "append") -> None:
+    """Load every row, even one that is already there, in one of the warehouse's write modes."""
+    keeps_layout = mode != "overwrite" and warehouse.exists(TABLE)
+    warehouse.load(_fitted(curated, warehouse.columns(TABLE) if keeps_layout else CURATED_COLUMNS), TABLE, mode)
 
 
 def replace_days(curated: DataFrame, warehouse: Warehouse) -> None:
-    """Replace exactly the ``file_day`` values that the load brings, and keep all others."""
-    warehouse.replace_partitions(curated.select(*CURATED_COLUMNS, FILE_DAY), TABLE, FILE_DAY)
+    """Replace exactly the ``file_day`` values that the load brings, and keep all others.
+
+    A table without ``file_day`` cannot give up a day's old rows. It gains the reports that it lacks, so the
+    load can be repeated there too.
+    """
+    columns = warehouse.columns(TABLE) if warehouse.exists(TABLE) else [*CURATED_COLUMNS, FILE_DAY]
+    if FILE_DAY in columns:
+        warehouse.replace_partitions(_fitted(curated, columns), TABLE, FILE_DAY)
+        return
+    log.warning("The table %s does not know the days of its files, so rows withdrawn from a day stay.", TABLE)
+    with temporary_folder(warehouse.spark, "days") as scratch:
+        rows = materialize(_fitted(curated, columns), "rows", scratch)
+        stored = warehouse.matching_partitions(TABLE, rows).select(*REPORT_COLUMNS).distinct()
+        same_report = [rows[name].eqNullSafe(stored[name]) for name in REPORT_COLUMNS]
+        warehouse.append(rows.join(stored, same_report, "anti"), TABLE)
 
 
 def store_by_day_observed(curated: DataFrame, warehouse: Warehouse) -> None:
@@ -50,7 +67,7 @@ def store_by_day_observed(curated: DataFrame, warehouse: Warehouse) -> None:
 
 
 def upsert_observations(curated: DataFrame, warehouse: Warehouse, batch_name: str) -> None:
-    """Merge a batch into a table with one row per station and time, so that corrections replace reports.
+    """Merge a batch into ``current_observation``: one row per station and time, so corrections replace reports.
 
     The row with the latest stamp wins whole; ties go to the greatest readings. The outcome does not
     depend on how rows are batched or how often a batch is merged. Only the days in the batch are
@@ -65,27 +82,40 @@ def upsert_observations(curated: DataFrame, warehouse: Warehouse, batch_name: st
     with cached(curated.select(*CURATED_COLUMNS)) as rows:
         keyless = rows.where(~has_key()).withColumn("batch", F.lit(batch_name))
         warehouse.replace_partitions(keyless, KEYLESS_TABLE, "batch")
-        warehouse.merge(with_obs_date(rows.where(has_key())), TABLE, keep_winners, OBS_DATE)
+        warehouse.merge(with_obs_date(rows.where(has_key())), CURRENT_TABLE, keep_winners, OBS_DATE)
 
 
 def compact_observations(warehouse: Warehouse) -> None:
     """Collapse rows that differ only in their stamp, and rewrite the table by day observed.
 
-    A row keeps the earliest stamp and counts its ``copies``, across any number of compactions.
+    A row keeps the earliest stamp and counts its ``copies``, across any number of compactions. A table
+    that knows each row's day or file keeps that layout, and rows collapse only within a day or file,
+    so that each can still be replaced.
     """
-    warehouse.recover(TABLE)
-    stored = warehouse.table(TABLE)
-    copies = F.sum("copies") if "copies" in stored.columns else F.count("*")
-    collapsed = stored.groupBy(*REPORT_COLUMNS).agg(F.min(STAMP).alias(STAMP), copies.alias("copies"))
-    warehouse.overwrite(clustered(with_obs_date(collapsed), OBS_DATE), TABLE, OBS_DATE)
-
-
-def read_time_range(warehouse: Warehouse, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
+    columns = warehouse.columns(TABLE)
+    origin = [name for name in (FILE_DAY, "file_path") if name in columns]
+    copies = F.sum("copies") if "copies" in columns else F.count("*")
+    reports = warehouse.table(TABLE).groupBy(*REPORT_COLUMNS, *origin)
+    collapsed = with_obs_date(reports.agg(F.min(STAMP).alias(STAMP), copies.alias("copies")))
+    partition_by, *others = origin or [OBS_DATE]
+    rows = collapsed.select(*CURATED_COLUMNS, "copies", *others, partition_by)
+    warehouse.overwrite(clustered(rows, partition_by), TABLE, partition_by)
+
+
+def read_time_range(
+    warehouse: Warehouse, start: Moment | None = None, end: Moment | None = None, table: str = TABLE
+) -> DataFrame:
     """The observations between two optional, inclusive UTC bounds; without bounds, the whole table."""
-    stored = warehouse.table(TABLE)
+    stored = warehouse.table(table)
     if OBS_DATE in stored.columns:
         if start is not None:
             stored = stored.where(F.col(OBS_DATE) >= utc_date(instant(start)))
         if end is not None:
             stored = stored.where(F.col(OBS_DATE) <= utc_date(instant(end)))
     return time_range_filter(stored, start, end).select(*CURATED_COLUMNS)
+
+
+def _fitted(curated: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows with a table's columns. Each is one copy, and what else they lack is null."""
+    rows = with_obs_date(curated).withColumn("copies", F.lit(1))
+    return rows.select(*(name if name in rows.columns else F.lit(None).cast("string").alias(name) for name in columns))

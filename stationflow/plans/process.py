@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from stationflow.operators.curate import curate_county, curate_observation, curate_office, curate_station
 from stationflow.plans.landing import LandingArea
-from stationflow.plans.observations import append_observations, replace_days
+from stationflow.plans.observations import load_observations, replace_days
 from stationflow.schemas import COUNTY, ENTITIES, FILE_DAY, OBSERVATION, OFFICE, STATION, Entity
 from stationflow.session import run_together
 from stationflow.sinks.load_log import log_rows_read, record_count
-from stationflow.sinks.warehouse import Warehouse
+from stationflow.sinks.warehouse import WRITE_MODES, Warehouse
 
 log = logging.getLogger(__name__)
 
-OBSERVATION_MODES = {"replace_days": replace_days, "append": append_observations}
+REPLACE_DAYS = "replace_days"
+# The modes in which each table can be loaded; the first is its default.
+MODES = {entity.name: (REPLACE_DAYS, *WRITE_MODES) if entity is OBSERVATION else WRITE_MODES for entity in ENTITIES}
 
 _CURATE_DIMENSION = {STATION: curate_station, COUNTY: curate_county, OFFICE: curate_office}
 
@@ -25,20 +27,24 @@ def process(
     landing: LandingArea,
     warehouse: Warehouse,
     entities: Sequence[Entity] = ENTITIES,
-    observation_mode: str = "replace_days",
+    modes: Mapping[str, str] | None = None,
     station_id_width: int | None = None,
 ) -> dict[str, int | None]:
-    """Replace the tables ``station``, ``county`` and ``office``, and load ``observation``.
+    """Load the tables ``station``, ``county``, ``office`` and ``observation``, each in the mode that ``modes`` names.
 
-    In the mode ``replace_days`` each landed day replaces itself, so the load can be repeated.
-    ``append`` adds everything that has landed, including days that were loaded before. Station ids
-    are whole unless ``station_id_width`` cuts them.
+    ``overwrite``, the default of the first three, replaces a table with its schema. ``truncate`` replaces
+    its rows and ``append`` adds everything that has landed, even if it was loaded before; both keep the
+    schema. In ``replace_days``, the default of ``observation``, each landed day replaces itself. Every mode
+    creates an absent table, and an unknown one is refused before anything is loaded. Station ids are
+    whole unless ``station_id_width`` cuts them.
 
     Each folder is read once, without a shuffle. Returns the rows read per table, which also go to
     the table ``load_log``. A missing folder gives ``None`` and leaves its table as it is.
     """
-    if observation_mode not in OBSERVATION_MODES:
-        raise ValueError(f"Unknown observation mode {observation_mode!r}; use one of {list(OBSERVATION_MODES)}.")
+    modes = {name: allowed[0] for name, allowed in MODES.items()} | dict(modes or {})
+    for name, mode in modes.items():
+        if mode not in MODES.get(name, ()):
+            raise ValueError(f"Unknown mode {mode!r} for the table {name!r}; the modes are {MODES}.")
 
     def load(entity: Entity) -> int | None:
         landed = landing.scan(entity)
@@ -46,11 +52,13 @@ def process(
             log.warning("Nothing has landed in %s; the table %s stays as it is.", landing.path(entity), entity.name)
             return None
         landed, rows_read = record_count(landed)
+        mode = modes[entity.name]
         if entity is OBSERVATION:
             curated = curate_observation(landed, station_id_width=station_id_width, keep=[FILE_DAY])
-            OBSERVATION_MODES[observation_mode](curated, warehouse)
+            store = replace_days if mode == REPLACE_DAYS else partial(load_observations, mode=mode)
+            store(curated, warehouse)
         else:
-            warehouse.overwrite(_CURATE_DIMENSION[entity](landed), entity.name)
+            warehouse.load(_CURATE_DIMENSION[entity](landed), entity.name, mode)
         return rows_read()
 
     counts = run_together(warehouse.spark, *(partial(load, entity) for entity in entities))

@@ -15,12 +15,13 @@ from stationflow.functions.columns import empty_to_null
 from stationflow.functions.times import Moment
 from stationflow.operators import curate, literal_cells
 from stationflow.operators.headers import header_cells, header_discovery
-from stationflow.operators.records import REJECT_COLUMNS, read_records, union_batches, unpack_responses
+from stationflow.operators.records import REJECT_COLUMNS, count_records, read_records, union_batches, unpack_responses
 from stationflow.plans import backfill, observations, stations
 from stationflow.plans.discovered import land_under_headers
 from stationflow.plans.end_to_end import ingest_and_process
 from stationflow.plans.ingest import ingest
 from stationflow.plans.landing import LandingArea
+from stationflow.quality.landing import count_landed_cells
 from stationflow.schemas import (
     COUNTY,
     ENTITIES,
@@ -35,7 +36,9 @@ from stationflow.schemas import (
     Entity,
 )
 from stationflow.sinks.warehouse import Warehouse
-from stationflow.sources.feeds import StoredFeed
+from stationflow.sources.feeds import CrawlFeed, StoredFeed
+from stationflow.sources.fetch import RetryPolicy
+from stationflow.sources.sites import StoredSite
 from stationflow.storage import materialize, work_folder
 
 _DIMENSION_IDS = {STATION: "stationIdentifier", COUNTY: "id", OFFICE: "id"}
@@ -63,6 +66,21 @@ def daily_ingest_full_network(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all stored runs with every field that the records carry, and count the landed cells of each column."""
+    return count_landed_cells(_landed(spark, data_dir, *ENTITIES, all_fields=True))
+
+
+def crawl_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl the stored responses as if they were the service, and list every attempt with its number of records."""
+    store = Warehouse.disposable(spark)
+    feed = CrawlFeed(StoredSite(FeedExport(spark, data_dir).responses), store, RetryPolicy())
+    ingest(feed, LandingArea.disposable(spark), states=None, station_limit=None, observation_limit=None)
+    attempts = (store.table(f"{each.name}_responses").withColumn("endpoint", F.lit(each.name)) for each in ENTITIES)
+    records = count_records().alias("records")
+    return union_batches(*attempts).select("run_ts", "endpoint", "url", "attempt", "status", records)
+
+
 def ingest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station snapshot that the stored runs leave, read back from its CSV folder."""
     return _landed(spark, data_dir, STATION).read(STATION).drop("elevation")
@@ -81,7 +99,7 @@ def ingest_offices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_observations(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Each listed station's newest ``limit`` observations of the day before every run, read back by day."""
-    landed = _landed(spark, data_dir, OBSERVATION, observation_limit=limit).read(OBSERVATION)
+    landed = _landed(spark, data_dir, OBSERVATION, limit=limit).read(OBSERVATION)
     temperature = reading(TEMPERATURE.field, TEMPERATURE).alias("temperature_value")
     return landed.select(FILE_DAY, "station", F.col("timestamp").alias("observationTime"), temperature, STAMP)
 
@@ -132,7 +150,7 @@ def late_observation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_dedupe_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all landed observations to a table, then compact it: each distinct report once, with its copies."""
     warehouse = Warehouse.disposable(spark)
-    observations.append_observations(FeedExport(spark, data_dir).observations(*QUANTITIES), warehouse)
+    observations.load_observations(FeedExport(spark, data_dir).observations(*QUANTITIES), warehouse)
     observations.compact_observations(warehouse)
     return warehouse.table(observations.TABLE).drop(OBS_DATE)
 
@@ -177,10 +195,13 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(stations.HISTORY_TABLE)
 
 
-def _landed(spark: SparkSession, data_dir: str, *entities: Entity, observation_limit: int | None = None) -> LandingArea:
+def _landed(
+    spark: SparkSession, data_dir: str, *entities: Entity, limit: int | None = None, all_fields: bool = False
+) -> LandingArea:
     """A landing area in which all stored runs have landed ``entities`` for the whole network."""
     landing, feed = LandingArea.disposable(spark), StoredFeed(FeedExport(spark, data_dir).responses)
-    ingest(feed, landing, states=None, station_limit=None, observation_limit=observation_limit, entities=entities)
+    whole_network = {"states": None, "station_limit": None}
+    ingest(feed, landing, **whole_network, observation_limit=limit, entities=entities, all_fields=all_fields)
     return landing
 
 

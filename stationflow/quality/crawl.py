@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.columns import bind
-from stationflow.functions.json_text import is_json_object, parse_whole
+from stationflow.functions.json_text import is_json_object
 from stationflow.operators.chains import walk_chains
 from stationflow.operators.headers import arrival_order
 from stationflow.operators.joins import join_lookup
 from stationflow.operators.keys import REQUEST_KEY, distinct_station_ids
-from stationflow.operators.records import is_accepted, response_status_filter
+from stationflow.operators.records import is_accepted, page_summary, response_status_filter
 from stationflow.storage import materialize
 
 
@@ -71,7 +70,7 @@ def page_chains(responses: DataFrame, scope: Sequence[str] = ("run_ts",)) -> Dat
     link is no page, and a ``loop`` if it leads back into the chain.
     """
     answers = response_status_filter(responses).select(
-        *scope, "url", "response_id", _page_summary(F.col("body")).alias("page")
+        *scope, "url", "response_id", page_summary(F.col("body")).alias("page")
     )
     first_sound = F.min_by("page", F.when(F.col("page").isNotNull(), F.col("response_id"))).alias("page")
     pages = answers.groupBy(*scope, "url").agg(first_sound).where(F.col("page").isNotNull())
@@ -94,22 +93,3 @@ def page_chains(responses: DataFrame, scope: Sequence[str] = ("run_ts",)) -> Dat
         F.col("total_weight").alias("features"),
         ending.alias("ending"),
     )
-
-
-def _page_summary(body: Column) -> Column:
-    """``struct<features, next_url>`` for a JSON object body, in one parse if it has the usual shape."""
-
-    def summary(features: Column, next_url: Column) -> Column:
-        count = F.zeroifnull(F.array_size(features)).cast("bigint")
-        return F.struct(count.alias("features"), next_url.alias("next_url"))
-
-    pagination = "pagination: struct<next: string>"
-    usual = bind(
-        parse_whole(body, f"struct<features: array<struct<unread: string>>, {pagination}>"),
-        lambda page: F.when(page.isNotNull(), summary(page["features"], page["pagination"]["next"])),
-    )
-    any_shape = summary(
-        F.from_json(body, "features array<string>")["features"],
-        F.from_json(body, f"struct<{pagination}>")["pagination"]["next"],
-    )
-    return F.coalesce(usual, F.when(is_json_object(body), any_shape))

@@ -5,13 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions.columns import as_column
 from stationflow.functions.links import id_from_url
-from stationflow.functions.times import parse_day, utc_date
+from stationflow.functions.times import parse_day, parse_stamp, utc_date
 from stationflow.operators.curate import OBSERVATION_KEY, has_key
 from stationflow.operators.joins import join_lookup
 from stationflow.operators.measurements import unfold_cells
 from stationflow.operators.records import union_batches
-from stationflow.schemas import COUNTY, FILE_DAY, OBS_DATE, OBSERVATION, OFFICE, QUANTITIES, STAMP, STATION
+from stationflow.plans.landing import LandingArea
+from stationflow.schemas import (
+    COUNTY,
+    ENTITIES,
+    FILE_DAY,
+    OBS_DATE,
+    OBSERVATION,
+    OFFICE,
+    QUANTITIES,
+    STAMP,
+    STATION,
+    Entity,
+)
+from stationflow.sources.csv_folder import Header, files_by_header, read_under_header
 
 
 def audit_landings(landed: DataFrame) -> DataFrame:
@@ -29,6 +43,26 @@ def audit_landings(landed: DataFrame) -> DataFrame:
     return calendar.join(days, "file_date", "left").select("file_date", "landings", "landed_rows", "last.*").fillna(0)
 
 
+def count_landed_cells(landing: LandingArea) -> DataFrame:
+    """Per landed snapshot or day, told by its stamp, and per column of its header: its rows and the filled cells."""
+
+    def count(entity: Entity, header: Header, rows: DataFrame) -> DataFrame:
+        filled = F.array(*(F.count(as_column(name)) for name in rows.columns))
+        stamp = parse_stamp(rows.columns[header.index(STAMP)]) if STAMP in header else F.lit(None)
+        landings = rows.groupBy(stamp.alias(STAMP)).agg(F.count("*").alias("landed_rows"), filled.alias("filled"))
+        by_column = F.inline(F.arrays_zip(F.lit(list(header)), "filled"))
+        cells = landings.select("*", by_column.alias("column_name", "filled_cells"))
+        return cells.select(F.lit(entity.name).alias("entity"), STAMP, "column_name", "landed_rows", "filled_cells")
+
+    spark = landing.spark
+    counts = [
+        count(entity, header, read_under_header(spark, header, paths))
+        for entity in ENTITIES
+        for header, paths in files_by_header(spark, landing.path(entity)).items()
+    ]
+    return union_batches(*counts) if counts else count(STATION, (STAMP,), spark.createDataFrame([], f"{STAMP} string"))
+
+
 def daily_completeness(stations: DataFrame, observations: DataFrame) -> DataFrame:
     """Per listed station and day of the observed period: its distinct ``reports`` and ``hours_covered``."""
     times = observations.where(has_key()).select(*OBSERVATION_KEY).distinct()
@@ -111,9 +145,7 @@ def profile_units_and_flags(landed: DataFrame) -> DataFrame:
 
 def _count_landings(landed: DataFrame) -> DataFrame:
     """One row per ``file_date`` and stamp; the stamp comes before the counts."""
-    # Long cells are shuffled as 64-bit hashes, which only have to differ within one station and time.
-    content = (name if name in ("station", "timestamp") else F.xxhash64(name) for name in OBSERVATION.header)
-    distinct = landed.groupBy(FILE_DAY, STAMP, *content).count()
+    distinct = landed.groupBy(FILE_DAY, STAMP, *OBSERVATION.header).count()
     station_days = distinct.groupBy(
         FILE_DAY, STAMP, id_from_url("station").alias("stationId"), utc_date("timestamp").alias(OBS_DATE)
     ).agg(F.sum("count").alias("rows"), F.count("*").alias("distinct_rows"))

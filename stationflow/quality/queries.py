@@ -9,11 +9,16 @@ from stationflow.operators.geography import station_directory
 from stationflow.operators.records import read_records, union_batches
 from stationflow.operators.series import temperature_series
 from stationflow.plans.stations import listed_stations
-from stationflow.quality import archive, crawl, landing, sensors, validation
+from stationflow.quality import archive, crawl, landing, runs, sensors, validation
 from stationflow.schemas import COUNTY, ELEVATION, ENTITIES, OBSERVATION, OFFICE, QUANTITIES, STATION, TEMPERATURE
 from stationflow.sinks.warehouse import Warehouse
 
 
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and endpoint: the requests, retries and rejects, the records, and how many of them the run lands."""
+    return runs.summarize_runs(FeedExport(spark, data_dir).responses)
+
+
 def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations whose observations a run did not get, so that a restart can ask for only those."""
     export = FeedExport(spark, data_dir)

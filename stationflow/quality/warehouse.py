@@ -1,4 +1,4 @@
-"""A check on the warehouse after a load."""
+"""Checks on the warehouse after a load."""
 
 from __future__ import annotations
 
@@ -8,8 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.records import union_batches
+from stationflow.schemas import ENTITIES, OBSERVATION, TEMPERATURE, Entity
 from stationflow.sinks.warehouse import Warehouse
 
+STATE_LOG = "table_state_log"
+
+
+def log_table_states(warehouse: Warehouse, stage: int) -> None:
+    """Note the rows, distinct ids and temperatures of the four tables in ``table_state_log``, under ``stage``."""
+
+    def state(entity: Entity) -> DataFrame:
+        identifier, temperature = ("stationId", TEMPERATURE.column) if entity is OBSERVATION else ("id", F.lit(None))
+        return warehouse.table(entity.name).agg(
+            F.lit(stage).alias("stage"),
+            F.lit(entity.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(identifier).alias("distinct_ids"),
+            F.count(temperature).alias("temp_readings"),
+        )
+
+    if states := [state(entity) for entity in ENTITIES if warehouse.exists(entity.name)]:
+        warehouse.replace_partitions(union_batches(*states), STATE_LOG, "stage")
+
 
 def profile_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """Per table and column: the table's rows, the column's non-null values and how many of them are distinct."""

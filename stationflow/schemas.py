@@ -14,6 +14,7 @@ RESPONSE_SCHEMA = (
     "response_id bigint, run_ts timestamp, fetched_at timestamp, request_key string, "
     "url string, status int, reason string, body string"
 )
+RESPONSE_COLUMNS = [column.split()[0] for column in RESPONSE_SCHEMA.split(",")]
 ADDRESS_PARTS = ("streetAddress", "addressLocality", "addressRegion", "postalCode")
 
 # The feed's quality flags: verified, unchecked, screened, questioned, rejected.

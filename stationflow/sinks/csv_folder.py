@@ -13,7 +13,8 @@ from pyspark.sql.types import ArrayType, MapType, StructField, StructType, Times
 from stationflow.functions.columns import as_column
 from stationflow.functions.times import format_timestamp
 from stationflow.schemas import FILE_DAY, STAMP
-from stationflow.storage import appending
+from stationflow.sinks.swap import FolderSwap
+from stationflow.storage import Location, appending
 
 # A file whose cells may hold line breaks cannot be split among readers, so none may grow large.
 ROWS_PER_FILE = 400_000
@@ -30,10 +31,10 @@ _WRITE_OPTIONS = {
 
 
 def csv_snapshot_sink(rows: DataFrame, path: str) -> bool:
-    """Replace the folder's content by ``rows``. Without rows, keep it and return false."""
+    """Replace the folder's content by ``rows``. Without rows, keep it and return false; a failed write keeps it too."""
     if not _has_cells(rows):
         return False
-    _writer(rows).csv(path, mode="overwrite")
+    FolderSwap(Location(rows.sparkSession, path)).replace(lambda folder: _writer(rows).csv(folder.path))
     return True
 
 

@@ -21,12 +21,16 @@ def record_count(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     return rows.observe(metrics, F.count(F.lit(1)).alias("rows")), lambda: metrics.get["rows"]
 
 
-def log_rows_read(warehouse: Warehouse, rows_read: Mapping[str, int | None]) -> None:
+def log_rows_read(warehouse: Warehouse, rows_read: Mapping[str, int | None], left_out: int = 0) -> None:
     """Add a row per loaded table to ``load_log``. A null count means that the input was missing."""
     entries = []
     for name, count in rows_read.items():
-        log.info("Rows read for the table %s: %s", name, count)
+        log.info("Rows read for the table %s: %s, of which %s were left out", name, count, left_out)
         entries.append(F.struct(F.lit(name).alias("table_name"), F.lit(count).cast("bigint").alias("rows_read")))
     if entries:
-        one_row = warehouse.spark.range(1, numPartitions=1)
-        warehouse.append(one_row.select(F.current_timestamp().alias("loaded_at"), F.inline(F.array(entries))), LOAD_LOG)
+        rows = warehouse.spark.range(1, numPartitions=1).select(
+            F.current_timestamp().alias("loaded_at"),
+            F.inline(F.array(entries)),
+            F.lit(left_out).cast("bigint").alias("rows_left_out"),
+        )
+        warehouse.append(rows, LOAD_LOG)

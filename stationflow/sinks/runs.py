@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,26 @@ from stationflow.sinks.warehouse import Warehouse
 RUN = "run"
 
 
+def run_times(rows: DataFrame) -> list[str]:
+    """The distinct values of ``run_ts`` as ISO 8601 text: one short entry per run."""
+    runs = rows.select("run_ts").distinct()
+    return sorted(time for (time,) in runs.select(format_timestamp("run_ts", "iso")).collect())
+
+
 def run_label() -> Column:
     """``run_ts`` as text that suits a folder name, such as ``20250714T003004.218377Z``."""
     return F.translate(format_timestamp("run_ts", "iso"), "-:", "")
 
 
-def store_by_run(rows: DataFrame, warehouse: Warehouse, name: str) -> None:
-    """Store rows under their ``run_ts``, so that repeating a run replaces its rows and no others."""
-    warehouse.replace_partitions(rows.withColumn(RUN, run_label()), name, RUN)
+def store_by_run(rows: DataFrame, warehouse: Warehouse, name: str, runs: Iterable[str]) -> None:
+    """Replace what the table holds of ``runs``, as ``run_times`` gives them, even for a run without new rows."""
+    warehouse.replace_partitions(rows.withColumn(RUN, run_label()), name, RUN, also=_labels(runs))
+
+
+def read_runs(warehouse: Warehouse, name: str, runs: Iterable[str]) -> DataFrame:
+    """What the table holds of ``runs``."""
+    return warehouse.table(name).where(F.col(RUN).isin(_labels(runs))).drop(RUN)
+
+
+def _labels(runs: Iterable[str]) -> list[str]:
+    return [run.replace("-", "").replace(":", "") for run in runs]

@@ -1,28 +1,29 @@
 """Named Parquet tables below one folder, and the ways to load them.
 
-Each table's columns are noted beside it, so a later session finds it by name without a metastore.
-Parquet has no transactions, so a table must have one writer at a time. A load that takes old rows
-away first writes its new rows aside, whole. If it stops before that, the table is untouched; if it
-stops afterwards, the next load, or ``recover``, finishes it.
+Each table's columns are noted in its folder, so a later session finds it by name without a metastore.
+Parquet has no transactions, so a table must have one writer at a time. A load that creates a table or
+takes old rows away writes its rows aside and swaps them in. If it stops before the swap, the table is
+untouched; if it stops within it, the next load, or ``recover``, finishes it.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationflow.storage import Location, OwnFolder, appending, work_folder
+from stationflow.sinks.swap import FolderSwap
+from stationflow.storage import Location, appending, work_folder
 
 WRITE_MODES = ("overwrite", "append", "truncate")
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-_LAYOUT, _READY, _DONE = "layout.json", "READY", "DONE"
+_LAYOUT = "_layout.json"
 _CATALOG_COMMENT = "Registered by stationflow"
 
 
@@ -50,13 +51,8 @@ class _Layout:
     def read(self, folder: Location) -> DataFrame:
         return folder.spark.read.schema(self.schema).parquet(folder.path).select(*self.schema.names)
 
-    def write(self, rows: DataFrame, folder: Location, scope: str) -> None:
-        """Write rows that replace everything (``static``), their own partitions (``dynamic``) or nothing."""
-        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
-        if scope == "append":
-            appending(writer).parquet(folder.path)
-        else:
-            writer.option("partitionOverwriteMode", scope).parquet(folder.path, mode="overwrite")
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
 
     def fit_by_position(self, rows: DataFrame) -> DataFrame:
         if len(rows.columns) != len(self.schema):
@@ -79,14 +75,19 @@ class Warehouse:
 
     def names(self) -> list[str]:
         """The names of all tables."""
-        return [name.removesuffix(".json") for name in (self.root / "_layouts").names()]
+        return [name for name in self.root.names() if _TABLE_NAME.fullmatch(name) and self.exists(name)]
 
     def exists(self, name: str) -> bool:
-        return self._layout_file(name).exists()
+        return self._layout_file(name).exists() or bool(self._swap(name).unfinished())
+
+    def columns(self, name: str) -> list[str]:
+        """The columns that the next load of a table will find."""
+        self.recover(name)
+        return self._layout(name).schema.names
 
     def table(self, name: str) -> DataFrame:
         """Read a whole table."""
-        if self._unfinished(name):
+        if self._swap(name).unfinished():
             raise UnfinishedLoad(f"A load of {name!r} has not finished. Wait for it, repeat it or call recover().")
         return self._layout(name).read(self.root / name)
 
@@ -127,38 +128,38 @@ class Warehouse:
     def overwrite(self, rows: DataFrame, name: str, partition_by: str | None = None) -> None:
         """Create or replace a table, schema included. ``rows`` may be computed from the table itself."""
         if not self._create_if_absent(rows, name, partition_by):
-            self._replace(rows, name, _Layout(rows.schema, partition_by), "static")
+            self._replace(rows, name, _Layout(rows.schema, partition_by))
 
     def append(self, rows: DataFrame, name: str, partition_by: str | None = None) -> None:
         """Create a table, or add rows to it by column position, whatever the batch calls its columns."""
         if not self._create_if_absent(rows, name, partition_by):
             layout = self._layout(name)
-            layout.write(layout.fit_by_position(rows), self.root / name, "append")
+            appending(layout.writer(layout.fit_by_position(rows))).parquet((self.root / name).path)
 
     def truncate_append(self, rows: DataFrame, name: str) -> None:
         """Create a table, or replace all its rows by column position while it keeps its names and types."""
         if not self._create_if_absent(rows, name, None):
             layout = self._layout(name)
-            self._replace(layout.fit_by_position(rows), name, layout, "static")
+            self._replace(layout.fit_by_position(rows), name, layout)
 
-    def replace_partitions(self, rows: DataFrame, name: str, partition_by: str) -> None:
-        """Replace exactly the partitions that ``rows`` has values for.
+    def replace_partitions(self, rows: DataFrame, name: str, partition_by: str, also: Collection = ()) -> None:
+        """Replace exactly the partitions that ``rows`` has values for, and empty the others among ``also``.
 
-        Nothing is set aside, since the batch holds all that its partitions should contain: a load
-        that stopped is simply run again.
+        Where none is to be emptied, Spark's own overwrite of partitions serves: the batch holds all that
+        its partitions should contain, so a load that stopped is simply run again.
         """
-        if not self._create_if_absent(rows, name, partition_by):
-            layout = self._partitioned_layout(name, partition_by)
-            layout.write(layout.fit_by_position(rows), self.root / name, "dynamic")
+        if self._create_if_absent(rows, name, partition_by):
+            return
+        layout = self._partitioned_layout(name, partition_by)
+        if also:
+            self._replace(layout.fit_by_position(rows), name, layout, also)
+        else:
+            writer = layout.writer(layout.fit_by_position(rows)).option("partitionOverwriteMode", "dynamic")
+            writer.parquet((self.root / name).path, mode="overwrite")
 
     def matching_partitions(self, name: str, batch: DataFrame) -> DataFrame:
         """The stored rows in the partitions that ``batch`` has values for. Other partitions are not read."""
-        stored, column = self.table(name), self._layout(name).partition_by
-        if column is None:
-            return stored
-        values = [row[0] for row in batch.select(column).distinct().collect()]
-        wanted = F.col(column).isin([value for value in values if value is not None])
-        return stored.where(wanted | F.col(column).isNull() if None in values else wanted)
+        return self._in_partitions(name, _values(batch, self._layout(name).partition_by))
 
     def merge(
         self,
@@ -166,68 +167,67 @@ class Warehouse:
         name: str,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         partition_by: str | None = None,
+        touching: DataFrame | None = None,
     ) -> None:
-        """Rewrite the partitions that ``batch`` touches as ``combine(stored, batch)``.
+        """Rewrite as ``combine(stored, batch)`` the partitions that ``touching``, or else ``batch``, has values for.
 
-        ``combine`` must keep every row in its partition and leave none of these partitions empty.
+        ``combine`` must keep every row in its partition.
         """
         if not self.exists(name):
             self.overwrite(clustered(combine(batch.limit(0), batch), partition_by), name, partition_by)
             return
         self.recover(name)
         layout = self._partitioned_layout(name, partition_by)
-        merged = combine(self.matching_partitions(name, batch), batch)
+        partitions = _values(batch if touching is None else touching, partition_by)
+        merged = combine(self._in_partitions(name, partitions), batch)
         merged = layout.fit_by_position(merged.select(*layout.schema.names))
-        self._replace(clustered(merged, partition_by), name, layout, "dynamic" if partition_by else "static")
+        self._replace(clustered(merged, partition_by), name, layout, partitions)
 
     def upsert(self, batch: DataFrame, name: str, keys: list[str], partition_by: str | None = None) -> None:
         """Insert the batch's rows, replacing the stored ones with the same non-null ``keys``."""
         self.merge(batch, name, lambda stored, new: new.unionByName(stored.join(new, keys, "left_anti")), partition_by)
 
     def recover(self, name: str) -> None:
-        """Finish a replacement that stopped halfway. Its rows stay below ``_pending`` until someone clears them."""
-        for pending in self._unfinished(name):
-            self._publish(pending, name)
+        """Finish a replacement that stopped halfway."""
+        self._swap(name).recover()
 
     def _create_if_absent(self, rows: DataFrame, name: str, partition_by: str | None) -> bool:
-        if self.exists(name):
-            self.recover(name)
+        self.recover(name)
+        if self._layout_file(name).exists():
             return False
-        layout, folder = _Layout(rows.schema, partition_by), self.root / name
-        if folder.names():
-            raise FileExistsError(f"{folder.path} holds files that belong to no table of this warehouse.")
-        folder.make_folder()
-        layout.save(self._layout_file(name))
-        layout.write(rows, folder, "append")
+        if (self.root / name).names():
+            raise FileExistsError(f"{(self.root / name).path} holds files that belong to no table of this warehouse.")
+        self._replace(rows, name, _Layout(rows.schema, partition_by))
         return True
 
-    def _replace(self, rows: DataFrame, name: str, layout: _Layout, scope: str) -> None:
-        """Set the rows aside and then publish them. The folder's name keeps the scope for a later recovery."""
-        pending = OwnFolder(self.root / "_pending" / name, scope)
-        try:
-            layout.write(rows, pending / "rows", "append")
-            layout.save(pending / _LAYOUT)
-        except Exception:
-            pending.remove()
-            raise
-        (pending / _READY).write_text("")
-        self._publish(pending, name)
-        pending.remove()
-
-    def _publish(self, pending: Location, name: str) -> None:
-        layout = _Layout.load(pending / _LAYOUT)
-        scope = pending.name.partition("-")[0]
-        layout.write(layout.read(pending / "rows"), self.root / name, scope)
-        layout.save(self._layout_file(name))
-        (pending / _DONE).write_text("")
-
-    def _unfinished(self, name: str) -> list[Location]:
-        folder = self.root / "_pending" / _checked(name)
-        loads = [folder / child for child in folder.names()]
-        return [load for load in loads if (load / _READY).exists() and not (load / _DONE).exists()]
+    def _replace(self, rows: DataFrame, name: str, layout: _Layout, partitions: Collection | None = None) -> None:
+        """Swap in the whole table, or only ``partitions`` and those that the rows fall into."""
+
+        def write(folder: Location) -> None:
+            layout.writer(rows).parquet(folder.path)
+            layout.save(folder / _LAYOUT)
+
+        subfolders = None if partitions is None else [self._subfolder(layout.partition_by, each) for each in partitions]
+        self._swap(name).replace(write, subfolders)
+
+    def _subfolder(self, column: str, value: object) -> str:
+        """The name that Spark gives the folder of a partition by text, date or integer."""
+        naming = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return naming.getPartitionPathString(column, None if value is None else str(value))
+
+    def _in_partitions(self, name: str, values: list | None) -> DataFrame:
+        stored = self.table(name)
+        if values is None:
+            return stored
+        column = F.col(self._layout(name).partition_by)
+        wanted = column.isin([value for value in values if value is not None])
+        return stored.where(wanted | column.isNull() if None in values else wanted)
+
+    def _swap(self, name: str) -> FolderSwap:
+        return FolderSwap(self.root / _checked(name))
 
     def _layout_file(self, name: str) -> Location:
-        return self.root / f"_layouts/{_checked(name)}.json"
+        return self.root / f"{_checked(name)}/{_LAYOUT}"
 
     def _layout(self, name: str) -> _Layout:
         if not self.exists(name):
@@ -246,6 +246,10 @@ def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     return rows.hint("rebalance", partition_by) if partition_by else rows
 
 
+def _values(rows: DataFrame, partition_by: str | None) -> list | None:
+    return partition_by and [value for (value,) in rows.select(partition_by).distinct().collect()]
+
+
 def _checked(name: str) -> str:
     if not _TABLE_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is no table name: use letters, digits and underscores.")

@@ -17,12 +17,17 @@ from stationflow.storage import Location
 
 GOOD, REPEATED_HEADER, RAGGED = "good", "repeated_header", "ragged"
 LARGE_FILE_BYTES = 4 << 20
+FILE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every CSV file below ``folder`` as ``file_path``, relative to the folder, ``file_bytes`` and ``file_text``."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    prefix = Location(spark, folder).qualified() + "/"
+    return as_archive(spark.read.load(folder, "binaryFile", **FILE_OPTIONS), folder)
+
+
+def as_archive(files: DataFrame, folder: str) -> DataFrame:
+    """Binary files below ``folder`` with the columns of an archive."""
+    prefix = Location(files.sparkSession, folder).qualified() + "/"
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         F.col("length").alias("file_bytes"),

@@ -1,79 +1,121 @@
-"""Read a folder of CSV files that share one header, as a table or as a stream."""
+"""Read a folder of CSV files by column name, whatever header each of them has."""
 
 from __future__ import annotations
 
+import csv
 import logging
+import re
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from contextlib import closing
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stationflow.functions.columns import as_column, empty_to_null
+from stationflow.functions.columns import as_column, distinct_names, empty_to_null
+from stationflow.operators.records import union_batches
 from stationflow.schemas import FILE_DAY
+from stationflow.session import run_together
 from stationflow.storage import Location
 
 log = logging.getLogger(__name__)
 
-_READ_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "timeZone": "UTC",
-    # Fail on a file with another header; by default its cells would land in the wrong columns.
-    "enforceSchema": False,
-}
+Header = tuple[str, ...]
+
+_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "timeZone": "UTC", "recursiveFileLookup": True}
+_DAY = rf"[0-9]{{8}}(?=_observations\.csv$)|(?<=/{FILE_DAY}=)[^/]+"
+# The name of a file that Spark wrote holds the id of that write, whose files all have one header.
+_WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
 
 
 def csv_dir_scan(
-    spark: SparkSession, path: str, schema: StructType | None = None, with_day: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    with_day: bool = False,
+    days: Collection[str | None] | None = None,
 ) -> DataFrame | None:
     """All CSV files of a folder as one table, or ``None`` if the folder is missing or none has a header.
 
-    With a ``schema``, its columns are picked from the files by name: other columns are ignored and
+    With a ``schema``, its columns are picked from each file by name: other columns are ignored and
     absent ones are null. Without one, types are inferred in an extra pass, which also turns an id
     such as ``00123`` into a number. ``with_day`` adds ``file_day``, taken from subfolders named
-    ``file_day=yyyyMMdd`` or from files named ``yyyyMMdd_observations.csv``.
+    ``file_day=yyyyMMdd`` or from files named ``yyyyMMdd_observations.csv``. With ``days``, the files of
+    other days are not even listed.
+    """
+
+    def scan(header: Header, paths: list[str]) -> DataFrame:
+        day = [day_of_file(F.col("_metadata.file_path")).alias(FILE_DAY)] if with_day else []
+        if schema is None:
+            return spark.read.options(**_READ_OPTIONS).csv(paths, inferSchema=True).select("*", *day)
+        if absent := [name for name in schema.names if name not in header]:
+            log.warning("Files in %s lack the columns %s, which are read as null.", path, absent)
+        rows = read_under_header(spark, header, paths, schema)
+        read_as = dict(zip(header, rows.columns))
+        columns = (
+            F.lit(None).cast(field.dataType) if field.name in absent else as_column(read_as[field.name])
+            for field in schema
+        )
+        return rows.select(*(column.alias(name) for column, name in zip(columns, schema.names)), *day)
+
+    layouts = files_by_header(spark, path, days)
+    return union_batches(*(scan(header, paths) for header, paths in layouts.items())) if layouts else None
+
+
+def files_by_header(
+    spark: SparkSession, path: str, days: Collection[str | None] | None = None
+) -> dict[Header, list[str]]:
+    """The paths to read for each header that occurs in a folder. Files without a header are passed over.
+
+    Only first lines are opened, and of the files of one Spark write only one.
     """
-    names = [name for name in Location(spark, path).names() if not name.startswith(("_", "."))]
+    names = [name for name in Location(spark, path).visible_names() if days is None or _day_of(name) in days]
     if not names:
-        return None
-    in_day_folders = all(name.startswith(f"{FILE_DAY}=") for name in names)
-    reader = spark.read.options(**_READ_OPTIONS, recursiveFileLookup=not in_day_folders)
-    day_columns = [FILE_DAY] if in_day_folders else []
-    # One day is enough to learn the header, which spares listing all days twice.
-    sample = f"{path}/{names[-1]}" if schema and in_day_folders else path
-    found = reader.csv(sample, inferSchema=schema is None).drop(*day_columns).schema
-    if not found.names:
-        return None
-    schema = schema or found
-    if absent := [name for name in schema.names if name not in found.names]:
-        log.warning("The files in %s lack the columns %s, which are read as null.", path, absent)
-
-    def declared(name: str) -> StructField:
-        return schema[name] if name in schema.names else StructField(name, StringType())
-
-    rows = reader.schema(StructType([declared(name) for name in (*found.names, *day_columns)])).csv(path)
-    columns = [
-        as_column(field.name) if field.name in found.names else F.lit(None).cast(field.dataType).alias(field.name)
-        for field in schema
+        return {}
+    roots = [_literally(path)] if days is None else [_literally(f"{path}/{name}") for name in names]
+    writes = defaultdict(list)
+    for file in sorted(map(unquote, spark.read.load(roots, "binaryFile", recursiveFileLookup=True).inputFiles())):
+        writes[write[1] if (write := _WRITE_ID.search(file)) else file].append(file)
+
+    layouts = defaultdict(list)
+    headers = run_together(spark, *(partial(_first_header, spark, files) for files in writes.values()))
+    for header, files in zip(headers, writes.values()):
+        if header:
+            layouts[header] += map(_literally, files)
+    return dict.fromkeys(layouts, roots) if len(layouts) == 1 else dict(layouts)
+
+
+def read_under_header(
+    spark: SparkSession, header: Header, paths: list[str], types: StructType = StructType()
+) -> DataFrame:
+    """Files that have this header, with its columns in order. Those not among ``types`` are text."""
+    fields = [
+        StructField(unique, types[name].dataType if name in types.names else StringType())
+        for name, unique in zip(header, distinct_names(["", "_metadata", *header])[2:])
     ]
-    if with_day:
-        columns.append(F.col(FILE_DAY) if in_day_folders else day_of_file(F.col("_metadata.file_path")).alias(FILE_DAY))
-    return rows.select(*columns)
+    return spark.read.options(**_READ_OPTIONS).schema(StructType(fields)).csv(paths)
 
 
-def csv_day_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The files in the subfolders ``file_day=yyyyMMdd`` as a stream with the column ``file_day``.
+def day_of_file(path: Column) -> Column:
+    """The day in the name of a daily file or of its day folder; null if there is none."""
+    return empty_to_null(F.regexp_extract(path, _DAY, 0))
 
-    Files that a rerun has replaced before they could be read are passed over.
-    """
-    reader = spark.readStream.schema(StructType([*schema, StructField(FILE_DAY, StringType())]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(**_READ_OPTIONS, ignoreMissingFiles=True).csv(path)
 
+def _day_of(name: str) -> str | None:
+    return day[0] if (day := re.search(_DAY, f"/{name}")) else None
 
-def day_of_file(path: Column) -> Column:
-    """The ``yyyyMMdd`` in the name of a daily file or of its day folder; null if there is none."""
-    pattern = rf"[0-9]{{8}}(?=_observations\.csv\z)|(?<=/{FILE_DAY}=)[0-9]{{8}}(?=/)"
-    return empty_to_null(F.regexp_extract(path, pattern, 0))
+
+def _first_header(spark: SparkSession, files: Sequence[str]) -> Header | None:
+    for file in files:
+        with closing(Location(spark, file).lines()) as lines:
+            if header := next(filter(None, csv.reader(line.removeprefix("\ufeff") for line in lines)), None):
+                return tuple(header)
+    return None
+
+
+def _literally(path: str) -> str:
+    """A path that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

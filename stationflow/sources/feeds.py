@@ -1,38 +1,45 @@
-"""Where an ingestion gets its responses: from a store of earlier runs, or from a service."""
+"""Where an ingestion gets its responses: from a store of earlier runs, or by crawling a site."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
-from datetime import datetime, timezone
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.times import Moment, instant
-from stationflow.operators.joins import join_lookup
+from stationflow.functions.times import Moment
+from stationflow.operators.joins import narrow_matching
 from stationflow.operators.keys import REQUEST_KEY
-from stationflow.operators.limits import States, state_codes, state_filter, time_range_filter
-from stationflow.operators.records import response_status_filter, union_batches
-from stationflow.schemas import STATION, Entity
-from stationflow.sinks.runs import store_by_run
+from stationflow.operators.limits import States, state_filter, time_range_filter
+from stationflow.operators.records import union_batches
+from stationflow.schemas import RESPONSE_COLUMNS, STATION, Entity
+from stationflow.sinks.runs import read_runs, run_times, store_by_run
 from stationflow.sinks.warehouse import Warehouse
-from stationflow.sources.fetch import RetryPolicy, Service, rest_fetch
-from stationflow.sources.request_table import request_url
-from stationflow.storage import materialize
+from stationflow.sources.fetch import RetryPolicy, rest_fetch
+from stationflow.sources.request_table import Parameter
+from stationflow.sources.sites import Site
+
+# Turns responses into rows that no longer hold whole bodies, but still ``run_ts`` and ``request_key``.
+Unpack = Callable[[DataFrame], DataFrame]
 
 
 class Feed(Protocol):
-    """Gives tables of responses. Parameters are hints: the caller applies bounds and limits again."""
+    """Gives unpacked responses. Parameters are hints: the caller applies bounds and limits again."""
+
+    @property
+    def runs(self) -> list[str]:
+        """The times of the runs that the feed covers, in ISO 8601."""
 
-    def for_run(self, run_ts: Moment) -> Feed:
-        """The same feed for one run."""
+    def for_run(self, run_ts: Moment | None) -> Feed:
+        """The same feed for one run. ``None`` leaves the choice to the feed."""
 
-    def listing(self, states: States, limit: int | None) -> DataFrame:
+    def listing(self, states: States, limit: int | None, unpack: Unpack) -> DataFrame:
         """The responses that list the stations of ``states``."""
 
-    def lookup(self, entity: Entity, keys: DataFrame, params: Mapping[str, Column]) -> DataFrame:
+    def lookup(self, entity: Entity, keys: DataFrame, params: Mapping[str, Parameter], unpack: Unpack) -> DataFrame:
         """The responses for ``keys``, a table of distinct ``run_ts, request_key`` pairs."""
 
 
@@ -40,20 +47,26 @@ class Feed(Protocol):
 class StoredFeed:
     """The responses of earlier runs. Without a run time, all stored runs are taken together.
 
-    A run can be named by its exact time or by its stamp, which lacks the fraction of a second.
+    A run can be named by its exact time or by its stamp, which lacks the fraction of a second. Bodies are
+    never shuffled: keys beyond ``max_broadcast_bytes`` are joined to the unpacked rows instead.
     """
 
     responses: Callable[[Entity], DataFrame]
     run_ts: Moment | None = None
+    max_broadcast_bytes: int = 64 << 20
 
-    def for_run(self, run_ts: Moment) -> StoredFeed:
-        return replace(self, run_ts=run_ts)
+    @cached_property
+    def runs(self) -> list[str]:
+        return run_times(self._of_run(STATION))
 
-    def listing(self, states: States, limit: int | None) -> DataFrame:
-        return state_filter(self._of_run(STATION), states)
+    def for_run(self, run_ts: Moment | None) -> StoredFeed:
+        return replace(self, run_ts=self.run_ts if run_ts is None else run_ts)
 
-    def lookup(self, entity: Entity, keys: DataFrame, params: Mapping[str, Column]) -> DataFrame:
-        return join_lookup(self._of_run(entity), keys, REQUEST_KEY, "left_semi")
+    def listing(self, states: States, limit: int | None, unpack: Unpack) -> DataFrame:
+        return unpack(state_filter(self._of_run(STATION), states))
+
+    def lookup(self, entity: Entity, keys: DataFrame, params: Mapping[str, Parameter], unpack: Unpack) -> DataFrame:
+        return narrow_matching(self._of_run(entity), keys, unpack, "request_key", self.max_broadcast_bytes)
 
     def _of_run(self, entity: Entity) -> DataFrame:
         """The run is a filter of its own, so that the scan skips the bodies of all other runs."""
@@ -61,45 +74,69 @@ class StoredFeed:
 
 
 @dataclass(frozen=True)
-class LiveFeed:
-    """Asks ``service`` and keeps every final response in ``store``, in tables such as ``county_responses``.
+class CrawlFeed:
+    """Asks ``site``, retries, follows pages, and keeps every attempt in ``store``, as in ``county_responses``.
+
+    There, ``response_id`` rises with every page and retry, so the store can be replayed or crawled in
+    turn. Crawling a run again replaces its attempts. ``params`` holds further request parameters by
+    entity name; a list is sent as a repeated parameter.
 
-    Without a run time, the present moment is used. Only the first page of an answer is fetched
-    unless ``follow_pages`` is set. Links that leave ``base_url`` are never followed.
+    Pages are followed until a limit is reached, each address once. Any other link that is not
+    followed, because it leaves the site or ``follow_pages`` is off, ends as a reject that says so.
     """
 
-    service: Service
-    base_url: str
+    site: Site
     store: Warehouse
     policy: RetryPolicy = RetryPolicy(pause_seconds=2.0)
-    follow_pages: bool = False
+    follow_pages: bool = True
+    params: Mapping[str, Mapping[str, Parameter]] = field(default_factory=dict)
     run_ts: Moment | None = None
 
-    def for_run(self, run_ts: Moment) -> LiveFeed:
-        return replace(self, run_ts=run_ts)
-
-    def listing(self, states: States, limit: int | None) -> DataFrame:
-        run_ts = datetime.now(timezone.utc) if self.run_ts is None else self.run_ts
-        codes = F.lit([""] if states is None else state_codes(states))
-        keys = self.store.spark.range(1).select(instant(run_ts).alias("run_ts"), F.explode(codes).alias("request_key"))
-        state = F.lit(None) if states is None else F.col("request_key")
-        return self.lookup(STATION, keys, {"state": state, "limit": F.lit(limit)})
-
-    def lookup(self, entity: Entity, keys: DataFrame, params: Mapping[str, Column]) -> DataFrame:
-        url = request_url(F.col("request_key"), self.base_url, entity.url_template, params)
-        requests = asked = keys.select(*REQUEST_KEY, url.alias("url"))
-        pages = [rest_fetch(requests, self.service, self.policy)]
-        while self.follow_pages:
-            requests = materialize(self._next_pages(pages[-1]).join(asked, ["run_ts", "url"], "left_anti"), "pages")
-            if requests.isEmpty():
-                break
-            asked = asked.unionByName(requests)
-            pages.append(rest_fetch(requests, self.service, self.policy))
-        responses = union_batches(*pages)
-        store_by_run(responses, self.store, f"{entity.name}_responses")
-        return responses
-
-    def _next_pages(self, responses: DataFrame) -> DataFrame:
-        link = F.get_json_object("body", "$.pagination.next").alias("url")
-        links = response_status_filter(responses).select(*REQUEST_KEY, link).distinct()
-        return links.where(F.col("url").startswith(f"{self.base_url.rstrip('/')}/"))
+    @cached_property
+    def runs(self) -> list[str]:
+        return run_times(self.site.listing_keys(self.store.spark, self._run, None))
+
+    def for_run(self, run_ts: Moment | None) -> CrawlFeed:
+        named = self.run_ts if run_ts is None else run_ts
+        return replace(self, run_ts=self.site.default_run() if named is None else named)
+
+    def listing(self, states: States, limit: int | None, unpack: Unpack) -> DataFrame:
+        params = {"state": None if states is None else F.col("request_key"), "limit": limit}
+        return self.lookup(STATION, self.site.listing_keys(self.store.spark, self._run, states), params, unpack)
+
+    def lookup(self, entity: Entity, keys: DataFrame, params: Mapping[str, Parameter], unpack: Unpack) -> DataFrame:
+        endpoint = self.site.endpoint(entity, self._run)
+        may_follow = endpoint.serves(F.col("url")) & F.lit(self.follow_pages)
+        limit = F.lit(params.get("limit"))
+        first_pages = endpoint.first_pages(keys, {**params, **self.params.get(entity.name, {})})
+        attempts = rest_fetch(
+            _once(first_pages.withColumn("delivered", F.lit(0).cast("bigint"))),
+            endpoint,
+            self.policy,
+            follow=lambda answers: _once(_next_pages(answers, limit).where(may_follow)),
+        )
+        numbered = endpoint.with_bodies(attempts).withColumn("response_id", F.col("serial"))
+        table = f"{entity.name}_responses"
+        store_by_run(numbered.select(*RESPONSE_COLUMNS, "attempt", "final"), self.store, table, self.runs)
+        stored = read_runs(self.store, table, self.runs)
+
+        why = "leads outside the site" if self.follow_pages else "was not asked for"
+        unfollowed = _next_pages(attempts, limit).join(attempts, ["run_ts", "url"], "left_anti").drop("delivered")
+        responses = stored.where("final").select(*RESPONSE_COLUMNS)
+        rejected = unfollowed.distinct().withColumn("reason", F.lit(f"The next page {why}"))
+        return unpack(union_batches(responses, rejected))
+
+    @cached_property
+    def _run(self) -> Moment | None:
+        return self.site.default_run() if self.run_ts is None else self.run_ts
+
+
+def _next_pages(answers: DataFrame, limit: Column) -> DataFrame:
+    """The links of the answers, with the features ``delivered`` before each, unless those reach the limit."""
+    delivered = F.col("delivered") + F.col("page.features")
+    wanted = answers.where(F.col("page.next_url").isNotNull() & (limit.isNull() | (delivered < limit)))
+    return wanted.select(*REQUEST_KEY, F.col("page.next_url").alias("url"), delivered.alias("delivered"))
+
+
+def _once(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("run_ts", "url").agg(*(F.min(name).alias(name) for name in ("request_key", "delivered")))

@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
+import itertools
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.operators.records import is_accepted, union_batches
-from stationflow.sinks.runs import RUN, store_by_run
+from stationflow.operators.records import is_accepted
+from stationflow.session import run_together
+from stationflow.sinks.runs import RUN, run_times, store_by_run
 from stationflow.sinks.warehouse import Warehouse
-from stationflow.storage import materialize
+from stationflow.storage import work_folder
 
 RESPONSE_TABLE = "response"
+RETRIED_TABLE = "retried_response"
 REJECT_TABLE = "rejected_request"
 
+_SERIALS_PER_WAVE = 2**40
+
 
 class Service(Protocol):
     """Whatever answers requests: the live web service, or stored responses that stand in for it."""
 
-    def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
-        """One row per request: its columns, then ``response_id, fetched_at, status, reason, body``.
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """One row per request: its columns, then at least ``response_id, fetched_at, status, reason``.
 
-        Requests have at least ``run_ts`` and ``url``. Attempts count from 1.
+        Requests have at least ``run_ts``, ``url``, ``attempt`` and ``serial``.
         """
 
 
@@ -45,23 +51,40 @@ def may_pass(status: Column) -> Column:
     return status.isNull() | (status == 429) | status.between(500, 599)
 
 
-def rest_fetch(requests: DataFrame, service: Service, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """The final response to every request, with the number of ``attempts`` it took.
+def rest_fetch(
+    requests: DataFrame,
+    service: Service,
+    policy: RetryPolicy = RetryPolicy(),
+    follow: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The response to every attempt at every request.
+
+    ``attempt`` counts from 1, ``final`` marks a request's last one, and ``serial`` rises from each wave of
+    attempts to the next. ``follow`` derives further requests from a wave's responses; those that their
+    run has not yet made join the retries in the next wave.
 
-    Each wave of attempts is written to shared storage before anything reads it. Later steps, and
-    the loss of an executor, therefore never send a finished wave again.
+    Each wave is written to shared storage before anything reads it. Later steps, and the loss of an
+    executor, therefore never send a finished wave again.
     """
-    settled = []
-    waiting = requests
-    for attempt in range(1, policy.attempts + 1):
-        answers = materialize(service.answer(waiting, attempt).withColumn("attempts", F.lit(attempt)), "responses")
-        retry = may_pass(F.col("status")) & F.lit(attempt < policy.attempts)
-        settled.append(answers.where(~retry))
-        waiting = answers.where(retry).select(*requests.columns)
-        if waiting.isEmpty():
-            break
-        time.sleep(policy.pause_seconds * 2 ** (attempt - 1))
-    return union_batches(*settled)
+    spark, folder = requests.sparkSession, work_folder(requests.sparkSession, "responses")
+    is_final = ~may_pass(F.col("status")) | (F.col("attempt") >= policy.attempts)
+    waiting = requests.withColumn("attempt", F.lit(1))
+    for wave in itertools.count():
+        serial = wave * _SERIALS_PER_WAVE + F.pmod(F.xxhash64("run_ts", "url"), _SERIALS_PER_WAVE)
+        answers = service.answer(waiting.withColumn("serial", serial)).withColumn("final", is_final)
+        answers.write.parquet(f"{folder}/{wave}")
+        reader = spark.read.schema(answers.schema).option("recursiveFileLookup", True)
+        answers, attempts = reader.parquet(f"{folder}/{wave}"), reader.parquet(folder)
+
+        waiting = answers.where(~F.col("final")).select(*requests.columns, (F.col("attempt") + 1).alias("attempt"))
+        if follow:
+            further = follow(answers).join(attempts, ["run_ts", "url"], "left_anti")
+            waiting = waiting.unionByName(further.withColumn("attempt", F.lit(1)))
+        furthest = waiting.agg(F.max("attempt")).first()[0]
+        if furthest is None:
+            return attempts
+        if furthest > 1:
+            time.sleep(policy.pause_seconds * 2 ** (furthest - 2))
 
 
 def fetch_and_store(
@@ -69,10 +92,19 @@ def fetch_and_store(
 ) -> DataFrame:
     """Keep each request's final response in the table ``response``, and return that table.
 
-    Requests that were not accepted also go to ``rejected_request``. Fetching a run again replaces
-    what was stored for it.
+    Its earlier responses go to ``retried_response``, and requests that were not accepted also to
+    ``rejected_request``. Fetching a run again replaces what all three hold of it.
     """
-    responses = rest_fetch(requests, service, policy)
-    store_by_run(responses, store, RESPONSE_TABLE)
-    store_by_run(responses.where(~is_accepted()), store, REJECT_TABLE)
+    attempts, is_final = rest_fetch(requests, service, policy), F.col("final")
+    runs = run_times(attempts)
+
+    def keep(name: str, condition: Column) -> Callable[[], None]:
+        return lambda: store_by_run(attempts.where(condition).drop("final", "serial"), store, name, runs)
+
+    run_together(
+        store.spark,
+        keep(RESPONSE_TABLE, is_final),
+        keep(RETRIED_TABLE, ~is_final),
+        keep(REJECT_TABLE, is_final & ~is_accepted()),
+    )
     return store.table(RESPONSE_TABLE).drop(RUN)

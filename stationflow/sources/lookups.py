@@ -1,15 +1,20 @@
-"""Look up the records of each level of the feed: stations, counties, offices and observations."""
+"""Look up the records of each level of the feed: stations, counties, offices and observations.
+
+With ``all_fields``, a lookup's records also keep ``record``, the map of every field that they carry.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stationflow.functions.times import Moment, parse_instant
 from stationflow.operators.headers import conform_to_header
 from stationflow.operators.keys import require_station_ids
-from stationflow.operators.limits import States, per_station_limit, station_limit, time_range_filter
+from stationflow.operators.limits import States, in_time_range, per_station_limit, station_limit
 from stationflow.operators.records import REJECT_COLUMNS, records_of, rejects_of, unpack_responses
 from stationflow.schemas import COUNTY, OBSERVATION, OFFICE, STATION, Entity
 from stationflow.sources.feeds import Feed
@@ -32,39 +37,54 @@ class Lookup:
     rejects: DataFrame
 
 
-def station_listing(feed: Feed, states: States = None, limit: int | None = None) -> Lookup:
+def station_listing(feed: Feed, states: States = None, limit: int | None = None, all_fields: bool = False) -> Lookup:
     """The stations of ``states``, at most ``limit`` per run."""
-    stations, rejects = _read(feed.listing(states, limit), STATION)
+    stations, rejects = _store(feed.listing(states, limit, partial(_unpack, STATION, all_fields)), STATION)
     return Lookup(station_limit(stations, limit), stations, rejects)
 
 
-def county_lookup(county_ids: DataFrame, feed: Feed) -> Lookup:
+def county_lookup(county_ids: DataFrame, feed: Feed, all_fields: bool = False) -> Lookup:
     """The record of each county id. An id that fails or is unknown adds no row."""
-    counties, rejects = _read(feed.lookup(COUNTY, county_ids, {}), COUNTY)
+    counties, rejects = _store(feed.lookup(COUNTY, county_ids, {}, partial(_unpack, COUNTY, all_fields)), COUNTY)
     return Lookup(counties, counties, rejects)
 
 
-def office_lookup(office_ids: DataFrame, feed: Feed) -> Lookup:
+def office_lookup(office_ids: DataFrame, feed: Feed, all_fields: bool = False) -> Lookup:
     """The record of each forecast office id. An id that fails or is unknown adds no row."""
-    offices, rejects = _read(feed.lookup(OFFICE, office_ids, {}), OFFICE)
+    offices, rejects = _store(feed.lookup(OFFICE, office_ids, {}, partial(_unpack, OFFICE, all_fields)), OFFICE)
     return Lookup(offices, offices, rejects)
 
 
 def observation_lookup(
-    station_ids: DataFrame, feed: Feed, start: Moment | None = None, end: Moment | None = None, limit: int | None = None
+    station_ids: DataFrame,
+    feed: Feed,
+    start: Moment | None = None,
+    end: Moment | None = None,
+    limit: int | None = None,
+    all_fields: bool = False,
+    ids_required: bool = True,
 ) -> Lookup:
     """Each station's newest ``limit`` observations between the bounds, with their ``observationTime``.
 
-    The bounds may be expressions of ``run_ts``. Raises ``NoStationIds`` if there are no ids.
+    The bounds may be expressions of ``run_ts``. Raises ``NoStationIds`` if ids are required and there are none.
     """
-    require_station_ids(station_ids)
-    found, rejects = _read(feed.lookup(OBSERVATION, station_ids, observation_params(start, end, limit)), OBSERVATION)
-    in_range = time_range_filter(found.withColumn("observationTime", parse_instant("timestamp")), start, end)
+
+    def unpack_in_range(responses: DataFrame) -> DataFrame:
+        timed = _unpack(OBSERVATION, all_fields, responses).withColumn("observationTime", parse_instant("timestamp"))
+        return timed.where(F.col("cause").isNotNull() | in_time_range(start, end))
+
+    if ids_required:
+        require_station_ids(station_ids)
+    unpacked = feed.lookup(OBSERVATION, station_ids, observation_params(start, end, limit), unpack_in_range)
+    in_range, rejects = _store(unpacked, OBSERVATION)
     return Lookup(per_station_limit(in_range, limit), in_range, rejects)
 
 
-def _read(responses: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
+def _unpack(entity: Entity, all_fields: bool, responses: DataFrame) -> DataFrame:
+    return conform_to_header(unpack_responses(responses).select(*REJECT_COLUMNS, "record"), entity.header, all_fields)
+
+
+def _store(unpacked: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
     """Records and rejects. Bodies are parsed once and stored, because several steps read the outcome."""
-    unpacked = unpack_responses(responses).select(*REJECT_COLUMNS, "record")
-    stored = materialize(conform_to_header(unpacked, entity.header), entity.folder)
+    stored = materialize(unpacked, entity.folder)
     return records_of(stored).drop("url", "status", "reason"), rejects_of(stored)

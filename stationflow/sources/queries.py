@@ -99,6 +99,6 @@ def _feed(spark: SparkSession, data_dir: str) -> StoredFeed:
 
 
 def _outcomes(responses: DataFrame, *identity: str) -> DataFrame:
-    return responses.select(
+    return responses.withColumnRenamed("attempt", "attempts").select(
         *identity, "status", "reason", F.length("body").alias("body_length"), is_accepted().alias("accepted")
     )

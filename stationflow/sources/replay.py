@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,23 +17,30 @@ _REQUEST = ["run_ts", "url"]
 class ReplayService:
     """Gives a request's k-th attempt its k-th stored response, or the last one once they run out.
 
-    A request that was never stored gets status 404.
+    A request that was never stored gets status 404. ``contents`` names the stored columns that an answer
+    carries besides its time and status. A request can be tried ``max_attempts`` times.
     """
 
     stored: DataFrame
-
-    def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
-        # Responses are chosen on their ids alone, so that only the chosen bodies are moved.
-        reached = first_per_group(self.stored.select(*_REQUEST, "response_id"), _REQUEST, ["response_id"], attempt)
-        chosen = reached.groupBy(*_REQUEST).agg(F.max("response_id").alias("response_id"))
-        contents = self.stored.select("response_id", "fetched_at", "status", "reason", "body")
-        answers = requests.join(chosen, _REQUEST, "left").join(contents, "response_id", "left")
+    contents: Sequence[str] = ("body",)
+    max_attempts: int = 100
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        # Responses are chosen on their ids alone, so that only the chosen contents are moved.
+        ids = self.stored.select(*_REQUEST, "response_id")
+        turns = first_per_group(ids, _REQUEST, ["response_id"], self.max_attempts).groupBy(*_REQUEST)
+        turns = turns.agg(F.sort_array(F.collect_list("response_id")).alias("turns"))
+        turn = F.element_at("turns", F.least("attempt", F.size("turns")))
+        allowed = F.when(F.col("attempt") <= self.max_attempts, turn).otherwise(F.raise_error("Raise max_attempts."))
+        chosen = requests.join(turns, _REQUEST, "left").withColumn("response_id", allowed)
+
+        contents = self.stored.select(*ids.columns, "fetched_at", "status", "reason", *self.contents)
         unknown = F.col("response_id").isNull()
-        return answers.select(
+        return chosen.join(contents, ids.columns, "left").select(
             *requests.columns,
             "response_id",
-            "fetched_at",
+            F.coalesce("fetched_at", "run_ts").alias("fetched_at"),
             F.when(unknown, 404).otherwise(F.col("status")).alias("status"),
             F.when(unknown, "Not Found").otherwise(F.col("reason")).alias("reason"),
-            "body",
+            *self.contents,
         )

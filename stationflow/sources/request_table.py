@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,21 +17,25 @@ from stationflow.operators.keys import (
 from stationflow.operators.records import union_batches
 from stationflow.schemas import COUNTY, FILE_DAY, OBSERVATION, OFFICE, Entity
 
+# The value of a request parameter. A list repeats the parameter, and null leaves it out.
+Parameter = Column | str | float | Sequence[str | float] | None
 
-def request_url(key: Column, base_url: str, template: str, params: Mapping[str, Column] | None = None) -> Column:
+
+def request_url(key: Column, base_url: str, template: str, params: Mapping[str, Parameter] | None = None) -> Column:
     """The base address, the template with the key in place of ``{}``, and the query string."""
     before, slot, after = template.partition("{}")
     url = F.lit(f"{base_url.rstrip('/')}/{before}")
     return with_query(F.concat(url, key, F.lit(after)) if slot else url, params or {})
 
 
-def with_query(url: Column, params: Mapping[str, Column]) -> Column:
+def with_query(url: Column, params: Mapping[str, Parameter]) -> Column:
     """Append the parameters that are not null. Their values are percent-encoded, apart from colons."""
     if not params:
         return url
     pairs = (
-        F.concat(F.lit(f"{name}="), F.replace(F.url_encode(value.cast("string")), F.lit("%3A"), F.lit(":")))
-        for name, value in params.items()
+        F.concat(F.lit(f"{name}="), F.replace(F.url_encode(F.lit(value).cast("string")), F.lit("%3A"), F.lit(":")))
+        for name, given in params.items()
+        for value in (given if isinstance(given, (list, tuple)) else [given])
     )
     query = F.concat_ws("&", *pairs)
     return F.when(query == "", url).otherwise(F.concat(url, F.lit("?"), query))

@@ -1,4 +1,4 @@
-"""The live web service. This is the only place where the library runs Python on executors."""
+"""The live web service. This is the only place where the weather jobs run Python on executors."""
 
 from __future__ import annotations
 
@@ -52,12 +52,12 @@ class WebService:
     tasks: int = 8
     threads: int = 4
 
-    def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
+    def answer(self, requests: DataFrame) -> DataFrame:
         spread = requests.repartition(self.tasks, "url")
         answers = spread.mapInArrow(self._answer_batches, f"{requests.schema.toDDL()}, {_ANSWER_COLUMNS}")
         return answers.select(
             *requests.columns,
-            F.xxhash64("run_ts", "url", F.lit(attempt)).alias("response_id"),
+            F.col("serial").alias("response_id"),
             F.timestamp_micros("fetched_micros").alias("fetched_at"),
             "status",
             "reason",

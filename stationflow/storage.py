@@ -29,6 +29,10 @@ class Location:
     def name(self) -> str:
         return self._hadoop_path.getName()
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self._file_system.makeQualified(self._hadoop_path).getParent().toString())
+
     def qualified(self) -> str:
         """The path with its scheme, as Spark reports the paths of files."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
@@ -42,9 +46,29 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def visible_names(self) -> list[str]:
+        """The names that Spark's readers do not pass over."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder to ``target``, which must not exist."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"{self.path} could not be renamed to {target.path}.")
+
+    def lines(self) -> Iterator[str]:
+        """The lines of this text file, read as they are asked for."""
+        java_io = self.spark._jvm.java.io
+        reader = java_io.BufferedReader(java_io.InputStreamReader(self._file_system.open(self._hadoop_path), "UTF-8"))
+        try:
+            while (line := reader.readLine()) is not None:
+                yield line + "\n"
+        finally:
+            reader.close()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:

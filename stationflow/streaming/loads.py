@@ -6,18 +6,22 @@ ever too late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stationflow.operators.curate import as_landed_observations, curate_observation, has_key
 from stationflow.operators.records import REJECT_COLUMNS, records_of, rejects_of, unpack_responses
+from stationflow.plans.archive import load_archive
 from stationflow.plans.landing import LandingArea
 from stationflow.plans.observations import CURATED_COLUMNS, REPORT_COLUMNS, replace_days, with_obs_date
 from stationflow.schemas import FILE_DAY, OBS_DATE, OBSERVATION, STAMP
-from stationflow.sinks.load_log import log_rows_read, record_count
+from stationflow.session import run_together
+from stationflow.sinks.load_log import log_rows_read
 from stationflow.sinks.warehouse import Warehouse, clustered
-from stationflow.sources.csv_folder import csv_day_stream
-from stationflow.storage import Location
+from stationflow.sources.archive import as_archive
+from stationflow.sources.csv_folder import day_of_file
+from stationflow.storage import cached
+from stationflow.streaming.files import drain_files
 from stationflow.streaming.runner import computed_once, drain
 
 RECORD_TABLE = "observation_record"
@@ -34,28 +38,51 @@ def load_new_days(
 ) -> None:
     """Bring the table ``observation`` up to date with the daily files that have landed since the last start.
 
-    New files say which days to load and with which stamp; an older stamp than the table's is
-    ignored. Such a day is then read whole from the landing area and replaces itself. So it does not
-    matter how a landing's files fall into batches, or whether a run was repeated.
+    New or rewritten files, in day folders or flat, say by their names which days to load. Each such day
+    is parsed once, under the declared schema, and its rows with the greatest stamp replace it unless the
+    table has a later one. So it does not matter how a landing's files fall into batches, or whether a
+    run was repeated. A day without rows changes nothing.
     """
-    spark, folder = landing.spark, landing.path(OBSERVATION)
-    if not Location(spark, folder).exists():
-        return
-
-    def load(batch: DataFrame, _: int) -> None:
-        due = _newest_stamps(batch)
-        if due and warehouse.exists(OBSERVATION.name):
-            loaded = _newest_stamps(warehouse.table(OBSERVATION.name).where(F.col(FILE_DAY).isin(list(due))))
-            due = {day: stamp for day, stamp in due.items() if stamp >= loaded.get(day, stamp)}
-        if not due:
+    spark = landing.spark
+
+    def load(files: DataFrame) -> None:
+        days = [day for (day,) in files.select(day_of_file(F.col("path"))).distinct().collect()]
+        if (landed := landing.scan(OBSERVATION, days)) is None:
             return
-        due_stamp = F.map_from_arrays(F.lit(list(due)), F.lit(list(due.values())))[F.col(FILE_DAY)]
-        landed = landing.read(OBSERVATION).where(F.col(FILE_DAY).isin(list(due)) & (F.unix_micros(STAMP) == due_stamp))
-        landed, rows_read = record_count(landed)
-        replace_days(curate_observation(landed, station_id_width=station_id_width, keep=[FILE_DAY]), warehouse)
-        log_rows_read(warehouse, {OBSERVATION.name: rows_read()})
+        with cached(curate_observation(landed, station_id_width=station_id_width, keep=[FILE_DAY])) as curated:
+            landings, loaded = run_together(spark, lambda: _last_landings(curated), lambda: stored_landings(days))
+            due = {day: last for day, last in landings.items() if last.stamp >= loaded.get(day, last).stamp}
+            if due:
+                stamps = F.map_from_arrays(F.lit(list(due)), F.lit([last.stamp for last in due.values()]))
+                replace_days(curated.where(_stamp() == stamps[_day()]), warehouse)
+                log_rows_read(warehouse, {OBSERVATION.name: sum(last.rows for last in due.values())})
+
+    def stored_landings(days: list[str | None]) -> dict[str, Row]:
+        if not warehouse.exists(OBSERVATION.name) or FILE_DAY not in warehouse.columns(OBSERVATION.name):
+            return {}
+        return _last_landings(warehouse.table(OBSERVATION.name).where(_day().isin([day or "" for day in days])))
+
+    drain_files(spark, landing.path(OBSERVATION), checkpoint, load, files_per_batch=files_per_batch)
+
+
+def load_daily_files(
+    folder: str,
+    warehouse: Warehouse,
+    checkpoint: str,
+    table: str = OBSERVATION.name,
+    station_id_width: int | None = None,
+    files_per_batch: int | None = 100_000,
+) -> None:
+    """Bring ``table`` up to date with the flat daily files that any number of sites deliver below ``folder``.
+
+    Each file has its own header and replaces only its own earlier rows, even if it has none now. Rows
+    keep their ``file_path``, and ragged ones go to ``<table>_ragged_row``.
+    """
+
+    def load(files: DataFrame) -> None:
+        load_archive(as_archive(files, folder), warehouse, table, f"{table}_ragged_row", station_id_width)
 
-    drain(csv_day_stream(spark, folder, OBSERVATION.landing_schema, files_per_batch), checkpoint, load)
+    drain_files(warehouse.spark, folder, checkpoint, load, with_content=True, files_per_batch=files_per_batch)
 
 
 def ingest_responses(responses: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
@@ -91,6 +118,17 @@ def append_distinct_reports(observations: DataFrame, warehouse: Warehouse, check
     drain(with_obs_date(observations.where(has_key()).select(*REPORT_COLUMNS)), checkpoint, computed_once(append_new))
 
 
-def _newest_stamps(rows: DataFrame) -> dict[str, int]:
-    """The greatest stamp of each ``file_day``, in microseconds: one small entry per day."""
-    return dict(rows.groupBy(FILE_DAY).agg(F.unix_micros(F.max(STAMP))).dropna().collect())
+def _last_landings(rows: DataFrame) -> dict[str, Row]:
+    """The greatest ``stamp`` of each day and the ``rows`` that bear it: one small entry per day."""
+    landings = rows.groupBy(_day().alias("day"), _stamp().alias("stamp")).agg(F.count("*").alias("rows"))
+    return dict(landings.groupBy("day").agg(F.max(F.struct("stamp", "rows"))).collect())
+
+
+def _day() -> Column:
+    """Files whose names tell no day count as one."""
+    return F.coalesce(FILE_DAY, F.lit(""))
+
+
+def _stamp() -> Column:
+    """In microseconds; a missing stamp is the oldest."""
+    return F.coalesce(F.unix_micros(STAMP), F.lit(-(2**62)))

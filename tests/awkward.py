@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -16,6 +17,12 @@ NAMES = ["Mast", " Mast ", 'Old "Mast", north', "two\nlines", "back\\slash\\", "
 TEMPERATURES = [12.1, 20.1, 20.2, 28.2, 35, 35, 36.5, -0.0]
 HUMIDITIES = [-1, 10, 20, 20.1, 100]
 RUNS = [RUN, RUN + timedelta(days=1), RUN + timedelta(days=1, hours=9), RUN + timedelta(days=2)]
+# Positions on a county's edge and in its hole, at a pole, across the date line, and such as count for nothing.
+SPOTS = [[-120, 36], [-120.0, 36.0, 12], [-119.5, 36.5], [-119.1, 36.1], [-119.1000001, 36.1], [179.9, 0], [-180, 0.1]]
+SPOTS += [[12, 89.9], [0.0, -0.0], [36, -120], ["-120", "36"], [-120], [], None]
+SQUARE = [[-120, 36], [-119, 36], [-119, 37], [-120, 37], [-120, 36]]
+HOLE = [[-119.6, 36.4], [-119.4, 36.4], [-119.5, 36.7]]
+SHAPES = [[SQUARE], [SQUARE, [*HOLE, HOLE[0]]], [[[-1, -1], [1, 1], [1, 1], [1, -1], [-1, -1]]], [HOLE], [], None]
 SNAPSHOT = datetime(2025, 7, 13, 0, 30, 4)
 FAILURES = [(None, None), (429, "slow down"), (503, ""), (404, "{}"), (206, '{"id":"X"}'), (200, None), (200, "<html>")]
 FAILURES += [(200, '{"features":[{"properties":{"a":'), (200, "[{}]"), (200, '{"id":"X"} trailing'), (200, "")]
@@ -26,8 +33,8 @@ def write_awkward_export(folder: Path, seed: int = 0) -> Path:
     listed = [*STATIONS[:-1], *STATIONS[:2], "QUIET", None, ""]
     return write_export(
         folder,
-        station_responses=_responses(rng, ["CA", "AZ", "NV"], _station),
-        county_responses=_responses(rng, ["CAC001", "AZC002", "UTC003"], _county),
+        station_responses=_located(_responses(rng, ["CA", "AZ", "NV"], _station), "Point", SPOTS),
+        county_responses=_located(_responses(rng, ["CAC001", "AZC002", "UTC003"], _county), "Polygon", SHAPES),
         office_responses=_responses(rng, ["QAA", "QBB", "QZZ"], _office),
         observation_responses=_responses(rng, STATIONS[1:], _observation),
         landed_stations=[
@@ -43,9 +50,23 @@ def write_awkward_export(folder: Path, seed: int = 0) -> Path:
         ],
         landed_observations=list(_landed_observations(rng)),
         observation_files=list(_files(rng)),
+        earlier_station_responses=[
+            (number, run - timedelta(days=7), *rest)
+            for number, run, *rest in _located(_responses(rng, ["CA"], _station), "Point", SPOTS)
+        ],
     )
 
 
+def _located(responses, kind, choices):
+    """The responses with a geometry before the properties of each element."""
+    rng = random.Random(len(responses))
+
+    def geometry(_):
+        return f'"geometry": {json.dumps({"type": kind, "coordinates": rng.choice(choices)})}, '
+
+    return [(*rest, body and re.sub('(?="properties")', geometry, body)) for *rest, body in responses]
+
+
 def _station(rng, key, run):
     extra = rng.choice([{}, {"automated": True, "provider": "P"}, {"automated": "true"}, {"ingestionDatetime": "x"}])
     return {**extra, **station(rng.choice([*STATIONS, None, ""]), rng.choice(COUNTIES), rng.choice(NAMES))}

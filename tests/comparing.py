@@ -13,8 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from stationflow.dataset import TABLE_SCHEMAS
-
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a DataFrame, or of some of its columns, as sorted tuples with nulls first."""
@@ -30,10 +28,10 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def run_sql(sql: str, folder: Path) -> pa.Table:
-    """Run a DuckDB statement over the feed export in ``folder``."""
+    """Run a DuckDB statement over the Parquet tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
+        for file in folder.glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from stationflow.functions.csv_text import csv_cells, csv_rows
 from stationflow.plans.archive import RAGGED_TABLE, TABLE, load_archive
 from stationflow.sources.archive import read_archive_folder
+from stationflow.streaming.loads import load_daily_files
 from tests.comparing import rows_of
 from tests.feeds import at, csv_text, frame, quantity
+from tests.test_streams import forget_commit
 
 tables = st.lists(st.lists(st.text('aé ,"\\\r\n', max_size=6), max_size=4), max_size=5)
 
@@ -41,7 +43,7 @@ def test_files_load_by_header_name_and_replace_only_their_own_rows(spark, wareho
         south: [["note", "temperature", "station"], ["two\nlines", quantity(2), "x/C"]],
     }
     for _ in range(2):
-        assert load("all sites", files) == 3
+        assert load("all sites", files) == 4
         loaded = warehouse.table(TABLE)
         assert rows_of(loaded, "file_path", "file_day", "stationId", "tempInDegC", "observationTime") == [
             (north, "20250608", "A", 1.5, at("2025-06-08 01:00")),
@@ -52,4 +54,25 @@ def test_files_load_by_header_name_and_replace_only_their_own_rows(spark, wareho
     load("corrections", {north: [header, ["x/B", quantity(3), ""]]})
     assert rows_of(warehouse.table(TABLE), "stationId") == [("B",), ("C",)]
     assert warehouse.table(RAGGED_TABLE).isEmpty()
-    assert rows_of(warehouse.table("load_log"), "rows_read") == [(1,), (3,), (3,)]
+    assert rows_of(warehouse.table("load_log"), "rows_read", "rows_left_out") == [(1, 0), (4, 2), (4, 2)]
+
+    load("damage", {north: [header, ["x/B", "too few"]], south: [header]})
+    assert warehouse.table(TABLE).isEmpty() and warehouse.table(RAGGED_TABLE).count() == 1
+
+
+def test_daily_files_follow_every_arrival_and_rewrite(warehouse, tmp_path):
+    folder, checkpoint = tmp_path / "a site+1", str(tmp_path / "checkpoint")
+
+    def start(**files):
+        for site, rows in files.items():
+            (folder / site).mkdir(parents=True, exist_ok=True)
+            (folder / site / "20250608_observations.csv").write_text(csv_text(rows), newline="")
+        load_daily_files(str(folder), warehouse, checkpoint)
+        return "".join(key for (key,) in rows_of(warehouse.table("observation"), "stationId"))
+
+    assert start(north=[["station"], ["A"]], south=[]) == "A"
+    forget_commit(checkpoint, 0)
+    assert start(south=[["note", "station"], ["", "B"]], west=[["station"], ["C"]]) == "ABC"
+    assert start(north=[["station"], ["D"], ["D"]], west=[]) == "BDD"
+    loads = warehouse.table("load_log").count()
+    assert start() == "BDD" and warehouse.table("load_log").count() == loads

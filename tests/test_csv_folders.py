@@ -75,8 +75,18 @@ def test_types_are_inferred_only_without_a_schema(spark, tmp_path):
     assert rows_of(csv_dir_scan(spark, str(tmp_path), frame(spark, [], SCHEMA).schema)) == [(7, "00123", None)]
 
 
-def test_a_file_with_swapped_columns_fails_instead_of_mixing_them_up(spark, tmp_path):
-    (tmp_path / "first.csv").write_text("id,text,last\n1,a,b\n")
-    (tmp_path / "second.csv").write_text("id,last,text\n2,b,a\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        csv_dir_scan(spark, str(tmp_path), frame(spark, [], SCHEMA).schema).collect()
+def test_each_file_is_read_under_its_own_header(spark, tmp_path):
+    (tmp_path / "first [1].csv").write_text("id,text,last\n1,a,b\n")
+    (tmp_path / "second 5%.csv").write_text('\nid,"new\nfield",last,Text,text\n2,x,b,X,a\n')
+    (tmp_path / "third.csv").touch()
+    scanned = csv_dir_scan(spark, str(tmp_path), frame(spark, [], SCHEMA).schema)
+    assert rows_of(scanned) == [(1, "a", "b"), (2, "a", "b")]
+
+
+def test_a_failed_write_keeps_the_old_snapshot(spark, tmp_path):
+    old, folder = frame(spark, [(1, "old", None)], SCHEMA), str(tmp_path / "made")
+    csv_snapshot_sink(old, folder)
+    failing = spark.range(8).withColumn("text", F.when(F.col("id") == 7, F.raise_error("bad input")).otherwise("new"))
+    with pytest.raises(Exception, match="bad input"):
+        csv_snapshot_sink(failing, folder)
+    assert rows_of(csv_dir_scan(spark, folder, old.schema)) == [(1, "old", None)]

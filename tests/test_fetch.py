@@ -11,14 +11,19 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow.dataset import FeedExport
 from stationflow.plans.ingest import ingest
-from stationflow.schemas import OBSERVATION, OFFICE, STATION
+from stationflow.plans.landing import LandingArea
+from stationflow.schemas import ENTITIES, OBSERVATION, OFFICE, STATION
+from stationflow.sinks.warehouse import Warehouse
 from stationflow.sources import queries
-from stationflow.sources.feeds import LiveFeed
-from stationflow.sources.fetch import REJECT_TABLE, RetryPolicy, fetch_and_store, rest_fetch
+from stationflow.sources.feeds import CrawlFeed, StoredFeed
+from stationflow.sources.fetch import REJECT_TABLE, RETRIED_TABLE, RetryPolicy, fetch_and_store, rest_fetch
 from stationflow.sources.replay import ReplayService
 from stationflow.sources.request_table import request_url
+from stationflow.sources.sites import StoredSite, WebSite
 from stationflow.sources.web import WebService, http_get
+from stationflow.streaming.queries import stream_fetch_failure_rate
 from tests.comparing import rows_of
 from tests.feeds import BASE, RUN, at, collection, frame, observation, response, responses_frame, station
 
@@ -28,10 +33,10 @@ def requests_for(spark, *keys):
 
 
 def test_addresses_carry_their_encoded_parameters(spark):
-    params = {"start": F.lit("00:00+01"), "end": F.lit(None), "limit": F.lit(5)}
+    params = {"start": F.lit("00:00+01"), "end": F.lit(None), "limit": F.lit(5), "id": ["a b", 7]}
     keys = frame(spark, [("K1",), (None,)], "key string")
     urls = keys.select(request_url(F.col("key"), BASE, "stations/{}/observations", params).alias("url"))
-    assert rows_of(urls) == [(None,), (f"{BASE}stations/K1/observations?start=00:00%2B01&limit=5",)]
+    assert rows_of(urls) == [(None,), (f"{BASE}stations/K1/observations?start=00:00%2B01&limit=5&id=a+b&id=7",)]
 
 
 def test_only_passing_failures_are_retried_and_a_rerun_stores_nothing_twice(spark, warehouse):
@@ -45,7 +50,7 @@ def test_only_passing_failures_are_retried_and_a_rerun_stores_nothing_twice(spar
     stored = responses_frame(spark, [response(key, key, status) for key in statuses for status in statuses[key]])
     for _ in range(2):
         final = fetch_and_store(requests_for(spark, *statuses, "unknown"), ReplayService(stored), warehouse)
-    assert {row.url.removeprefix(BASE): (row.attempts, row.status, row.body) for row in final.collect()} == {
+    assert {row.url.removeprefix(BASE): (row.attempt, row.status, row.body) for row in final.collect()} == {
         "good": (1, 200, "good"),
         "flaky": (3, 200, "flaky"),
         "down": (3, 503, "down"),
@@ -53,7 +58,10 @@ def test_only_passing_failures_are_retried_and_a_rerun_stores_nothing_twice(spar
         "slow": (3, 500, "slow"),
         "unknown": (1, 404, None),
     }
-    assert (final.count(), warehouse.table(REJECT_TABLE).count()) == (6, 4)
+    assert (final.count(), warehouse.table(REJECT_TABLE).count(), warehouse.table(RETRIED_TABLE).count()) == (6, 4, 6)
+
+    fetch_and_store(requests_for(spark, "good"), ReplayService(stored), warehouse)
+    assert warehouse.table(REJECT_TABLE).isEmpty() and warehouse.table(RETRIED_TABLE).isEmpty()
 
 
 def test_reading_the_responses_again_sends_no_request_again(spark, tmp_path):
@@ -65,7 +73,8 @@ def test_reading_the_responses_again_sends_no_request_again(spark, tmp_path):
 
     responses = rest_fetch(requests_for(spark, "fine", "silent"), WebService(transport, 7, tasks=2), RetryPolicy(2))
     for _ in range(2):
-        assert rows_of(responses, "status", "reason") == [(None, "TimeoutError: no answer in 7 seconds"), (200, "OK")]
+        timeout = (None, "TimeoutError: no answer in 7 seconds")
+        assert rows_of(responses, "status", "reason") == [timeout, timeout, (200, "OK")]
     assert sorted(file.name.partition("-")[0] for file in tmp_path.iterdir()) == ["fine", "silent", "silent"]
 
 
@@ -86,21 +95,46 @@ def test_every_planned_request_is_sent_with_its_parameters(spark, exports):
     assert ("observation", "KAB1", url, 1, 200, "OK", len(url), True) in rows_of(outcomes)
 
 
-@pytest.mark.parametrize(("follow_pages", "expected"), [(False, ["AAAA1"]), (True, ["AAAA1", "BBBB2"])])
-def test_a_live_ingestion_follows_the_links_and_keeps_the_responses(warehouse, landing, follow_pages, expected):
-    listing, day = "stations?state=CA&limit=10", "?start=2025-07-13T00:00:00Z&end=2025-07-13T23:59:59Z&limit=100"
-    site = {
+def web_site(listing: str) -> WebSite:
+    """Two pages of stations, the second linking to itself, and a service that is overloaded for anything unknown."""
+    day = "?start=2025-07-13T00:00:00Z&end=2025-07-13T23:59:59Z"
+    bodies = {
         listing: collection(station("AAAA1"), next_page=f"{BASE}page2"),
-        "page2": collection(station("BBBB2"), next_page=BASE + listing),
+        "page2": collection(station("BBBB2"), next_page=f"{BASE}page2"),
         "zones/county/CAC001": {"properties": {"id": "CAC001", "forecastOffice": f"{BASE}offices/QAA"}},
         "offices/QAA": {"id": "QAA", "pagination": {"next": "https://elsewhere.example.test/"}},
         f"stations/AAAA1/observations{day}": collection(observation("AAAA1", "2025-07-13T10:00:00Z")),
     }
-    answers = {BASE + path: (200, "OK", json.dumps(body)) for path, body in site.items()}
-    service = WebService(lambda url, timeout: answers.get(url, (404, "Not Found", "")), tasks=1)
-    ingest(LiveFeed(service, BASE, warehouse, RetryPolicy(), follow_pages), landing, RUN)
-    assert rows_of(landing.read(STATION), "stationIdentifier") == [(key,) for key in expected]
+    answers = {BASE + path: (200, "OK", json.dumps(body)) for path, body in bodies.items()}
+    return WebSite(WebService(lambda url, timeout: answers.get(url, (429, "Too Many Requests", "")), tasks=1), BASE)
+
+
+def test_a_crawl_takes_all_pages_and_its_attempts_can_be_replayed_and_crawled(spark, warehouse, landing, tmp_path):
+    unlimited = {"station_limit": None, "observation_limit": None}
+    site, params = web_site("stations?state=CA&kind=a&kind=b"), {"station": {"kind": ["a", "b"]}}
+    ingest(CrawlFeed(site, warehouse, RetryPolicy(2), params=params), landing, RUN, **unlimited)
+    assert rows_of(landing.read(STATION), "stationIdentifier") == [("AAAA1",), ("BBBB2",)]
     assert rows_of(landing.read(OFFICE), "id") == [("QAA",)]
     assert rows_of(landing.read(OBSERVATION), "timestamp", "file_day") == [(at("2025-07-13 10:00"), "20250713")]
-    assert warehouse.table("observation_responses").count() == len(expected)
-    assert warehouse.table("office_responses").count() == 1
+    assert rows_of(landing.rejects.table("office"), "url", "reason") == [
+        ("https://elsewhere.example.test/", "The next page leads outside the site")
+    ]
+    assert rows_of(warehouse.table("station_responses"), "response_id", "url")[-1][1] == f"{BASE}page2"
+    rates = stream_fetch_failure_rate(spark, warehouse.root.path)
+    assert rows_of(rates.agg(F.sum("attempts") / 2, F.sum("throttled") / 2)) == [(3, 2)]
+
+    stored, second_store = FeedExport(spark, warehouse.root.path).responses, Warehouse(spark, str(tmp_path / "second"))
+    feeds = {"replayed": StoredFeed(stored), "crawled": CrawlFeed(StoredSite(stored), second_store, RetryPolicy(2))}
+    for name, feed in feeds.items():
+        again = LandingArea(spark, str(tmp_path / name))
+        ingest(feed, again, **unlimited)
+        assert all(rows_of(again.read(entity)) == rows_of(landing.read(entity)) for entity in ENTITIES)
+    assert rows_of(second_store.table("observation_responses")) == rows_of(warehouse.table("observation_responses"))
+
+
+@pytest.mark.parametrize(("follow_pages", "limit", "rejects"), [(False, 10, [(f"{BASE}page2",)]), (True, 1, [])])
+def test_a_page_is_left_out_only_with_a_reject_or_beyond_the_limit(warehouse, landing, follow_pages, limit, rejects):
+    feed = CrawlFeed(web_site(f"stations?state=CA&limit={limit}"), warehouse, RetryPolicy(), follow_pages)
+    ingest(feed, landing, station_limit=limit, entities=[STATION])
+    assert warehouse.table("station_responses").count() == 1
+    assert rows_of(landing.rejects.table("station"), "url") == rejects

@@ -10,11 +10,12 @@ from stationflow.dataset import FeedExport
 from stationflow.plans import queries
 from stationflow.plans.ingest import ingest
 from stationflow.plans.landing import LandingArea
+from stationflow.plans.process import process
 from stationflow.schemas import COUNTY, ENTITIES, OBSERVATION, OFFICE, STATION
 from stationflow.sources.feeds import StoredFeed
 from stationflow.specs import sql_for
 from tests.comparing import assert_same_rows, rows_of, sql_rows
-from tests.feeds import BASE, RUN, at, collection, observation, response, station, write_export
+from tests.feeds import BASE, RUN, at, collection, observation, response, responses_frame, station, write_export
 
 RERUN, NEXT_DAY, FAILED = RUN + timedelta(hours=9), RUN + timedelta(days=1), RUN + timedelta(days=1, hours=5)
 
@@ -83,6 +84,33 @@ def test_replaying_all_runs_at_once_equals_running_them_in_turn(spark, feed, lan
     assert result.runs_without_stations == ["2025-07-15T05:30:04.218377Z"]
 
 
+def test_a_clean_rerun_clears_its_rejects_and_an_empty_listing_is_reported(spark, landing):
+    def run(listing):
+        feed = StoredFeed(lambda entity: responses_frame(spark, [listing] if entity is STATION else []))
+        result = ingest(feed, landing, entities=[STATION])
+        return result.runs_without_stations, landing.rejects.table("station").count()
+
+    assert run(response("CA", None, status=503)) == (["2025-07-14T00:30:04.218377Z"], 1)
+    assert run(response("CA", collection())) == (["2025-07-14T00:30:04.218377Z"], 0)
+
+
+def test_all_fields_land_and_days_with_different_headers_are_processed(spark, landing, warehouse):
+    first = {"provider": "P", **observation("A", "2025-07-13T10:00:00Z", 1), "Provider": [1], "file_day": "x"}
+    tables = {
+        STATION: [response("CA", collection(station("A")), run=run) for run in (RUN, NEXT_DAY)],
+        OBSERVATION: [
+            response("A", collection(first)),
+            response("A", collection(observation("A", "2025-07-14T10:00:00Z", 2)), run=NEXT_DAY),
+        ],
+    }
+    feed = StoredFeed(lambda entity: responses_frame(spark, tables[entity]))
+    ingest(feed, landing, entities=[OBSERVATION], all_fields=True)
+    headers = {file.read_text().splitlines()[0] for file in Path(landing.path(OBSERVATION, "20250713")).glob("*.csv")}
+    assert headers == {",".join([*first, "ingestionDatetime"])}
+    process(landing, warehouse)
+    assert rows_of(warehouse.table("observation"), "file_day", "tempInDegC") == [("20250713", 1), ("20250714", 2)]
+
+
 @pytest.mark.parametrize("name", ["sample", "awkward"])
 def test_the_office_snapshot_holds_the_latest_linked_records(spark, exports, name):
     expected = []

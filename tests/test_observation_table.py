@@ -6,8 +6,22 @@ from pathlib import Path
 import pytest
 
 from stationflow.plans import backfill, observations
+from stationflow.plans.process import process
+from stationflow.schemas import OBSERVATION
+from stationflow.streaming.loads import load_new_days
 from tests.comparing import rows_of
-from tests.feeds import CURATED, RUN, at, collection, frame, observation, response, responses_frame
+from tests.feeds import (
+    CURATED,
+    RUN,
+    at,
+    collection,
+    frame,
+    landed_frame,
+    landed_row,
+    observation,
+    response,
+    responses_frame,
+)
 
 NOON, NEXT_NOON = at("2025-07-01 12:00"), at("2025-07-02 12:00")
 EARLY, LATE = at("2025-07-03 00:30"), at("2025-07-04 00:30")
@@ -23,14 +37,14 @@ def test_an_upsert_does_not_depend_on_batching(spark, warehouse, batches):
     rows.append(report(9.0, station=None))
     for batch in batches:
         observations.upsert_observations(frame(spark, [rows[i] for i in batch], CURATED), warehouse, f"from-{batch[0]}")
-    assert rows_of(observations.read_time_range(warehouse)) == [rows[1], rows[3]]
+    assert rows_of(observations.read_time_range(warehouse, table=observations.CURRENT_TABLE)) == [rows[1], rows[3]]
     assert rows_of(warehouse.table(observations.KEYLESS_TABLE).drop("batch")) == [rows[4]]
 
 
 def test_compaction_counts_copies_across_appends_and_writes_a_file_per_day(spark, warehouse):
     rows = [report(1.0, LATE), report(1.0), report(2.0), report(3.0, time=None)]
     for _ in range(2):
-        observations.append_observations(frame(spark, rows, CURATED).repartition(3), warehouse)
+        observations.load_observations(frame(spark, rows, CURATED).repartition(3), warehouse)
         observations.compact_observations(warehouse)
     assert rows_of(warehouse.table("observation"), "tempInDegC", "ingestionDatetime", "copies") == [
         (1.0, EARLY, 4),
@@ -40,6 +54,32 @@ def test_compaction_counts_copies_across_appends_and_writes_a_file_per_day(spark
     assert len(list(Path(warehouse.root.path, "observation").rglob("*.parquet"))) == 2
 
 
+@pytest.mark.parametrize("first_mode", ["replace_days", "append"])
+def test_all_observation_jobs_share_one_warehouse(spark, landing, warehouse, tmp_path, first_mode):
+    def land(day, time, *temperatures):
+        landing.write(OBSERVATION, landed_frame(spark, [landed_row("A", time, each, day=day) for each in temperatures]))
+
+    def temperatures(**options):
+        return [value for (value,) in rows_of(observations.read_time_range(warehouse, **options), "tempInDegC")]
+
+    land("20250701", NOON, 1, 1)
+    process(landing, warehouse, [OBSERVATION], {"observation": first_mode})
+    assert temperatures() == [1, 1]
+    observations.compact_observations(warehouse)
+    assert temperatures() == [1]
+
+    land("20250701", NOON, 1, 2)
+    land("20250702", NEXT_NOON, 3)
+    load_new_days(landing, warehouse, str(tmp_path / "checkpoint"))
+    assert temperatures() == [1, 2, 3]
+    process(landing, warehouse, [OBSERVATION])
+    assert temperatures() == [1, 2, 3]
+
+    observations.upsert_observations(warehouse.table("observation"), warehouse, "all")
+    assert temperatures(table=observations.CURRENT_TABLE) == [2, 3]
+    assert temperatures(start="2025-07-02") == [3]
+
+
 def test_a_range_read_opens_only_its_own_days(spark, warehouse):
     observations.store_by_day_observed(frame(spark, [report(1.0), report(2.0, time=NEXT_NOON)], CURATED), warehouse)
     for file in Path(warehouse.root.path, "observation", "obs_date=2025-07-01").glob("*.parquet"):

@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 
 from stationflow.plans.process import process
-from stationflow.schemas import OBSERVATION
+from stationflow.quality.warehouse import STATE_LOG, log_table_states, profile_tables
+from stationflow.schemas import OBSERVATION, STATION
+from stationflow.streaming.loads import load_new_days
 from tests.comparing import rows_of
-from tests.feeds import BASE, at, csv_text, quantity
+from tests.feeds import BASE, at, csv_text, frame, quantity
 
 STAMP = "2025-07-02 00:30:00"
 
@@ -46,13 +48,15 @@ def test_single_files_with_further_columns_become_the_four_tables(landing, wareh
     ]
 
 
-@pytest.mark.parametrize(("mode", "expected"), [("replace_days", [1, 3, 4]), ("append", [1, 1, 2, 3, 4])])
+@pytest.mark.parametrize(
+    ("mode", "expected"), [("replace_days", [1, 3, 4]), ("append", [1, 1, 2, 3, 4]), ("truncate", [1, 3, 4])]
+)
 def test_a_second_load_replaces_or_repeats_the_earlier_days(landing, warehouse, mode, expected):
     land_day(landing, "20250701", 1)
     land_day(landing, "20250702", 2)
-    process(landing, warehouse, [OBSERVATION], mode, station_id_width=5)
+    process(landing, warehouse, [OBSERVATION], {"observation": mode}, station_id_width=5)
     land_day(landing, "20250702", 3, 4)
-    process(landing, warehouse, [OBSERVATION], mode, station_id_width=5)
+    process(landing, warehouse, [OBSERVATION], {"observation": mode}, station_id_width=5)
     loaded = rows_of(warehouse.table("observation"), "stationId", "tempInDegC")
     assert loaded == [("/KAB1", value) for value in expected]
     assert rows_of(warehouse.table("load_log"), "rows_read") == [(2,), (3,)]
@@ -67,6 +71,47 @@ def test_a_missing_folder_keeps_its_table_but_a_file_without_rows_empties_it(spa
     assert "the table station stays as it is" in caplog.text
 
 
-def test_an_unknown_mode_is_refused(landing, warehouse):
+@pytest.mark.parametrize(
+    ("mode", "first_column", "ids"),
+    [("append", "code", ["A", "old"]), ("truncate", "code", ["A"]), ("overwrite", "id", ["A"])],
+)
+def test_a_dimension_is_loaded_in_its_own_mode(spark, landing, warehouse, mode, first_column, ids):
+    warehouse.overwrite(frame(spark, [("old", None, None)], "code string, label string, loaded timestamp"), "station")
+    land_file(landing, "stations/stations.csv", ["stationIdentifier"], ["A"])
+    process(landing, warehouse, [STATION], {"station": mode})
+    assert rows_of(warehouse.table("station"), first_column) == [(each,) for each in ids]
+
+
+@pytest.mark.parametrize("modes", [{"observation": "merge"}, {"station": "replace_days"}, {"stations": "append"}])
+def test_an_unknown_mode_is_refused_before_anything_is_loaded(landing, warehouse, modes):
+    land_day(landing, "20250701", 1)
     with pytest.raises(ValueError, match="mode"):
-        process(landing, warehouse, observation_mode="merge")
+        process(landing, warehouse, modes=modes)
+    assert warehouse.names() == []
+
+
+@pytest.mark.parametrize("job", ["process", "load_new_days"])
+def test_empty_newer_days_hide_nothing(landing, warehouse, tmp_path, job):
+    land_file(landing, "observations/file_day=20250701/rows.csv", ["station", "ingestionDatetime"], ["x/A", STAMP])
+    land_file(landing, "observations/file_day=20250702/empty.csv")
+    land_file(landing, "observations/file_day=20250703/blank.csv", [])
+    Path(landing.path(OBSERVATION, "20250704")).mkdir()
+    process(landing, warehouse) if job == "process" else load_new_days(landing, warehouse, str(tmp_path / "checkpoint"))
+    assert rows_of(warehouse.table("observation"), "stationId", "file_day") == [("A", "20250701")]
+
+
+def test_flat_daily_files_are_loaded_when_they_arrive_or_change(landing, warehouse, tmp_path):
+    landings = [("20250701", [1], [1]), ("20250702", [2], [1, 2]), ("20250701", [3, 4], [2, 3, 4])]
+    for day, temperatures, expected in landings:
+        land_day(landing, day, *temperatures)
+        load_new_days(landing, warehouse, str(tmp_path / "checkpoint"))
+        assert rows_of(warehouse.table("observation"), "tempInDegC") == [(each,) for each in expected]
+
+
+def test_loaded_tables_are_profiled_and_their_states_logged(landing, warehouse):
+    land_day(landing, "20250701", 1, 1, None)
+    process(landing, warehouse)
+    assert ("observation", "tempInDegC", 3, 2, 1) in rows_of(profile_tables(warehouse, ["observation"]))
+    for _ in range(2):
+        log_table_states(warehouse, 7)
+    assert rows_of(warehouse.table(STATE_LOG)) == [(7, "observation", 3, 1, 2)]

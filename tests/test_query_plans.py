@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from stationflow.cli import ready_made_queries
 from stationflow.dataset import FeedExport
 from stationflow.operators.joins import join_lookup
+from stationflow.operators.keys import distinct_station_ids
+from stationflow.operators.records import unpack_responses
 from stationflow.schemas import OBSERVATION
 from stationflow.sources.feeds import StoredFeed
+from stationflow.sources.lookups import station_listing
+from tests.comparing import rows_of
 from tests.feeds import RUN, frame
 
 # Queries that write nothing on the way, so that one plan shows all their work, and the cells each must parse per row.
@@ -25,7 +29,6 @@ PARSED_CELLS = {
     "area_daily_rollup": 1,
     "office_hottest_stations": 1,
     "newest_observations_per_station": 1,
-    "rolling_day_temperature": 1,
     "hourly_temperature_grid": 1,
     "temperature_spikes": 1,
     "stuck_sensor_runs": 1,
@@ -44,6 +47,14 @@ def plan_text(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_of(frame) -> list:
+    """All nodes of the physical plan as it is before anything has run."""
+    steps = [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    for step in steps:
+        steps += (step.children().apply(at) for at in range(step.children().size()))
+    return steps
+
+
 @pytest.fixture
 def plan_of(spark, exports):
     return lambda name: plan_text(ready_made_queries()[name](spark, str(exports["sample"])))
@@ -64,7 +75,27 @@ def test_scans_read_only_the_needed_columns_and_rows(plan_of):
 def test_replaying_one_run_skips_the_stored_responses_of_other_runs(spark, exports):
     feed = StoredFeed(FeedExport(spark, str(exports["sample"])).responses).for_run(RUN)
     keys = frame(spark, [(RUN, "KAB1")], "run_ts timestamp, request_key string")
-    assert "GreaterThanOrEqual(run_ts," in plan_text(feed.lookup(OBSERVATION, keys, {}))
+    assert "GreaterThanOrEqual(run_ts," in plan_text(feed.lookup(OBSERVATION, keys, {}, unpack_responses))
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 64 << 20])
+@pytest.mark.parametrize("limit", [None, 30])
+def test_no_lookup_shuffles_bodies(spark, exports, max_broadcast_bytes, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    export = FeedExport(session, str(exports["awkward"]))
+    feed = StoredFeed(lambda entity: export.table(f"{entity.name}_responses"), max_broadcast_bytes=max_broadcast_bytes)
+    keys = distinct_station_ids(station_listing(feed, limit=limit).records)
+    found = feed.lookup(OBSERVATION, keys, {}, unpack_responses)
+    assert not any("body#" in step.output().toString() for step in steps_of(found) if step.nodeName() == "Exchange")
+    wanted = unpack_responses(feed.responses(OBSERVATION).join(keys, keys.columns))
+    assert rows_of(found, "response_id", "pos") == rows_of(wanted, "response_id", "pos") != []
+
+
+def test_the_rolling_day_parses_and_collapses_its_series_once(spark, exports):
+    rolled = ready_made_queries()["rolling_day_temperature"](spark, str(exports["awkward"]))
+    rolled.collect()
+    assert "ReusedExchange" in plan_text(rolled)
 
 
 @pytest.mark.parametrize(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stationflow.dataset import FeedExport
 from stationflow.operators import queries
+from stationflow.operators.curate import as_landed_observations, curate_observation
 from stationflow.operators.headers import conform_to_header, header_discovery, ingestion_stamp
 from stationflow.operators.records import read_records, rejects_of, union_batches, unpack_responses
 from stationflow.plans.discovered import land_under_headers
@@ -100,3 +101,10 @@ def test_the_stamp_comes_last_once_and_in_whole_seconds(spark):
 def test_batches_are_stacked_by_name_with_their_repeats(spark):
     first, second = frame(spark, [("a", 1)], "x string, y int"), frame(spark, [(2, 3)], "z int, y int")
     assert rows_of(union_batches(first, second, first)) == [(None, 3, 2), ("a", 1, None), ("a", 1, None)]
+
+
+def test_text_that_only_looks_like_a_quantity_gives_no_reading(spark):
+    cells = [{"value": 4}, "{'value': 5}", '{"value": 6}', " {'value': 7}"]
+    responses = responses_frame(spark, [response("A", collection({"temperature": cell})) for cell in cells])
+    curated = curate_observation(as_landed_observations(read_records(responses)))
+    assert rows_of(curated, "tempInDegC") == [(None,), (None,), (None,), (4,)]

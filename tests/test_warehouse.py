@@ -1,12 +1,14 @@
 from __future__ import annotations
 
-import shutil
+import itertools
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stationflow.sinks.warehouse import MissingTable, UnfinishedLoad, Warehouse
+from stationflow.storage import Location
 from tests.comparing import rows_of
 from tests.feeds import frame
 
@@ -55,22 +57,49 @@ def test_a_load_that_fails_while_computing_leaves_the_table(spark, warehouse, mo
     assert rows_of(warehouse.table("t")) == [(0,)]
 
 
-def test_a_merge_that_stops_while_swapping_files_is_finished_by_the_next_load(spark, warehouse, monkeypatch):
-    warehouse.append(frame(spark, [(1, "a"), (2, "b")], DAYS), "t", "day")
+@pytest.mark.parametrize("mode", ["overwrite", "append", "truncate"])
+def test_a_first_load_that_fails_leaves_no_table(spark, warehouse, mode):
+    with pytest.raises(Exception, match="bad input"):
+        warehouse.load(spark.range(1).select(F.raise_error("bad input").cast("int")), "t", mode)
+    assert not warehouse.exists("t") and warehouse.names() == []
+
+
+@pytest.mark.parametrize("partition_by", ["day", None])
+@pytest.mark.parametrize("renames", [1, 2, 3])
+def test_a_swap_that_stops_is_finished_by_the_next_load(spark, warehouse, monkeypatch, partition_by, renames):
+    warehouse.append(frame(spark, [(1, "a"), (2, "b")], DAYS), "t", partition_by)
+    rename, calls = Location.move_to, itertools.count()
 
-    def lose_partition_and_stop(*_):
-        shutil.rmtree(Path(warehouse.root.path, "t", "day=a"))
-        raise OSError("stopped")
+    def stop_at_last(source, target):
+        if next(calls) == renames:
+            raise OSError("stopped")
+        rename(source, target)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Warehouse, "_publish", lose_partition_and_stop)
-        warehouse.upsert(frame(spark, [(3, "a")], DAYS), "t", ["value"], "day")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Location, "move_to", stop_at_last)
+        warehouse.upsert(frame(spark, [(3, "a")], DAYS), "t", ["value"], partition_by)
     with pytest.raises(UnfinishedLoad):
         warehouse.table("t")
-    warehouse.upsert(frame(spark, [(4, "a")], DAYS), "t", ["value"], "day")
+    warehouse.upsert(frame(spark, [(4, "a")], DAYS), "t", ["value"], partition_by)
     assert rows_of(warehouse.table("t")) == [(1, "a"), (2, "b"), (3, "a"), (4, "a")]
 
 
+def test_a_replacement_writes_once_and_keeps_what_it_replaced(spark, warehouse, monkeypatch):
+    warehouse.append(spark.range(3), "t")
+    write, paths = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: paths.append(path) or write(writer, path))
+    warehouse.overwrite(warehouse.table("t").where("id > 1"), "t")
+    assert len(paths) == 1 and rows_of(warehouse.table("t")) == [(2,)]
+    (replaced,) = Path(warehouse.root.path).glob("_replaced/t/*/old")
+    assert spark.read.parquet(str(replaced)).count() == 3
+
+
+def test_named_partitions_are_emptied_without_new_rows(spark, warehouse):
+    warehouse.append(frame(spark, [(1, "a b:c"), (2, None), (3, "kept")], DAYS), "t", "day")
+    warehouse.replace_partitions(frame(spark, [], DAYS), "t", "day", also=["a b:c", None, "absent"])
+    assert rows_of(warehouse.table("t")) == [(3, "kept")]
+
+
 def test_an_append_does_not_publish_what_a_killed_job_left_behind(spark, warehouse):
     warehouse.append(spark.range(1), "t")
     spark.range(100, 101).write.parquet(f"{warehouse.root.path}/t/_temporary/0/task_202507010000_0001_m_000000")
