@@ -8,26 +8,26 @@ are tested at once, as arrays. Only words with a failing pair are merged rule by
 from __future__ import annotations
 
 import hashlib
-import heapq
 import json
 import os
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.arrays import offsets_of
+from stationflow.llm.arrays import equal_runs, expand, mix, offsets_of
 from stationflow.llm.tables import text_of, with_fields
 from stationflow.llm.tasks import map_slices, struct_array, text_bytes
 
 # How byte-level tokenizers cut a text into words.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_NEVER = np.iinfo(np.int64).max
+_NEVER, _NO_TOKEN = np.iinfo(np.int64).max, -1
 _REMEMBERED_WORDS = 300_000
 
 
@@ -105,7 +105,7 @@ class Tokenizer:
             self._known = dict(self._added)
         words = [self._words(text) for text in texts.to_pylist()]
         new = list(set(chain.from_iterable(words)).difference(self._known))
-        self._known.update(zip(new, self._merges.encode([word.encode() for word in new])))
+        self._known.update(zip(new, self._merges.encode(new)))
         packed = [b"".join(map(self._known.__getitem__, each)) for each in words]
         offsets = offsets_of([len(each) // 4 for each in packed])
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
@@ -128,12 +128,11 @@ class _Lookup:
     """A map between integers that answers many keys at once."""
 
     def __init__(self, entries: dict[int, int], missing: int):
-        self._keys, self._values = np.array([*sorted(entries.items()), (_NEVER, missing)]).T.copy()
-        self._missing = missing
+        self._keys = pd.Index(mix(np.array(list(entries), np.int64)))
+        self._values = np.array([*entries.values(), missing])
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[at] == keys, self._values[at], self._missing)
+        return self._values[self._keys.get_indexer(mix(keys))]
 
 
 class _Merges:
@@ -141,16 +140,16 @@ class _Merges:
 
     def __init__(self, spellings: dict[int, bytes], rules: list[tuple[int, int, int]]):
         single = {spelling: token for token, spelling in spellings.items() if len(spelling) == 1}
-        self._byte_tokens = [single[bytes([byte])] for byte in range(256)]
-        self._ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(rules)}
-        self._rank_lookup = _Lookup(self._ranks, _NEVER)
-        self._left, self._right, merged = np.array(rules, np.int64).reshape(-1, 3).T
-        self._merged = merged.tolist()
+        self._byte_tokens = np.array([single[bytes([byte])] for byte in range(256)])
+        self._lengths = np.array([len(spellings.get(token, b"")) for token in range(max(spellings) + 1)])
+        self._reach = self._lengths.max()
+        self._ranks = _Lookup({left << 32 | right: rank for rank, (left, right, _) in enumerate(rules)}, _NEVER)
+        self._left, self._right, self._merged = np.array(rules, np.int64).reshape(-1, 3).T
         ranks = np.arange(len(rules))
-        self._made_at = np.full(max(spellings) + 1, -1)
-        self._made_at[merged] = ranks
+        self._made_at = np.full(len(self._lengths), -1)
+        self._made_at[self._merged] = ranks
         parts_first = np.maximum(self._made_at[self._left], self._made_at[self._right]) < ranks
-        if not (parts_first & (self._made_at[merged] == ranks)).all():
+        if not (parts_first & (self._made_at[self._merged] == ranks)).all():
             raise ValueError("Every token must be made by one merge, after the merges that make its parts.")
 
         reachable = set(self._byte_tokens)
@@ -166,19 +165,22 @@ class _Merges:
         self._child = _Lookup(edges, -1)
         self._token_at = np.array([token_at.get(node, -1) for node in range(len(edges) + 1)], np.int32)
 
-    def encode(self, words: list[bytes]) -> list[bytes]:
+    def encode(self, words: list[str]) -> list[bytes]:
         """The ids of each word, packed as 32-bit integers."""
-        data, offsets = text_bytes(pa.array(words, pa.large_binary()))
+        data, offsets = text_bytes(pa.array(words, pa.large_string()))
+        lengths = np.diff(offsets)
+        word_of, _ = expand(lengths)
         tokens, starts = self._propose(data, offsets)
-        word_of = np.searchsorted(offsets, starts, "right") - 1
-        pairs = np.flatnonzero(word_of[1:] == word_of[:-1])
+        pairs = np.flatnonzero(np.diff(word_of[starts]) == 0)
         compatible = self._stay_apart(tokens[pairs], tokens[pairs + 1], np.full(len(pairs), _NEVER))
+        failed = np.bincount(word_of[starts[pairs[~compatible]]], minlength=len(words)) > 0
 
-        proposed, bounds = tokens.astype(np.int32).tobytes(), (4 * np.searchsorted(starts, offsets)).tolist()
-        packed = [proposed[start:end] for start, end in zip(bounds, bounds[1:])]
-        for word in np.unique(word_of[pairs[~compatible]]).tolist():
-            packed[word] = np.array(self._merge(words[word]), np.int32).tobytes()
-        return packed
+        token_at = np.full(len(data), _NO_TOKEN, np.int32)
+        token_at[starts] = tokens
+        token_at[failed[word_of]] = self._merge(data[failed[word_of]], lengths[failed])
+        is_start = token_at != _NO_TOKEN
+        packed, bounds = token_at[is_start].tobytes(), (4 * offsets_of(is_start)[offsets]).tolist()
+        return [packed[start:end] for start, end in zip(bounds, bounds[1:])]
 
     def _propose(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The greedy tokens of all words and where they start. The trie is walked from every byte at once."""
@@ -208,7 +210,7 @@ class _Merges:
         """
         apart, pair = np.ones(len(left), bool), np.arange(len(left))
         while len(pair):
-            crossing = self._rank_lookup[left << 32 | right] < before
+            crossing = self._ranks[left << 32 | right] < before
             apart[pair[crossing]] = False
             latest = np.maximum(self._made_at[left], self._made_at[right])
             unsettled = ~crossing & (latest >= 0)
@@ -219,25 +221,39 @@ class _Merges:
             before = latest + on_right
         return apart
 
-    def _merge(self, word: bytes) -> list[int]:
-        """Apply the rules by rank, leftmost first, in O(n log n)."""
-        gone, rank_of = -1, self._ranks.get
-        tokens = [gone, *map(self._byte_tokens.__getitem__, word), gone]
-        previous, following = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
-        due = [(rank, at) for at in range(1, len(word)) if (rank := rank_of(tokens[at] << 32 | tokens[at + 1])) is not None]
-        heapq.heapify(due)
-        while due:
-            rank, at = heapq.heappop(due)
-            partner = following[at]
-            if rank_of(tokens[at] << 32 | tokens[partner]) != rank:
-                continue
-            tokens[at], tokens[partner] = self._merged[rank], gone
-            following[at] = following[partner]
-            previous[following[at]] = at
-            for start in (previous[at], at):
-                if (rank := rank_of(tokens[start] << 32 | tokens[following[start]])) is not None:
-                    heapq.heappush(due, (rank, start))
-        return [token for token in tokens if token != gone]
+    def _merge(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Apply the rules to all words together, by rank and leftmost first. Gives the token that starts at each byte.
+
+        No token is longer than ``_reach``, so only pairs that near can get in a merge's way. A pair with
+        the lowest rank in its own and the adjoining stretches of that length is therefore merged at
+        once, and a very long word takes no more rounds than a few of its stretches.
+        """
+        word, index = expand(lengths)
+        first_stretches = offsets_of(lengths // self._reach + 2)
+        stretch_of, token_at = first_stretches[word] + index // self._reach, self._byte_tokens[data]
+
+        def rank_at(starts: np.ndarray) -> np.ndarray:
+            following = (starts + self._lengths[token_at[starts]]) % max(len(data), 1)
+            return np.where(index[following] > 0, self._ranks[token_at[starts] << 32 | token_at[following]], _NEVER)
+
+        starts = np.arange(len(data))
+        ranks = rank_at(starts)
+        while len(starts):
+            lowest = np.full(first_stretches[-1], _NEVER)
+            np.minimum.at(lowest, stretch_of[starts], ranks)
+            nearby = np.minimum.reduce([lowest, np.roll(lowest, 1), np.roll(lowest, -1)])[stretch_of[starts]]
+            unfinished = nearby < _NEVER
+            due = np.flatnonzero(unfinished & (ranks == nearby))
+            # In a run of equal tokens every other pair is merged, as soon as the first may be.
+            _, place = expand(equal_runs(due - np.arange(len(due)))[1])
+            due = due[(place % 2 == 0) & (ranks[due - place - 1] != ranks[due])]
+
+            token_at[starts[due]], token_at[starts[due + 1]] = self._merged[ranks[due]], _NO_TOKEN
+            unfinished[due + 1] = False
+            changed = np.concatenate([due, due[unfinished[due - 1]] - 1])
+            ranks[changed] = rank_at(starts[changed])
+            starts, ranks = starts[unfinished], ranks[unfinished]
+        return token_at
 
 
 def _byte_alphabet() -> dict[int, int]:
