@@ -48,7 +48,10 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, segments_per_array
     the same id remove nothing from each other. ``segments_per_array`` bounds memory and changes no result.
     """
     with temporary_folder(documents.sparkSession, "repeats") as folder:
-        places, index = _build_index(documents, min_bytes, segments_per_array, folder)
+        # Of equal texts only the first is indexed. It has all their strings, and the others go whole.
+        texts, listed = _with_originals(documents, text_of(), folder)
+        places, index = _build_index(texts, listed, min_bytes, segments_per_array, folder)
+        copies = listed.where((F.col("doc") > F.col("original")) & (F.col("size") >= min_bytes)).select("key", F.lit(0), "size")
         # All repeats in a segment contain its minimizer, so together they cover one range.
         earlier = F.filter("repeats", lambda repeat: repeat["first_doc"] < F.col("first_doc"))
         covered = index.select(
@@ -63,7 +66,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, segments_per_array
             (F.col("start") + F.when(whole, 0).otherwise(F.col("low"))).alias("start"),
             (F.col("start") + F.when(whole, F.col("size")).otherwise(F.col("high"))).alias("end"),
         )
-        runs = _with_run(spans.dropna(), "key").groupBy("key", "run").agg(F.max("end").alias("end"))
+        runs = _with_run(spans.dropna().union(copies), "key").groupBy("key", "run").agg(F.max("end").alias("end"))
         removed = runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(F.col("run").alias("start"), "end"))))
         removed = settle(removed.toDF("key", "runs"), "repeated-bytes")
 
@@ -83,7 +86,8 @@ def repeat_groups(documents: DataFrame, min_bytes: int = 50, segments_per_array:
     """
     piece = ["minimizer", "repeat"]
     with temporary_folder(documents.sparkSession, "repeats") as folder:
-        places, index = _build_index(documents, min_bytes, segments_per_array, folder)
+        texts, listed = _with_originals(documents, document_key(), folder)
+        places, index = _build_index(texts, listed, min_bytes, segments_per_array, folder)
         found = places.join(index.drop("first_doc"), _SEGMENT).select("minimizer", "key", "start", F.inline("repeats"))
         found = found.select(*piece, "length", "key", (F.col("start") + F.col("offset")).alias("start"))
         found = settle(found.distinct(), "occurrences", folder)
@@ -103,12 +107,29 @@ def repeat_groups(documents: DataFrame, min_bytes: int = 50, segments_per_array:
         return settle(occurrences.select("repeat_id", "length", "n_occurrences", "key.doc_id", "start"), "repeat-groups")
 
 
-def _build_index(documents: DataFrame, min_bytes: int, limit: int, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The places of all segments that may hold a repeat, and the repeats in each distinct segment."""
+def _with_originals(documents: DataFrame, identity: Column, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The texts, and a list of the documents with their ``size`` and ``original``: the first ``doc`` of their identity.
+
+    In both, ``unit`` is a hash of that identity.
+    """
     texts = documents.select(
-        document_key().alias("key"), F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc"), text_of().alias("text")
+        document_key().alias("key"),
+        F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc"),
+        F.xxhash64(identity).alias("unit"),
+        F.hash(identity).alias("check"),
+        text_of().alias("text"),
     )
-    marked = texts.join(settle(_recurring_segments(texts, min_bytes), "recurring", folder).hint("merge"), "doc")
+    listed = settle(texts.withColumn("size", F.octet_length("text")).drop("text").distinct(), "documents", folder)
+    same = ["unit", "check", "size"]
+    return texts, listed.join(settle(listed.groupBy(same).agg(F.min("doc").alias("original")), "originals", folder), same)
+
+
+def _build_index(texts: DataFrame, listed: DataFrame, min_bytes: int, limit: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The places, in the originals, of all segments that may hold a repeat, and the repeats in each distinct segment."""
+    buckets = bucket_count(listed.agg(F.sum("size")).first()[0], _TEXT_BYTES_PER_BUCKET)
+    marks = listed.where(F.col("doc") == F.col("original")).join(_recurring_segments(texts, min_bytes, buckets), "unit")
+    marks = settle(marks.select("key", "starts"), "recurring", folder)
+    marked = texts.select("key", "doc", "text").join(marks.hint("merge"), "key")
     cut = marked.mapInArrow(partial(_cut, min_bytes), f"key {KEY_TYPE}, doc long, start long, minimizer long, data binary")
     places = settle(cut, "places", folder)
     segments = places.groupBy("minimizer", "data").agg(F.min("doc").alias("first_doc"), F.count("*").alias("copies"))
@@ -154,30 +175,34 @@ def _segments_of(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> _Segm
     return _Segments(text, starts - offsets[text], windows + min_bytes - 1, mix(hashes[chosen[starts]]))
 
 
-def _recurring_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Per ``doc``, the ``starts`` of all segments whose minimizer recurs, and by chance of a few others."""
-    buckets = bucket_count(texts.agg(F.sum(F.octet_length("text"))).first()[0], _TEXT_BYTES_PER_BUCKET)
+def _recurring_segments(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
+    """Per ``unit``, the ``starts`` of all segments whose minimizer has a second place, and by chance of a few others."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+            rows = rows.take(equal_runs(rows["unit"].to_numpy(), rows["check"].to_numpy())[0])
             segments = _segments_of(*text_bytes(rows["text"]), min_bytes)
-            docs = rows["doc"].to_numpy()[segments.text]
-            posted, keys = _salt_local_repeats(segments.minimizer, docs)
+            units = rows["unit"].to_numpy()[segments.text]
+            posted, keys = _salt_local_repeats(segments.minimizer, units)
             tags, starts = (keys >> 32).astype(np.uint32), segments.start[posted].astype(np.int32)
-            yield pack(keys % np.uint64(buckets), tags=tags, docs=docs[posted], starts=starts)
+            yield pack(keys % np.uint64(buckets), tags=tags, units=units[posted], starts=starts)
 
     def recurring(bucket: pa.Table) -> pa.Table:
-        again = _recurs(unpack(bucket, "tags", np.uint32))
-        return pa.table({"doc": unpack(bucket, "docs", np.int64)[again], "start": unpack(bucket, "starts", np.int32)[again]})
+        tags = unpack(bucket, "tags", np.uint32)
+        order = np.argsort(tags)
+        units, starts = unpack(bucket, "units", np.int64)[order], unpack(bucket, "starts", np.int32)[order]
+        firsts, counts = equal_runs(tags[order])
+        elsewhere = (units != units[firsts].repeat(counts)) | (starts != starts[firsts].repeat(counts))
+        return pa.table({"unit": units, "start": starts}).filter(np.logical_or.reduceat(elsewhere, firsts).repeat(counts))
 
     # Salts depend on the slices, so a task that is run again must see its rows in the same order.
-    ordered = texts.sortWithinPartitions("doc", "key").select("doc", "text")
-    posted = ordered.mapInArrow(post, "bucket long, tags binary, docs binary, starts binary")
-    marks = posted.groupBy("bucket").applyInArrow(recurring, "doc long, start int")
-    return marks.groupBy("doc").agg(F.collect_set("start").alias("starts"))
+    ordered = texts.select("unit", "check", "text").sortWithinPartitions("unit", "check")
+    posted = ordered.mapInArrow(post, "bucket long, tags binary, units binary, starts binary")
+    marks = posted.groupBy("bucket").applyInArrow(recurring, "unit long, start int")
+    return marks.groupBy("unit").agg(F.collect_set("start").alias("starts"))
 
 
-def _salt_local_repeats(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _salt_local_repeats(keys: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which records to post and under which keys, so that a slice posts each key once however common it is.
 
     Records that share a key within the slice get the slice's salt, and so still meet each other. One
@@ -186,7 +211,7 @@ def _salt_local_repeats(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray,
     again = np.flatnonzero(_recurs(keys))
     common, firsts = np.unique(keys[again], return_index=True)
     salted = keys.copy()
-    salted[again] = mix(keys[again] + keys.sum() + docs.view(np.uint64).sum())
+    salted[again] = mix(keys[again] + keys.sum() + units.view(np.uint64).sum())
     return np.concatenate([np.arange(len(keys)), again[firsts]]), np.concatenate([salted, common])
 
 
