@@ -1,121 +1,143 @@
-"""Describe each text block of a page as a vector: its tag path, its place in the page and its hashed words."""
+"""Describe each text block of a page as a vector: its tag paths, its place in the page and its hashed words."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from stationflow.llm.arrays import expand, span_hashes, word_spans
-from stationflow.llm.html_blocks import BLOCK_TAGS, REGION_WORDS, Page
+from stationflow.llm.html_blocks import BLOCK_TAGS, REGION_WORDS, Block, Page
 from stationflow.llm.tasks import text_bytes
 
 # Tags that say the same about a block share a dimension.
 _TAG_GROUPS = (
-    "a, article, aside, blockquote, button label legend option select, code pre, dialog, figcaption figure, footer, "
-    "fieldset form, h1, h2, h3 h4 h5 h6, header, dd dl dt li ol ul, main, menu nav, p, section, caption table td th"
+    "a, article, aside, b strong, blockquote, button label legend option select, code pre, dialog, figcaption figure, "
+    "footer, fieldset form, h1, h2, h3 h4 h5 h6, header, dd dl dt li ol ul, main, menu nav, p, section, table td th"
 ).split(", ")
 _TAG_BITS = {tag: 1 << bit for bit, group in enumerate(_TAG_GROUPS) for tag in group.split()}
 _REGION_BITS = {region: 1 << bit for bit, region in enumerate(REGION_WORDS, len(_TAG_GROUPS))}
 _PATH_BITS = len(_TAG_GROUPS) + len(_REGION_BITS)
 _HEADING_RANKS = {"h1": 2, "h2": 1}
-_PATHS, _MEASURES, _WORD_BUCKETS = 3, 23, 32
+_PATHS, _MEASURES, _WORD_BUCKETS = 3, 31, 32
 
 VECTOR_SIZE = _PATHS * _PATH_BITS + _MEASURES + _WORD_BUCKETS
 
 
 def block_vectors(pages: Sequence[Page]) -> np.ndarray:
     """One row for each block of each page, in order."""
-    paths, measures = [], []
-    for page in pages:
-        if page.blocks:
-            _describe(page, paths, measures)
-    bits = np.unpackbits(np.array(paths, "<u8").view(np.uint8).reshape(-1, 8), axis=1, count=_PATH_BITS, bitorder="little")
+    outlines = [_Outline(page) for page in pages if page.blocks]
+    paths = np.array([paths for outline in outlines for paths in outline.paths()], "<u8")
+    bits = np.unpackbits(paths.view(np.uint8).reshape(-1, 8), axis=1, count=_PATH_BITS, bitorder="little")
+    measures = np.array([measures for outline in outlines for measures in outline.measures()], np.float32)
     words = _hashed_words([block.text for page in pages for block in page.blocks])
-    parts = [bits.reshape(-1, _PATHS * _PATH_BITS), np.array(measures, np.float32).reshape(-1, _MEASURES), words]
+    parts = [bits.reshape(-1, _PATHS * _PATH_BITS), measures.reshape(-1, _MEASURES), words]
     return np.concatenate(parts, axis=1, dtype=np.float32)
 
 
-def _describe(page: Page, paths: list[int], measures: list[float]) -> None:
-    """Append three tag paths and the measures of each block.
-
-    The paths lead to the block from the root, from where it parts with the likely headline, and from
-    where it parts with the element that holds most prose. The last two are free of page-wide wrappers.
-    """
-    elements, blocks = page.elements, page.blocks
-    own_bits, box = [0], [0]
-    for at, element in enumerate(elements[1:], 1):
-        own_bits.append(_TAG_BITS.get(element.tag, 0) + sum(map(_REGION_BITS.get, element.regions)))
-        box.append(at if element.tag in BLOCK_TAGS else box[element.parent])
-
-    prose, near_prose, block_counts = [0.0] * len(elements), [0.0] * len(elements), [0] * len(elements)
-    for block in blocks:
-        amount, holder = len(block.text) * (1 - block.link_share), box[block.element]
-        prose[holder] += amount
-        block_counts[holder] += 1
-        near_prose[elements[holder].parent] += amount
-    for at in range(len(elements) - 1, 0, -1):
-        prose[elements[at].parent] += prose[at]
-        block_counts[elements[at].parent] += block_counts[at]
-
-    in_title = [3 * len(block.text) > len(page.title) and block.text in page.title for block in blocks]
-    headline = max(
-        range(len(blocks)),
-        key=lambda at: 2 * in_title[at] + _HEADING_RANKS.get(elements[box[blocks[at].element]].tag, 0) - blocks[at].link_share,
-    )
-    headline_box, densest = box[blocks[headline].element], near_prose.index(max(near_prose))
-    whole, _ = _paths_from(page, own_bits, 0)
-    past_headline, headline_fork = _paths_from(page, own_bits, elements[headline_box].parent)
-    past_prose, prose_fork = _paths_from(page, own_bits, densest)
-
-    total, depth_before = prose[0] + 1, 0
-    for at, (text, element, shared_depth, link_share) in enumerate(blocks):
-        depth, parent = elements[box[element]].depth, elements[box[element]].parent
-        above_headline = elements[headline_box].depth - 1 - headline_fork[element]
-        above_prose = elements[densest].depth - prose_fork[element]
-        paths += whole[element], past_headline[element], past_prose[element]
-        measures += (
-            min(math.log(len(text)), 7) / 3,
-            link_share,
-            text[-1] in ".!?",
-            "©" in text,
-            in_title[at],
-            at == headline,
-            at > headline,
-            at == 0,
-            at == len(blocks) - 1,
-            min(max(depth_before - shared_depth, 0), 4) / 2,
-            min(max(depth - shared_depth, 0), 4) / 2,
-            depth_before == depth == shared_depth + 1,
-            above_headline <= 0,
-            min(above_headline, 4) / 2,
-            min(depth - headline_fork[element], 5) / 2,
-            above_prose == 0,
-            min(above_prose, 4) / 2,
-            min(depth - prose_fork[element], 5) / 2,
-            prose[box[element]] / total,
-            prose[parent] / total,
-            prose[elements[parent].parent] / total,
-            min(math.log(block_counts[parent]), 3) / 2,
-            block_counts[parent] == len(blocks),
-        )
-        depth_before = depth
-
-
-def _paths_from(page: Page, own_bits: list[int], origin: int) -> tuple[list[int], list[int]]:
-    """For each element, the bits of its path below the last ancestor shared with ``origin``, and that one's depth."""
-    shared = {0}
-    while origin:
-        shared.add(origin)
-        origin = page.elements[origin].parent
-    paths, forks = [], []
-    for at, (_, parent, depth, _) in enumerate(page.elements):
-        paths.append(0 if at in shared else paths[parent] | own_bits[at])
-        forks.append(depth if at in shared else forks[parent])
-    return paths, forks
+class _View:
+    """A page as seen from one element, the ``origin``. Wrappers around the origin say nothing from here."""
+
+    def __init__(self, page: Page, own_bits: list[int], origin: int):
+        self._elements, self._origin = page.elements, page.elements[origin]
+        around = {0}
+        while origin:
+            around.add(origin)
+            origin = page.elements[origin].parent
+        # For each element: its path below the last ancestor shared with the origin, and that ancestor's depth.
+        self.paths, self._forks = [], []
+        for at, element in enumerate(page.elements):
+            self.paths.append(0 if at in around else self.paths[element.parent] | own_bits[at])
+            self._forks.append(element.depth if at in around else self._forks[element.parent])
+
+    def measures(self, group: int) -> tuple[float, ...]:
+        """How far up and then down an element lies from the origin, and whether it has the same classes."""
+        up, down = self._origin.depth - self._forks[group], self._elements[group].depth - self._forks[group]
+        is_twin = self._origin.classes != "" and self._elements[group].style == self._origin.style
+        return up == 0, _scaled(up), _scaled(down), is_twin
+
+
+class _Outline:
+    """Where the prose of a page lies. A block's group is the nearest element that holds it and another block."""
+
+    def __init__(self, page: Page):
+        self._page, elements, blocks = page, page.elements, page.blocks
+        self._amounts = [len(block.text) * (1 - block.link_share) for block in blocks]
+        self._prose, self._block_counts = [0.0] * len(elements), [0] * len(elements)
+        for block, amount in zip(blocks, self._amounts):
+            self._prose[block.element] += amount
+            self._block_counts[block.element] += 1
+        for at in range(len(elements) - 1, 0, -1):
+            self._prose[elements[at].parent] += self._prose[at]
+            self._block_counts[elements[at].parent] += self._block_counts[at]
+
+        own_bits, self._boxes, groups = [0], [elements[0]], [0]
+        for at, element in enumerate(elements[1:], 1):
+            own_bits.append(_TAG_BITS.get(element.tag, 0) + sum(map(_REGION_BITS.get, element.regions)))
+            self._boxes.append(element if element.tag in BLOCK_TAGS else self._boxes[element.parent])
+            groups.append(at if self._block_counts[at] > 1 else groups[element.parent])
+        self._groups = [groups[block.element] for block in blocks]
+        self._has_article = any(element.tag in ("article", "main") for element in elements)
+
+        prose_by_group, self._prose_by_style = Counter(), Counter()
+        for block, group, amount in zip(blocks, self._groups, self._amounts):
+            prose_by_group[group] += amount
+            self._prose_by_style[self._boxes[block.element].style] += amount
+        self._claims = [self._claim_to_headline(block) for block in blocks]
+        densest = max(prose_by_group, key=prose_by_group.get)
+        self._headline = self._claims.index(max(self._claims)) if max(self._claims) > 0 else self._groups.index(densest)
+        self._views = [_View(page, own_bits, origin) for origin in (0, self._groups[self._headline], densest)]
+
+    def paths(self) -> Iterator[list[int]]:
+        """The tag path of each block from the root, from the likely headline and from the group with most prose."""
+        return ([view.paths[block.element] for view in self._views] for block in self._page.blocks)
+
+    def measures(self) -> Iterator[tuple[float, ...]]:
+        """What each block looks like, how it follows on the one before, and how much prose lies around it."""
+        blocks, total, depth_before = self._page.blocks, self._prose[0] + 1, 0
+        for at, (block, group) in enumerate(zip(blocks, self._groups)):
+            box = self._boxes[block.element]
+            yield (
+                min(math.log(len(block.text)), 8) / 3,
+                block.link_share,
+                block.link_share > 0,
+                block.text[-1] in ".!?",
+                "©" in block.text,
+                box.classes != "",
+                self._claims[at] / 2,
+                self._claims[self._headline] / 2,
+                self._has_article,
+                at == self._headline,
+                at > self._headline,
+                at == 0,
+                at == len(blocks) - 1,
+                _scaled(depth_before - block.shared_depth),
+                _scaled(box.depth - block.shared_depth),
+                at > 0 and group == self._groups[at - 1],
+                at > 0 and box.style == self._boxes[blocks[at - 1].element].style,
+                self._amounts[at] / total,
+                self._prose[group] / total,
+                self._prose[self._page.elements[group].parent] / total,
+                self._prose_by_style[box.style] / total,
+                _scaled(math.log(self._block_counts[group])),
+                self._block_counts[group] == len(blocks),
+                *self._views[1].measures(group),
+                *self._views[2].measures(group),
+            )
+            depth_before = box.depth
+
+    def _claim_to_headline(self, block: Block) -> float:
+        title = self._page.title
+        is_title = 3 * len(block.text) > len(title) and block.text in title
+        return max(2 * is_title + _HEADING_RANKS.get(self._boxes[block.element].tag, 0) - block.link_share, 0)
+
+
+def _scaled(steps: float) -> float:
+    return min(max(steps, 0), 4) / 2
 
 
 def _hashed_words(texts: list[str]) -> np.ndarray:

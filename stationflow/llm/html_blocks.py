@@ -46,7 +46,8 @@ _ENDED_BY_ANY_BLOCK = {"p", "head", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 _MARKUP = re.compile(
-    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*>?""", re.DOTALL
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*>?""",
+    re.DOTALL,
 )
 _OPAQUE_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _OPAQUE_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
@@ -54,12 +55,17 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Element(NamedTuple):
-    """An element, with the index of its parent in the page's list, and the regions that its attributes name."""
+    """An element, with the index of its parent in the page's list, and the regions that its attributes name.
+
+    Two elements of a page have the same ``style`` if they and all their ancestors agree in tag and classes.
+    """
 
     tag: str
     parent: int
     depth: int
     regions: frozenset[str]
+    classes: str
+    style: int
 
 
 class Block(NamedTuple):
@@ -79,8 +85,11 @@ class Page:
     """The ``title``, ``elements`` and ``blocks`` of a page. Element 0 is a root above all others."""
 
     def __init__(self, source: str):
-        self.title, self.elements, self.blocks = "", [Element("", 0, 0, frozenset())], []
+        self.title, self.elements, self.blocks = "", [Element("", 0, 0, frozenset(), "", 0)], []
+        self._styles: dict[tuple[int, str, str], int] = {}
+        # The open elements by depth, and the depths at which each tag and any block element is open.
         self._open, self._depths, self._block_depths = [0], defaultdict(list), [0]
+        # The block under way, and the lowest depth that has stayed open since its first text.
         self._pieces, self._linked, self._holder, self._shared_depth, self._lowest = [], 0, 0, 0, 0
 
         at = 0
@@ -113,8 +122,10 @@ class Page:
             while self.elements[self._open[self._block_depths[-1]]].tag in ended:
                 self._close_from(self._block_depths[-1])
         if tag not in _VOID_TAGS:
-            depth = len(self._open)
-            self.elements.append(Element(tag, self._open[-1], depth, _regions(attributes)))
+            parent, depth = self._open[-1], len(self._open)
+            regions, classes = _read_attributes(attributes) if attributes else (frozenset(), "")
+            style = self._styles.setdefault((self.elements[parent].style, tag, classes), len(self._styles) + 1)
+            self.elements.append(Element(tag, parent, depth, regions, classes, style))
             self._open.append(len(self.elements) - 1)
             self._depths[tag].append(depth)
             if tag in BLOCK_TAGS:
@@ -157,12 +168,10 @@ def _decode(text: str) -> str:
     return html.unescape(text)
 
 
-def _regions(attributes: str) -> frozenset[str]:
-    words = []
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role"):
-            words += _NAME_WORD.findall(value)
-        elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            words.append("hidden")
-    return frozenset(filter(None, map(_REGION_OF.get, map(str.lower, words))))
+def _read_attributes(attributes: str) -> tuple[frozenset[str], str]:
+    """The regions that the attributes name, and the element's classes."""
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    words = [word.lower() for name in ("class", "id", "role") for word in _NAME_WORD.findall(values.get(name, ""))]
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        words.append("hidden")
+    return frozenset(filter(None, map(_REGION_OF.get, words))), values.get("class", "")

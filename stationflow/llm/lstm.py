@@ -28,8 +28,13 @@ class SequenceLabeller:
     them advance together without padding, so a long one costs only its own steps.
     """
 
-    def __init__(self, inputs: int, width: int = 48, state: int = 24, seed: int = 0):
-        self._random = np.random.default_rng(seed)
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.weights = weights
+
+    @classmethod
+    def untrained(cls, inputs: int, width: int = 48, state: int = 24, seed: int = 0) -> SequenceLabeller:
+        """A labeller with random weights."""
+        random = np.random.default_rng(seed)
         shapes = {
             "embed": (inputs, width),
             "input": (2, width, 4 * state),
@@ -37,11 +42,11 @@ class SequenceLabeller:
             "read": (2, state, 1),
             "skip": (width, 1),
         }
-        weights = {name: self._random.normal(0, shape[-2] ** -0.5, shape) for name, shape in shapes.items()}
+        weights = {name: random.normal(0, shape[-2] ** -0.5, shape) for name, shape in shapes.items()}
         weights |= {"embed_bias": np.zeros(width), "gate_bias": np.zeros((2, 1, 4 * state)), "bias": np.zeros(1)}
         # The gates are input, forget, output and candidate. An open forget gate lets context travel from the start.
         weights["gate_bias"][..., state : 2 * state] = 1
-        self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
+        return cls({name: values.astype(np.float32) for name, values in weights.items()})
 
     def probabilities(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability of "yes" for every item."""
@@ -51,7 +56,8 @@ class SequenceLabeller:
         """Minimise the cross-entropy on ``(features, labels)`` with Adam, weight decay and a falling step size."""
         by_length = sorted(sequences, key=lambda sequence: len(sequence[1]))
         batches = [by_length[start : start + batch] for start in range(0, len(by_length), batch)]
-        schedule = np.concatenate([self._random.permutation(len(batches)) for _ in range(epochs)]).tolist()
+        random = np.random.default_rng(0)
+        schedule = np.concatenate([random.permutation(len(batches)) for _ in range(epochs)]).tolist()
         means, squares = dict.fromkeys(self.weights, 0.0), dict.fromkeys(self.weights, 0.0)
         for step, number in enumerate(schedule, 1):
             features, labels = zip(*batches[number])

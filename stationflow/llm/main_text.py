@@ -7,7 +7,8 @@ long reader comment after it goes. Pages are labelled where they are scanned, wi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import compress
 
@@ -20,70 +21,88 @@ from stationflow.llm.arrays import offsets_of
 from stationflow.llm.block_vectors import VECTOR_SIZE, block_vectors
 from stationflow.llm.html_blocks import REGION_WORDS, Page
 from stationflow.llm.lstm import SequenceLabeller
-from stationflow.llm.page_layouts import ComposedPage
+from stationflow.llm.page_layouts import compose_page
 from stationflow.llm.tables import text_of
 from stationflow.llm.tasks import map_slices
 
 LabelledPage = tuple[Page, Sequence[bool]]
 
+_LONGEST_WORD = 30
 _FURNITURE_TAGS = frozenset({"aside", "button", "dialog", "footer", "form", "label", "menu", "nav", "select"})
 _FURNITURE_REGIONS = frozenset(REGION_WORDS) - {"article", "header"}
 
 
-def extract_main_text(pages: DataFrame, labeller: SequenceLabeller) -> DataFrame:
-    """Add ``text``: the blocks of each row's whole ``html`` that the labeller takes for main text.
+def extract_main_text(pages: DataFrame, labellers: Sequence[SequenceLabeller]) -> DataFrame:
+    """Add ``text``: the blocks of each row's whole ``html`` that the labellers, on average, take for main text.
 
     Character references are decoded, white space is collapsed, and blocks are joined in page order by
     one space. Scripts, styles and comments never count. A null or empty page gives the empty text,
     broken markup is read as far as it makes sense, and equal pages give equal texts.
     """
-    return pages.withColumn("text", map_slices(text_of("html"), partial(_main_texts, labeller), "string"))
+    return pages.withColumn("text", map_slices(text_of("html"), partial(_main_texts, labellers), "string"))
 
 
-def train_labeller(
-    pages: DataFrame, sample_pages: int = 300, sample_page_bytes: int = 100_000, composed_pages: int = 2000
-) -> SequenceLabeller:
-    """Train a labeller for a crawl that has no labels.
+def train_labellers(
+    pages: DataFrame,
+    sample_pages: int = 300,
+    sample_page_bytes: int = 100_000,
+    composed_pages: int = 2500,
+    count: int = 4,
+) -> list[SequenceLabeller]:
+    """Train ``count`` labellers, each in a task of its own, for a crawl that has no labels.
 
     At most ``sample_pages`` pages of at most ``sample_page_bytes`` are drawn by hash. Those that mark a
-    single ``<article>`` label themselves. Their words also fill ``composed_pages`` made-up layouts, from
-    which the labeller learns to do without such markup. With labelled pages at hand, use ``fit_labeller``.
+    single ``<article>`` label themselves. Their words also fill ``composed_pages`` made-up layouts for each
+    labeller, from which it learns to do without such markup. With labelled pages at hand, use ``fit_labeller``.
     """
     sources = pages.select(text_of("html").alias("html")).where(F.octet_length("html").between(1, sample_page_bytes))
     drawn = sources.where(F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < 2 * sample_pages).distinct()
-    sample = [Page(source) for (source,) in drawn.orderBy(F.xxhash64("html")).take(sample_pages)]
+    sample = [source for (source,) in drawn.orderBy(F.xxhash64("html")).take(sample_pages)]
 
-    words = [word for page in sample for block in page.blocks for word in block.text.split()]
-    words += " ".join(REGION_WORDS.values()).split() * 2
-    examples = [(page, labels) for page in sample if any(labels := _labels_from_markup(page))]
-    for composed in (ComposedPage(words, seed) for seed in range(composed_pages)):
-        page = Page(composed.source)
-        examples.append((page, [block.text in composed.main_text for block in page.blocks]))
-    return fit_labeller(examples)
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            seeds = range(number * composed_pages, (number + 1) * composed_pages)
+            labeller = fit_labeller(_examples(sample[number::count], seeds), number)
+            yield pa.record_batch({"number": [number], "weights": [pickle.dumps(labeller.weights)]})
+
+    trained = pages.sparkSession.range(count, numPartitions=count).mapInArrow(train, "number long, weights binary")
+    return [SequenceLabeller(pickle.loads(weights)) for _, weights in sorted(trained.collect())]
 
 
-def fit_labeller(examples: Sequence[LabelledPage]) -> SequenceLabeller:
+def fit_labeller(examples: Iterable[LabelledPage], seed: int = 0) -> SequenceLabeller:
     """Train a labeller on pages with a label for each block, true for main text."""
-    pages, labels = zip(*examples)
-    vectors = np.split(block_vectors(pages), offsets_of([len(page.blocks) for page in pages])[1:-1])
-    labeller = SequenceLabeller(VECTOR_SIZE)
-    labeller.fit([(features, np.array(marks, np.float32)) for features, marks in zip(vectors, labels) if len(marks)])
+    labeller = SequenceLabeller.untrained(VECTOR_SIZE, seed=seed)
+    labeller.fit([(block_vectors([page]), np.array(labels, np.float32)) for page, labels in examples if page.blocks])
     return labeller
 
 
-def _main_texts(labeller: SequenceLabeller, sources: pa.Array) -> pa.Array:
+def _main_texts(labellers: Sequence[SequenceLabeller], sources: pa.Array) -> pa.Array:
     pages = [Page(source) for source in sources.to_pylist()]
-    lengths = np.array([len(page.blocks) for page in pages])
-    chosen = np.split(labeller.probabilities(block_vectors(pages), lengths) >= 0.5, offsets_of(lengths)[1:-1])
-    return pa.array([" ".join(block.text for block in compress(page.blocks, keep)) for page, keep in zip(pages, chosen)])
+    vectors, lengths = block_vectors(pages), np.array([len(page.blocks) for page in pages])
+    probabilities = np.mean([labeller.probabilities(vectors, lengths) for labeller in labellers], axis=0)
+    chosen = np.split(probabilities >= 0.5, offsets_of(lengths)[1:-1])
+    kept = (compress(page.blocks, keep) for page, keep in zip(pages, chosen))
+    return pa.array([" ".join(block.text for block in blocks) for blocks in kept])
+
+
+def _examples(sources: Sequence[str], seeds: range) -> Iterator[LabelledPage]:
+    """The pages that label themselves, and a composed page for each seed."""
+    sample = [Page(source) for source in sources]
+    yield from ((page, labels) for page in sample if any(labels := _labels_from_markup(page)))
+    words = [word for page in sample for block in page.blocks for word in block.text.split()]
+    # The names of regions serve as filler where the sample has too few words, and no word may bloat the pages.
+    words = [word[:_LONGEST_WORD] for word in words] + " ".join(REGION_WORDS.values()).split() * 2
+    for source, main_text in (compose_page(words, seed) for seed in seeds):
+        page = Page(source)
+        yield page, [block.text in main_text for block in page.blocks]
 
 
 def _labels_from_markup(page: Page) -> list[bool]:
-    """Whether each block lies in the page's only article, outside the furniture there; nothing without such an article."""
+    """Whether each block lies in the page's only article and is no furniture; nothing without such an article."""
     if sum(element.tag == "article" for element in page.elements) != 1:
         return []
     inside, furniture = [False], [False]
-    for tag, parent, _, regions in page.elements[1:]:
+    for tag, parent, _, regions, *_ in page.elements[1:]:
         inside.append(tag == "article" or inside[parent])
         furniture.append(furniture[parent] or tag in _FURNITURE_TAGS or bool(regions & _FURNITURE_REGIONS))
     return [inside[block.element] and not furniture[block.element] for block in page.blocks]

@@ -32,192 +32,242 @@ _PHRASES = {
     "sharing": ("Share", "Share this article", "Print", "Follow us"),
     "footer": ("All rights reserved.", "Back to top", "Imprint"),
 }
+# In these lists of ways to write something, a way is repeated to make it likelier.
+_MARKINGS = (["tags"], ["names"], ["none"], ["none"], ["tags", "names"], ["tags", "none"], ["tags", "names", "none"])
+_PARAGRAPHS = (*["<p>{}</p>"] * 6, "<p>{}", "<div>{}</div>", '<div class="p1">{}</div>', "<div><p>{}</p></div>")
+_HEADLINES = (*["<h1>{}</h1>"] * 7, *["<h2>{}</h2>"] * 3, '<div class="t1">{}</div>', "<div><b>{}</b></div>")
+_LINK_LISTS = (*[("<li>{}</li>", "<ul>{}</ul>")] * 3, ("{} | ", "{}"), ("{} ", "<p>{}</p>"), ("<div>{}</div>", "{}"))
+_AUTHORS = ("<div>{}</div>", "<p><b>{}</b></p>", "<h4>{}</h4>", "<a>{}</a> ", "<b>{}</b> ", "")
 
 
-class ComposedPage:
-    """A page's ``source``, and the texts of the blocks that are its ``main_text``. Its prose is cut from ``words``."""
+def compose_page(words: Sequence[str], seed: int) -> tuple[str, set[str]]:
+    """The source of a page whose prose is cut from ``words``, and the texts of the blocks that are its main text."""
+    composer = _PageComposer(words, seed)
+    return composer.page(), composer.main_text
+
+
+class _Writer:
+    """Random choices, text and elements in the style of one page."""
 
     def __init__(self, words: Sequence[str], seed: int):
-        self._words, self._random = words, random.Random(seed)
-        self._markings = self._pick(["tags"], ["names"], ["none"], ["tags", "names"], ["tags", "names", "none"])
-        self._paragraph = self._pick(*["<p>{}</p>"] * 6, "<p>{}", "<div>{}</div>", "<div><p>{}</p></div>")
-        self.main_text: set[str] = set()
+        self.words, self.random = words, random.Random(seed)
+        self.markings, self.has_classes = self.pick(*_MARKINGS), self.chance(0.6)
 
-        headline = self._text(self._random.randint(1, 12))
-        title = self._pick(headline, headline, f"{headline} | {self._text(2)}", self._text(4), "")
-        self.source = f"<html><head><title>{html.escape(title)}</title></head><body>{self._body(headline)}</body></html>"
+    def pick(self, *options):
+        return self.random.choice(options)
 
-    def _body(self, headline: str) -> str:
-        top = self._some((0.3, self._notice), (0.6, self._header), (0.8, self._menu), (0.35, self._advert))
-        bottom = self._some((0.15, self._form), (0.15, self._advert)) + self._some((0.9, self._footer), (0.2, self._notice))
-        after = self._some(
-            (0.25, self._sharing), (0.3, self._related), (0.2, self._advert), (0.5, self._comments), (0.2, self._form)
-        )
-        middle = self._article(headline)
-        if self._chance(0.4):
-            middle, after = self._wrap(self._some((0.2, self._menu), (0.15, self._advert)) + middle + after), ""
-        columns = [self._some((0.25, self._sidebar)), middle, self._some((0.4, self._sidebar))]
-        if self._chance(0.12):
-            rows = ["".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [after], [bottom])]
-            return "<table>" + "".join(f"<tr>{row}</tr>" for row in rows) + "</table>"
-        page = top + (self._wrap("".join(columns)) if self._chance(0.3) else "".join(columns)) + after + bottom
-        # Wrappers of a whole page often bear a region's name without being that region.
-        misnamed = f'<div class="with-{self._name(self._pick(*REGION_WORDS))}">{page}</div>'
-        return self._pick(*[page] * 12, *[self._wrap(page)] * 5, misnamed, misnamed, f"<form>{page}</form>")
-
-    def _article(self, headline: str) -> str:
-        heading = ""
-        if self._chance(0.9):
-            self.main_text.add(headline)
-            heading = self._element(self._pick(*["h1"] * 7, "h2", "h2", "div"), html.escape(headline))
-        heading += self._some((0.15, lambda: self._region("byline", self._line(2, 6), marked=True)))
-        if self._chance(0.12):
-            heading = self._pick("<header>{}</header>", '<div class="post-header">{}</div>', "<div>{}</div>").format(heading)
-
-        passages = [self._passage() for _ in range(self._pick(0, 1, 2, 3, 5, 8, 12, 25))]
-        opening = self._paragraph.format(html.escape(headline) if headline in self.main_text and self._chance(0.1) else self._prose())
-        if self._chance(0.12):
-            passages = [self._element("section", "".join(passages[at : at + 3])) for at in range(0, len(passages), 3)]
-        body = opening + "".join(passages)
-        if self._chance(0.25):
-            body = self._wrap(body)
-        extras = [(0.1, self._sharing), (0.08, self._related), (0.08, self._comments), (0.05, self._footer)]
-        body += "".join(part(marked=True) for chance, part in extras if self._chance(chance))
-        if self._chance(0.06):
-            return heading + self._region("article", body)
-        return heading + body if self._paragraph == "<p>{}</p>" and self._chance(0.08) else self._region("article", heading + body)
+    def chance(self, probability: float) -> bool:
+        return self.random.random() < probability
 
-    def _passage(self) -> str:
-        """A paragraph, at times after another part of an article or after furniture that interrupts it."""
-        lead_in = self._some(
-            (0.15, lambda: self._element(self._pick("h2", "h2", "h3"), self._prose(8))),
-            (0.08, lambda: self._element(self._pick("ul", "ol"), self._several(2, 6, lambda: f"<li>{self._prose(20)}</li>"))),
-            (0.05, lambda: self._element("blockquote", self._pick("{}", "<p>{}</p>").format(self._prose()))),
-            (0.03, lambda: self._element("pre", self._prose())),
-            (0.03, lambda: f"<figure><img><figcaption>{self._prose(15)}</figcaption></figure>"),
-            (0.03, lambda: self._element("table", self._several(1, 4, lambda: f"<tr><td>{self._prose(4)}<td>{self._prose(9)}"))),
-            (0.1, lambda: self._pick(self._advert, self._advert, self._related, self._form, self._notice, self._sidebar)(True)),
-            (0.01, lambda: self._region("hidden", self._line(3, 30), marked=True)),
-        )
-        return lead_in + self._paragraph.format(self._prose())
+    def some(self, *parts: tuple[float, Callable[[], str]]) -> str:
+        """Each part with its chance, in any order."""
+        made = [part() for probability, part in parts if self.chance(probability)]
+        self.random.shuffle(made)
+        return "".join(made)
 
-    def _prose(self, longest: int = 0) -> str:
-        """A block of main text with inline markup."""
-        text = self._text(self._random.randint(1, longest or self._pick(4, 20, 60, 60, 120, 200)))
-        self.main_text.add(text)
-        words = html.escape(text).split(" ")
-        if len(words) > 5 and self._chance(0.3):
-            at = self._random.randrange(len(words))
-            end = at + self._random.randint(1, len(words) // 3)
-            words[at:end] = [self._element(self._pick("a", "a", "em", "code"), " ".join(words[at:end]))]
-        return " ".join(words)
+    def several(self, fewest: int, most: int, part: Callable[[], str]) -> str:
+        return "".join(part() for _ in range(self.random.randint(fewest, most)))
+
+    def text(self, shortest: int, longest: int) -> str:
+        length = self.random.randint(shortest, longest)
+        start = self.random.randrange(max(len(self.words) - length, 1))
+        return " ".join(self.words[start : start + length]) + ("." if self.chance(0.7 if length > 8 else 0.3) else "")
+
+    def line(self, shortest: int, longest: int, region: str = "") -> str:
+        """Escaped text, or at times a stock phrase of the region."""
+        if region and self.chance(0.25):
+            return self.pick(*_PHRASES[region])
+        return html.escape(self.text(shortest, longest))
+
+    def name(self, region: str) -> str:
+        return self.pick(*REGION_WORDS[region].split())
+
+    def element(self, tags: str, content: str, name: str = "") -> str:
+        """The content in one of the tags."""
+        tag = self.pick(*tags.split())
+        return f'<{tag} class="{name}">{content}</{tag}>' if name else f"<{tag}>{content}</{tag}>"
+
+    def unmarked(self, content: str) -> str:
+        return self.element("div", content, f"c{self.random.randrange(1000)}" if self.has_classes else "")
+
+    def region(self, region: str, content: str, marked: bool = False) -> str:
+        """A region in one of the page's markings. Within an article it must be ``marked`` to be told from it."""
+        marking = self.pick(*self.markings)
+        if marking == "tags" and region in _SEMANTIC_TAGS:
+            return self.element(self.pick(*_SEMANTIC_TAGS[region]), content, self.pick("", "", self.name(region)))
+        if marking == "none" and not marked:
+            return self.element("section", content) if self.chance(0.1) else self.unmarked(content)
+        suffix = f"-{self.name(self.pick('article', region))}" if self.chance(0.2) else ""
+        return self.element("div div div section", content, self.name(region) + suffix)
 
-    def _menu(self, marked: bool = False) -> str:
-        return self._region("menu", self._links("menu", 2), marked)
+    def wrapper(self, content: str) -> str:
+        marking = self.pick("none", *self.markings)
+        if marking == "tags":
+            return self.element("main section section", content)
+        return self.element("div", content, self.name("article")) if marking == "names" else self.unmarked(content)
 
-    def _header(self) -> str:
-        name = self._element(self._pick("div", "div", "p", "h1", "h2"), self._pick("{}", "<a>{}</a>").format(self._line(1, 3)))
-        return self._region("header", name + self._some((0.4, lambda: self._note(3, 14)), (0.5, self._menu), (0.2, self._form)))
 
-    def _footer(self, marked: bool = False) -> str:
-        legal = self._pick("{}", "<p>{}</p>").format(self._pick("&copy; ", "&copy; ", "") + self._line(2, 25, "footer"))
-        return self._region("footer", self._some((0.4, lambda: self._links("menu", 3)), (0.3, self._note)) + legal, marked)
+class _FurnitureWriter(_Writer):
+    """The regions of a page that are not its main text."""
 
-    def _sidebar(self, marked: bool = False) -> str:
+    def menu(self) -> str:
+        return self.region("menu", self._links("menu", 2))
+
+    def header(self) -> str:
+        site = self.element("div div p h1 h2", self.pick("{}", "<a>{}</a>").format(self.line(1, 3)))
+        rest = self.some((0.4, lambda: self._note(3, 14)), (0.5, self.menu), (0.2, self.form))
+        return self.region("header", site + rest)
+
+    def footer(self, marked: bool = False) -> str:
+        legal = self.pick("{}", "<p>{}</p>").format(self.pick("&copy; ", "") + self.line(2, 25, "footer"))
+        above = self.some((0.4, lambda: self._links("menu", 3)), (0.2, self._note))
+        return self.region("footer", above + legal, marked)
+
+    def sidebar(self, marked: bool = False) -> str:
         def widget() -> str:
-            content = self._pick(self._note, self._advert, self._form, lambda: self._links("related", 7))()
-            return self._pick("{}", "<div>{}</div>", "<section>{}</section>").format(self._label("related") + content)
+            content = self.pick(self._note, self.advert, self.form, lambda: self._links("related", 7))()
+            return self.pick("{}", "<div>{}</div>", "<section>{}</section>").format(self._label("related") + content)
 
-        return self._region("sidebar", self._several(1, 3, widget), marked)
+        return self.region("sidebar", self.several(1, 3, widget), marked)
 
-    def _related(self, marked: bool = False) -> str:
-        tag = self._pick("div", "li", "article")
-        teasers = self._several(2, 4, lambda: self._element(tag, f"<h3><a>{self._line(3, 9)}</a></h3>{self._note(6, 30)}"))
-        return self._region("related", self._label("related") + self._pick(teasers, self._links("related", 10)), marked)
+    def related(self, marked: bool = False) -> str:
+        tag = self.pick("div", "li", "article")
 
-    def _notice(self, marked: bool = False) -> str:
-        button = self._some((0.6, lambda: self._element(self._pick("a", "button"), self._line(1, 2, "notice"))))
-        return self._region("notice", self._pick("{} ", "<p>{}</p>").format(self._line(5, 45, "notice")) + button, marked)
+        def teaser() -> str:
+            return self.element(tag, f"<h3><a>{self.line(3, 9)}</a></h3>{self._note(6, 30)}")
 
-    def _advert(self, marked: bool = False) -> str:
-        pitch = self._pick("{}", "{}", "<p>{}</p>", "<a>{}</a>").format(self._line(1, self._pick(12, 35), "advert"))
-        return self._region("advert", self._some((0.3, lambda: self._label("advert"))) + pitch, marked and "<a>" not in pitch)
+        content = self.several(2, 4, teaser) if self.chance(0.4) else self._links("related", 10)
+        return self.region("related", self._label("related") + content, marked)
 
-    def _form(self, marked: bool = False) -> str:
-        fields = self._several(0, 2, lambda: f"<label>{self._line(1, 4, 'form')}</label><input>")
-        content = f"{self._label('form')}{self._some((0.4, self._note))}{fields}<button>{self._line(1, 2, 'form')}</button>"
-        return self._pick(f"<form>{content}</form>", self._region("form", content, marked))
+    def notice(self, marked: bool = False) -> str:
+        message = self.pick("{} ", "<p>{}</p>").format(self.line(5, 45, "notice"))
+        button = self.some((0.5, lambda: self.element("a button", self.line(1, 2, "notice"))))
+        return self.region("notice", message + button, marked)
 
-    def _sharing(self, marked: bool = False) -> str:
-        return self._region("sharing", self._links("sharing", 2), marked)
+    def advert(self, marked: bool = False) -> str:
+        shape = self.pick("{}", "{}", "<p>{}</p>", "<a>{}</a>", "{} <a>More</a>")
+        pitch = shape.format(self.line(1, self.pick(12, 12, 35), "advert"))
+        label = self.some((0.3, lambda: self._label("advert")))
+        return self.region("advert", label + pitch, marked and "<a>" not in pitch)
 
-    def _comments(self, marked: bool = False) -> str:
-        item = self._pick("div", "div", "li", "article" if "tags" in self._markings else "div")
-        name = ' class="comment"' if self._markings != ["none"] and self._chance(0.6) else ""
-        author = self._pick("<div>{}</div>", "<p><b>{}</b></p>", "<h4>{}</h4>", "<a>{}</a> ", "<span>{}</span> ", "")
-        remark, answer = self._pick("<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}"), self._pick("", "", " <a>Reply</a>")
+    def form(self, marked: bool = False) -> str:
+        fields = self.several(0, 2, lambda: f"<label>{self.line(1, 4, 'form')}</label><input>")
+        button = self.element("button", self.line(1, 2, "form"))
+        content = self._label("form") + self.some((0.4, self._note)) + fields + button
+        return self.element("form", content) if self.chance(0.5) else self.region("form", content, marked)
 
-        def comment() -> str:
-            said = remark.format(self._line(3, self._pick(20, 50, 110)))
-            return f"<{item}{name}>{author.format(self._line(1, 4, 'comments'))}{said}{answer}</{item}>"
+    def sharing(self, marked: bool = False) -> str:
+        return self.region("sharing", self._links("sharing", 2), marked)
 
-        if self._chance(0.15):
-            return self._region("comments", self._label("comments") + self._several(1, 6, self._note), marked)
-        return self._region("comments", self._label("comments") + self._several(1, 7, comment), marked)
+    def comments(self, marked: bool = False) -> str:
+        tag = self.pick("div", "div", "li", "article" if "tags" in self.markings else "div")
+        name = "comment" if "none" not in self.markings and self.chance(0.6) else ""
+        author, remark = self.pick(*_AUTHORS), self.pick("<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}")
+        answer = self.pick("", "", " <a>Reply</a>")
 
-    def _region(self, region: str, content: str, marked: bool = False) -> str:
-        """A region, marked in one of the page's ways. Within an article it must be ``marked`` to be told from it."""
-        marking = self._pick(*self._markings)
-        if marking == "tags" and region in _SEMANTIC_TAGS:
-            name = self._pick("", "", self._name(region))
-            return self._element(self._pick(*_SEMANTIC_TAGS[region]), content, name)
-        if marking == "none" and not marked:
-            return self._element("div", content)
-        name = self._name(region) + self._pick(*[""] * 5, "-" + self._name(self._pick("article", region)))
-        return self._element(self._pick("div", "div", "div", "section"), content, name)
+        def comment() -> str:
+            said = remark.format(self.line(3, self.pick(20, 50, 110)))
+            return self.element(tag, author.format(self.line(1, 4, "comments")) + said + answer, name)
 
-    def _wrap(self, content: str) -> str:
-        marking = self._pick("none", *self._markings)
-        tag = self._pick("main", "section") if marking == "tags" else "div"
-        return self._element(tag, content, self._name("article") if marking == "names" else "")
+        entry = comment if self.chance(0.75) else lambda: self.element("p", self.line(5, 70))
+        return self.region("comments", self._label("comments") + self.several(1, 7, entry), marked)
 
     def _links(self, region: str, longest: int) -> str:
-        item, frame = self._pick(*[("<li>{}</li>", "<ul>{}</ul>")] * 3, ("{} | ", "{}"), ("{} ", "<p>{}</p>"), ("<div>{}</div>", "{}"))
-        return frame.format(self._several(1, 7, lambda: item.format(f"<a>{self._line(1, longest, region)}</a>")))
+        item, frame = self.pick(*_LINK_LISTS)
+        return frame.format(self.several(1, 7, lambda: item.format(f"<a>{self.line(1, longest, region)}</a>")))
 
     def _label(self, region: str) -> str:
-        return self._some((0.6, lambda: self._element(self._pick("h2", "h3", "h4", "div"), self._line(1, 4, region))))
+        return self.some((0.55, lambda: self.element("h2 h3 h3 h4 div", self.line(1, 4, region))))
 
     def _note(self, shortest: int = 5, longest: int = 60) -> str:
-        return self._element(self._pick("p", "p", "div"), self._line(shortest, longest))
-
-    def _line(self, shortest: int, longest: int, region: str = "") -> str:
-        if region and self._chance(0.25):
-            return self._pick(*_PHRASES[region])
-        return html.escape(self._text(self._random.randint(shortest, longest)))
+        return self.element("p p div", self.line(shortest, longest))
 
-    def _text(self, length: int) -> str:
-        start = self._random.randrange(max(len(self._words) - length, 1))
-        return " ".join(self._words[start : start + length]) + ("." if self._chance(0.8 if length > 8 else 0.3) else "")
 
-    def _name(self, region: str) -> str:
-        return self._pick(*REGION_WORDS[region].split())
+class _PageComposer(_FurnitureWriter):
+    """An article within its furniture. ``main_text`` collects the article's blocks."""
 
-    def _some(self, *parts: tuple[float, Callable[[], str]]) -> str:
-        """Each part with its chance, in any order."""
-        made = [part() for chance, part in parts if self._chance(chance)]
-        self._random.shuffle(made)
-        return "".join(made)
-
-    def _several(self, fewest: int, most: int, part: Callable[[], str]) -> str:
-        return "".join(part() for _ in range(self._random.randint(fewest, most)))
+    def __init__(self, words: Sequence[str], seed: int):
+        super().__init__(words, seed)
+        self.main_text: set[str] = set()
+        self._paragraph = self.pick(*_PARAGRAPHS)
+        self._headline = self.text(1, 12) if self.chance(0.85) else ""
+
+    def page(self) -> str:
+        title = self.pick(self._headline, f"{self._headline} | {self.text(1, 2)}", self.text(2, 5), "")
+        body = self._body()
+        if self.chance(0.25):
+            body = self.wrapper(body)
+        elif self.chance(0.15):
+            # Wrappers of a whole page often bear a region's tag or name without being that region.
+            body = self.element("div div form", body, f"with-{self.name(self.pick(*REGION_WORDS))}")
+        return f"<html><head><title>{html.escape(title)}</title></head><body>{body}</body></html>"
+
+    def _body(self) -> str:
+        top = self.some((0.3, self.notice), (0.5, self.header), (0.8, self.menu), (0.35, self.advert))
+        bottom = self.some((0.15, self.form), (0.15, self.advert)) + self.some((0.9, self.footer), (0.15, self.notice))
+        article = "" if "none" not in self.markings and self.chance(0.08) else self._article()
+        after = self.some((0.2, self.sharing), (0.25, self.related), (0.15, self.advert), (0.5, self.comments))
+        if self.chance(0.3):
+            article, after = self.wrapper(self.some((0.2, self.menu), (0.15, self.advert)) + article + after), ""
+        columns = [self.some((0.25, self.sidebar)), article, self.some((0.35, self.sidebar))]
+        if self.chance(0.12):
+            rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [after], [bottom]))
+            return self.element("table", "".join(f"<tr>{row}</tr>" for row in rows))
+        middle = "".join(columns)
+        return top + (self.wrapper(middle) if self.chance(0.3) else middle) + after + bottom
+
+    def _article(self) -> str:
+        heading = self._heading()
+        passages = [self._passage() for _ in range(self.pick(1, 1, 2, 3, 4, 6, 9, 13, 25))]
+        if self._headline and self.chance(0.1):
+            passages[0] = self._paragraph.format(html.escape(self._headline))
+        if self.chance(0.15):
+            # Text that lies loose in its container, divided by line breaks only, is a single block.
+            passages = [self._prose(self.pick(60, 300, 900))]
+        elif self.chance(0.12):
+            passages = [self.element("section", "".join(passages[at : at + 3])) for at in range(0, len(passages), 3)]
+        elif self.has_classes and len(passages) > 2 and self.chance(0.3):
+            half, container = len(passages) // 2, self.region("article", "{}")
+            parts = heading + "".join(passages[:half]), "".join(passages[half:])
+            return self.advert().join(map(container.format, parts))
+        elif self._paragraph == "<p>{}</p>" and self.chance(0.1):
+            return heading + "".join(passages)
+
+        body = self.wrapper("".join(passages)) if self.chance(0.25) else "".join(passages)
+        for furniture in (self.sharing, self.related, self.comments, self.footer):
+            body += furniture(marked=True) if self.chance(0.07) else ""
+        return heading + self.region("article", body) if self.chance(0.05) else self.region("article", heading + body)
+
+    def _heading(self) -> str:
+        self.main_text.add(self._headline)
+        heading = self.pick(*_HEADLINES).format(html.escape(self._headline))
+        heading += self.some((0.15, lambda: self.region("byline", self.line(2, 6), marked=True)))
+        return self.element("header div", heading, self.pick("", "post-header")) if self.chance(0.12) else heading
 
-    def _pick(self, *options):
-        return self._random.choice(options)
+    def _passage(self) -> str:
+        """A paragraph, at times followed by another part of an article or by furniture that interrupts it."""
+        interruption = self.pick(*[self.advert] * 4, self.related, self.form, self.notice, self.sidebar)
+        return self._paragraph.format(self._prose()) + self.some(
+            (0.12, lambda: self.element("h2 h2 h3", self._prose(8)) + self._paragraph.format(self._prose())),
+            (0.07, lambda: self.element("ul ol", self.several(2, 6, lambda: f"<li>{self._prose(20)}</li>"))),
+            (0.04, lambda: self.element("blockquote", self.pick("{}", "<p>{}</p>").format(self._prose()))),
+            (0.02, lambda: self.element("pre", self._prose())),
+            (0.02, lambda: f"<figure><img><figcaption>{self._prose(15)}</figcaption></figure>"),
+            (0.02, lambda: self.element("table", self.several(1, 4, self._table_row))),
+            (0.12, lambda: interruption(marked=True)),
+            (0.01, lambda: self.region("hidden", self.line(3, 30), marked=True)),
+        )
 
-    def _chance(self, probability: float) -> bool:
-        return self._random.random() < probability
+    def _table_row(self) -> str:
+        return f"<tr><td>{self._prose(4)}<td>{self._prose(9)}"
 
-    @staticmethod
-    def _element(tag: str, content: str, name: str = "") -> str:
-        return f'<{tag} class="{name}">{content}</{tag}>' if name else f"<{tag}>{content}</{tag}>"
+    def _prose(self, longest: int = 0) -> str:
+        """A block of main text, at times with inline markup."""
+        text = self.text(1, longest or self.pick(4, 20, 60, 60, 120, 200))
+        self.main_text.add(text)
+        words = html.escape(text).split(" ")
+        if len(words) > 5 and self.chance(0.3):
+            start = self.random.randrange(len(words))
+            marked = slice(start, start + self.random.randint(1, len(words) // 3))
+            words[marked] = [self.element("a a em code", " ".join(words[marked]))]
+        return self.element("b", " ".join(words)) if self.chance(0.03) else " ".join(words)

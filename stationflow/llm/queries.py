@@ -11,16 +11,16 @@ from stationflow.llm.decontamination import find_overlap
 from stationflow.llm.jaccard import jaccard_join
 from stationflow.llm.language import identify_languages, learn_languages
 from stationflow.llm.line_runs import delete_repeated_runs
-from stationflow.llm.main_text import extract_main_text, train_labeller
+from stationflow.llm.main_text import extract_main_text, train_labellers
 from stationflow.llm.repeats import remove_repeats
 from stationflow.llm.spot_signatures import match_signatures
 from stationflow.llm.tables import read_table, text_of
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page and its length, by a labeller trained for this crawl."""
+    """The main text of every page and its length, by labellers trained for this crawl."""
     pages = read_table(spark, data_dir, "pages")
-    extracted = extract_main_text(pages, train_labeller(pages))
+    extracted = extract_main_text(pages, train_labellers(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -57,7 +57,8 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its secrets as ``kind:start:end``. A source is an owner, and each document one of its repositories.
 
     The matches of the three base patterns are counted and digested, whoever holds them. ``spans`` lists
-    these and, under its verdict, the value of every candidate that is ``live`` or ``shared``.
+    these and, under its verdict, the value of every candidate that is ``live`` or ``shared``. An assignment
+    spans its name and its value; ``base_values_sha256`` digests the same matches by their values alone.
     """
 
     def having(field: str, *values: str) -> Column:
@@ -72,6 +73,7 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     kinds = [detector.kind for detector in BASE_DETECTORS]
     base = spans(having("kind", *kinds), "kind", "start", "end", 0)
+    base_values = F.sort_array(spans(having("kind", *kinds), "kind", "value_start", "value_end", 0))
     added = spans(having("verdict", "live", "shared"), "verdict", "value_start", "value_end", 1)
     return scan_credentials(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -79,6 +81,7 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(base["label"], ","), 256).alias("base_sha256"),
         F.array_join(F.array_distinct(F.sort_array(F.concat(base, added))["label"]), ",").alias("spans"),
         *(_count(having("verdict", verdict)).alias(f"n_{verdict}") for verdict in ("live", "shared", "example")),
+        F.sha2(F.array_join(base_values["label"], ","), 256).alias("base_values_sha256"),
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from stationflow.llm.html_blocks import Page
 from stationflow.llm.lstm import SequenceLabeller
-from stationflow.llm.main_text import extract_main_text, train_labeller
+from stationflow.llm.main_text import extract_main_text, train_labellers
 from stationflow.llm.tables import read_table
 from tests.comparing import rows_of
 from tests.llm.corpora import assert_bystanders_kept, documents, prose
@@ -22,7 +22,8 @@ LIST = '<ul><li><a href="/1">{teaser}</a></li><li><a href="/2">{teaser}</a></li>
 LAYOUTS = {
     "semantic": f"<header><p>{{teaser}}</p><nav>{LINKS}</nav></header><main><article><h1>{{title}}</h1><p>{{first}}</p>"
     "<aside>{advert}</aside><h2>{subtitle}</h2><p>{second}</p></article><section id='comments'><h3>2 replies</h3>"
-    "<article><p>{remark}</p></article><article><p>{other_remark}</p></article></section></main><footer>{advert}</footer>",
+    "<article><p>{remark}</p></article><article><p>{other_remark}</p></article></section></main>"
+    "<footer>{advert}</footer>",
     "class names": f"<div class='cookie-bar'>{{advert}}</div><div id='topNav'>{LINKS}</div><div class='wrap'>"
     "<div class='entry-content'><h1>{title}</h1><p>{first}</p><div class='ad-slot'>{advert}</div><h3>{subtitle}</h3>"
     f"<p>{{second}}</p></div><div class='sidebar'><p>{{remark}}</p>{LIST}</div></div><div class='comment-list'>"
@@ -35,6 +36,8 @@ LAYOUTS = {
     "<b>{subtitle}</b><br>{second}</td></tr><tr><td colspan=2>&copy; {teaser}</td></tr></table>",
     "only divs": f"<div><div>{LINKS}</div><div><div>{{title}}</div><div>{{first}}</div><div>{{subtitle}}</div>"
     f"<div>{{second}}</div></div><div>{LIST}</div><div>&copy; {{teaser}}</div></div>",
+    "split article": f"<div class='c1'>{LINKS}</div><div class='c2'><h1>{{title}}</h1><p>{{first}}</p></div>"
+    "<div class='c3'>{advert}</div><div class='c2'><h2>{subtitle}</h2><p>{second}</p></div><div>&copy; {teaser}</div>",
     "bare body": f"<div class='menu'>{LINKS}</div><H1>{{title}}</H1><P>{{first}}<H2>{{subtitle}}</H2><P>{{second}}"
     "<div class='newsletter'><p>{advert}</div><div id=footer>{teaser}</div>",
 }
@@ -46,8 +49,8 @@ def sample(spark, data_root):
 
 
 @pytest.fixture(scope="module")
-def labeller(sample):
-    return train_labeller(sample.where("page_id % 2 = 0"))
+def labellers(sample):
+    return train_labellers(sample.where("page_id % 2 = 0"))
 
 
 @pytest.mark.parametrize(
@@ -69,7 +72,7 @@ def test_pages_split_into_decoded_blocks(source, blocks):
 def test_gradients_agree_with_finite_differences():
     rng, lengths = np.random.default_rng(0), np.array([3, 0, 5, 1])
     features, labels = rng.normal(size=(9, 4)), rng.integers(2, size=9)
-    model = SequenceLabeller(4, width=5, state=3)
+    model = SequenceLabeller.untrained(4, width=5, state=3)
     model.weights = {name: values.astype(float) for name, values in model.weights.items()}
 
     def loss(name: str, step: np.ndarray) -> float:
@@ -86,40 +89,41 @@ def test_gradients_agree_with_finite_differences():
 def test_a_label_can_depend_on_items_far_before_and_after():
     rng = np.random.default_rng(0)
     sequences = [(rng.random((rng.integers(4, 12), 1)) < 0.1).astype(np.float32) for _ in range(900)]
-    model = SequenceLabeller(1)
+    model = SequenceLabeller.untrained(1)
     model.fit([(items, np.full(len(items), items.max())) for items in sequences])
     marked = np.eye(9, dtype=np.float32)[:, [4]]
     found = model.probabilities(np.concatenate([marked, 0 * marked]), np.array([9, 9]))
     assert (found > 0.5).tolist() == [True] * 9 + [False] * 9
 
 
-def test_held_out_pages_give_exactly_their_articles(sample, labeller):
-    for source, text in rows_of(extract_main_text(sample.where("page_id % 2 = 1"), labeller), "html", "text"):
+def test_held_out_pages_give_exactly_their_articles(sample, labellers):
+    for source, text in rows_of(extract_main_text(sample.where("page_id % 2 = 1"), labellers), "html", "text"):
         article = re.sub("<[^>]*>", " ", re.search("<article>(.*)</article>", source, re.DOTALL)[1])
         assert text == " ".join(html.unescape(article).split())
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_unseen_layouts_give_their_articles(spark, labeller, layout):
-    lengths = {"title": 6, "first": 70, "subtitle": 3, "second": 50, "teaser": 5, "advert": 14, "remark": 45, "other_remark": 20}
+def test_unseen_layouts_give_their_articles(spark, labellers, layout):
+    lengths = dict(title=6, first=70, subtitle=3, second=50, teaser=5, advert=14, remark=45, other_remark=20)
     pages, expected = [], []
     for page in range(20):
         parts = {name: prose(100 * page + size, size, size) + "." * (size > 9) for name, size in lengths.items()}
-        pages.append((page, f"<html><head><title>{parts['title']}</title></head><body>{LAYOUTS[layout].format(**parts)}"))
+        head = f"<head><title>{parts['title']}</title></head>"
+        pages.append((page, f"<html>{head}<body>{LAYOUTS[layout].format(**parts)}"))
         expected.append((page, "{title} {first} {subtitle} {second}".format(**parts)))
-    found = rows_of(extract_main_text(documents(spark, pages, PAGES), labeller), "page_id", "text")
+    found = rows_of(extract_main_text(documents(spark, pages, PAGES), labellers), "page_id", "text")
     assert len({*found} & {*expected}) >= 19
 
 
-def test_odd_pages_have_defined_texts(spark, labeller):
+def test_odd_pages_have_defined_texts(spark, labellers):
     paragraphs = prose(0, 90_000, 30).splitlines()
     long_page = f"<nav>{LINKS}</nav><article><p>{'<p>'.join(paragraphs)}</article>"
     rows = [(None, None), (1, ""), (2, "<html><body> </body>"), (3, long_page), (3, long_page)]
-    extracted = extract_main_text(documents(spark, rows, PAGES), labeller)
+    extracted = extract_main_text(documents(spark, rows, PAGES), labellers)
     assert rows_of(extracted, "page_id", "text") == [(None, ""), (1, ""), (2, ""), *[(3, " ".join(paragraphs))] * 2]
     assert_bystanders_kept(extracted)
 
 
-def test_an_empty_crawl_still_trains_a_labeller(spark):
+def test_an_empty_crawl_still_trains_labellers(spark):
     nothing = documents(spark, [], PAGES)
-    assert rows_of(extract_main_text(nothing, train_labeller(nothing, composed_pages=20))) == []
+    assert rows_of(extract_main_text(nothing, train_labellers(nothing, composed_pages=20))) == []
