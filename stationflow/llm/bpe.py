@@ -46,14 +46,15 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def encode_verified(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add ``token_ids`` as ``encode`` does, ``n_tokens``, and ``round_trips``: whether they decode to the text again."""
+    """Add ``token_ids`` as ``encode`` does, ``n_tokens``, and ``round_trips``: whether they decode to the text."""
 
     def verified(texts: pa.Array) -> pa.Array:
         ids = tokenizer.encode(texts)
         same = pc.equal(tokenizer.decode(ids), texts)
         return struct_array(token_ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()), round_trips=same)
 
-    return with_fields(documents, map_slices(text_of(), verified, "token_ids array<int>, n_tokens long, round_trips boolean"))
+    fields = "token_ids array<int>, n_tokens long, round_trips boolean"
+    return with_fields(documents, map_slices(text_of(), verified, fields))
 
 
 def audit_round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -72,7 +73,8 @@ def audit_round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             decoded_sha256=pa.array(hashlib.sha256(each).hexdigest() for each in decoded),
         )
 
-    return with_fields(documents, map_slices(text_of(), digests, "n_tokens long, ids_sha256 string, decoded_sha256 string"))
+    fields = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return with_fields(documents, map_slices(text_of(), digests, fields))
 
 
 class Tokenizer:
@@ -93,7 +95,9 @@ class Tokenizer:
 
         added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         spellings |= {token: content.encode() for content, token in added.items()}
-        self._spellings = pa.array([spellings.get(token, b"") for token in range(max(spellings) + 2)], pa.large_binary())
+        # One more, empty spelling stands for every unknown id.
+        by_id = [spellings.get(token, b"") for token in range(max(spellings) + 2)]
+        self._spellings = pa.array(by_id, pa.large_binary())
         self._added = {content: np.int32(token).tobytes() for content, token in added.items() if match_added}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._at_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")

@@ -27,7 +27,8 @@ def pack(buckets: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
     """One row per ``bucket`` that has records, with a binary column for each field."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts, counts = equal_runs(buckets[order])
-    packed = {name: binary_array(values[order], offsets_of(counts) * values.itemsize) for name, values in fields.items()}
+    offsets = offsets_of(counts)
+    packed = {name: binary_array(values[order], offsets * values.itemsize) for name, values in fields.items()}
     return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **packed})
 
 

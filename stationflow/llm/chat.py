@@ -48,7 +48,10 @@ class ChatTemplate:
 
 
 def expand_replies(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), reply_role: str = "assistant", keep_unanswered: bool = False
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    reply_role: str = "assistant",
+    keep_unanswered: bool = False,
 ) -> DataFrame:
     """One example for every reply among ``turns``, which have ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -85,7 +88,8 @@ def expand_replies(
         F.collect_list(F.struct("n_turns", "is_reply", "end", trainable.alias("trainable"))).alias("cuts"),
         F.count("*").alias("all_turns"),
     )
-    cuts = F.filter("cuts", lambda cut: cut["is_reply"] | (cut["n_turns"] == F.col("all_turns")) & F.lit(keep_unanswered))
+    extra_end = F.col("all_turns") if keep_unanswered else F.lit(0)
+    cuts = F.filter("cuts", lambda cut: cut["is_reply"] | (cut["n_turns"] == extra_end))
     loss_end = F.col("end") - len(template.closing)
     return conversations.select("conv_id", "whole", F.inline(cuts)).select(
         "conv_id",

@@ -68,4 +68,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     roles = edges.selectExpr("node", "1 AS points", "0 AS is_root").union(edges.selectExpr("root", "0", "1"))
-    return roles.groupBy("node").agg((F.sum("points") + F.max("is_root")).alias("roles")).where("roles > 1").count() == 0
+    per_node = roles.groupBy("node").agg((F.sum("points") + F.max("is_root")).alias("roles"))
+    return per_node.where("roles > 1").count() == 0

@@ -49,7 +49,7 @@ DETECTORS = (
     Detector("bearer", r"\bBearer +([\w.~+/-]{20,}=*)"),
     Detector("web_token", r"\b(eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})"),
     Detector("url", r"://[^\s:/@]+:([^\s:/@]{6,})@"),
-    Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]{40,})-----END [A-Z ]*PRIVATE KEY-----"),
+    Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]{40,})-----END"),
 )
 
 _PLACEHOLDER = re.compile(r"example|sample|dummy|placeholder|change_?me|redacted|your[_-]|passw|x{5}", re.IGNORECASE)
@@ -101,8 +101,9 @@ def scan_credentials(
     )
     candidates = settle(scanned.select("key", "owner", "repository", F.inline("found")), "credential-candidates")
 
-    holdings = candidates.select("value_sha256", "owner", "repository").distinct().groupBy("value_sha256", "owner").count()
-    spread = holdings.groupBy("value_sha256").agg(F.count("*").alias("n_owners"), F.sum("count").alias("n_repositories"))
+    holdings = candidates.select("value_sha256", "owner", "repository").distinct()
+    owners = holdings.groupBy("value_sha256", "owner").count().groupBy("value_sha256")
+    spread = owners.agg(F.count("*").alias("n_owners"), F.sum("count").alias("n_repositories"))
     verdict = (
         F.when((F.col("n_owners") >= example_owners) & (F.col("n_repositories") >= example_repositories), "example")
         .when(~F.col("looks_live"), "placeholder")
@@ -125,7 +126,8 @@ def _candidates(detectors: Sequence[Detector], texts: pa.Array) -> pa.Array:
             for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
                 if len(match[1]) >= min_length:
                     digest = hashlib.sha256(match[1].encode()).hexdigest()
-                    found[row].append((match.start(), number, match.end(), kind, *match.span(1), digest, _looks_live(match[1])))
+                    value = (*match.span(1), digest, _looks_live(match[1]))
+                    found[row].append((match.start(), number, match.end(), kind, *value))
     return pa.array(found, _CANDIDATES)
 
 

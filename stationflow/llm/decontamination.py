@@ -35,7 +35,8 @@ def benchmark_windows(benchmark: DataFrame, fields: Sequence[str] = ("text",), w
     Each of ``fields``, such as a question and an answer, is taken on its own. One with fewer words is
     a single window, and one without words has none. Ids become text; a null id is the empty text.
     """
-    texts = benchmark.select(text_of("item_id").alias("item_id"), F.explode(F.array(*map(text_of, fields))).alias("text"))
+    each_field = F.explode(F.array(*map(text_of, fields)))
+    texts = benchmark.select(text_of("item_id").alias("item_id"), each_field.alias("text"))
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     items = texts.select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))

@@ -31,7 +31,7 @@ _CODE = np.dtype([("low", "<u4"), ("high", "u1")])
 
 
 def profile_documents(documents: DataFrame, words: int) -> DataFrame:
-    """Per row: its ``key``; ``node``, the hash of its shingle set; the set's ``size``; and hints at ``hot`` shingles."""
+    """Per row: ``key``; ``node``, the hash of its shingle set; that set's ``size``; and hints at ``hot`` shingles."""
     result = "node long, size long, hot array<struct<shingle: long, holders: long>>"
     profile = map_slices(text_of(), partial(_profile, words), result, _SLICE_BYTES)
     return documents.select(document_key().alias("key"), profile.alias("profile")).select("key", "profile.*")
@@ -44,9 +44,9 @@ def shared_rows(documents: DataFrame, profiles: DataFrame, words: int) -> DataFr
     the smallest nodes in it, and its ``weight`` in shingles.
     """
     hints = profiles.select("node", F.inline("hot")).groupBy("shingle")
-    hottest = hints.agg(F.sum("holders").alias("holders"), F.min("node").alias("lead")).orderBy(F.desc("holders"), "shingle")
-    hot = hottest.limit(_MAX_HOT).toArrow().sort_by("shingle")
-    hot = _Hot(*(hot[field].to_numpy() for field in _Hot._fields))
+    rated = hints.agg(F.sum("holders").alias("holders"), F.min("node").alias("lead"))
+    hottest = rated.orderBy(F.desc("holders"), "shingle").limit(_MAX_HOT).toArrow().sort_by("shingle")
+    hot = _Hot(*(hottest[field].to_numpy() for field in _Hot._fields))
     buckets = bucket_count(profiles.agg(F.sum("size")).first()[0], _ENTRIES_PER_BUCKET)
 
     texts = documents.select(text_of().alias("text"))
@@ -125,7 +125,8 @@ def _post(words: int, hot: _Hot, buckets: int, batches: Iterator[pa.RecordBatch]
         wide = np.where(number >= 0, number, shingles >> 25 & _FIRST_PLAIN_CODE - 1 | _FIRST_PLAIN_CODE)
         codes = np.empty(len(wide), _CODE)
         codes["low"], codes["high"] = wide & 0xFFFFFFFF, wide >> 32
-        yield pack(np.where(number >= 0, nodes, shingles) % buckets, codes=codes.view(f"V{_CODE.itemsize}"), nodes=nodes)
+        bucket = np.where(number >= 0, nodes, shingles) % buckets
+        yield pack(bucket, codes=codes.view(f"V{_CODE.itemsize}"), nodes=nodes)
 
 
 def _shared_entries(bucket: pa.Table, hot: _Hot) -> pa.Table:

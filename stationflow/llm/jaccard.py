@@ -59,7 +59,9 @@ def jaccard_join(documents: DataFrame, threshold: float = 0.75, words: int = 5,
         return settle(joined, "jaccard-join")
 
 
-def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, words: int = 5, block_rows: int = 1500) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, threshold: float = 0.75, words: int = 5, block_rows: int = 1500
+) -> DataFrame:
     """Keep, unchanged, the row with the smallest id of each component that ``jaccard_join`` describes.
 
     Of rows that agree in id and text, one stays. Texts without words are in no group and stay.
@@ -68,7 +70,8 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, words: i
         matrix = _Matrix(documents, threshold, words, block_rows, folder)
         stars = components_by_pivots(matrix.prefixes, lambda flagged: matrix.multiply(flagged).drop("links"), folder)
         firsts = first_of_component(matrix.sets, stars, folder).join(stars, "node", "left_anti").select("first")
-        kept = settle(firsts.union(matrix.profiles.where(F.col("size") == 0).select("key").distinct()), "kept-documents")
+        wordless = matrix.profiles.where(F.col("size") == 0).select("key").distinct()
+        kept = settle(firsts.union(wordless), "kept-documents")
 
     key, place = spare_name(documents, "key"), spare_name(documents, "place")
     keyed = documents.withColumn(key, document_key())
@@ -92,7 +95,8 @@ class _Matrix:
         rows = rows.where(self._reaches(F.col("shared"), F.col("size"))).withColumn("prefix", self._prefix_length())
         # Near copies mostly agree in the lead of their prefix's most frequent column.
         home = F.element_at("entries", F.col("prefix"))["lead"].alias("home")
-        rows = settle(rows.select("node", "size", "copies", "prefix", home, "entries.column", "entries.weight"), "rows", folder)
+        rows = rows.select("node", "size", "copies", "prefix", home, "entries.column", "entries.weight")
+        rows = settle(rows, "rows", folder)
 
         load = F.sum(F.size("column") + _ROW_LOAD) / (block_rows * _ROW_LOAD)
         parts = settle(rows.groupBy("home").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1), "parts", folder)
@@ -118,7 +122,8 @@ class _Matrix:
             return self._reaches(block["largest"], F.col("size")) & self._reaches(F.col("size"), block["smallest"])
 
         visits = prefixes.join(settle(open_to, "blocks", self._folder), ["column", "pivot"]).groupBy("node")
-        visits = visits.agg(F.array_distinct(F.flatten(F.collect_set(F.filter("blocks", fits)["block"]))).alias("others"))
+        fitting = F.filter("blocks", fits)["block"]
+        visits = visits.agg(F.array_distinct(F.flatten(F.collect_set(fitting))).alias("others"))
         sent = self._rows.join(visits, "node").withColumn("other", F.explode("others"))
         tiles = sent.select(
             F.least("block", "other").alias("left"),
@@ -138,7 +143,8 @@ class _Matrix:
             length = state["length"] + self._reaches(state["left"], F.col("size")).cast("int")
             return F.struct((state["left"] - weight).alias("left"), length.alias("length"))
 
-        return F.aggregate("entries.weight", F.struct(F.col("shared").alias("left"), F.lit(0).alias("length")), step)["length"]
+        start = F.struct(F.col("shared").alias("left"), F.lit(0).alias("length"))
+        return F.aggregate("entries.weight", start, step)["length"]
 
 
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -153,14 +159,20 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
     links = np.zeros(len(node), np.int64)
     links[left], links[right] = linked @ copies[right], copies[left] @ linked
-    root, previous = np.arange(len(node), dtype=np.int32), None
+    roots = node[_local_roots(linked, left, right, len(node))]
+    return pa.table({"node": node, "root": roots, "links": links}).filter(links > 0)
+
+
+def _local_roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """The first row of each row's component in a tile. Roots hook onto their smallest neighbour until none moves."""
+    root, previous = np.arange(count, dtype=np.int32), None
     while not np.array_equal(root, previous):
         previous = root.copy()
-        np.minimum.at(root, previous[left], np.where(linked, previous[right], len(node)).min(axis=1, initial=len(node)))
-        np.minimum.at(root, previous[right], np.where(linked.T, previous[left], len(node)).min(axis=1, initial=len(node)))
+        for ours, theirs, matrix in ((left, right, linked), (right, left, linked.T)):
+            np.minimum.at(root, previous[ours], np.where(matrix, previous[theirs], count).min(axis=1, initial=count))
         while not np.array_equal(root, root[root]):
             root = root[root]
-    return pa.table({"node": node, "root": node[root], "links": links}).filter(links > 0)
+    return root
 
 
 def _overlaps(columns: pa.ListArray, weights: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -61,7 +61,7 @@ class LanguageFilters:
 def learn_languages(
     labelled: DataFrame, texts_per_language: int = 2000, slots: int = 1 << 21, min_relative_frequency: float = 0.25
 ) -> LanguageFilters:
-    """Build the filters from the columns ``text`` and ``lang``. Rows in which either is null or the text empty are ignored.
+    """Build the filters from the columns ``text`` and ``lang``, ignoring rows without a text or a label.
 
     At most ``texts_per_language`` distinct whole texts of each language are used, chosen by their
     hashes. An n-gram enters a language's filter if it is at least ``min_relative_frequency`` times as

@@ -78,7 +78,8 @@ def _fingerprints(documents: DataFrame, min_lines: int, gram_lines: int) -> Data
         grams = F.transform(F.sequence(F.lit(0), F.size(lines) - gram_lines), gram)
         return F.when(F.size(lines) >= min_lines, bind(grams, minima))
 
-    filled = F.filter(F.transform(F.split(text_of(), "\n"), numbered), lambda line: line["hash"] != F.xxhash64(F.lit("")))
+    hashed, blank = F.transform(F.split(text_of(), "\n"), numbered), F.xxhash64(F.lit(""))
+    filled = F.filter(hashed, lambda line: line["hash"] != blank)
     keyed = documents.select(document_key().alias("key"), "text")
     return keyed.select("key", F.inline(bind(filled, select)))
 

@@ -5,7 +5,7 @@ No task could hold a suffix array of the corpus, so it is split by content. Ever
 Consecutive windows with the same one form a segment. Equal windows have equal minimizers, so they
 meet in one suffix array, and segments whose minimizer occurs only once need not be indexed at all.
 
-1. Shuffle the minimizers alone, and note which recur.
+1. Set copies of whole texts aside, shuffle the minimizers alone, and note which recur.
 2. Cut out their segments, and collapse equal ones.
 3. Per bucket of minimizers, sort the suffixes and scan the common-prefix intervals for maximal repeats.
 4. Join the repeats back to all places of their segments.
@@ -51,7 +51,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, segments_per_array
         # Of equal texts only the first is indexed. It has all their strings, and the others go whole.
         texts, listed = _with_originals(documents, text_of(), folder)
         places, index = _build_index(texts, listed, min_bytes, segments_per_array, folder)
-        copies = listed.where((F.col("doc") > F.col("original")) & (F.col("size") >= min_bytes)).select("key", F.lit(0), "size")
+        is_copy = (F.col("doc") > F.col("original")) & (F.col("size") >= min_bytes)
+        copies = listed.where(is_copy).select("key", F.lit(0).alias("start"), F.col("size").alias("end"))
         # All repeats in a segment contain its minimizer, so together they cover one range.
         earlier = F.filter("repeats", lambda repeat: repeat["first_doc"] < F.col("first_doc"))
         covered = index.select(
@@ -104,7 +105,8 @@ def repeat_groups(documents: DataFrame, min_bytes: int = 50, segments_per_array:
             F.col("n").alias("n_occurrences"),
         )
         occurrences = found.drop("length").join(settle(groups, "groups", folder), piece)
-        return settle(occurrences.select("repeat_id", "length", "n_occurrences", "key.doc_id", "start"), "repeat-groups")
+        occurrences = occurrences.select("repeat_id", "length", "n_occurrences", "key.doc_id", "start")
+        return settle(occurrences, "repeat-groups")
 
 
 def _with_originals(documents: DataFrame, identity: Column, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -121,16 +123,20 @@ def _with_originals(documents: DataFrame, identity: Column, folder: str) -> tupl
     )
     listed = settle(texts.withColumn("size", F.octet_length("text")).drop("text").distinct(), "documents", folder)
     same = ["unit", "check", "size"]
-    return texts, listed.join(settle(listed.groupBy(same).agg(F.min("doc").alias("original")), "originals", folder), same)
+    originals = settle(listed.groupBy(same).agg(F.min("doc").alias("original")), "originals", folder)
+    return texts, listed.join(originals, same)
 
 
-def _build_index(texts: DataFrame, listed: DataFrame, min_bytes: int, limit: int, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The places, in the originals, of all segments that may hold a repeat, and the repeats in each distinct segment."""
+def _build_index(
+    texts: DataFrame, listed: DataFrame, min_bytes: int, limit: int, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The places of the originals' segments that may hold a repeat, and the repeats in each distinct segment."""
     buckets = bucket_count(listed.agg(F.sum("size")).first()[0], _TEXT_BYTES_PER_BUCKET)
     marks = listed.where(F.col("doc") == F.col("original")).join(_recurring_segments(texts, min_bytes, buckets), "unit")
     marks = settle(marks.select("key", "starts"), "recurring", folder)
     marked = texts.select("key", "doc", "text").join(marks.hint("merge"), "key")
-    cut = marked.mapInArrow(partial(_cut, min_bytes), f"key {KEY_TYPE}, doc long, start long, minimizer long, data binary")
+    columns = f"key {KEY_TYPE}, doc long, start long, minimizer long, data binary"
+    cut = marked.mapInArrow(partial(_cut, min_bytes), columns)
     places = settle(cut, "places", folder)
     segments = places.groupBy("minimizer", "data").agg(F.min("doc").alias("first_doc"), F.count("*").alias("copies"))
     segments = settle(segments, "segments", folder).withColumn("segment", F.xxhash64("data"))
@@ -140,7 +146,7 @@ def _build_index(texts: DataFrame, listed: DataFrame, min_bytes: int, limit: int
     arrays = segments.join(crowded, "minimizer", "left_anti").withColumn("bucket", bucket).groupBy("bucket")
     index = arrays.applyInArrow(lambda rows: _scan(rows, min_bytes), _INDEX)
     index = index.union(_split_by_window(segments.join(crowded, "minimizer", "left_semi"), min_bytes, folder))
-    places = places.select("key", "start", "minimizer", F.xxhash64("data").alias("segment"), F.length("data").alias("size"))
+    places = places.withColumns({"segment": F.xxhash64("data"), "size": F.length("data")}).drop("doc", "data")
     return places, settle(index, "index", folder)
 
 
@@ -176,7 +182,7 @@ def _segments_of(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> _Segm
 
 
 def _recurring_segments(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
-    """Per ``unit``, the ``starts`` of all segments whose minimizer has a second place, and by chance of a few others."""
+    """Per ``unit``, the ``starts`` of all segments whose minimizer has a second place, and by chance a few more."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
@@ -193,7 +199,8 @@ def _recurring_segments(texts: DataFrame, min_bytes: int, buckets: int) -> DataF
         units, starts = unpack(bucket, "units", np.int64)[order], unpack(bucket, "starts", np.int32)[order]
         firsts, counts = equal_runs(tags[order])
         elsewhere = (units != units[firsts].repeat(counts)) | (starts != starts[firsts].repeat(counts))
-        return pa.table({"unit": units, "start": starts}).filter(np.logical_or.reduceat(elsewhere, firsts).repeat(counts))
+        recurs = np.logical_or.reduceat(elsewhere, firsts).repeat(counts)
+        return pa.table({"unit": units[recurs], "start": starts[recurs]})
 
     # Salts depend on the slices, so a task that is run again must see its rows in the same order.
     ordered = texts.select("unit", "check", "text").sortWithinPartitions("unit", "check")
@@ -278,7 +285,8 @@ def _split_by_window(segments: DataFrame, min_bytes: int, folder: str) -> DataFr
     Their suffixes are spread by their first ``min_bytes``, which gives exactly the intervals of that depth.
     """
     offsets = F.explode(F.sequence(F.lit(0).cast("long"), F.length("data") - min_bytes))
-    suffixes = segments.withColumn("offset", offsets).withColumn("data", F.substr("data", F.col("offset") + 1, F.lit(min_bytes)))
+    window = F.substr("data", F.col("offset") + 1, F.lit(min_bytes))
+    suffixes = segments.withColumn("offset", offsets).withColumn("data", window)
     intervals = suffixes.groupBy("data").agg(F.min("first_doc").alias("earliest"), F.sum("copies").alias("n"))
     members = suffixes.join(settle(intervals.where(F.col("n") > 1), "intervals", folder), "data")
     repeat = F.struct(

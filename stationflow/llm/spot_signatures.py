@@ -47,12 +47,15 @@ class Spotter:
     max_gap: int = 12
 
     def signatures(self, text: Column) -> Column:
-        """The sorted distinct 64-bit signatures of a whole text. A text without words has its own hash as the only one."""
+        """The sorted distinct 64-bit signatures of a whole text. That of a text without words is its hash."""
+
+        def with_spots(words: Column, spots: Column, content: Column) -> Column:
+            return bind(content, lambda content: self._chains(words, spots, content))
 
         def of_words(words: Column) -> Column:
             positions = F.sequence(F.lit(0), F.size(words) - 1)
             spots = F.filter(positions, lambda at: words[at].isin(*self.anchors))
-            found = bind(spots, lambda spots: bind(F.array_except(positions, spots), lambda content: self._chains(words, spots, content)))
+            found = bind(spots, lambda spots: with_spots(words, spots, F.array_except(positions, spots)))
             return F.when(F.size(words) > 0, F.sort_array(F.array_distinct(found))).otherwise(F.array(F.xxhash64(text)))
 
         return bind(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), of_words)
@@ -78,7 +81,7 @@ def length_partition(length: Column, threshold: float) -> Column:
 
 
 def pruned_jaccard(one: Column, other: Column, threshold: float) -> Column:
-    """The Jaccard similarity of two signature sets; 0, without a comparison, if their lengths rule out ``threshold``."""
+    """The Jaccard similarity of two signature sets; 0, uncompared, if their lengths rule out ``threshold``."""
     shorter, longer = F.least(F.size(one), F.size(other)), F.greatest(F.size(one), F.size(other))
     adjacent = length_partition(longer, threshold) - length_partition(shorter, threshold) <= 1
     similarity = bind(F.size(F.array_intersect(one, other)), lambda shared: shared / (shorter + longer - shared))
@@ -96,7 +99,7 @@ def fingerprint_texts(
     """
     sets = {name: spare_name(rows, f"signatures_{number}") for number, name in enumerate([text, *others])}
     signed = rows.withColumns({column: spotter.signatures(text_of(name)) for name, column in sets.items()})
-    fingerprints = {f"{name}_fingerprint": F.array_join(F.transform(column, F.hex), " ") for name, column in sets.items()}
+    fingerprints = {f"{name}_fingerprint": F.array_join(F.transform(sets[name], F.hex), " ") for name in sets}
     likenesses = {f"{name}_likeness": pruned_jaccard(F.col(sets[text]), F.col(sets[name]), floor) for name in others}
     return signed.withColumns(fingerprints | likenesses).drop(*sets.values())
 
@@ -122,7 +125,8 @@ def match_signatures(documents: DataFrame, threshold: float = 0.75, spotter: Spo
             alike = pruned_jaccard(F.col("signatures"), F.col("theirs"), threshold) >= threshold
             return pairs.where(alike).select("node", "other")
 
-        stars = components_by_pivots(settle(_inverted_index(sets, threshold, folder), "index", folder), find_links, folder)
+        index = settle(_inverted_index(sets, threshold, folder), "index", folder)
+        stars = components_by_pivots(index, find_links, folder)
         groups = settle(first_of_component(sets.select("node", "first"), stars, folder), "groups", folder)
         matched = signed.join(groups, "node").select("doc_id", F.col("length").cast("long"), "first")
         return settle(matched.toDF("doc_id", "n_signatures", "group_id"), "signature-groups")
@@ -134,7 +138,8 @@ def _inverted_index(sets: DataFrame, threshold: float, folder: str) -> DataFrame
     shared = settle(postings.groupBy("signature").count().where(F.col("count") > 1), "shared", folder)
     # If a signature is the rarest that two sets share, they share at most it and the more frequent ones.
     reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "signature"))
-    rare = postings.join(shared, "signature").withColumn("reach", reach).where(F.col("reach") / F.col("length") >= threshold)
+    ranked = postings.join(shared, "signature").withColumn("reach", reach)
+    rare = ranked.where(F.col("reach") / F.col("length") >= threshold)
     partition = length_partition(F.col("length"), threshold)
     columns = F.array(F.xxhash64("signature", partition), F.xxhash64("signature", partition + 1))
     return rare.select("node", F.explode(columns).alias("column"))

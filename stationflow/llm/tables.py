@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.session import setting
 from stationflow.storage import materialize
 
 KEY_TYPE = "struct<unnamed: boolean, doc_id: long, digest: long>"
@@ -71,10 +72,5 @@ def settle(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFram
     Spark would keep those until they happen to be garbage-collected, so that a job of several steps
     would need the disk of all its steps together.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         return materialize(rows, purpose, folder)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)

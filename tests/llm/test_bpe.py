@@ -16,6 +16,8 @@ from stationflow.llm.bpe import Tokenizer, audit_round_trip, decode, encode, enc
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import assert_bystanders_kept, documents, odd_rows, sha256
 
+ASSIGNED_CHARACTERS = st.text(st.characters(exclude_categories=["Cn", "Cs"]))
+
 
 @pytest.fixture(scope="module")
 def vocabulary() -> Path:
@@ -33,7 +35,7 @@ def tokenizer():
 
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("aeo st'\n\t\x1c\x850é観-="), min_size=20))
+@given(st.lists(ASSIGNED_CHARACTERS | st.text("aeo st'\n\t\x1c\x850é観-="), min_size=20))
 def test_any_text_is_encoded_as_the_library_does(tokenizer, library, texts):
     assert tokenizer.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
 
@@ -63,11 +65,13 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, library):
     table, ids = documents(spark, rows), [library.encode(text or "").ids for _, text in rows]
     audited = audit_round_trip(table, tokenizer)
     expected = [
-        (doc, len(each), sha256(struct.pack(f"<{len(each)}I", *each)), sha256(text or "")) for (doc, text), each in zip(rows, ids)
+        (doc, len(each), sha256(struct.pack(f"<{len(each)}I", *each)), sha256(text or ""))
+        for (doc, text), each in zip(rows, ids)
     ]
     assert_same_rows(rows_of(audited, "doc_id", "n_tokens", "ids_sha256", "decoded_sha256"), expected)
     assert_bystanders_kept(audited)
-    assert_same_rows(rows_of(encode_verified(table, tokenizer), "token_ids", "round_trips"), [(each, True) for each in ids])
+    verified = encode_verified(table, tokenizer)
+    assert_same_rows(rows_of(verified, "token_ids", "round_trips"), [(each, True) for each in ids])
     decoded = decode(encode(table, tokenizer).drop("text"), tokenizer)
     assert_same_rows(rows_of(decoded, "doc_id", "text"), [(doc, text or "") for doc, text in rows])
 

@@ -50,7 +50,8 @@ def test_any_roles_and_texts_are_read_back_and_fake_no_marker(spark, template):
 def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark):
     rows = [(None, None, "assistant", "z"), (None, 0, "user", "b"), (None, 0, "user", "a"), (None, 1, None, None)]
     summary = read_back(expand_replies(documents(spark, [*rows, rows[1]], TURNS)))
-    assert rows_of(summary, "conv_id", "turns_sha256") == [(None, sha256("user\na\nuser\nb\nuser\nb\n\n\nassistant\nz\n"))]
+    in_order = "user\na\nuser\nb\nuser\nb\n\n\nassistant\nz\n"
+    assert rows_of(summary, "conv_id", "turns_sha256") == [(None, sha256(in_order))]
 
 
 def test_no_turns_give_no_examples(spark):

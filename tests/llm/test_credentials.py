@@ -77,10 +77,12 @@ def test_the_report_holds_every_match_of_the_base_patterns(spark, tmp_path):
             if len(match[1]) >= shortest
         ]
         labels[doc] = [label for *_, label in sorted(spans)]
-        expected.append((doc, *(sum(span[1] == order for span in spans) for order in range(3)), sha256(",".join(labels[doc]))))
+        counts = (sum(span[1] == order for span in spans) for order in range(3))
+        expected.append((doc, *counts, sha256(",".join(labels[doc]))))
     report = rows_of(credential_report(spark, str(tmp_path)))
     assert_same_rows([row[:5] for row in report], expected)
-    assert all([span for span in row[5].split(",") if span.startswith(tuple(PLAIN_PATTERNS))] == labels[row[0]] for row in report)
+    for doc, *_, listed in (row[:6] for row in report):
+        assert [span for span in listed.split(",") if span.startswith(tuple(PLAIN_PATTERNS))] == labels[doc]
     assert any("live:" in row[5] for row in report)
 
 

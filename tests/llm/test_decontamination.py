@@ -33,7 +33,8 @@ def plain_overlap(rows: list[tuple], items: list[tuple]) -> list[tuple]:
                 if found := windows.get(words[start : start + width]):
                     hit.update(range(start, start + width))
                     met |= found
-        results.append((doc, len(words), [{"start": matches[at].start(), "end": matches[at].end()} for at in sorted(hit)], sorted(met)))
+        places = [{"start": matches[at].start(), "end": matches[at].end()} for at in sorted(hit)]
+        results.append((doc, len(words), places, sorted(met)))
     return results
 
 
@@ -44,17 +45,21 @@ def test_hits_are_those_of_trying_every_window(spark, automaton_bytes):
     items += [(2, "Short, ITEM"), (None, "観測"), (13, None), (14, "?!"), items[0]]
 
     def quoted() -> str:
-        words = source[rng.randrange(len(source)) :][: rng.randint(7, 14)] + rng.choice([[], ["short", "item"], ["Short"]])
-        return "".join(rng.choice([word, word.capitalize()]) + rng.choice([" ", " ", ", ", "\n\n", "_"]) for word in words)
+        words = source[rng.randrange(len(source)) :][: rng.randint(7, 14)]
+        words += rng.choice([[], ["short", "item"], ["Short"]])
+        gaps = [" ", " ", ", ", "\n\n", "_"]
+        return "".join(rng.choice([word, word.capitalize()]) + rng.choice(gaps) for word in words)
 
-    rows = [(doc, rng.choice(["", "x", "item ", "\U0001f600é "]) + quoted() + quoted().rstrip()) for doc in range(200)] + odd_rows()
+    rows = [(doc, rng.choice(["", "x", "item ", "\U0001f600é "]) + quoted() + quoted().rstrip()) for doc in range(200)]
+    rows += odd_rows()
     found = find_overlap(documents(spark, rows), documents(spark, items, ITEMS), automaton_bytes=automaton_bytes)
     assert_same_rows(rows_of(found, "doc_id", "n_words", "hit_words", "item_ids"), plain_overlap(rows, items))
     assert_bystanders_kept(found)
 
 
 def test_questions_and_answers_each_contaminate(spark):
-    benchmark = documents(spark, [("q1", "Which mast is tallest?", "The north mast")], "item_id string, question string, answer string")
+    item = ("q1", "Which mast is tallest?", "The north mast")
+    benchmark = documents(spark, [item], "item_id string, question string, answer string")
     rows = [(1, "So: which MAST is tallest"), (2, "the north-mast."), (3, "the north masts"), (4, None)]
     clean = drop_contaminated(documents(spark, rows), benchmark, fields=["question", "answer"])
     assert rows_of(clean, "doc_id", "text") == rows[2:]

@@ -25,7 +25,8 @@ def plain_join(rows: list[tuple], percent: int = 75, width: int = 5) -> list[tup
 
     links = [pair for pair in itertools.combinations(range(len(rows)), 2) if linked(sets[pair[0]], sets[pair[1]])]
     groups, degrees = components(len(rows), links), Counter(itertools.chain(*links))
-    return [(doc, len(sets[at]), smallest_id(rows[node][0] for node in groups[at]), degrees[at]) for at, (doc, _) in enumerate(rows)]
+    firsts = [smallest_id(rows[node][0] for node in group) for group in groups]
+    return [(doc, len(sets[at]), firsts[at], degrees[at]) for at, (doc, _) in enumerate(rows)]
 
 
 def similar_rows() -> list[tuple]:
@@ -33,7 +34,8 @@ def similar_rows() -> list[tuple]:
     rng, words = random.Random(0), prose(9, 400).split()
     texts = [edited(prose(10 + at % 4, 100), at, rng.randrange(5)) for at in range(160)]
     texts += [" ".join(words[start : start + 60]) for start in range(0, 200, 7)]
-    texts += [" ".join(words[300 : 304 + size]) for size in (40, 30, 22)] + ["One  two", "one\ttwo", "one two three", "É", "é"]
+    texts += [" ".join(words[300 : 304 + size]) for size in (40, 30, 22)]
+    texts += ["One  two", "one\ttwo", "one two three", "É", "é"]
     texts += [f"{prose(20, 50)} {prose(30 + at, rng.randint(2, 25))}" for at in range(60)]
     return list(zip(rng.sample(range(1000), len(texts)), texts))
 
@@ -59,7 +61,8 @@ def test_exactly_the_first_of_each_component_stays(spark):
 def test_a_long_path_becomes_one_star(spark, tmp_path):
     path = random.Random(0).sample(range(-100, 100), 200)
     edges = frame(spark, [*itertools.pairwise(path), (500, 501), (501, 500), (600, 600)], "a bigint, b bigint")
-    assert rows_of(connected_components(edges, str(tmp_path))) == [*((node, -100) for node in range(-99, 100)), (501, 500)]
+    stars = rows_of(connected_components(edges, str(tmp_path)))
+    assert stars == [*((node, -100) for node in range(-99, 100)), (501, 500)]
 
 
 @pytest.mark.parametrize("job", [jaccard_join, drop_near_duplicates])

@@ -38,13 +38,15 @@ def filters(labelled):
 def test_held_out_documents_get_their_language_whatever_their_labels_say(spark, data_root, tmp_path):
     sample = read_table(spark, str(data_root / "sf0.01"), "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    sample.withColumn("lang", F.when(held_out, "wrong").otherwise(F.col("lang"))).write.parquet(f"{tmp_path}/documents.parquet")
+    mislabelled = sample.withColumn("lang", F.when(held_out, "wrong").otherwise(F.col("lang")))
+    mislabelled.write.parquet(f"{tmp_path}/documents.parquet")
     judged = language_predictions(spark, str(tmp_path)).where("held_out").join(sample, "doc_id")
     assert np.mean([predicted == true for predicted, true in rows_of(judged, "lang_pred", "lang")]) >= 0.98
 
 
 def test_odd_texts_have_defined_languages(spark, filters):
-    cases = [(None, "und"), ("", "und"), ("12 ?!\x00", "und"), (invented(9, 1).upper(), "l9"), (invented(10, 1, 200_000), "l10")]
+    cases = [(None, "und"), ("", "und"), ("12 ?!\x00", "und")]
+    cases += [(invented(9, 1).upper(), "l9"), (invented(10, 1, 200_000), "l10")]
     identified = identify_languages(documents(spark, [(None, *case) for case in cases * 2], LABELLED), filters)
     for expected, predicted, score in rows_of(identified, "lang", "lang_pred", "score"):
         assert predicted == expected and (score == 0 if expected == "und" else 0.7 < score <= 1)
@@ -56,7 +58,8 @@ def test_chance_hits_of_crowded_filters_are_taken_off(spark, labelled):
     assert crowded.false_positive_rates[:LANGUAGES].min() > 0.3
     foreign = "".join(random.Random(0).choices([chr(0x4E00 + at) for at in range(3000)], k=5000))
     rows = [(0, foreign, None), *((1, invented(each, 999, 200), f"l{each}") for each in range(LANGUAGES))]
-    (*_, chance), *known = rows_of(identify_languages(documents(spark, rows, LABELLED), crowded), "lang", "lang_pred", "score")
+    identified = identify_languages(documents(spark, rows, LABELLED), crowded)
+    (*_, chance), *known = rows_of(identified, "lang", "lang_pred", "score")
     assert chance < 0.1 and all(lang == predicted for lang, predicted, _ in known)
 
 
@@ -68,7 +71,8 @@ def test_texts_in_no_learned_language_go_and_missing_labels_are_filled(spark, fi
 
 
 def test_without_labels_nothing_is_determined(spark):
-    nothing, unlabelled = documents(spark, [], LABELLED), documents(spark, [(1, "word", None), (2, "?", None)], LABELLED)
+    nothing = documents(spark, [], LABELLED)
+    unlabelled = documents(spark, [(1, "word", None), (2, "?", None)], LABELLED)
     untrained = learn_languages(nothing)
     assert rows_of(identify_languages(nothing, untrained)) == []
     assert rows_of(identify_languages(unlabelled, untrained), "lang_pred", "score") == [("und", 0.0)] * 2

@@ -75,7 +75,8 @@ def test_the_stack_scan_finds_exactly_the_maximal_repeats(text):
 
 def test_a_group_lists_all_occurrences_of_a_long_repeat_once(spark):
     passage, footer = prose(0, 100), prose(1, 12)
-    rows = [(1, f"1{passage}2{passage}3"), (2, f"45{passage}6{footer}"), (3, footer), (3, footer), (4, prose(2, 50)), (5, None)]
+    rows = [(1, f"1{passage}2{passage}3"), (2, f"45{passage}6{footer}"), (3, footer), (3, footer)]
+    rows += [(4, prose(2, 50)), (5, None)]
     size, footer_size = len(passage.encode()), len(footer.encode())
     groups = defaultdict(list)
     for repeat, *occurrence in rows_of(repeat_groups(documents(spark, rows))):

@@ -18,7 +18,8 @@ def plain_signatures(text: str | None, spotter: Spotter = Spotter()) -> set:
     for at, word in enumerate(words):
         if word in spotter.anchors or not {*words[max(at - spotter.max_gap, 0) : at]} & {*spotter.anchors}:
             content = (words[later] for later in range(at + 1, len(words)) if words[later] not in spotter.anchors)
-            found.add((word, *itertools.islice(content, spotter.distance - 1, spotter.chain * spotter.distance, spotter.distance)))
+            chain = itertools.islice(content, spotter.distance - 1, spotter.chain * spotter.distance, spotter.distance)
+            found.add((word, *chain))
     return found or {text or ""}
 
 
@@ -31,7 +32,7 @@ def story(seed: int, words: int = 90) -> str:
     return " ".join(rng.choice([word, word, "The", "of", "und"]) for word in prose(seed, words).split())
 
 
-@pytest.mark.parametrize("spotter", [Spotter(), Spotter(("the",), chain=3, distance=2, max_gap=4)], ids=["default", "other"])
+@pytest.mark.parametrize("spotter", [Spotter(), Spotter(["the"], chain=3, distance=2, max_gap=4)])
 def test_likeness_is_the_pruned_jaccard_of_plainly_made_signatures(spark, spotter):
     pairs = [(story(seed), edited(story(seed), seed, seed)) for seed in range(20)]
     pairs += [(story(1, 400), story(1, 400)[:60]), *itertools.pairwise(text for _, text in odd_rows())]
@@ -52,11 +53,14 @@ def test_likeness_is_the_pruned_jaccard_of_plainly_made_signatures(spark, spotte
 @pytest.mark.parametrize("threshold", [0.75, 0.4])
 def test_groups_are_those_of_comparing_all_pairs(spark, threshold):
     rng = random.Random(0)
-    rows = [(at, edited(story(at % 6), at, rng.randrange(12))[rng.choice([0, 0, 90]) :]) for at in range(120)] + odd_rows()
+    rows = [(at, edited(story(at % 6), at, rng.randrange(12))[rng.choice([0, 0, 90]) :]) for at in range(120)]
+    rows += odd_rows()
     sets = [plain_signatures(text) for _, text in rows]
-    links = (pair for pair in itertools.combinations(range(len(rows)), 2) if jaccard(sets[pair[0]], sets[pair[1]]) >= threshold)
+    pairs = itertools.combinations(range(len(rows)), 2)
+    links = ((one, other) for one, other in pairs if jaccard(sets[one], sets[other]) >= threshold)
     groups = components(len(rows), links)
-    expected = [(doc, len(sets[at]), smallest_id(rows[node][0] for node in groups[at])) for at, (doc, _) in enumerate(rows)]
+    firsts = [smallest_id(rows[node][0] for node in group) for group in groups]
+    expected = [(doc, len(sets[at]), firsts[at]) for at, (doc, _) in enumerate(rows)]
     assert_same_rows(rows_of(match_signatures(documents(spark, rows), threshold)), expected)
 
 
