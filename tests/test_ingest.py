@@ -11,6 +11,7 @@ from stationflow.plans import queries
 from stationflow.plans.ingest import ingest
 from stationflow.plans.landing import LandingArea
 from stationflow.plans.process import process
+from stationflow.quality.runs import summarize_runs
 from stationflow.schemas import COUNTY, ENTITIES, OBSERVATION, OFFICE, STATION
 from stationflow.sources.feeds import StoredFeed
 from stationflow.specs import sql_for
@@ -84,6 +85,17 @@ def test_replaying_all_runs_at_once_equals_running_them_in_turn(spark, feed, lan
     assert result.runs_without_stations == ["2025-07-15T05:30:04.218377Z"]
 
 
+def test_a_run_is_summarized_by_endpoint(feed):
+    # Requests, retries, rejects by status, body and record, records, and landed records.
+    assert [row[1:] for row in rows_of(summarize_runs(feed.responses)) if row[0] in (RUN, FAILED)] == [
+        ("county", 3, 0, 1, 0, 0, 2, 1),
+        ("observation", 2, 1, 0, 0, 0, 5, 4),
+        ("office", 2, 0, 0, 0, 0, 2, 1),
+        ("station", 2, 0, 0, 0, 0, 4, 4),
+        ("station", 1, 0, 1, 0, 0, 0, 0),
+    ]
+
+
 def test_a_clean_rerun_clears_its_rejects_and_an_empty_listing_is_reported(spark, landing):
     def run(listing):
         feed = StoredFeed(lambda entity: responses_frame(spark, [listing] if entity is STATION else []))

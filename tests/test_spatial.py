@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from stationflow.spatial.nearest import find_nearest
+from stationflow.spatial.places import find_moves
 from tests.comparing import assert_same_rows, rows_of
-from tests.feeds import frame
+from tests.feeds import RUN, frame, response, responses_frame, station
 
 
 def kilometres(one, other):
@@ -33,3 +35,16 @@ def test_neighbours_are_exact_in_crowds_and_far_from_them(spark):
     places = places.withColumn("spot", F.struct("lon", "lat"))
     assert_same_rows(rows_of(find_nearest(places)), expected)
     assert rows_of(find_nearest(places.where("stationId in ('S0', 'S1')")), "neighbourId") == [("S0",), ("S1",)]
+
+
+def test_a_move_is_measured_from_the_last_listing_that_placed_the_station(spark):
+    weeks = [RUN + timedelta(weeks=week) for week in range(5)]
+    listed = [[[0, 0]], [[0.0, -0.0, 12]], [["1", "0"]], [[2, 0], [1, 0]], [[0, 0]]]
+    responses = [
+        response("CA", {"properties": station("A"), "geometry": {"coordinates": spot}}, run=week)
+        for week, spots in zip(weeks, listed)
+        for spot in spots
+    ]
+    degree = 6371 * math.pi / 180
+    expected = [("A", weeks[1], weeks[3], 0, 0, 1, 0, degree), ("A", weeks[3], weeks[4], 1, 0, 0, 0, degree)]
+    assert_same_rows(rows_of(find_moves(responses_frame(spark, responses))), expected)
