@@ -18,7 +18,7 @@ def response_status_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every element of the station listings as it came, with the position that its geometry gives."""
+    """Every element of the station listings as it came, with the position that its geometry gives in numbers."""
     elements = records.feature_explode(FeedExport(spark, data_dir).responses(STATION))
     feature = F.from_json(
         "element", "properties struct<stationIdentifier: string>, geometry struct<coordinates: array<double>>"

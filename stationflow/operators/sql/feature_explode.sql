@@ -3,7 +3,7 @@ SELECT
     response_id,
     pos,
     element ->> '$.properties.stationIdentifier' AS stationIdentifier,
-    (element ->> '$.geometry.coordinates[0]')::DOUBLE AS longitude,
-    (element ->> '$.geometry.coordinates[1]')::DOUBLE AS latitude
+    TRY_CAST((element -> '$.geometry.coordinates[0]')::VARCHAR AS DOUBLE) AS longitude,
+    TRY_CAST((element -> '$.geometry.coordinates[1]')::VARCHAR AS DOUBLE) AS latitude
 FROM elements
 WHERE endpoint = 'station'

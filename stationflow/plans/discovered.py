@@ -38,7 +38,7 @@ def land_under_headers(json_records: DataFrame, headers: DataFrame, path: str) -
 def land_all_fields(stamped_records: DataFrame, path: str) -> None:
     """Replace a CSV folder by records under a header of every field that any of them has, with the stamp last.
 
-    Fields keep their earliest place in a record. If names differ only in case, the session must be case-sensitive.
+    Fields keep their earliest place in a record.
     """
     places = stamped_records.select(F.posexplode(F.map_keys("record")).alias("place", "field"))
     fields = places.where(F.col("field") != STAMP).groupBy("field").agg(F.min("place").alias("place"))

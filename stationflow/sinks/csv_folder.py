@@ -6,11 +6,13 @@ times are written in UTC, and null and empty text both become an empty cell.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType, TimestampType
 
-from stationflow.functions.columns import as_column
+from stationflow.functions.columns import as_column, distinct_names
 from stationflow.functions.times import format_timestamp
 from stationflow.schemas import FILE_DAY, STAMP
 from stationflow.sinks.swap import FolderSwap
@@ -56,7 +58,22 @@ def _has_cells(rows: DataFrame) -> bool:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.select(*(_as_cell(field).alias(field.name) for field in rows.schema)).write.options(**_WRITE_OPTIONS)
+    distinct = rows.toDF(*distinct_names(rows.columns))
+    cells = distinct.select(*(_as_cell(field).alias(field.name) for field in distinct.schema))
+    if cells.columns != rows.columns:
+        cells = _in_case_sensitive_session(cells).toDF(*rows.columns)
+    return cells.write.options(**_WRITE_OPTIONS)
+
+
+def _in_case_sensitive_session(rows: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, which can write names that differ only in case."""
+    session, view = rows.sparkSession.newSession(), f"rows_{uuid.uuid4().hex}"
+    session.conf.set("spark.sql.caseSensitive", "true")
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
 
 
 def _as_cell(field: StructField) -> Column:

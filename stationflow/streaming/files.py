@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stationflow.sinks.warehouse import Warehouse
 from stationflow.sources.archive import FILE_OPTIONS
-from stationflow.storage import Location, cached, materialize, temporary_folder
+from stationflow.storage import Location, cached
 from stationflow.streaming.runner import drain
 
 _VERSION = ["path", "modificationTime", "length"]
@@ -50,8 +50,7 @@ def drain_files(
         return
 
     present = spark.read.load(folder, "binaryFile", **FILE_OPTIONS)
-    with temporary_folder(spark, "changed-files") as scratch:
-        changed = materialize(_changed(present, notes.table(_HANDLED)), "versions", scratch)
+    with cached(_changed(present, notes.table(_HANDLED))) as changed:
         written = F.when(F.col("length") > 0, F.unix_micros("modificationTime"))
         count, since = changed.agg(F.count("*"), F.min(written)).first()
         if count:
