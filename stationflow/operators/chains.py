@@ -6,10 +6,13 @@ its length. A chain of a million nodes so takes twenty passes and is never held
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stationflow.operators.joins import join_lookup
+from stationflow.session import run_together
 from stationflow.storage import materialize, work_folder
 
 
@@ -47,6 +50,30 @@ def walk_chains(nodes: DataFrame, heads: DataFrame) -> DataFrame:
     )
 
 
+def reach_along(heads: DataFrame, links: DataFrame) -> DataFrame:
+    """Every ``node`` that the links lead to from ``heads``, once, as it is reached in the fewest ``steps``.
+
+    ``links`` has ``node``, ``next`` and ``weight``. A row has its head's other columns, and ``carried``, the
+    weight of the nodes before it. Loops and merging chains need no care, since the passes simply end
+    when one reaches nothing new.
+    """
+    spark = heads.sparkSession
+    scratch, others = work_folder(spark, "chains"), [name for name in heads.columns if name != "node"]
+    found = heads.withColumns(dict.fromkeys(("steps", "carried"), F.lit(0).cast("bigint")))
+    span, known = 1, None
+    while True:
+        shortest = found.groupBy("node").agg(F.min(F.struct("steps", "carried", *others)).alias("way"))
+        tables = {"reached": shortest.select("node", "way.*"), "links": links}
+        reached, links = run_together(spark, *(partial(materialize, tables[name], name, scratch) for name in tables))
+        if (count := reached.count()) == known:
+            return reached
+        jumped = {"node": F.col("next"), "steps": F.col("steps") + span, "carried": F.col("carried") + F.col("weight")}
+        found = reached.unionByName(reached.join(links, "node").withColumns(jumped).drop("next", "weight"))
+        onward = links.select(F.col("node").alias("next"), F.struct("next", "weight").alias("onward"))
+        links = links.join(onward, "next").select("node", "onward.next", F.expr("weight + onward.weight AS weight"))
+        span, known = 2 * span, count
+
+
 def _jump_to_ends(links: DataFrame, scratch: str) -> tuple[DataFrame, int]:
     """Stretch every link until it ends at a node without one; also return how many never do.
 

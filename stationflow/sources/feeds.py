@@ -18,9 +18,9 @@ from stationflow.operators.records import union_batches
 from stationflow.schemas import RESPONSE_COLUMNS, STATION, Entity
 from stationflow.sinks.runs import read_runs, run_times, store_by_run
 from stationflow.sinks.warehouse import Warehouse
-from stationflow.sources.fetch import RetryPolicy, rest_fetch
+from stationflow.sources.fetch import RetryPolicy, response_id, rest_fetch
 from stationflow.sources.request_table import Parameter
-from stationflow.sources.sites import Site
+from stationflow.sources.sites import Endpoint, Site, start_of_chain
 
 # Turns responses into rows that no longer hold whole bodies, but still ``run_ts`` and ``request_key``.
 Unpack = Callable[[DataFrame], DataFrame]
@@ -105,38 +105,44 @@ class CrawlFeed:
         return self.lookup(STATION, self.site.listing_keys(self.store.spark, self._run, states), params, unpack)
 
     def lookup(self, entity: Entity, keys: DataFrame, params: Mapping[str, Parameter], unpack: Unpack) -> DataFrame:
-        endpoint = self.site.endpoint(entity, self._run)
-        may_follow = endpoint.serves(F.col("url")) & F.lit(self.follow_pages)
-        limit = F.lit(params.get("limit"))
+        endpoint, limit = self.site.endpoint(entity, self._run), F.lit(params.get("limit"))
+        is_needed = limit.isNull() | (F.col("features_before") < limit)
         first_pages = endpoint.first_pages(keys, {**params, **self.params.get(entity.name, {})})
-        attempts = rest_fetch(
-            _once(first_pages.withColumn("delivered", F.lit(0).cast("bigint"))),
-            endpoint,
-            self.policy,
-            follow=lambda answers: _once(_next_pages(answers, limit).where(may_follow)),
-        )
-        numbered = endpoint.with_bodies(attempts).withColumn("response_id", F.col("serial"))
+        attempts = self._crawl(endpoint, first_pages, is_needed)
+
+        turn = F.col("pages_before") * self.policy.attempts + F.col("attempt")
+        numbered = endpoint.with_bodies(attempts).withColumn("response_id", response_id(turn))
         table = f"{entity.name}_responses"
         store_by_run(numbered.select(*RESPONSE_COLUMNS, "attempt", "final"), self.store, table, self.runs)
-        stored = read_runs(self.store, table, self.runs)
+        responses = read_runs(self.store, table, self.runs).where("final").select(*RESPONSE_COLUMNS)
 
         why = "leads outside the site" if self.follow_pages else "was not asked for"
-        unfollowed = _next_pages(attempts, limit).join(attempts, ["run_ts", "url"], "left_anti").drop("delivered")
-        responses = stored.where("final").select(*RESPONSE_COLUMNS)
-        rejected = unfollowed.distinct().withColumn("reason", F.lit(f"The next page {why}"))
+        unfollowed = _next_pages(attempts).where(is_needed).join(attempts, ["run_ts", "url"], "left_anti")
+        rejected = unfollowed.select(*REQUEST_KEY, "url", F.lit(f"The next page {why}").alias("reason")).distinct()
         return unpack(union_batches(responses, rejected))
 
+    def _crawl(self, endpoint: Endpoint, first_pages: DataFrame, is_needed: Column) -> DataFrame:
+        if not self.follow_pages:
+            return rest_fetch(_once(start_of_chain(first_pages)), endpoint, self.policy)
+        is_wanted = is_needed & endpoint.serves(F.col("url"))
+        known = _once(endpoint.foresee(first_pages, self.policy).where(is_wanted))
+        return rest_fetch(known, endpoint, self.policy, lambda answers: _once(_next_pages(answers).where(is_wanted)))
+
     @cached_property
     def _run(self) -> Moment | None:
         return self.site.default_run() if self.run_ts is None else self.run_ts
 
 
-def _next_pages(answers: DataFrame, limit: Column) -> DataFrame:
-    """The links of the answers, with the features ``delivered`` before each, unless those reach the limit."""
-    delivered = F.col("delivered") + F.col("page.features")
-    wanted = answers.where(F.col("page.next_url").isNotNull() & (limit.isNull() | (delivered < limit)))
-    return wanted.select(*REQUEST_KEY, F.col("page.next_url").alias("url"), delivered.alias("delivered"))
+def _next_pages(answers: DataFrame) -> DataFrame:
+    return answers.where(F.col("page.next_url").isNotNull()).select(
+        *REQUEST_KEY,
+        F.col("page.next_url").alias("url"),
+        (F.col("pages_before") + 1).alias("pages_before"),
+        (F.col("features_before") + F.col("page.features")).alias("features_before"),
+    )
 
 
 def _once(requests: DataFrame) -> DataFrame:
-    return requests.groupBy("run_ts", "url").agg(*(F.min(name).alias(name) for name in ("request_key", "delivered")))
+    """Each address of a run once, at its earliest place in any chain."""
+    earliest = F.min(F.struct("pages_before", "features_before", "request_key")).alias("earliest")
+    return requests.groupBy("run_ts", "url").agg(earliest).select("run_ts", "url", "earliest.*")

@@ -21,7 +21,7 @@ RESPONSE_TABLE = "response"
 RETRIED_TABLE = "retried_response"
 REJECT_TABLE = "rejected_request"
 
-_SERIALS_PER_WAVE = 2**40
+_IDS_PER_TURN = 2**38
 
 
 class Service(Protocol):
@@ -30,7 +30,7 @@ class Service(Protocol):
     def answer(self, requests: DataFrame) -> DataFrame:
         """One row per request: its columns, then at least ``response_id, fetched_at, status, reason``.
 
-        Requests have at least ``run_ts``, ``url``, ``attempt`` and ``serial``.
+        Requests have at least ``run_ts``, ``url`` and ``attempt``.
         """
 
 
@@ -51,6 +51,11 @@ def may_pass(status: Column) -> Column:
     return status.isNull() | (status == 429) | status.between(500, 599)
 
 
+def response_id(turn: Column) -> Column:
+    """An id for the response to a request. It is greater than those of all responses with an earlier ``turn``."""
+    return turn * _IDS_PER_TURN + F.pmod(F.xxhash64("run_ts", "url"), _IDS_PER_TURN)
+
+
 def rest_fetch(
     requests: DataFrame,
     service: Service,
@@ -59,9 +64,9 @@ def rest_fetch(
 ) -> DataFrame:
     """The response to every attempt at every request.
 
-    ``attempt`` counts from 1, ``final`` marks a request's last one, and ``serial`` rises from each wave of
-    attempts to the next. ``follow`` derives further requests from a wave's responses; those that their
-    run has not yet made join the retries in the next wave.
+    ``attempt`` counts from 1, and ``final`` marks a request's last one. Requests go out in waves. ``follow``
+    derives further requests from a wave's responses; those that their run has not yet made join the
+    retries in the next wave.
 
     Each wave is written to shared storage before anything reads it. Later steps, and the loss of an
     executor, therefore never send a finished wave again.
@@ -70,8 +75,7 @@ def rest_fetch(
     is_final = ~may_pass(F.col("status")) | (F.col("attempt") >= policy.attempts)
     waiting = requests.withColumn("attempt", F.lit(1))
     for wave in itertools.count():
-        serial = wave * _SERIALS_PER_WAVE + F.pmod(F.xxhash64("run_ts", "url"), _SERIALS_PER_WAVE)
-        answers = service.answer(waiting.withColumn("serial", serial)).withColumn("final", is_final)
+        answers = service.answer(waiting).withColumn("final", is_final)
         answers.write.parquet(f"{folder}/{wave}")
         reader = spark.read.schema(answers.schema).option("recursiveFileLookup", True)
         answers, attempts = reader.parquet(f"{folder}/{wave}"), reader.parquet(folder)
@@ -99,7 +103,7 @@ def fetch_and_store(
     runs = run_times(attempts)
 
     def keep(name: str, condition: Column) -> Callable[[], None]:
-        return lambda: store_by_run(attempts.where(condition).drop("final", "serial"), store, name, runs)
+        return lambda: store_by_run(attempts.where(condition).drop("final"), store, name, runs)
 
     run_together(
         store.spark,

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.times import Moment, instant
+from stationflow.operators.chains import reach_along
 from stationflow.operators.joins import join_lookup
 from stationflow.operators.keys import REQUEST_KEY
-from stationflow.operators.limits import States, state_codes, state_filter, time_range_filter
+from stationflow.operators.limits import States, first_per_group, state_codes, state_filter, time_range_filter
 from stationflow.operators.records import is_accepted, page_summary
 from stationflow.schemas import STATION, Entity
-from stationflow.sources.fetch import Service
+from stationflow.sources.fetch import RetryPolicy, Service, may_pass
 from stationflow.sources.replay import ReplayService
 from stationflow.sources.request_table import Parameter, request_url
 from stationflow.storage import materialize
@@ -28,6 +29,9 @@ class Endpoint(Service, Protocol):
     def first_pages(self, keys: DataFrame, params: Mapping[str, Parameter]) -> DataFrame:
         """``run_ts, request_key, url`` of the requests with which the answers for ``keys`` begin."""
 
+    def foresee(self, first_pages: DataFrame, policy: RetryPolicy) -> DataFrame:
+        """The first pages and all that are known to follow them, each with the columns of ``start_of_chain``."""
+
     def serves(self, url: Column) -> Column:
         """Whether a link may be followed."""
 
@@ -92,6 +96,9 @@ class _WebEndpoint:
         url = request_url(F.col("request_key"), self.site.base_url, self.entity.url_template, params)
         return keys.select(*REQUEST_KEY, url.alias("url"))
 
+    def foresee(self, first_pages: DataFrame, policy: RetryPolicy) -> DataFrame:
+        return start_of_chain(first_pages)
+
     def answer(self, requests: DataFrame) -> DataFrame:
         return _with_page(self.site.service.answer(requests))
 
@@ -103,7 +110,10 @@ class _WebEndpoint:
 
 
 class _StoredEndpoint:
-    """Bodies are read once for their links and once at the end. The waves in between touch only a narrow table."""
+    """Bodies are read once for their links and once at the end; all steps in between touch only a narrow table.
+
+    All links are known beforehand, so a chain is walked by pointer jumping and not by a wave for each page.
+    """
 
     def __init__(self, stored: DataFrame):
         self._stored = stored
@@ -114,6 +124,15 @@ class _StoredEndpoint:
         unnamed = join_lookup(self._pages.select(*REQUEST_KEY, "url"), links, ["run_ts", "url"], "left_anti")
         return join_lookup(unnamed, keys, REQUEST_KEY, "left_semi")
 
+    def foresee(self, first_pages: DataFrame, policy: RetryPolicy) -> DataFrame:
+        tried = first_per_group(self._pages, ["run_ts", "url"], ["response_id"], policy.attempts)
+        settled = tried.where(~may_pass(F.col("status"))).groupBy("run_ts", "url")
+        final = settled.agg(F.min_by("page", "response_id").alias("page")).where(F.col("page.next_url").isNotNull())
+        node, following = F.struct("run_ts", "url"), F.struct("run_ts", F.col("page.next_url").alias("url"))
+        links = final.select(node.alias("node"), following.alias("next"), F.col("page.features").alias("weight"))
+        reached = reach_along(first_pages.select(node.alias("node"), "request_key"), links)
+        return reached.selectExpr("node.*", "request_key", "steps AS pages_before", "carried AS features_before")
+
     def answer(self, requests: DataFrame) -> DataFrame:
         return ReplayService(self._pages, ["page"]).answer(requests)
 
@@ -125,5 +144,10 @@ class _StoredEndpoint:
         return answers.join(self._stored.select(*response, "body"), response, "left")
 
 
+def start_of_chain(requests: DataFrame) -> DataFrame:
+    """Add ``pages_before`` and ``features_before``, which say where in its chain a request lies, as zeros."""
+    return requests.withColumns(dict.fromkeys(("pages_before", "features_before"), F.lit(0).cast("bigint")))
+
+
 def _with_page(responses: DataFrame) -> DataFrame:
     return responses.withColumn("page", F.when(is_accepted(), page_summary(F.col("body"))))

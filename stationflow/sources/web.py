@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.sources.fetch import response_id
+
 # A transport takes an address and a timeout in seconds and returns status, reason and body.
 Transport = Callable[[str, float], tuple[int, str, str]]
 
@@ -57,7 +59,7 @@ class WebService:
         answers = spread.mapInArrow(self._answer_batches, f"{requests.schema.toDDL()}, {_ANSWER_COLUMNS}")
         return answers.select(
             *requests.columns,
-            F.col("serial").alias("response_id"),
+            response_id(F.col("attempt")).alias("response_id"),
             F.timestamp_micros("fetched_micros").alias("fetched_at"),
             "status",
             "reason",

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from stationflow.operators.chains import walk_chains
+from stationflow.operators.chains import reach_along, walk_chains
 from tests.comparing import rows_of
 from tests.feeds import frame
 
@@ -40,3 +40,11 @@ def test_jumping_gives_what_walking_gives(spark, shape):
     rows = [(node, following, node % 7) for node, following in enumerate(links)]
     nodes = frame(spark, rows, "node bigint, next bigint, weight bigint")
     assert rows_of(walk_chains(nodes, nodes.select("node"))) == expected
+
+
+def test_reach_ends_in_loops_and_takes_the_shorter_of_merging_chains(spark):
+    links = [*((node, node + 1) for node in range(40)), (40, 30), (50, 20), (60, 61)]
+    heads = frame(spark, [(0, "long"), (50, "short")], "node int, name string")
+    reached = reach_along(heads, frame(spark, [(*link, 2) for link in links], "node int, next int, weight bigint"))
+    expected = [(node, node, "long") for node in range(20)] + [(node, node - 19, "short") for node in range(20, 41)]
+    assert rows_of(reached) == [(node, steps, 2 * steps, name) for node, steps, name in [*expected, (50, 0, "short")]]
