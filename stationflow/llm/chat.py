@@ -52,6 +52,7 @@ def expand_replies(
     template: ChatTemplate = ChatTemplate(),
     reply_role: str = "assistant",
     keep_unanswered: bool = False,
+    turns_per_task: int = 1000,
 ) -> DataFrame:
     """One example for every reply among ``turns``, which have ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -63,6 +64,8 @@ def expand_replies(
     A null role or text is empty. Turns are ordered by ``turn``, with null last, then by role and text, and
     a repeated row is a further turn. Rows with a null ``conv_id`` form one conversation. Other columns are
     ignored. Nothing is truncated: the last example is the whole conversation, which must fit in one string.
+    The examples of a conversation grow with the square of its length, so those of one with more than
+    ``turns_per_task`` turns are cut by several tasks.
     """
     turns = turns.select(
         "conv_id", "turn", *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
@@ -81,13 +84,16 @@ def expand_replies(
     so_far = Window.partitionBy("conv_id").orderBy("n_turns").rowsBetween(Window.unboundedPreceding, 0)
     measured = written.withColumn("end", F.sum(F.length("written")).over(so_far))
 
-    # A conversation is written once, and its examples are cut from it after the only shuffle.
+    # A conversation is written once, and its examples are cut from it only after it has been shuffled.
     trainable = F.when(F.col("is_reply"), F.length("text")).otherwise(0)
     conversations = measured.groupBy("conv_id").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "written")))["written"], "").alias("whole"),
         F.collect_list(F.struct("n_turns", "is_reply", "end", trainable.alias("trainable"))).alias("cuts"),
         F.count("*").alias("all_turns"),
     )
+    if turns.groupBy("conv_id").count().where(F.col("count") > turns_per_task).count():
+        conversations = _shared_out(conversations, turns_per_task)
+
     extra_end = F.col("all_turns") if keep_unanswered else F.lit(0)
     cuts = F.filter("cuts", lambda cut: cut["is_reply"] | (cut["n_turns"] == extra_end))
     loss_end = F.col("end") - len(template.closing)
@@ -125,3 +131,10 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         "formatted_chars",
         "n_examples",
     )
+
+
+def _shared_out(conversations: DataFrame, size: int) -> DataFrame:
+    """Each conversation once for every ``size`` of its cuts, with these, spread over all tasks."""
+    tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = conversations.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("cuts"), F.lit(size))))
+    return shares.withColumn("cuts", F.slice("cuts", F.col("first"), size)).repartition(tasks, "conv_id", "first")

@@ -27,8 +27,8 @@ def test_every_reply_is_an_example_in_which_only_it_is_trainable(spark):
     assert (count, end - start) == (6, 0)
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), OTHER_TEMPLATE], ids=["default", "other"])
-def test_any_roles_and_texts_are_read_back_and_fake_no_marker(spark, template):
+@pytest.mark.parametrize(("template", "turns_per_task"), [(ChatTemplate(), 1000), (OTHER_TEMPLATE, 2)])
+def test_any_roles_and_texts_are_read_back_and_fake_no_marker(spark, template, turns_per_task):
     rng, pieces = random.Random(0), [*template.control_strings, *"\\<|>/s\n\r$", "\U0001f600", "im_end"]
 
     def hostile() -> str:
@@ -37,7 +37,8 @@ def test_any_roles_and_texts_are_read_back_and_fake_no_marker(spark, template):
     talks = [[(rng.choice(["assistant", hostile()]), hostile()) for _ in range(rng.randint(1, 6))] for _ in range(200)]
     talks.append([("user", "long " * 200_000), ("assistant", "é" * 500_000)])
     rows = [(number, turn, *said) for number, talk in enumerate(talks) for turn, said in enumerate(talk)]
-    examples = expand_replies(documents(spark, rows, TURNS), template, keep_unanswered=True)
+    turns = documents(spark, rows, TURNS)
+    examples = expand_replies(turns, template, keep_unanswered=True, turns_per_task=turns_per_task)
 
     expected = []
     for number, talk in enumerate(talks):
