@@ -81,7 +81,7 @@ def learn_languages(
         rows = rows.select((F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language"), "text", "draw")
         sample = _sample(rows, list(sizes.values()), texts_per_language)
         filled = _filled_slots(sample, slots, min_relative_frequency).toArrow()
-        planes[filled["plane"].to_numpy(), filled["slot"].to_numpy()] = filled["mask"].to_numpy()
+        planes.ravel().view("<i8")[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     fill = np.concatenate([np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in planes]) / slots
     return LanguageFilters(languages, planes, fill ** len(_PROBES))
 
@@ -116,7 +116,7 @@ def _sample(rows: DataFrame, sizes: list[int], limit: int) -> DataFrame:
 
 
 def _filled_slots(sample: DataFrame, slots: int, min_relative_frequency: float) -> DataFrame:
-    """The non-zero bytes of the filters, as ``plane``, ``slot`` and ``mask``."""
+    """The ``bits`` of every 64-bit ``word`` of the planes that has any set."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,8 +137,8 @@ def _filled_slots(sample: DataFrame, slots: int, min_relative_frequency: float)
     return (
         rated.where(frequency >= min_relative_frequency * F.col("highest"))
         .select("language", F.explode("slots").alias("slot"))
-        .groupBy(F.expr("language div 8").alias("plane"), "slot")
-        .agg(F.bit_or(F.expr("shiftleft(1, int(language % 8))")).alias("mask"))
+        .groupBy(F.expr(f"(language div 8 * {slots} + slot) div 8").alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 8 * 8 + language % 8))")).alias("bits"))
     )
 
 
