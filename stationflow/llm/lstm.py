@@ -52,7 +52,7 @@ class SequenceLabeller:
         """The probability of "yes" for every item."""
         return self._forward(features, lengths)[0]
 
-    def fit(self, sequences: Sequence[tuple[np.ndarray, np.ndarray]], epochs: int = 6, batch: int = 32) -> None:
+    def fit(self, sequences: Sequence[tuple[np.ndarray, np.ndarray]], epochs: int = 8, batch: int = 32) -> None:
         """Minimise the cross-entropy on ``(features, labels)`` with Adam, weight decay and a falling step size."""
         by_length = sorted(sequences, key=lambda sequence: len(sequence[1]))
         batches = [by_length[start : start + batch] for start in range(0, len(by_length), batch)]

@@ -98,11 +98,15 @@ def _examples(sources: Sequence[str], seeds: range) -> Iterator[LabelledPage]:
 
 
 def _labels_from_markup(page: Page) -> list[bool]:
-    """Whether each block lies in the page's only article and is no furniture; nothing without such an article."""
-    if sum(element.tag == "article" for element in page.elements) != 1:
-        return []
+    """Whether each block lies in the page's article and is no furniture.
+
+    Nothing unless the page has a single ``<article>`` and that holds an ``<h1>``, as it may else be a teaser.
+    """
     inside, furniture = [False], [False]
     for tag, parent, _, regions, *_ in page.elements[1:]:
         inside.append(tag == "article" or inside[parent])
         furniture.append(furniture[parent] or tag in _FURNITURE_TAGS or bool(regions & _FURNITURE_REGIONS))
+    tags = [element.tag for element in compress(page.elements, inside)]
+    if tags.count("article") != 1 or "h1" not in tags:
+        return []
     return [inside[block.element] and not furniture[block.element] for block in page.blocks]

@@ -198,11 +198,13 @@ class _PageComposer(_FurnitureWriter):
         if self.chance(0.25):
             body = self.wrapper(body)
         elif self.chance(0.15):
-            # Wrappers of a whole page often bear a region's tag or name without being that region.
-            body = self.element("div div form", body, f"with-{self.name(self.pick(*REGION_WORDS))}")
+            body = self.element("div div form", body, self._misnomer())
         return f"<html><head><title>{html.escape(title)}</title></head><body>{body}</body></html>"
 
     def _body(self) -> str:
+        if self.chance(0.2):
+            above, below = self.some((0.3, self.advert)), self.some((0.3, self.related))
+            return self.menu() + above + self._article() + below + self.footer()
         top = self.some((0.3, self.notice), (0.5, self.header), (0.8, self.menu), (0.35, self.advert))
         bottom = self.some((0.15, self.form), (0.15, self.advert)) + self.some((0.9, self.footer), (0.15, self.notice))
         article = "" if "none" not in self.markings and self.chance(0.08) else self._article()
@@ -226,7 +228,7 @@ class _PageComposer(_FurnitureWriter):
             passages = [self._prose(self.pick(60, 300, 900))]
         elif self.chance(0.12):
             passages = [self.element("section", "".join(passages[at : at + 3])) for at in range(0, len(passages), 3)]
-        elif self.has_classes and len(passages) > 2 and self.chance(0.3):
+        elif self.has_classes and len(passages) > 1 and self.chance(0.35):
             half, container = len(passages) // 2, self.region("article", "{}")
             parts = heading + "".join(passages[:half]), "".join(passages[half:])
             return self.advert().join(map(container.format, parts))
@@ -236,8 +238,14 @@ class _PageComposer(_FurnitureWriter):
         body = self.wrapper("".join(passages)) if self.chance(0.25) else "".join(passages)
         for furniture in (self.sharing, self.related, self.comments, self.footer):
             body += furniture(marked=True) if self.chance(0.07) else ""
+        if self.chance(0.06):
+            return self.element("article div", heading + body, f"{self.name('article')} {self._misnomer()}")
         return heading + self.region("article", body) if self.chance(0.05) else self.region("article", heading + body)
 
+    def _misnomer(self) -> str:
+        """A class that names a region without making its element that region."""
+        return f"with-{self.name(self.pick(*REGION_WORDS))}"
+
     def _heading(self) -> str:
         self.main_text.add(self._headline)
         heading = self.pick(*_HEADLINES).format(html.escape(self._headline))
@@ -245,10 +253,10 @@ class _PageComposer(_FurnitureWriter):
         return self.element("header div", heading, self.pick("", "post-header")) if self.chance(0.12) else heading
 
     def _passage(self) -> str:
-        """A paragraph, at times followed by another part of an article or by furniture that interrupts it."""
+        """A paragraph, at times under a subheading, or followed by another part of an article or by furniture."""
+        subheading = self.some((0.18, lambda: self.element("h2 h2 h3", self._prose(8))))
         interruption = self.pick(*[self.advert] * 4, self.related, self.form, self.notice, self.sidebar)
-        return self._paragraph.format(self._prose()) + self.some(
-            (0.12, lambda: self.element("h2 h2 h3", self._prose(8)) + self._paragraph.format(self._prose())),
+        return subheading + self._paragraph.format(self._prose()) + self.some(
             (0.07, lambda: self.element("ul ol", self.several(2, 6, lambda: f"<li>{self._prose(20)}</li>"))),
             (0.04, lambda: self.element("blockquote", self.pick("{}", "<p>{}</p>").format(self._prose()))),
             (0.02, lambda: self.element("pre", self._prose())),

@@ -103,7 +103,7 @@ def test_held_out_pages_give_exactly_their_articles(sample, labellers):
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_unseen_layouts_give_their_articles(spark, labellers, layout):
+def test_hand_written_layouts_give_their_articles(spark, labellers, layout):
     lengths = dict(title=6, first=70, subtitle=3, second=50, teaser=5, advert=14, remark=45, other_remark=20)
     pages, expected = [], []
     for page in range(20):
