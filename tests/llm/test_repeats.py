@@ -3,7 +3,7 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -87,5 +87,31 @@ def test_a_group_lists_all_occurrences_of_a_long_repeat_once(spark):
     ]
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert rows_of(remove_repeats(documents(spark, []))) == []
+def test_groups_are_maximal_complete_and_cover_every_repeated_window(spark):
+    passage = prose(0, 150)
+    rows = [(2000, passage), (2001, f"x{passage}y"), (2002, passage[200:700]), *tangled_rows()[65:90]]
+    texts = {doc: text.encode() for doc, text in rows}
+
+    def places_of(string: bytes) -> set:
+        lookahead = b"(?=%s)" % re.escape(string)
+        return {(doc, match.start()) for doc, data in texts.items() for match in re.finditer(lookahead, data)}
+
+    groups = defaultdict(set)
+    for repeat, length, count, doc, start in rows_of(repeat_groups(documents(spark, rows))):
+        groups[repeat, texts[doc][start : start + length], count].add((doc, start))
+    assert len({string for _, string, _ in groups}) == len(groups)
+    assert (passage.encode(), 2) in {group[1:] for group in groups}
+    for (_, string, count), places in groups.items():
+        assert places == places_of(string) and count == len(places) > 1
+        for side in (-1, len(string)):
+            neighbours = [texts[doc][start + side : start + side + 1] for doc, start in places]
+            assert b"" in neighbours or len({*neighbours}) > 1
+
+    windows = Counter(data[at : at + 50] for data in texts.values() for at in range(len(data) - 49))
+    covered = {(string[at : at + 50], count) for _, string, count in groups for at in range(len(string) - 49)}
+    assert {(window, count) for window, count in windows.items() if count > 1} <= covered
+
+
+@pytest.mark.parametrize("job", [remove_repeats, repeat_groups])
+def test_an_empty_table_stays_empty(spark, job):
+    assert rows_of(job(documents(spark, []))) == []
