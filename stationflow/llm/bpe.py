@@ -230,7 +230,7 @@ class _Merges:
 
         No token is longer than ``_reach``, so only pairs that near can get in a merge's way. A pair with
         the lowest rank in its own and the adjoining stretches of that length is therefore merged at
-        once, and a very long word takes no more rounds than a few of its stretches.
+        once, and a very long word takes no more passes than a few of its stretches.
         """
         word, index = expand(lengths)
         first_stretches = offsets_of(lengths // self._reach + 2)
