@@ -18,7 +18,7 @@ from stationflow.operators.curate import OBSERVATION_KEY, has_key
 from stationflow.operators.limits import time_range_filter
 from stationflow.operators.series import per_report
 from stationflow.schemas import ELEVATION, FILE_DAY, OBS_DATE, OBSERVATION, QUANTITIES, STAMP, WEATHER
-from stationflow.sinks.warehouse import Warehouse, clustered
+from stationflow.sinks.warehouse import Check, Warehouse, clustered
 from stationflow.storage import cached, materialize, temporary_folder
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def load_observations(curated: DataFrame, warehouse: Warehouse, mode: str = "app
     warehouse.load(_fitted(curated, warehouse.columns(TABLE) if keeps_layout else CURATED_COLUMNS), TABLE, mode)
 
 
-def replace_days(curated: DataFrame, warehouse: Warehouse) -> None:
+def replace_days(curated: DataFrame, warehouse: Warehouse, check: Check | None = None) -> None:
     """Replace exactly the ``file_day`` values that the load brings, and keep all others.
 
     A table without ``file_day`` cannot give up a day's old rows. It gains the reports that it lacks, so the
@@ -50,11 +50,13 @@ def replace_days(curated: DataFrame, warehouse: Warehouse) -> None:
     """
     columns = warehouse.columns(TABLE) if warehouse.exists(TABLE) else [*CURATED_COLUMNS, FILE_DAY]
     if FILE_DAY in columns:
-        warehouse.replace_partitions(_fitted(curated, columns), TABLE, FILE_DAY)
+        warehouse.replace_partitions(_fitted(curated, columns), TABLE, FILE_DAY, check=check)
         return
     log.warning("The table %s does not know the days of its files, so rows withdrawn from a day stay.", TABLE)
     with temporary_folder(warehouse.spark, "days") as scratch:
         rows = materialize(_fitted(curated, columns), "rows", scratch)
+        if check:
+            check()
         stored = warehouse.matching_partitions(TABLE, rows).select(*REPORT_COLUMNS).distinct()
         same_report = [rows[name].eqNullSafe(stored[name]) for name in REPORT_COLUMNS]
         warehouse.append(rows.join(stored, same_report, "anti"), TABLE)

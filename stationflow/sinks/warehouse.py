@@ -22,6 +22,9 @@ from stationflow.storage import Location, appending, work_folder
 
 WRITE_MODES = ("overwrite", "append", "truncate")
 
+# Runs once a load's rows are written and before they are visible. If it raises, the table stays as it is.
+Check = Callable[[], None]
+
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _LAYOUT = "_layout.json"
 _CATALOG_COMMENT = "Registered by stationflow"
@@ -142,17 +145,19 @@ class Warehouse:
             layout = self._layout(name)
             self._replace(layout.fit_by_position(rows), name, layout)
 
-    def replace_partitions(self, rows: DataFrame, name: str, partition_by: str, also: Collection = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, name: str, partition_by: str, also: Collection = (), check: Check | None = None
+    ) -> None:
         """Replace exactly the partitions that ``rows`` has values for, and empty the others among ``also``.
 
-        Where none is to be emptied, Spark's own overwrite of partitions serves: the batch holds all that
+        Without ``also`` or a ``check``, Spark's own overwrite of partitions serves: the batch holds all that
         its partitions should contain, so a load that stopped is simply run again.
         """
-        if self._create_if_absent(rows, name, partition_by):
+        if self._create_if_absent(rows, name, partition_by, check):
             return
         layout = self._partitioned_layout(name, partition_by)
-        if also:
-            self._replace(layout.fit_by_position(rows), name, layout, also)
+        if also or check:
+            self._replace(layout.fit_by_position(rows), name, layout, also, check)
         else:
             writer = layout.writer(layout.fit_by_position(rows)).option("partitionOverwriteMode", "dynamic")
             writer.parquet((self.root / name).path, mode="overwrite")
@@ -191,21 +196,32 @@ class Warehouse:
         """Finish a replacement that stopped halfway."""
         self._swap(name).recover()
 
-    def _create_if_absent(self, rows: DataFrame, name: str, partition_by: str | None) -> bool:
+    def _create_if_absent(
+        self, rows: DataFrame, name: str, partition_by: str | None, check: Check | None = None
+    ) -> bool:
         self.recover(name)
         if self._layout_file(name).exists():
             return False
         if (self.root / name).names():
             raise FileExistsError(f"{(self.root / name).path} holds files that belong to no table of this warehouse.")
-        self._replace(rows, name, _Layout(rows.schema, partition_by))
+        self._replace(rows, name, _Layout(rows.schema, partition_by), check=check)
         return True
 
-    def _replace(self, rows: DataFrame, name: str, layout: _Layout, partitions: Collection | None = None) -> None:
+    def _replace(
+        self,
+        rows: DataFrame,
+        name: str,
+        layout: _Layout,
+        partitions: Collection | None = None,
+        check: Check | None = None,
+    ) -> None:
         """Swap in the whole table, or only ``partitions`` and those that the rows fall into."""
 
         def write(folder: Location) -> None:
             layout.writer(rows).parquet(folder.path)
             layout.save(folder / _LAYOUT)
+            if check:
+                check()
 
         subfolders = None if partitions is None else [self._subfolder(layout.partition_by, each) for each in partitions]
         self._swap(name).replace(write, subfolders)

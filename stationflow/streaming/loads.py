@@ -6,7 +6,9 @@ ever too late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+import json
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stationflow.operators.curate import as_landed_observations, curate_observation, has_key
@@ -15,12 +17,10 @@ from stationflow.plans.archive import load_archive
 from stationflow.plans.landing import LandingArea
 from stationflow.plans.observations import CURATED_COLUMNS, REPORT_COLUMNS, replace_days, with_obs_date
 from stationflow.schemas import FILE_DAY, OBS_DATE, OBSERVATION, STAMP
-from stationflow.session import run_together
 from stationflow.sinks.load_log import log_rows_read
 from stationflow.sinks.warehouse import Warehouse, clustered
 from stationflow.sources.archive import as_archive
 from stationflow.sources.csv_folder import day_of_file
-from stationflow.storage import cached
 from stationflow.streaming.files import drain_files
 from stationflow.streaming.runner import computed_once, drain
 
@@ -39,30 +39,18 @@ def load_new_days(
     """Bring the table ``observation`` up to date with the daily files that have landed since the last start.
 
     New or rewritten files, in day folders or flat, say by their names which days to load. Each such day
-    is parsed once, under the declared schema, and its rows with the greatest stamp replace it unless the
-    table has a later one. So it does not matter how a landing's files fall into batches, or whether a
-    run was repeated. A day without rows changes nothing.
+    is read under the declared schema, and its rows with the greatest stamp replace it unless the table
+    has a later one. So it does not matter how a landing's files fall into batches, or whether a run was
+    repeated. A day without rows changes nothing.
     """
-    spark = landing.spark
 
     def load(files: DataFrame) -> None:
         days = [day for (day,) in files.select(day_of_file(F.col("path"))).distinct().collect()]
-        if (landed := landing.scan(OBSERVATION, days)) is None:
-            return
-        with cached(curate_observation(landed, station_id_width=station_id_width, keep=[FILE_DAY])) as curated:
-            landings, loaded = run_together(spark, lambda: _last_landings(curated), lambda: stored_landings(days))
-            due = {day: last for day, last in landings.items() if last.stamp >= loaded.get(day, last).stamp}
-            if due:
-                stamps = F.map_from_arrays(F.lit(list(due)), F.lit([last.stamp for last in due.values()]))
-                replace_days(curated.where(_stamp() == stamps[_day()]), warehouse)
-                log_rows_read(warehouse, {OBSERVATION.name: sum(last.rows for last in due.values())})
-
-    def stored_landings(days: list[str | None]) -> dict[str, Row]:
-        if not warehouse.exists(OBSERVATION.name) or FILE_DAY not in warehouse.columns(OBSERVATION.name):
-            return {}
-        return _last_landings(warehouse.table(OBSERVATION.name).where(_day().isin([day or "" for day in days])))
+        if (landed := landing.scan(OBSERVATION, days)) is not None:
+            curated = curate_observation(landed, station_id_width=station_id_width, keep=[FILE_DAY])
+            log_rows_read(warehouse, {OBSERVATION.name: _load_last_landings(curated, warehouse, days)})
 
-    drain_files(spark, landing.path(OBSERVATION), checkpoint, load, files_per_batch=files_per_batch)
+    drain_files(landing.spark, landing.path(OBSERVATION), checkpoint, load, files_per_batch=files_per_batch)
 
 
 def load_daily_files(
@@ -118,10 +106,40 @@ def append_distinct_reports(observations: DataFrame, warehouse: Warehouse, check
     drain(with_obs_date(observations.where(has_key()).select(*REPORT_COLUMNS)), checkpoint, computed_once(append_new))
 
 
-def _last_landings(rows: DataFrame) -> dict[str, Row]:
-    """The greatest ``stamp`` of each day and the ``rows`` that bear it: one small entry per day."""
-    landings = rows.groupBy(_day().alias("day"), _stamp().alias("stamp")).agg(F.count("*").alias("rows"))
-    return dict(landings.groupBy("day").agg(F.max(F.struct("stamp", "rows"))).collect())
+class _Superseded(Exception):
+    """Some rows of a load are older than others of their day."""
+
+
+def _load_last_landings(curated: DataFrame, warehouse: Warehouse, days: list[str | None]) -> int:
+    """Replace each day by its rows with the greatest stamp known, and return the number of rows read.
+
+    Nearly always those are all the rows. So stamps are noted while the rows are written aside, and only
+    if some turn out to be superseded is that write dropped and the files read a second time.
+    """
+    newest, seen = _stored_stamps(warehouse, days), Observation()
+
+    def check() -> None:
+        landings = [(each["day"], each["stamp"]) for each in json.loads(seen.get["landings"])]
+        for day, stamp in landings:
+            newest[day] = max(stamp, newest.get(day, stamp))
+        if any(stamp < newest[day] for day, stamp in landings):
+            raise _Superseded
+
+    noted = F.to_json(F.collect_set(F.struct(_day().alias("day"), _stamp().alias("stamp")))).alias("landings")
+    try:
+        replace_days(curated.observe(seen, noted, F.count("*").alias("rows")), warehouse, check)
+    except _Superseded:
+        stamps = F.map_from_arrays(F.lit(list(newest)), F.lit(list(newest.values())))
+        replace_days(curated.where(_stamp() == stamps[_day()]), warehouse)
+    return seen.get["rows"]
+
+
+def _stored_stamps(warehouse: Warehouse, days: list[str | None]) -> dict[str, int]:
+    """The greatest stamp that the table has of each of the days."""
+    if not warehouse.exists(OBSERVATION.name) or FILE_DAY not in warehouse.columns(OBSERVATION.name):
+        return {}
+    stored = warehouse.table(OBSERVATION.name).where(_day().isin([day or "" for day in days]))
+    return dict(stored.groupBy(_day()).agg(F.max(_stamp())).collect())
 
 
 def _day() -> Column:

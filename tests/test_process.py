@@ -102,12 +102,20 @@ def test_empty_newer_days_hide_nothing(landing, warehouse, tmp_path, job):
 
 def test_flat_daily_files_are_loaded_when_they_arrive_or_change(landing, warehouse, tmp_path):
     landings = [("20250701", [1], [1]), ("20250702", [2], [1, 2]), ("20250701", [3, 4], [2, 3, 4])]
+    landings.append(("20250703", [], [2, 3, 4]))
     for day, temperatures, expected in landings:
         land_day(landing, day, *temperatures)
         load_new_days(landing, warehouse, str(tmp_path / "checkpoint"))
         assert rows_of(warehouse.table("observation"), "tempInDegC") == [(each,) for each in expected]
 
 
+def test_of_two_landings_in_one_file_only_the_later_is_loaded(landing, warehouse, tmp_path):
+    rows = [["x/A", "2025-07-02 09:00:00"], ["x/B", STAMP], ["x/C", ""]]
+    land_file(landing, "observations/20250701_observations.csv", ["station", "ingestionDatetime"], *rows)
+    load_new_days(landing, warehouse, str(tmp_path / "checkpoint"))
+    assert rows_of(warehouse.table("observation"), "stationId") == [("A",)]
+
+
 def test_loaded_tables_are_profiled_and_their_states_logged(landing, warehouse):
     land_day(landing, "20250701", 1, 1, None)
     process(landing, warehouse)
