@@ -101,7 +101,10 @@ def read_under_header(
 
 def day_of_file(path: Column) -> Column:
     """The day in the name of a daily file or of its day folder; null if there is none."""
-    return empty_to_null(F.regexp_extract(path, _DAY, 0))
+    # This runs for every row, so the pattern is kept to the few characters that can hold the day.
+    folder = F.substring_index(F.substring_index(path, f"/{FILE_DAY}=", -1), "/", 1)
+    file = F.regexp_extract(F.substring_index(path, "/", -1), _DAY, 0)
+    return empty_to_null(F.when(path.contains(f"/{FILE_DAY}="), folder).otherwise(file))
 
 
 def _day_of(name: str) -> str | None:
