@@ -18,9 +18,10 @@ from stationflow.operators.records import union_batches
 from stationflow.schemas import RESPONSE_COLUMNS, STATION, Entity
 from stationflow.sinks.runs import read_runs, run_times, store_by_run
 from stationflow.sinks.warehouse import Warehouse
-from stationflow.sources.fetch import RetryPolicy, response_id, rest_fetch
+from stationflow.sources.fetch import RetryPolicy, rest_fetch
 from stationflow.sources.request_table import Parameter
 from stationflow.sources.sites import Endpoint, Site, start_of_chain
+from stationflow.sources.web import response_id
 
 # Turns responses into rows that no longer hold whole bodies, but still ``run_ts`` and ``request_key``.
 Unpack = Callable[[DataFrame], DataFrame]

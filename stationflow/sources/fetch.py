@@ -21,8 +21,6 @@ RESPONSE_TABLE = "response"
 RETRIED_TABLE = "retried_response"
 REJECT_TABLE = "rejected_request"
 
-_IDS_PER_TURN = 2**38
-
 
 class Service(Protocol):
     """Whatever answers requests: the live web service, or stored responses that stand in for it."""
@@ -51,11 +49,6 @@ def may_pass(status: Column) -> Column:
     return status.isNull() | (status == 429) | status.between(500, 599)
 
 
-def response_id(turn: Column) -> Column:
-    """An id for the response to a request. It is greater than those of all responses with an earlier ``turn``."""
-    return turn * _IDS_PER_TURN + F.pmod(F.xxhash64("run_ts", "url"), _IDS_PER_TURN)
-
-
 def rest_fetch(
     requests: DataFrame,
     service: Service,

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import io
 import json
+import subprocess
+import sys
 import urllib.error
 import urllib.request
 import uuid
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from stationflow.dataset import FeedExport
@@ -78,6 +81,11 @@ def test_reading_the_responses_again_sends_no_request_again(spark, tmp_path):
     assert sorted(file.name.partition("-")[0] for file in tmp_path.iterdir()) == ["fine", "silent", "silent"]
 
 
+def test_the_service_can_be_loaded_where_the_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['stationflow'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(WebService()), check=True)
+
+
 def test_an_error_status_is_an_answer(monkeypatch):
     def refuse(request, timeout):
         raise urllib.error.HTTPError(request.full_url, 429, "Too Many Requests", {}, io.BytesIO(b"wait \xff"))
