@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.operators.records import union_batches
 from stationflow.sinks.warehouse import Warehouse
 from stationflow.sources.archive import FILE_OPTIONS
 from stationflow.storage import Location, cached
@@ -64,9 +65,17 @@ def _changed(present: DataFrame, handled: DataFrame) -> DataFrame:
 
     Spark lists a file of no bytes but gives no row for it. A file that was emptied gets its last time and the length 0.
     """
-    versions = present.select(*_VERSION)
     listed = present.sparkSession.createDataFrame(pa.table({"uri": pa.array(present.inputFiles(), pa.string())}))
     as_path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), ":///", ":/")
-    emptied = listed.select(as_path.alias("path")).join(versions, "path", "left_anti").join(handled, "path")
-    emptied = emptied.groupBy("path").agg(F.max("modificationTime"), F.lit(0))
-    return versions.union(emptied).join(handled, _VERSION, "left_anti")
+    version = F.struct("modificationTime", "length")
+    reports = union_batches(
+        listed.select(as_path.alias("path"), F.lit(True).alias("listed")),
+        present.select("path", version.alias("current")),
+        handled.select("path", version.alias("handled")),
+    )
+    files = reports.groupBy("path").agg(
+        F.max("listed").alias("listed"), F.max("current").alias("current"), F.collect_set("handled").alias("handled")
+    )
+    emptied = F.array_max("handled").withField("length", F.lit(0).cast("long"))
+    files = files.withColumn("current", F.coalesce("current", F.when(F.col("listed"), emptied)))
+    return files.where(~F.array_contains("handled", F.col("current"))).select("path", "current.*")
