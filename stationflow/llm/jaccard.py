@@ -7,6 +7,7 @@ that follow from the sizes keep nearly all of that product from being computed:
 - With columns ordered by rarity, two linked rows share a column in the prefix of each: the columns
   from which on the row still has enough weight. Frequent shingles therefore rarely bring rows together.
 - A row goes only to the tiles of blocks with which it shares such a column, and that hold a fitting size.
+- Rows so near to a common core that they must all be linked form a clique, and do not meet each other.
 
 Similar rows are put into the same block, and blocks have a bounded size. A tile returns a spanning
 forest of its links and their number per row, never the pairs.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.columns import as_column
 from stationflow.llm.arrays import expand, offsets_of
+from stationflow.llm.cliques import find_cliques
 from stationflow.llm.components import components_by_pivots, connected_components, first_of_component
 from stationflow.llm.incidence import profile_documents, shared_rows
 from stationflow.llm.tables import document_key, settle, spare_name
@@ -42,8 +44,9 @@ def jaccard_join(documents: DataFrame, threshold: float = 0.75, words: int = 5,
     the smallest id that links lead to, the row's own included; null ids come last. A text that is null
     or has no words has an empty set and no links. Repeated rows are linked like any other copies.
 
-    Equal sets cost no more than one. Counting the links among n distinct near copies takes
-    (n / ``block_rows``)² tiles, of bounded size; ``drop_near_duplicates`` needs no counts and avoids that.
+    Equal sets cost no more than one, and close copies of a common text take linear time. Only among n
+    looser ones does counting the links take (n / ``block_rows``)² tiles, of bounded size;
+    ``drop_near_duplicates`` needs no counts and avoids that too.
     """
     with temporary_folder(documents.sparkSession, "jaccard") as folder:
         matrix = _Matrix(documents, threshold, words, block_rows, folder)
@@ -95,34 +98,48 @@ class _Matrix:
         rows = rows.where(self._reaches(F.col("shared"), F.col("size"))).withColumn("prefix", self._prefix_length())
         # Near copies mostly agree in the lead of their prefix's most frequent column.
         home = F.element_at("entries", F.col("prefix"))["lead"].alias("home")
-        rows = rows.select("node", "size", "copies", "prefix", home, "entries.column", "entries.weight")
+        # Where most of a row's columns have one lead, that is also their median.
+        family = F.get(F.sort_array("entries.lead"), F.shiftright(F.size("entries"), 1)).alias("family")
+        rows = rows.select("node", "size", "copies", "prefix", home, family, "entries.column", "entries.weight")
         rows = settle(rows, "rows", folder)
 
+        self._cliques, in_clique = find_cliques(rows, self._threshold, block_rows, folder), F.col("root").isNotNull()
+        rows = rows.join(self._cliques.select("node", "root"), "node", "left")
+        rows = rows.withColumn("home", F.when(in_clique, F.xxhash64("root")).otherwise(F.col("home")))
+
         load = F.sum(F.size("column") + _ROW_LOAD) / (block_rows * _ROW_LOAD)
         parts = settle(rows.groupBy("home").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1), "parts", folder)
-        self._rows = rows.join(parts, "home", "left").withColumn("block", F.xxhash64("home", F.pmod("node", "parts")))
-        columns = F.slice("column", 1, F.col("prefix")).alias("columns")
-        prefixes = settle(self._rows.select("node", "size", "block", columns), "prefixes", folder)
-        self.prefixes = prefixes.withColumn("column", F.explode("columns")).drop("columns")
+        rows = rows.join(parts, "home", "left").fillna(1, ["parts"])
+        self._rows = rows.withColumn("block", F.xxhash64("home", F.pmod("node", "parts")))
+        # A clique is listed as one block, however many ``parts`` it has, so that its rows pass it over at once.
+        prefixes = self._rows.select(
+            "node",
+            "size",
+            F.when(in_clique, F.col("home")).otherwise(F.col("block")).alias("block"),
+            F.when(in_clique, F.col("parts")).alias("parts"),
+            F.slice("column", 1, F.col("prefix")).alias("column"),
+        )
+        self.prefixes = settle(prefixes, "prefixes", folder).withColumn("column", F.explode("column"))
 
     def multiply(self, prefixes: DataFrame) -> DataFrame:
         """Compute the tiles in which each column's ``pivot`` rows meet all its rows.
 
-        For every row with links in a tile, the result has its ``node``, the ``root`` of its component
-        there, and its ``links`` there, counted in documents.
+        For every row with links in a tile or a clique, the result has its ``node``, the ``root`` of its
+        component there, and its ``links`` there, counted in documents.
         """
-        blocks = prefixes.groupBy("column", "block").agg(
+        blocks = prefixes.groupBy("column", "block", "parts").agg(
             F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("pivot").alias("has_pivot")
         )
         visitors = F.explode(F.when(F.col("has_pivot"), F.lit([True, False])).otherwise(F.lit([True])))
         open_to = blocks.withColumn("pivot", visitors).groupBy("column", "pivot")
-        open_to = open_to.agg(F.collect_list(F.struct("block", "smallest", "largest")).alias("blocks"))
+        open_to = open_to.agg(F.collect_list(F.struct("block", "parts", "smallest", "largest")).alias("blocks"))
 
         def fits(block: Column) -> Column:
-            return self._reaches(block["largest"], F.col("size")) & self._reaches(F.col("size"), block["smallest"])
+            size, is_own_clique = F.col("size"), block["parts"].isNotNull() & (block["block"] == F.col("block"))
+            return self._reaches(block["largest"], size) & self._reaches(size, block["smallest"]) & ~is_own_clique
 
         visits = prefixes.join(settle(open_to, "blocks", self._folder), ["column", "pivot"]).groupBy("node")
-        fitting = F.filter("blocks", fits)["block"]
+        fitting = F.flatten(F.transform(F.filter("blocks", fits), _each_part))
         visits = visits.agg(F.array_distinct(F.flatten(F.collect_set(fitting))).alias("others"))
         sent = self._rows.join(visits, "node").withColumn("other", F.explode("others"))
         tiles = sent.select(
@@ -131,9 +148,10 @@ class _Matrix:
             *("block", "node", "size", "copies", "column", "weight"),
         )
         threshold = self._threshold
-        return tiles.groupBy("left", "right").applyInArrow(
+        found = tiles.groupBy("left", "right").applyInArrow(
             lambda tile: _link_tile(tile, threshold), "node long, root long, links long"
         )
+        return found.union(self._cliques)
 
     def _reaches(self, part: Column, whole: Column) -> Column:
         return part * self._threshold.denominator >= whole * self._threshold.numerator
@@ -147,6 +165,12 @@ class _Matrix:
         return F.aggregate("entries.weight", start, step)["length"]
 
 
+def _each_part(listed: Column) -> Column:
+    """The blocks that a listed one stands for: all parts of a clique, or else itself."""
+    parts = F.transform(F.sequence(F.lit(0), listed["parts"] - 1), lambda part: F.xxhash64(listed["block"], part))
+    return F.coalesce(parts, F.array(listed["block"]))
+
+
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     tile = tile.sort_by("node").combine_chunks()
     block, node, size, copies = (tile[name].to_numpy() for name in ("block", "node", "size", "copies"))

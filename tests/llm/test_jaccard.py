@@ -3,9 +3,12 @@ from __future__ import annotations
 import itertools
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
+from stationflow.llm import jaccard
+from stationflow.llm.cliques import find_cliques
 from stationflow.llm.components import connected_components
 from stationflow.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.comparing import assert_same_rows, rows_of
@@ -58,6 +61,22 @@ def test_exactly_the_first_of_each_component_stays(spark):
     assert_bystanders_kept(kept)
 
 
+def test_close_copies_are_counted_without_any_tile(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_link_tile", None)
+    page = prose(0, 300)
+    rows = [(doc, f"{edited(page, doc, 2)} copy{doc}") for doc in range(400)]
+    joined = jaccard_join(documents(spark, rows + rows[:5]), block_rows=20)
+    assert rows_of(joined, "component_id", "n_links") == [(0, 404)] * 405
+
+
+def test_a_clique_ends_where_a_link_is_no_longer_certain(spark, tmp_path):
+    # With a core of 6, two sets of 7 are exactly 0.75 alike. Node 4 is too large, and node 5 lacks too much.
+    sets = [(1, 7, 1, [10, 11]), (2, 7, 3, [10, 11]), (3, 6, 1, [10, 11]), (4, 8, 1, [10, 11]), (5, 3, 1, [10])]
+    rows = spark.createDataFrame(sets, "node bigint, size bigint, copies bigint, column array<bigint>")
+    rows = rows.selectExpr("*", "0 AS family", "array_repeat(3, size(column)) AS weight")
+    assert rows_of(find_cliques(rows, Fraction(3, 4), 2, str(tmp_path))) == [(1, 1, 4), (2, 1, 2), (3, 1, 4)]
+
+
 def test_a_long_path_becomes_one_star(spark, tmp_path):
     path = random.Random(0).sample(range(-100, 100), 200)
     edges = frame(spark, [*itertools.pairwise(path), (500, 501), (501, 500), (600, 600)], "a bigint, b bigint")
