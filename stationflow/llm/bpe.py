@@ -32,7 +32,11 @@ _REMEMBERED_WORDS = 300_000
 
 
 def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add ``token_ids``, the encoding of each row's whole ``text``. A null or empty text has no tokens."""
+    """Add ``token_ids``, the encoding of each row's whole ``text``. A null or empty text has no tokens.
+
+    No text is truncated, repeated rows get the same ids, and an empty table stays empty. Other columns pass
+    through, whatever their names and nulls, except that an earlier ``token_ids`` is replaced.
+    """
     return documents.withColumn("token_ids", map_slices(text_of(), tokenizer.encode, "array<int>"))
 
 

@@ -65,7 +65,7 @@ def expand_replies(
     a repeated row is a further turn. Rows with a null ``conv_id`` form one conversation. Other columns are
     ignored. Nothing is truncated: the last example is the whole conversation, which must fit in one string.
     The examples of a conversation grow with the square of its length, so those of one with more than
-    ``turns_per_task`` turns are cut by several tasks.
+    ``turns_per_task`` turns are cut by several tasks. An empty table gives no examples.
     """
     turns = turns.select(
         "conv_id", "turn", *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))

@@ -89,8 +89,9 @@ def scan_credentials(
     - ``live``: otherwise, if it has one owner.
     - ``shared``: it looks live and has spread, but not widely enough to be taken for an example.
 
-    A null text has no findings. Null is one owner and one repository of each owner, so unknown origins
-    cannot make an example. Repeated rows count once and get the same findings.
+    A null or empty text has no findings. Null is one owner and one repository of each owner, so unknown origins
+    cannot make an example. Repeated rows count once and get the same findings. An empty table stays empty,
+    and all columns but an earlier ``findings`` pass through.
     """
     found = map_slices(text_of(), partial(_candidates, detectors), from_arrow_type(_CANDIDATES))
     scanned = documents.select(

@@ -54,8 +54,9 @@ def find_overlap(
     """Add to every row which of its words lie in a window of a benchmark item.
 
     The new columns are ``n_words``; ``hit_words``, the start and end of each such word in code points
-    of the original text; and ``item_ids``, the items met, sorted as text. A null text has no words,
-    repeated rows get the same result, and an empty benchmark hits nothing.
+    of the original text; and ``item_ids``, the items met, sorted as text. A null or empty text has no words,
+    repeated rows get the same result, and an empty benchmark hits nothing. Texts of any length are read
+    whole, an empty table stays empty, and only columns named like the new ones are replaced.
 
     The windows are measured before they are sent to the executors. An automaton takes about 40 times
     their size. If they exceed ``automaton_bytes``, they are dealt out to several automata, and the

@@ -43,6 +43,7 @@ def jaccard_join(documents: DataFrame, threshold: float = 0.75, words: int = 5,
     rows are linked if their sets have a Jaccard similarity of at least ``threshold``. ``component_id`` is
     the smallest id that links lead to, the row's own included; null ids come last. A text that is null
     or has no words has an empty set and no links. Repeated rows are linked like any other copies.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
 
     Equal sets cost no more than one, and close copies of a common text take linear time. Only among n
     looser ones does counting the links take (n / ``block_rows``)² tiles, of bounded size;
@@ -68,6 +69,7 @@ def drop_near_duplicates(
     """Keep, unchanged, the row with the smallest id of each component that ``jaccard_join`` describes.
 
     Of rows that agree in id and text, one stays. Texts without words are in no group and stay.
+    All columns pass through, whatever their names, and an empty table stays empty.
     """
     with temporary_folder(documents.sparkSession, "jaccard") as folder:
         matrix = _Matrix(documents, threshold, words, block_rows, folder)

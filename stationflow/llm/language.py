@@ -91,6 +91,8 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
     Only ``text`` is read. If it is null or has no letter, or no language was learned, the result is
     ``und`` with score 0. A tie goes to the language with more labelled texts, then to the first by name.
+    Repeated rows get the same result, an empty table stays empty, and only columns named like the new
+    ones are replaced.
     """
     return with_fields(documents, map_slices(text_of(), filters.predict, "lang_pred string, score double"))
 

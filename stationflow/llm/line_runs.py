@@ -27,7 +27,8 @@ def delete_repeated_runs(
     affects only the amount of work.
 
     ``removed_column`` is added, with the deleted lines' numbers from 0. Every row is kept, a null text stays
-    null, and repeated rows are one document with one result. Null ids come last.
+    null, and repeated rows are one document with one result. Null ids come last. Texts of any length count
+    whole, empty texts and tables stay empty, and only a column named like ``removed_column`` is replaced.
     """
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must lie between 1 and min_lines.")

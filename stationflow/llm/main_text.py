@@ -37,7 +37,8 @@ def extract_main_text(pages: DataFrame, labellers: Sequence[SequenceLabeller]) -
 
     Character references are decoded, white space is collapsed, and blocks are joined in page order by
     one space. Scripts, styles and comments never count. A null or empty page gives the empty text,
-    broken markup is read as far as it makes sense, and equal pages give equal texts.
+    broken markup is read as far as it makes sense, and equal pages give equal texts. No page is cut short,
+    an empty table stays empty, and all columns but an earlier ``text`` pass through.
     """
     return pages.withColumn("text", map_slices(text_of("html"), partial(_main_texts, labellers), "string"))
 

@@ -22,6 +22,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, segments_per_array
     the remaining bytes. These are binary, since a cut can fall within a character. Strings are judged on
     the input and never cross documents. A null text is empty, a null id is the largest, and rows with
     the same id remove nothing from each other. ``segments_per_array`` bounds memory and changes no result.
+    Texts of any length count whole, an empty table stays empty, and only columns named like the new ones are replaced.
     """
     with temporary_folder(documents.sparkSession, "repeats") as folder:
         # Of equal texts only the first is indexed. It has all their strings, and the others go whole.

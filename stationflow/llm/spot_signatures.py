@@ -95,7 +95,8 @@ def fingerprint_texts(
 
     Each of these columns gets ``<name>_fingerprint``, its signatures in hexadecimal. Each of ``others`` also
     gets ``<name>_likeness``, the Jaccard similarity pruned at ``floor``. A null text is the empty text,
-    and equal texts have equal fingerprints and a likeness of 1.
+    and equal texts have equal fingerprints and a likeness of 1. Texts of any length count whole, an empty
+    table stays empty, and only columns named like the new ones are replaced.
     """
     sets = {name: spare_name(rows, f"signatures_{number}") for number, name in enumerate([text, *others])}
     signed = rows.withColumns({column: spotter.signatures(text_of(name)) for name, column in sets.items()})
