@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier and correct ``n_chars``. A document of which nothing is left goes."""
+    """Delete repeated runs of lines and long lines, and correct ``n_chars``. A document with nothing left goes."""
     removed = spare_name(docs, "removed_lines")
     untouched = F.size(removed) == 0
     kept = delete_repeated_runs(docs, removed_column=removed).where(untouched | F.col("text").rlike(r"\S"))

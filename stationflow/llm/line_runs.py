@@ -2,7 +2,8 @@
 
 Lines are hashed, and so is every gram of adjacent lines. The smallest gram in each window is a
 fingerprint; equal runs choose the same one, so no run that fills a window is missed. Only the
-positions of fingerprints that recur are joined and extended to both sides.
+positions of fingerprints that recur are joined and extended to both sides. A long line, which is often
+a whole paragraph, and a text too short to fill a window are fingerprints and runs by themselves.
 """
 
 from __future__ import annotations
@@ -16,13 +17,20 @@ from stationflow.storage import temporary_folder
 
 
 def delete_repeated_runs(
-    documents: DataFrame, min_lines: int = 3, gram_lines: int = 2, removed_column: str = "removed_lines"
+    documents: DataFrame,
+    min_lines: int = 2,
+    gram_lines: int = 1,
+    removed_column: str = "removed_lines",
+    long_chars: int = 50,
 ) -> DataFrame:
     """Delete from ``text`` every run of ``min_lines`` or more lines that also occurs earlier.
 
+    A line of ``long_chars`` or more characters is a run by itself. A text of fewer than ``min_lines``
+    lines goes whole if an earlier text consists of the same lines, so no copy stays for being short.
+
     Earlier means in a document with a smaller id, or ending before it begins in the same one; the
-    first occurrence stays. Runs are judged on the input. Lines end at line feeds and are compared by
-    64-bit hashes, without the spaces, tabs and carriage returns around them. Blank lines neither count
+    first occurrence stays. Runs are judged on the input. Lines end at line feeds and are measured, and compared
+    by 64-bit hashes, without the spaces, tabs and carriage returns around them. Blank lines neither count
     nor interrupt a run, and go with the run around them. Fingerprints span ``gram_lines`` lines, which
     affects only the amount of work.
 
@@ -33,7 +41,7 @@ def delete_repeated_runs(
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must lie between 1 and min_lines.")
     with temporary_folder(documents.sparkSession, "line-runs") as folder:
-        fingerprints = settle(_fingerprints(documents, min_lines, gram_lines), "fingerprints", folder)
+        fingerprints = settle(_fingerprints(documents, min_lines, gram_lines, long_chars), "fingerprints", folder)
         recurring = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
         matches = fingerprints.join(settle(recurring, "recurring", folder), "fingerprint", "left_semi")
         runs = settle(_extend(matches, min_lines), "runs", folder)
@@ -54,12 +62,17 @@ def delete_repeated_runs(
     return with_findings(documents, removed, name).withColumns(results).drop(name)
 
 
-def _fingerprints(documents: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
-    """One row per selected gram, with the numbered hashes of the lines that it can be extended over."""
+def _fingerprints(documents: DataFrame, min_lines: int, gram_lines: int, long_chars: int) -> DataFrame:
+    """One row per selected gram, long line and short text, with the numbered line hashes it can be extended over."""
     reach = min_lines - gram_lines
 
     def numbered(line: Column, number: Column) -> Column:
-        return F.struct(F.xxhash64(F.btrim(line, F.lit(" \t\r"))).alias("hash"), number.alias("number"))
+        content = F.btrim(line, F.lit(" \t\r"))
+        is_long = F.length(content) >= long_chars
+        return F.struct(F.xxhash64(content).alias("hash"), number.alias("number"), is_long.alias("is_long"))
+
+    def entry(fingerprint: Column, context: Column) -> Column:
+        return F.struct(fingerprint.alias("fingerprint"), context.alias("context"))
 
     def select(lines: Column) -> Column:
         def gram(start: Column) -> Column:
@@ -73,11 +86,13 @@ def _fingerprints(documents: DataFrame, min_lines: int, gram_lines: int) -> Data
 
         def in_context(fingerprint: Column, at: Column) -> Column:
             start = F.greatest(at - reach, F.lit(0))
-            context = F.slice(lines, start + 1, at + min_lines - start)
-            return F.struct(fingerprint.alias("fingerprint"), context.alias("context"))
+            return entry(fingerprint, F.slice(lines, start + 1, at + min_lines - start))
 
         grams = F.transform(F.sequence(F.lit(0), F.size(lines) - gram_lines), gram)
-        return F.when(F.size(lines) >= min_lines, bind(grams, minima))
+        whole = F.array(entry(F.xxhash64(lines["hash"]), lines))
+        selected = F.when(F.size(lines) >= min_lines, bind(grams, minima)).when(F.size(lines) > 0, whole)
+        long_lines = F.filter(lines, lambda line: line["is_long"])
+        return F.concat(selected, F.transform(long_lines, lambda line: entry(line["hash"], F.array(line))))
 
     hashed, blank = F.transform(F.split(text_of(), "\n"), numbered), F.xxhash64(F.lit(""))
     filled = F.filter(hashed, lambda line: line["hash"] != blank)
@@ -89,16 +104,16 @@ def _extend(matches: DataFrame, min_lines: int) -> DataFrame:
     """Extend each match to ``min_lines`` lines by every split between left and right.
 
     Two positions agree that far exactly if they get the same ``run``. A longer match goes on through the
-    next fingerprints, whose extensions overlap these.
+    next fingerprints, whose extensions overlap these. The context of a long line or a short text is one run as it is.
     """
-    starts = F.sequence(F.lit(1), F.size("context") - min_lines + 1)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("context") - min_lines + 1, F.lit(1)))
     extensions = F.transform(starts, lambda start: F.slice("context", start, min_lines))
     lines = F.col("lines")
     return matches.select("key", F.explode(extensions).alias("lines")).select(
         "key",
         lines["hash"].alias("run"),
         lines[0]["number"].alias("first"),
-        lines[min_lines - 1]["number"].alias("last"),
+        F.element_at(lines, -1)["number"].alias("last"),
     )
 
 

@@ -42,7 +42,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred earlier, and which lines went."""
+    """Every document without the runs of lines, long lines and whole texts that occurred earlier, and what went."""
     deduplicated = delete_repeated_runs(read_table(spark, data_dir, "documents"))
     return deduplicated.select("doc_id", "text", _count("removed_lines").alias("n_removed"), "removed_lines")
 

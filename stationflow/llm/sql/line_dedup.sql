@@ -2,14 +2,22 @@ WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, (generate_subscripts(parts, 1) - 1)::INTEGER AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ),
-runs AS (
+filled AS (
     SELECT
-        doc_id, number AS opens, lead(number, 2) OVER page AS closes,
-        [content, lead(content) OVER page, lead(content, 2) OVER page] AS run
+        doc_id, number, content, lead(number) OVER page AS next_number, lead(content) OVER page AS next_content,
+        count(*) OVER (PARTITION BY doc_id) AS n_filled
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS content FROM lines)
     WHERE content <> ''
     WINDOW page AS (PARTITION BY doc_id ORDER BY number)
-    QUALIFY closes IS NOT NULL
+),
+runs AS (
+    SELECT doc_id, number AS opens, next_number AS closes, [content, next_content] AS run
+    FROM filled
+    WHERE next_number IS NOT NULL
+    UNION ALL
+    SELECT doc_id, number, number, [content]
+    FROM filled
+    WHERE length(content) >= 50 OR n_filled = 1
 ),
 repeated AS (
     SELECT DISTINCT doc_id, unnest(generate_series(opens, closes)) AS number, true AS goes

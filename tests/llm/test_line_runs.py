@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from corpus_pipeline import remove_repeated_lines
 from stationflow.llm.line_runs import delete_repeated_runs
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import assert_bystanders_kept, documents, odd_rows
+from tests.llm.corpora import assert_bystanders_kept, documents, odd_rows, prose
 
 
 def plain_deletion(rows: list[tuple], length: int) -> list[tuple]:
@@ -15,8 +16,10 @@ def plain_deletion(rows: list[tuple], length: int) -> list[tuple]:
         lines = (text or "").split("\n")
         filled = [(number, content) for number, line in enumerate(lines) if (content := line.strip(" \t\r"))]
         gone = set()
-        for start in range(len(filled) - length + 1):
-            numbers, run = zip(*filled[start : start + length])
+        stretches = [filled[start : start + length] for start in range(len(filled) - length + 1)] or [filled]
+        stretches += [[line] for line in filled if len(line[1]) >= 50]
+        for stretch in filter(None, stretches):
+            numbers, run = zip(*stretch)
             if first_end.setdefault(run, (place, numbers[-1])) < (place, numbers[0]):
                 gone.update(range(numbers[0], numbers[-1] + 1))
         kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
@@ -24,7 +27,7 @@ def plain_deletion(rows: list[tuple], length: int) -> list[tuple]:
     return [results[row] for row in rows]
 
 
-@pytest.mark.parametrize(("min_lines", "gram_lines"), [(3, 2), (6, 2), (1, 1)])
+@pytest.mark.parametrize(("min_lines", "gram_lines"), [(2, 1), (3, 2), (6, 2), (1, 1)])
 def test_winnowing_misses_no_run_and_invents_none(spark, min_lines, gram_lines):
     rng, lines = random.Random(0), ["a", "b", "c", "d", " a\r", "", " "]
     rows = [(doc, "\n".join(rng.choices(lines, k=rng.randrange(40)))) for doc in rng.sample(range(900), 60)]
@@ -35,9 +38,28 @@ def test_winnowing_misses_no_run_and_invents_none(spark, min_lines, gram_lines):
 
 
 def test_the_first_occurrence_and_short_repeats_stay(spark):
-    rows = [(2, "x\na\nb\n\nc\nd\ny"), (1, "a\nb\nc\nd"), (3, "a\nb\nz")]
+    rows = [(2, "x\na\nb\n\nc\nd\ny"), (1, "a\nb\nc\nd"), (3, "a\nb\nz"), (4, "a\nw")]
     kept = rows_of(delete_repeated_runs(documents(spark, rows)), "doc_id", "text")
-    assert kept == [(1, "a\nb\nc\nd"), (2, "x\ny"), (3, "a\nb\nz")]
+    assert kept == [(1, "a\nb\nc\nd"), (2, "x\ny"), (3, "z"), (4, "a\nw")]
+
+
+@pytest.mark.parametrize(
+    ("first", "later", "left"),
+    [
+        ("x\nHome\nContact", "y\nHome\n\nContact", "y"),
+        (f"a\n{prose(0, 60, 60)}\nb", f"c\n{prose(0, 60, 60)}\nd", "c\nd"),
+        (prose(0, 20, 20), prose(0, 20, 20), ""),
+        ("Hello.", "Hello.", ""),
+        (f"{'é' * 49}\na\n{'é' * 50}", f" {'é' * 49}\nb\n{'é' * 50}\r", f" {'é' * 49}\nb"),
+    ],
+    ids=["two-line footer", "one-line passage", "one-line copy", "short copy", "long from 50 characters"],
+)
+def test_repeats_of_one_or_two_lines_go(spark, first, later, left):
+    rows = [(1, first, len(first)), (2, later, len(later))]
+    docs = documents(spark, rows, "doc_id bigint, text string, n_chars bigint")
+    assert rows_of(delete_repeated_runs(docs), "doc_id", "text") == [(1, first), (2, left)]
+    staged = rows_of(remove_repeated_lines(spark, docs, ""), "doc_id", "text", "n_chars")
+    assert staged == ([rows[0], (2, left, len(left))] if left else [rows[0]])
 
 
 def test_an_empty_table_stays_empty(spark):
