@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import groupby, islice
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.columns import bind
+from stationflow.llm.arrays import mix
 from stationflow.llm.repeat_index import LAST_ID, SEGMENT, RepeatIndex, build_index
+from stationflow.llm.suffix_array import DIVERSE, maximal_repeats
 from stationflow.llm.tables import document_key, settle, spare_name, text_of, with_findings
 from stationflow.storage import temporary_folder
 
 # A group is told by how its occurrences lie to each other, and by where the first of them starts.
 _GROUP = ["arrangement", "first_start"]
-_FIRST_REACH, _REACH_GROWTH = 128, 16
+_FIRST_REACH, _REACH_GROWTH, _LAST_REACH = 128, 16, 1 << 15
+_PARTS = "branch long, repeat_id long, length long, n_occurrences long, may_grow boolean"
+_ROWS_PER_BATCH = 10_000
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 50, segments_per_array: int = 20_000) -> DataFrame:
@@ -54,19 +65,17 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, segments_per_array
 
 
 def repeat_groups(documents: DataFrame, min_bytes: int = 50, segments_per_array: int = 20_000) -> DataFrame:
-    """Maximal repeats of at least ``min_bytes``, within or across documents, each with all its occurrences.
+    """All maximal repeats of at least ``min_bytes``, within or across documents, each with all its occurrences.
 
     There is one row per occurrence: ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id`` and the byte
     ``start``. No group can be extended to either side without losing an occurrence, and every repeated
-    string of ``min_bytes`` lies in a group with exactly its own occurrences. Left out are only longer
-    repeats that are rarer than each of their segments. Null texts have no repeats, and repeated rows
-    are one document.
+    string of ``min_bytes`` lies in a group with exactly its own occurrences. Null texts have no repeats,
+    and repeated rows are one document. The rows of a periodic stretch grow with the square of its length.
     """
     with temporary_folder(documents.sparkSession, "repeats") as folder:
         index = build_index(documents, document_key(), min_bytes, segments_per_array, folder)
-        groups = _extended(_joined_across_segments(index, folder), documents, folder).distinct()
-        repeat_id = F.xxhash64(*_GROUP).alias("repeat_id")
-        return settle(groups.select(repeat_id, "length", "n_occurrences", "key.doc_id", "start"), "repeat-groups")
+        groups = _extended(_joined_across_segments(index, folder), documents, folder)
+        return settle(groups.select("repeat_id", "length", "n_occurrences", "key.doc_id", "start"), "repeat-groups")
 
 
 def _joined_across_segments(index: RepeatIndex, folder: str) -> DataFrame:
@@ -89,43 +98,74 @@ def _joined_across_segments(index: RepeatIndex, folder: str) -> DataFrame:
 
 
 def _extended(occurrences: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
-    """Widen each group as far as all its occurrences agree, which carries it through stretches that have more.
+    """The occurrences of all maximal repeats that begin with one of the groups.
 
-    What all contexts of a group share is what the smallest and the greatest share, so no group is gathered.
+    A maximal repeat begins with the group of its first window, so groups grow only to the right. Each pass
+    reads further, splits them wherever their occurrences differ, and goes on with the parts that still agree.
     """
     texts = documents.select(document_key().alias("key"), text_of().cast("binary").alias("data"))
-    growing, reach = settle(occurrences, "growing", folder), _FIRST_REACH
-    finished = growing.limit(0)
-    while not growing.isEmpty():
-        spots = growing.groupBy("key").agg(F.collect_list(F.struct(*_GROUP, "start", "length")).alias("spots"))
-        contexts = texts.join(spots, "key").select(F.inline(_contexts(F.col("data"), F.col("spots"), reach)))
-        gains = contexts.groupBy(_GROUP).agg(*(_shared_bytes(side).alias(side) for side in ("before", "after")))
-        moved = {name: F.col(name) - F.col("before") for name in ("start", "first_start")}
-        widened = growing.join(settle(gains, "gains", folder), _GROUP).withColumns(moved)
-        widened = settle(widened.withColumn("length", F.expr("before + length + after")), "growing", folder)
-        may_grow = F.greatest("before", "after") == reach
-        finished = finished.union(widened.where(~may_grow).select(finished.columns))
-        growing, reach = widened.where(may_grow).select(finished.columns), reach * _REACH_GROWTH
-    return finished
+    # Of the groups that begin at one place, the largest holds the others.
+    largest = F.max_by(F.struct(F.xxhash64(*_GROUP).alias("repeat_id"), "length"), "n_occurrences")
+    seeds = occurrences.groupBy("key", "start").agg(largest.alias("seed")).select("key", "start", "seed.*")
+    growing, reach, finished = settle(seeds, "seeds", folder), _FIRST_REACH, []
+    while not finished or not growing.isEmpty():
+        spots = growing.groupBy("key").agg(F.collect_list(F.struct("repeat_id", "start", "length")).alias("spots"))
+        contexts = texts.join(spots, "key").select("key", F.inline(_contexts(F.col("data"), F.col("spots"), reach)))
+        contexts = settle(contexts.distinct().withColumn("branch", F.xxhash64("repeat_id", "after")), "context", folder)
+        before = F.when(F.min("before") == F.max("before"), F.min("before")).otherwise(DIVERSE).alias("before")
+        branches = contexts.groupBy("repeat_id", "length", "after", "branch").agg(before, F.count("*").alias("copies"))
+        ordered = branches.repartition("repeat_id").sortWithinPartitions("repeat_id", "after")
+        parts = settle(ordered.mapInArrow(partial(_split, reach), _PARTS), "parts", folder)
+        found = settle(contexts.select("branch", "key", "start").join(parts, "branch"), "found", folder)
+        finished.append(found.where(~F.col("may_grow")))
+        growing, reach = found.where("may_grow"), min(reach * _REACH_GROWTH, _LAST_REACH)
+    return reduce(DataFrame.union, finished)
 
 
 def _contexts(data: Column, spots: Column, reach: int) -> Column:
-    """For each spot, its group and up to ``reach`` bytes ``before`` and ``after`` it, in hex digits leading away."""
+    """Each spot with the value of the byte ``before`` it and up to ``reach`` bytes ``after`` it."""
 
     def around(data: Column, spot: Column) -> Column:
-        available = F.least(spot["start"], F.lit(reach))
-        before = F.reverse(F.hex(F.substr(data, spot["start"] - available + 1, available)))
-        after = F.hex(F.substr(data, spot["start"] + spot["length"] + 1, F.lit(reach)))
-        return F.struct(*(spot[name].alias(name) for name in _GROUP), before.alias("before"), after.alias("after"))
+        byte = F.conv(F.hex(F.substr(data, spot["start"], F.lit(1))), 16, 10).cast("int")
+        after = F.substr(data, spot["start"] + spot["length"] + 1, F.lit(reach))
+        return spot.withField("before", F.when(spot["start"] > 0, byte).otherwise(DIVERSE)).withField("after", after)
 
     return bind(data, lambda data: F.transform(spots, lambda spot: around(data, spot)))
 
 
-def _shared_bytes(digits: str) -> Column:
-    """Aggregate: the number of whole bytes with which all these strings of hex digits begin."""
-    smallest, greatest = (F.split(extreme(digits), "") for extreme in (F.min, F.max))
-    first_difference = F.array_position(F.zip_with(smallest, greatest, lambda one, other: one.eqNullSafe(other)), False)
-    return F.floor(F.when(first_difference > 0, first_difference - 1).otherwise(F.length(F.min(digits))) / 2)
+def _split(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split the groups, whose branches come sorted. A branch stands for the occurrences with equal bytes ``after``."""
+    groups = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("repeat_id", "length"))
+    parts = (part for (_, length), branches in groups for part in _parts(branches, length, reach))
+    while rows := list(islice(parts, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _parts(branches: Iterator[dict], length: int, reach: int) -> Iterator[dict]:
+    """A row for each branch in each left-diverse interval of one group. Only the latest branch's bytes are kept."""
+    leaves, previous = [], b""
+    for row in branches:
+        leaves.append((row["branch"], row["copies"], row["before"], length + _shared_bytes(previous, row["after"])))
+        previous = row["after"]
+        # A branch with copies is entered twice, which makes it an interval by itself.
+        if row["copies"] > 1:
+            leaves.append((row["branch"], 0, row["before"], length + len(previous)))
+    ids, copies, before, shared = np.array(leaves, np.int64).T
+    for first, count, depth in maximal_repeats(np.append(shared[1:], 0), before, length):
+        members = slice(first, first + count)
+        repeat = {
+            "repeat_id": mix(ids[members][:1].view(np.uint64) + np.uint64(depth)).view(np.int64).item(),
+            "length": depth,
+            "n_occurrences": copies[members].sum().item(),
+            "may_grow": depth == length + reach,
+        }
+        yield from ({"branch": branch, **repeat} for branch in ids[members][copies[members] > 0].tolist())
+
+
+def _shared_bytes(one: bytes, other: bytes) -> int:
+    """The length of the common prefix."""
+    size = min(len(one), len(other))
+    return size - ((int.from_bytes(one[:size]) ^ int.from_bytes(other[:size])).bit_length() + 7) // 8
 
 
 def _with_run(spans: DataFrame, *keys: str) -> DataFrame:

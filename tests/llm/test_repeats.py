@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -112,6 +114,27 @@ def test_groups_are_maximal_complete_and_cover_every_repeated_window(spark):
     assert {(window, count) for window, count in windows.items() if count > 1} <= covered
 
 
+@pytest.mark.parametrize("segments_per_array", [20_000, 2])
+def test_no_maximal_repeat_of_a_family_is_left_out(spark, segments_per_array):
+    rows = [(doc, edited(prose(7, 120), doc, 3)) for doc in range(25)] + [(25, "ab" * 150)] * 2
+    texts, places, expected = {doc: text.encode() for doc, text in rows}, defaultdict(list), set()
+    for doc, data in texts.items():
+        for at in range(len(data) - 49):
+            places[data[at : at + 50]].append((doc, at))
+    for spots in places.values():
+        for (one, at), (other, start) in combinations(spots, 2):
+            if not at or not start or texts[one][at - 1] != texts[other][start - 1]:
+                expected.add(os.path.commonprefix([texts[one][at:], texts[other][start:]]))
+
+    groups = defaultdict(list)
+    for repeat, length, count, doc, start in rows_of(repeat_groups(documents(spark, rows), 50, segments_per_array)):
+        groups[repeat, texts[doc][start : start + length], count].append((doc, start))
+    assert len(groups) == len(expected) and {string for _, string, _ in groups} == expected
+    for (_, string, count), found in groups.items():
+        assert sorted(found) == [(doc, at) for doc, at in places[string[:50]] if texts[doc].startswith(string, at)]
+        assert count == len(found)
+
+
 @pytest.mark.parametrize("job", [remove_repeats, repeat_groups])
 def test_an_empty_table_stays_empty(spark, job):
     assert rows_of(job(documents(spark, []))) == []
