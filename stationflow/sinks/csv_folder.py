@@ -1,7 +1,8 @@
 """CSV landing folders: replace all rows, add rows, or replace single days.
 
 Every file has a header. Quotes are doubled, text is never trimmed, nested values become JSON,
-times are written in UTC, and null and empty text both become an empty cell.
+times are written in UTC, and null and empty text both become an empty cell. With ``compress``, the files
+are ``.csv.gz``: feed text repeats its keys and units in every cell, and so shrinks more than tenfold.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": ROWS_PER_FILE,
 }
+# Gzip needs no native library and any tool opens it. A low level keeps the write quick.
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
 def csv_snapshot_sink(rows: DataFrame, path: str) -> bool:
@@ -40,11 +43,14 @@ def csv_snapshot_sink(rows: DataFrame, path: str) -> bool:
     return True
 
 
-def csv_append_sink(rows: DataFrame, path: str) -> bool:
-    """Add ``rows`` to the folder as new files. Without rows, write nothing and return false."""
+def csv_append_sink(rows: DataFrame, path: str, compress: bool = True) -> bool:
+    """Add ``rows`` to the folder as new files. Without rows, write nothing and return false.
+
+    Such a folder only grows, so its files are compressed by default. It may hold plain ones as well.
+    """
     if not _has_cells(rows):
         return False
-    appending(_writer(rows)).csv(path)
+    appending(_writer(rows, compress)).csv(path)
     return True
 
 
@@ -57,12 +63,12 @@ def _has_cells(rows: DataFrame) -> bool:
     return bool(rows.columns) and not rows.isEmpty()
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
+def _writer(rows: DataFrame, compress: bool = False) -> DataFrameWriter:
     distinct = rows.toDF(*distinct_names(rows.columns))
     cells = distinct.select(*(_as_cell(field).alias(field.name) for field in distinct.schema))
     if cells.columns != rows.columns:
         cells = _in_case_sensitive_session(cells).toDF(*rows.columns)
-    return cells.write.options(**_WRITE_OPTIONS)
+    return cells.write.options(**_WRITE_OPTIONS, **(_GZIP_OPTIONS if compress else {}))
 
 
 def _in_case_sensitive_session(rows: DataFrame) -> DataFrame:

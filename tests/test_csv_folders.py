@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from stationflow.sinks.csv_folder import csv_append_sink, csv_daily_sink, csv_snapshot_sink
 from stationflow.sources.csv_folder import csv_dir_scan
 from tests.comparing import rows_of
-from tests.feeds import at, frame
+from tests.feeds import at, frame, quantity
 
 SCHEMA = "id int, text string, last string"
 TRICKY = ["00123", "12E34", "NULL", " a ", " ", 'a "b", c', '"', '""', "\\", '\\"', "#a", ""]
@@ -90,3 +91,17 @@ def test_a_failed_write_keeps_the_old_snapshot(spark, tmp_path):
     with pytest.raises(Exception, match="bad input"):
         csv_snapshot_sink(failing, folder)
     assert rows_of(csv_dir_scan(spark, folder, old.schema)) == [(1, "old", None)]
+
+
+def test_appended_files_are_compressed_and_read_back_beside_plain_ones(spark, tmp_path):
+    rows = [(place, text, str(quantity(place % 9))) for place, text in enumerate([*TRICKY, "\xe9\U0001f321"] * 60)]
+    written = frame(spark, rows, SCHEMA).coalesce(1)
+    csv_append_sink(written, str(tmp_path))
+    (packed,) = tmp_path.glob("*.csv.gz")
+    csv_append_sink(written, str(tmp_path), compress=False)
+    (plain,) = tmp_path.glob("*.csv")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert 5 * packed.stat().st_size < plain.stat().st_size
+    csv_append_sink(written.select("last", "id", "text"), str(tmp_path))
+    expected = [(place, text or None, last) for place, text, last in rows for _ in range(3)]
+    assert rows_of(csv_dir_scan(spark, str(tmp_path), written.schema)) == expected
