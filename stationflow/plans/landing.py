@@ -17,15 +17,19 @@ from stationflow.storage import work_folder
 
 @dataclass(frozen=True)
 class LandingArea:
-    """Below ``root``: a snapshot folder per dimension, a folder of observation days, and the rejects."""
+    """Below ``root``: a snapshot folder per dimension, a folder of observation days, and the rejects.
+
+    With ``compress``, ``write`` makes ``.csv.gz`` files. Plain and compressed files are read alike.
+    """
 
     spark: SparkSession
     root: str
+    compress: bool = False
 
     @classmethod
     def disposable(cls, spark: SparkSession) -> LandingArea:
-        """An empty landing area on shared storage that lasts until the application ends."""
-        return cls(spark, work_folder(spark, "landing"))
+        """An empty, compressed landing area on shared storage that lasts until the application ends."""
+        return cls(spark, work_folder(spark, "landing"), compress=True)
 
     @property
     def rejects(self) -> Warehouse:
@@ -40,9 +44,9 @@ class LandingArea:
         """Replace a snapshot, or the observation days named in ``file_day``. Without rows, nothing changes."""
         columns = entity.landing_schema.names
         if entity is OBSERVATION:
-            csv_daily_sink(rows.select(*columns, FILE_DAY), self.path(entity))
+            csv_daily_sink(rows.select(*columns, FILE_DAY), self.path(entity), compress=self.compress)
         else:
-            csv_snapshot_sink(rows.select(*columns), self.path(entity))
+            csv_snapshot_sink(rows.select(*columns), self.path(entity), self.compress)
 
     def scan(self, entity: Entity, days: Collection[str | None] | None = None) -> DataFrame | None:
         """An entity's landed rows, or those of some days, under their declared schema; ``None`` if none has landed."""

@@ -35,11 +35,11 @@ _WRITE_OPTIONS = {
 _GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
-def csv_snapshot_sink(rows: DataFrame, path: str) -> bool:
+def csv_snapshot_sink(rows: DataFrame, path: str, compress: bool = False) -> bool:
     """Replace the folder's content by ``rows``. Without rows, keep it and return false; a failed write keeps it too."""
     if not _has_cells(rows):
         return False
-    FolderSwap(Location(rows.sparkSession, path)).replace(lambda folder: _writer(rows).csv(folder.path))
+    FolderSwap(Location(rows.sparkSession, path)).replace(lambda folder: _writer(rows, compress).csv(folder.path))
     return True
 
 
@@ -54,16 +54,17 @@ def csv_append_sink(rows: DataFrame, path: str, compress: bool = True) -> bool:
     return True
 
 
-def csv_daily_sink(rows: DataFrame, path: str, partition: str = FILE_DAY) -> None:
+def csv_daily_sink(rows: DataFrame, path: str, partition: str = FILE_DAY, compress: bool = False) -> None:
     """Write one subfolder per value of ``partition``, replacing exactly the subfolders that get rows."""
-    _writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(partition).csv(path, mode="overwrite")
+    writer = _writer(rows, compress).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition).csv(path, mode="overwrite")
 
 
 def _has_cells(rows: DataFrame) -> bool:
     return bool(rows.columns) and not rows.isEmpty()
 
 
-def _writer(rows: DataFrame, compress: bool = False) -> DataFrameWriter:
+def _writer(rows: DataFrame, compress: bool) -> DataFrameWriter:
     distinct = rows.toDF(*distinct_names(rows.columns))
     cells = distinct.select(*(_as_cell(field).alias(field.name) for field in distinct.schema))
     if cells.columns != rows.columns:
