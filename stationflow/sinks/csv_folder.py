@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, MapType, StructField, StructType, Times
 from stationflow.functions.columns import as_column, distinct_names
 from stationflow.functions.times import format_timestamp
 from stationflow.schemas import FILE_DAY, STAMP
+from stationflow.session import small_scans
 from stationflow.sinks.swap import FolderSwap
 from stationflow.storage import Location, appending
 
@@ -57,7 +58,9 @@ def csv_append_sink(rows: DataFrame, path: str, compress: bool = True) -> bool:
 def csv_daily_sink(rows: DataFrame, path: str, partition: str = FILE_DAY, compress: bool = False) -> None:
     """Write one subfolder per value of ``partition``, replacing exactly the subfolders that get rows."""
     writer = _writer(rows, compress).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition).csv(path, mode="overwrite")
+    # Each task sorts its rows by subfolder, and too many of them would be spilled to disk first.
+    with small_scans(rows.sparkSession):
+        writer.partitionBy(partition).csv(path, mode="overwrite")
 
 
 def _has_cells(rows: DataFrame) -> bool:
