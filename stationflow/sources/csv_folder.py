@@ -25,8 +25,10 @@ log = logging.getLogger(__name__)
 
 Header = tuple[str, ...]
 
+PLAIN_OR_GZIPPED = "*.{csv,csv.gz}"
+
 _READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "timeZone": "UTC", "recursiveFileLookup": True}
-_DAY = rf"[0-9]{{8}}(?=_observations\.csv$)|(?<=/{FILE_DAY}=)[^/]+"
+_DAY = rf"[0-9]{{8}}(?=_observations\.csv(?:\.gz)?$)|(?<=/{FILE_DAY}=)[^/]+"
 # The name of a file that Spark wrote holds the id of that write, whose files all have one header.
 _WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
 

@@ -26,6 +26,7 @@ def drain_files(
     handle: Callable[[DataFrame], None],
     with_content: bool = False,
     files_per_batch: int | None = None,
+    names: str = FILE_OPTIONS["pathGlobFilter"],
 ) -> None:
     """Pass the files that are new or changed since the last start to ``handle``, which must be safe to repeat.
 
@@ -36,21 +37,21 @@ def drain_files(
     if not Location(spark, folder).exists():
         return
     notes, columns = Warehouse(spark, f"{checkpoint}/notes"), [*_VERSION, "content"] if with_content else _VERSION
-    first_start = not notes.exists(_HANDLED)
+    first_start, options = not notes.exists(_HANDLED), {**FILE_OPTIONS, "pathGlobFilter": names}
 
     def handle_and_note(files: DataFrame, _: int = 0) -> None:
         with cached(files):
             handle(files)
             notes.append(files.select(*_VERSION).hint("rebalance"), _HANDLED)
 
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**FILE_OPTIONS, ignoreMissingFiles=True)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options, ignoreMissingFiles=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     drain(reader.load(folder).select(*columns), checkpoint, handle_and_note)
     if first_start:
         return
 
-    present = spark.read.load(folder, "binaryFile", **FILE_OPTIONS)
+    present = spark.read.load(folder, "binaryFile", **options)
     with cached(_changed(present, notes.table(_HANDLED))) as changed:
         written = F.when(F.col("length") > 0, F.unix_micros("modificationTime"))
         count, since = changed.agg(F.count("*"), F.min(written)).first()

@@ -20,7 +20,7 @@ from stationflow.schemas import FILE_DAY, OBS_DATE, OBSERVATION, STAMP
 from stationflow.sinks.load_log import log_rows_read
 from stationflow.sinks.warehouse import Warehouse, clustered
 from stationflow.sources.archive import as_archive
-from stationflow.sources.csv_folder import day_of_file
+from stationflow.sources.csv_folder import PLAIN_OR_GZIPPED, day_of_file
 from stationflow.streaming.files import drain_files
 from stationflow.streaming.runner import computed_once, drain
 
@@ -50,7 +50,8 @@ def load_new_days(
             curated = curate_observation(landed, station_id_width=station_id_width, keep=[FILE_DAY])
             log_rows_read(warehouse, {OBSERVATION.name: _load_last_landings(curated, warehouse, days)})
 
-    drain_files(landing.spark, landing.path(OBSERVATION), checkpoint, load, files_per_batch=files_per_batch)
+    folder = landing.path(OBSERVATION)
+    drain_files(landing.spark, folder, checkpoint, load, files_per_batch=files_per_batch, names=PLAIN_OR_GZIPPED)
 
 
 def load_daily_files(

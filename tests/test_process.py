@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -123,3 +124,12 @@ def test_loaded_tables_are_profiled_and_their_states_logged(landing, warehouse):
     for _ in range(2):
         log_table_states(warehouse, 7)
     assert rows_of(warehouse.table(STATE_LOG)) == [(7, "observation", 3, 1, 2)]
+
+
+def test_gzipped_files_are_noticed_and_loaded_under_their_days(landing, warehouse, tmp_path):
+    land_file(landing, "observations/file_day=20250701/plain.csv", ["station"], ["x/A"])
+    for name, station in {"file_day=20250701/packed.csv.gz": "x/B", "20250702_observations.csv.gz": "x/C"}.items():
+        Path(landing.path(OBSERVATION), name).write_bytes(gzip.compress(csv_text([["station"], [station]]).encode()))
+    load_new_days(landing, warehouse, str(tmp_path / "checkpoint"))
+    loaded = rows_of(warehouse.table("observation"), "stationId", "file_day")
+    assert loaded == [("A", "20250701"), ("B", "20250701"), ("C", "20250702")]
