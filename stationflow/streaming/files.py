@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators.records import union_batches
-from stationflow.sinks.warehouse import Warehouse
+from stationflow.session import at_most
 from stationflow.sources.archive import FILE_OPTIONS
-from stationflow.storage import Location, cached
+from stationflow.storage import Location, appending, cached
 from stationflow.streaming.runner import drain
 
 _VERSION = ["path", "modificationTime", "length"]
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_HANDLED = "handled_file"
+_VERSION_SCHEMA = "path string, modificationTime timestamp, length long"
+_VERSIONS_PER_FILE = 100_000
+
+# Left to itself, Spark spends a task on each folder that it lists and on every 32 files that it reads,
+# however small, and each task sends back a report of some kilobytes.
+_LISTING_TASKS = 64
+_OPEN_COST_BYTES = 128 << 10
 
 
 def drain_files(
@@ -31,34 +37,59 @@ def drain_files(
     """Pass the files that are new or changed since the last start to ``handle``, which must be safe to repeat.
 
     They come as ``path, modificationTime, length`` and, if asked for, ``content``. Spark's file stream gives
-    each name only once. So the time and size of every handled file are noted with the checkpoint, and
-    those that differ by now follow in a last batch. A missing folder has no files.
+    each name only once, and lists every file several times per start. So the folder is listed once, the
+    versions not seen before are added to a journal kept with the checkpoint, and the stream reads that
+    journal. A missing folder has no files.
     """
     if not Location(spark, folder).exists():
         return
-    notes, columns = Warehouse(spark, f"{checkpoint}/notes"), [*_VERSION, "content"] if with_content else _VERSION
-    first_start, options = not notes.exists(_HANDLED), {**FILE_OPTIONS, "pathGlobFilter": names}
+    journal = Location(spark, f"{checkpoint}/arrivals")
+    journal.make_folder()
+    options = {**FILE_OPTIONS, "pathGlobFilter": names, "ignoreMissingFiles": True}
+    reader = spark.readStream.schema(_VERSION_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", 1)
 
-    def handle_and_note(files: DataFrame, _: int = 0) -> None:
-        with cached(files):
-            handle(files)
-            notes.append(files.select(*_VERSION).hint("rebalance"), _HANDLED)
+    with (
+        at_most(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", _LISTING_TASKS),
+        at_most(spark, "spark.sql.files.openCostInBytes", _OPEN_COST_BYTES),
+    ):
+        present = spark.read.load(folder, "binaryFile", **options)
+
+        def handle_batch(versions: DataFrame, _: int) -> None:
+            with cached(_with_content(versions, present) if with_content else versions) as files:
+                handle(files)
+
+        _note_arrivals(present, journal, files_per_batch or _VERSIONS_PER_FILE)
+        drain(reader.parquet(journal.path), checkpoint, handle_batch)
+
+
+def _note_arrivals(present: DataFrame, journal: Location, per_file: int) -> None:
+    """Add the versions that the journal lacks, in files that each cover a range of paths."""
+    spark, versions = journal.spark, present.select(*_VERSION)
+    if journal.visible_names():
+        versions = _changed(present, spark.read.schema(_VERSION_SCHEMA).parquet(journal.path))
+    with cached(versions):
+        if count := versions.count():
+            in_order = versions.repartitionByRange(math.ceil(count / per_file), "path").sortWithinPartitions("path")
+            appending(in_order.write).option("maxRecordsPerFile", per_file).parquet(journal.path)
+
+
+def _with_content(versions: DataFrame, present: DataFrame) -> DataFrame:
+    """The files of a batch as they are now. An emptied one has no content, and one that is gone is left out."""
+    filled = versions.where(F.col("length") > 0)
+    first, last, since = filled.agg(F.min("path"), F.max("path"), F.min(F.unix_micros("modificationTime"))).first()
+    # The filters spare opening older files and those of other batches.
+    recent = present.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(since).cast("long")))
+    in_range = recent.where(_as_path("_metadata.file_path").between(first, last))
+    # Of a semi-join only the paths can be broadcast, never the contents.
+    contents = in_range.select(*_VERSION, "content").join(filled.select("path"), "path", "left_semi")
+    return contents.unionByName(versions.where(F.col("length") == 0), allowMissingColumns=True)
 
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options, ignoreMissingFiles=True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    drain(reader.load(folder).select(*columns), checkpoint, handle_and_note)
-    if first_start:
-        return
 
-    present = spark.read.load(folder, "binaryFile", **options)
-    with cached(_changed(present, notes.table(_HANDLED))) as changed:
-        written = F.when(F.col("length") > 0, F.unix_micros("modificationTime"))
-        count, since = changed.agg(F.count("*"), F.min(written)).first()
-        if count:
-            # The filter spares opening older files.
-            recent = present.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(since).cast("long")))
-            handle_and_note(changed.join(recent.select(*columns), _VERSION, "left"))
+def _as_path(uri: str) -> Column:
+    """A listed file's address as the column ``path`` spells it."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), ":///", ":/")
 
 
 def _changed(present: DataFrame, handled: DataFrame) -> DataFrame:
@@ -67,10 +98,9 @@ def _changed(present: DataFrame, handled: DataFrame) -> DataFrame:
     Spark lists a file of no bytes but gives no row for it. A file that was emptied gets its last time and the length 0.
     """
     listed = present.sparkSession.createDataFrame(pa.table({"uri": pa.array(present.inputFiles(), pa.string())}))
-    as_path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), ":///", ":/")
     version = F.struct("modificationTime", "length")
     reports = union_batches(
-        listed.select(as_path.alias("path"), F.lit(True).alias("listed")),
+        listed.select(_as_path("uri").alias("path"), F.lit(True).alias("listed")),
         present.select("path", version.alias("current")),
         handled.select("path", version.alias("handled")),
     )

@@ -17,6 +17,7 @@ from stationflow.schemas import OBSERVATION, QUANTITIES, STATION
 from stationflow.specs import sql_for
 from stationflow.streaming import loads, monitors, queries
 from stationflow.streaming.episodes import DryWindTracker
+from stationflow.streaming.files import drain_files
 from stationflow.streaming.runner import keep_table_updated
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 from tests.feeds import at, landed_frame, landed_row
@@ -156,3 +157,39 @@ def test_daily_files_load_once_and_a_later_landing_replaces_its_day(spark, landi
     land("20250702", "2025-07-03", 2, 3)
     assert start() == [1, 1, 4]
     assert files("20250701") == first_day
+
+
+def test_many_small_files_are_read_in_few_tasks(spark, tmp_path):
+    session, tasks = spark.newSession(), []
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    for site in range(100):
+        (tmp_path / f"sites/{site}").mkdir(parents=True)
+        (tmp_path / f"sites/{site}/rows.csv").write_text("station")
+
+    def handle(files):
+        tasks.extend(rows_of(files.where("content is not null").select(F.spark_partition_id())))
+
+    drain_files(session, str(tmp_path / "sites"), str(tmp_path / "checkpoint"), handle, with_content=True)
+    assert len(tasks) == 100 and len(set(tasks)) <= 5
+
+
+def test_rewritten_files_come_in_bounded_batches_and_a_failed_batch_comes_again(spark, tmp_path):
+    folder, names, batches = tmp_path / "sites", ["a b", "a!b", "a%20b", "a+b", "\xe9"], []
+    folder.mkdir()
+
+    def start(handle):
+        drain_files(spark, str(folder), str(tmp_path / "checkpoint"), handle, with_content=True, files_per_batch=2)
+
+    def fail(_):
+        raise RuntimeError("power cut")
+
+    for version in ("first", "and second"):
+        for name in names:
+            (folder / f"{name}.csv").write_text(f"{version} {name}", encoding="utf-8")
+        with pytest.raises(Exception, match="power cut"):
+            start(fail)
+        batches.clear()
+        start(lambda files: batches.append(rows_of(files.select(F.col("content").cast("string")))))
+        assert sorted(text for batch in batches for (text,) in batch) == [f"{version} {name}" for name in names]
+        assert max(map(len, batches)) == 2
