@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationflow.functions.times import micros, time_slot
@@ -59,30 +59,23 @@ def find_stuck_runs(
     another, go on to be joined up per station.
     """
     value, in_slot = F.col("tempInDegC"), in_slot_order()
-    marked = series.withColumn("slot", time_slot("observationTime", slot)).withColumns(
-        {"before": F.lag(value).over(in_slot), "after": F.lead(value).over(in_slot)}
-    )
-    numbered = marked.withColumn("piece", F.count_if(value != F.col("before")).over(in_slot))
-    pieces = numbered.groupBy("stationId", "slot", "piece", value).agg(
-        F.min("observationTime").alias("run_start"),
-        F.max("observationTime").alias("run_end"),
-        F.count("*").alias("points"),
-        F.bool_or(F.col("before").isNull()).alias("opens_slot"),
-        F.bool_or(F.col("after").isNull()).alias("ends_slot"),
+    points = series.withColumn("slot", time_slot("observationTime", slot)).withColumns(
+        {
+            **dict.fromkeys(("run_start", "run_end"), F.col("observationTime")),
+            "points": F.lit(1),
+            "opens_slot": F.lag(value).over(in_slot).isNull(),
+            "ends_slot": F.lead(value).over(in_slot).isNull(),
+        }
     )
+    pieces = _join_stretches(points, in_slot, value.eqNullSafe(F.lag(value).over(in_slot)))
     lasts = F.unix_micros("run_end") - F.unix_micros("run_start") >= micros(min_length)
     is_stuck = (F.col("points") >= min_points) & lasts
 
     station = Window.partitionBy("stationId").orderBy("run_start")
     continues = F.col("opens_slot") & value.eqNullSafe(F.lag(value).over(station))
-    joined = (
-        pieces.where(is_stuck | F.col("opens_slot") | F.col("ends_slot"))
-        .withColumn("starts", ~continues)
-        .withColumn("run", F.count_if("starts").over(station))
-        .groupBy("stationId", "run", value)
-        .agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), F.sum("points").alias("points"))
-    )
-    return joined.where(is_stuck).select("stationId", "run_start", "run_end", "points", value)
+    runs = _join_stretches(pieces.where(is_stuck | F.col("opens_slot") | F.col("ends_slot")), station, continues)
+    # Adding zero turns -0.0 into 0.0, so that a run of both has one reading whichever comes last.
+    return runs.where(is_stuck).select("stationId", "run_start", "run_end", "points", (value + 0).alias("tempInDegC"))
 
 
 def find_spikes(
@@ -112,3 +105,26 @@ def find_county_outliers(
         F.col("median").alias("county_median"),
         F.col("size").alias("peers"),
     )
+
+
+def _join_stretches(stretches: DataFrame, order: WindowSpec, continues: Column) -> DataFrame:
+    """Join each stretch that ``continues`` to the one before it, adding up their ``points``.
+
+    Most stretches stay alone, so a grouping would hold nearly every row in a hash table. Instead, the
+    last stretch of each chain takes over the start of the first as the sorted rows pass by.
+    """
+    running, so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.col("points_so_far")
+
+    def of_first(value: Column) -> Column:
+        return F.last(F.when(~F.col("continues"), value), ignorenulls=True).over(running)
+
+    marked = stretches.withColumns({"continues": continues, "points_so_far": F.sum("points").over(running)})
+    joined = marked.withColumns(
+        {
+            "run_start": of_first(F.col("run_start")),
+            "opens_slot": of_first(F.col("opens_slot")),
+            "points": so_far - of_first(so_far - F.col("points")),
+            "goes_on": F.lead("continues", 1, False).over(order),
+        }
+    )
+    return joined.where(~F.col("goes_on")).select(*stretches.columns)

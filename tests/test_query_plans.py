@@ -10,6 +10,7 @@ from stationflow.dataset import FeedExport
 from stationflow.operators.joins import join_lookup
 from stationflow.operators.keys import distinct_station_ids
 from stationflow.operators.records import unpack_responses
+from stationflow.quality.sensors import find_stuck_runs
 from stationflow.schemas import OBSERVATION
 from stationflow.sources.feeds import StoredFeed
 from stationflow.sources.lookups import station_listing
@@ -116,3 +117,16 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     joined = join_lookup(facts, facts.groupBy("key").count(), "key", "left")
     assert len(joined.collect()) == 150_000
     assert "skew=true" in plan_text(joined)
+
+
+def test_stuck_runs_are_found_by_two_sorts_and_no_grouping(spark):
+    series = spark.range(60).selectExpr(
+        "concat('A', id div 60) stationId",
+        "timestamp_seconds(600 * id) observationTime",
+        "case when id < 4 or id > 31 then double(id) when id < 9 then 0D else double('-0.0') end tempInDegC",
+    )
+    runs = find_stuck_runs(series)
+    steps = [step.nodeName() for step in steps_of(runs)]
+    assert steps.count("Sort") == 2 and not any("Aggregate" in step for step in steps)
+    found = runs.selectExpr("unix_seconds(run_start)", "unix_seconds(run_end)", "points", "string(tempInDegC)")
+    assert rows_of(found) == [(4 * 600, 31 * 600, 28, "0.0")]
