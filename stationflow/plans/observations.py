@@ -18,6 +18,7 @@ from stationflow.operators.curate import OBSERVATION_KEY, has_key
 from stationflow.operators.limits import time_range_filter
 from stationflow.operators.series import per_report
 from stationflow.schemas import ELEVATION, FILE_DAY, OBS_DATE, OBSERVATION, QUANTITIES, STAMP, WEATHER
+from stationflow.session import small_scans
 from stationflow.sinks.warehouse import Check, Warehouse, clustered
 from stationflow.storage import cached, materialize, temporary_folder
 
@@ -101,7 +102,9 @@ def compact_observations(warehouse: Warehouse) -> None:
     collapsed = with_obs_date(reports.agg(F.min(STAMP).alias(STAMP), copies.alias("copies")))
     partition_by, *others = origin or [OBS_DATE]
     rows = collapsed.select(*CURATED_COLUMNS, "copies", *others, partition_by)
-    warehouse.overwrite(clustered(rows, partition_by), TABLE, partition_by)
+    # A task collapses its own repeats before the shuffle, and for that holds every distinct row that it reads.
+    with small_scans(warehouse.spark):
+        warehouse.overwrite(clustered(rows, partition_by), TABLE, partition_by)
 
 
 def read_time_range(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stationflow.session import SCAN_BYTES
 from stationflow.sinks.swap import FolderSwap
 from stationflow.storage import Location, appending, work_folder
 
@@ -28,6 +29,8 @@ Check = Callable[[], None]
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _LAYOUT = "_layout.json"
 _CATALOG_COMMENT = "Registered by stationflow"
+# A row group is the least that one task can read, so it must fit in a small scan.
+_ROW_GROUP_BYTES = SCAN_BYTES // 2
 
 
 class MissingTable(LookupError):
@@ -55,7 +58,8 @@ class _Layout:
         return folder.spark.read.schema(self.schema).parquet(folder.path).select(*self.schema.names)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
     def fit_by_position(self, rows: DataFrame) -> DataFrame:
         if len(rows.columns) != len(self.schema):

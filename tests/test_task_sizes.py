@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
+import pyarrow.parquet as pq
 import pytest
 
+from stationflow.plans.observations import TABLE, compact_observations, load_observations
 from stationflow.session import at_most
 from stationflow.sinks.csv_folder import csv_daily_sink
+from stationflow.sinks.warehouse import Warehouse
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -32,6 +37,19 @@ def reports(session):
     )
 
 
+def most_tasks(session, action) -> int:
+    """The number of tasks in the widest stage that an action runs."""
+    context, group = session.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
 @pytest.mark.parametrize(("before", "within"), [("1g", "2048"), ("3KB", "2048"), ("2049b", "2048"), ("1k", "1k")])
 def test_a_setting_is_only_lowered_and_then_restored(session, before, within):
     session.conf.set(SPLIT, before)
@@ -45,3 +63,17 @@ def test_daily_files_are_sorted_in_small_parts(session, tmp_path):
     csv_daily_sink(session.read.parquet(str(tmp_path / "rows")), str(tmp_path / "days"))
     rows_per_task = [len(file.read_text().splitlines()) - 1 for file in tmp_path.glob("days/*/*.csv")]
     assert rows_per_task == [1_000] * 8
+
+
+def test_a_table_is_compacted_in_small_parts_into_one_file_a_day(session, tmp_path):
+    warehouse = Warehouse(session, str(tmp_path))
+    load_observations(reports(session), warehouse)
+    assert most_tasks(session, lambda: compact_observations(warehouse)) >= 8
+    assert warehouse.table(TABLE).count() == 8_000 and len(warehouse.table(TABLE).inputFiles()) == 1
+
+
+def test_a_large_table_file_can_be_split_among_tasks(spark, tmp_path):
+    rows = spark.range(400_000, numPartitions=1).selectExpr(*(f"xxhash64(id, {seed}) x{seed}" for seed in range(4)))
+    Warehouse(spark, str(tmp_path)).overwrite(rows, "noise")
+    (file,) = tmp_path.glob("noise/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 1
