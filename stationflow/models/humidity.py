@@ -12,6 +12,7 @@ from stationflow.models.features import clamp, is_possible_temperature
 from stationflow.models.linear import fit_linear
 from stationflow.operators.joins import join_lookup
 from stationflow.operators.series import per_report
+from stationflow.session import small_scans
 from stationflow.storage import materialize
 
 _CREDIBLE_DEVIATIONS = 3.0
@@ -27,7 +28,9 @@ def impute_humidity(observations: DataFrame, train_before: Moment) -> DataFrame:
     """
     temperature, humidity = F.col("tempInDegC"), F.col("actual_humidity")
     readings = F.max(temperature).alias("tempInDegC"), F.max("relHumidityInPct").alias("actual_humidity")
-    reports = materialize(per_report(observations, *readings).where(temperature.isNotNull()), "reports")
+    # A task collapses its own repeats before the shuffle, and for that holds every distinct report that it reads.
+    with small_scans(observations.sparkSession):
+        reports = materialize(per_report(observations, *readings).where(temperature.isNotNull()), "reports")
 
     is_training = humidity.isNotNull() & (F.col("observationTime") < instant(train_before))
     is_sound = is_training & humidity.between(0, 100) & is_possible_temperature(temperature)

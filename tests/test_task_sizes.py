@@ -7,6 +7,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
+from stationflow.models.humidity import impute_humidity
 from stationflow.plans.observations import TABLE, compact_observations, load_observations
 from stationflow.session import at_most
 from stationflow.sinks.csv_folder import csv_daily_sink
@@ -77,3 +78,10 @@ def test_a_large_table_file_can_be_split_among_tasks(spark, tmp_path):
     Warehouse(spark, str(tmp_path)).overwrite(rows, "noise")
     (file,) = tmp_path.glob("noise/*.parquet")
     assert pq.ParquetFile(file).num_row_groups > 1
+
+
+def test_the_reports_to_impute_are_collapsed_in_small_parts(session, tmp_path):
+    reports(session).write.parquet(str(tmp_path / "rows"))
+    observations, imputed = session.read.parquet(str(tmp_path / "rows")), []
+    assert most_tasks(session, lambda: imputed.append(impute_humidity(observations, "1970-01-01T01:00:00Z"))) >= 8
+    assert imputed[0].where("predicted_humidity between 0 and 100").count() == 8_000 - 3_600
