@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,20 +32,21 @@ def log_table_states(warehouse: Warehouse, stage: int) -> None:
 
 
 def profile_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
-    """Per table and column: the table's rows, the column's non-null values and how many of them are distinct."""
+    """Per table and column: the table's rows, the column's non-null values and how many of them are distinct.
 
-    def profile(name: str) -> DataFrame:
+    Each column is read and counted by itself. For several distinct counts at once, Spark would repeat every row
+    per column and hold each value in a key as wide as the table, which large tables would spill to disk.
+    """
+
+    def profiles(name: str) -> Iterator[DataFrame]:
         table = warehouse.table(name)
-        columns = [
-            F.struct(
+        for column in table.columns:
+            yield table.agg(
                 F.lit(name).alias("table_name"),
                 F.lit(column).alias("column_name"),
                 F.count("*").alias("row_count"),
                 F.count(column).alias("filled_count"),
                 F.count_distinct(column).alias("distinct_count"),
             )
-            for column in table.columns
-        ]
-        return table.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
 
-    return union_batches(*map(profile, names))
+    return union_batches(*(profile for name in names for profile in profiles(name)))

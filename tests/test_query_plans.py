@@ -11,6 +11,7 @@ from stationflow.operators.joins import join_lookup
 from stationflow.operators.keys import distinct_station_ids
 from stationflow.operators.records import unpack_responses
 from stationflow.quality.sensors import find_stuck_runs
+from stationflow.quality.warehouse import profile_tables
 from stationflow.schemas import OBSERVATION
 from stationflow.sources.feeds import StoredFeed
 from stationflow.sources.lookups import station_listing
@@ -130,3 +131,21 @@ def test_stuck_runs_are_found_by_two_sorts_and_no_grouping(spark):
     assert steps.count("Sort") == 2 and not any("Aggregate" in step for step in steps)
     found = runs.selectExpr("unix_seconds(run_start)", "unix_seconds(run_end)", "points", "string(tempInDegC)")
     assert rows_of(found) == [(4 * 600, 31 * 600, 28, "0.0")]
+
+
+def test_tables_are_profiled_one_column_at_a_time(spark, warehouse):
+    nan = float("nan")
+    rows = [("A", 0.0, None), ("A", -0.0, None), ("a", nan, None), ("", nan, None), (None, None, None)]
+    readings = spark.createDataFrame(2 * rows, "station string, reading double, flag string")
+    warehouse.overwrite(readings, "readings")
+    warehouse.overwrite(readings.select("station").limit(0), "vacant")
+    profile = profile_tables(warehouse, ["readings", "vacant"])
+    steps = steps_of(profile)
+    assert rows_of(profile) == [
+        ("readings", "flag", 10, 0, 0),
+        ("readings", "reading", 10, 8, 2),
+        ("readings", "station", 10, 8, 3),
+        ("vacant", "station", 0, 0, 0),
+    ]
+    assert "Expand" not in [step.nodeName() for step in steps]
+    assert [step.output().size() for step in steps if step.nodeName().startswith("Scan")] == [1] * 4
