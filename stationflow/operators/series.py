rolling_day_temperature: shuffle bare points by station period

Symptom: The rolling day wrote 777.5 MB of shuffle and read 887.3 MB for 0.06 GB of observations.
Evidence: Most half hours hold one point, so their totals took two shuffles of about 4 million rows each, and points, echoes and totals then crossed a last one as 13.5 million wide rows (497.5 MB).
Fix: Bare points are shuffled by station and 32-day period, and echoes and totals are made within the task. Crowded periods are still spread by half hour; their keys, at most eight per task, are broadcast.
Effect: at 1 GB of input CPU 1340 -> 1297 s, shuffle 8.27 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 6825 -> 6670 s, shuffle 50.33 -> 16.34 GB, spill 3.71 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 1040 -> 470 MB; with hot keys, at 1 GB of input CPU 1375 -> 1372 s, shuffle 8.26 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -3,6 +3,7 @@
 A single fast feed may send a third of all rows. Repeats are therefore collapsed before any shuffle,
 and windows are partitioned by station and a short time slot. A slot holds one point per distinct time
 and tells other slots only its outermost points or its totals, so the clock bounds every window.
+Trailing statistics keep a longer period of a station in one task, once they have counted that it is small.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ SLOT = timedelta(minutes=30)
 
 # How the totals of several stretches of a series combine.
 _MERGES = {"count": F.sum, "min": F.min, "max": F.max, "sum": F.sum}
+# A period is so many windows long. Its last window is repeated in the next period, which adds about 3 % of the points.
+_WINDOWS_PER_PERIOD = 32
+_PERIOD_KEY = ["stationId", "period"]
 
 
 def per_report(observations: DataFrame, *aggregates: Column) -> DataFrame:
@@ -81,40 +85,85 @@ def with_trailing_statistics(series: DataFrame, column: str, length: timedelta,
     window is the end of one slot, some whole slots and the start of the point's own. So each point is
     echoed into the slot one ``length`` later, and each slot gets one row with the totals of the whole
     slots between. Two running aggregates then give the answer in linear time. ``slot`` must divide ``length``.
+
+    Where slots hold a point or two, that almost triples the rows. So a station's bare points are shuffled by
+    long periods, and the further rows are made within the task. Only crowded periods are spread by slot.
     """
     slots, rest = divmod(length, slot)
     if rest:
         raise ValueError(f"A window of {length} is no whole number of slots of {slot}.")
-    value, echo = F.col(column), F.col("echo")
-    points = series.withColumns(
-        {
-            "slot": time_slot("observationTime", slot),
-            "phase": F.pmod(F.unix_micros("observationTime"), micros(slot)),
-            "count": F.lit(1),
-            **dict.fromkeys(("min", "max", "sum"), value),
-        }
-    )
-    between = Window.partitionBy("stationId").orderBy("slot").rangeBetween(min(1 - slots, -1), -1)
-    totals = points.groupBy("stationId", "slot").agg(*(merge(name).alias(name) for name, merge in _MERGES.items()))
-    middles = totals.withColumns({name: merge(name).over(between) for name, merge in _MERGES.items()})
-    middles = middles.where(F.lit(slots > 1)).withColumns({"echo": F.lit(1), "phase": F.lit(micros(slot))})
-    doubled = points.withColumn("echo", F.explode(F.lit([0, 1]))).withColumn("slot", F.col("slot") + slots * echo)
-
-    running = Window.partitionBy("stationId", "slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own_slot, phase = time_slot("observationTime", slot), F.pmod(F.unix_micros("observationTime"), micros(slot))
+    period_slots = slots * _WINDOWS_PER_PERIOD
+    own_period, echo_period = F.floor(own_slot / period_slots), F.floor((own_slot + slots) / period_slots)
+    single = {"count": F.lit(1), **dict.fromkeys(("min", "max", "sum"), F.col(column))}
+    own, ends_slot, is_echo = F.col("own"), F.col("ends_slot"), F.col("echo")
+
+    in_slot = Window.partitionBy(*_PERIOD_KEY, "slot")
+    running = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Going backwards a point precedes the echo of the same phase, which is exactly one length old.
     backwards, forwards = running.orderBy(F.desc("phase"), "echo"), running.orderBy("phase")
-    earlier = (merge(F.when(echo == 1, F.col(name))).over(backwards).alias(name) for name, merge in _MERGES.items())
-    halves = (
-        doubled.unionByName(middles, allowMissingColumns=True)
-        .withColumn("earlier", F.struct(*earlier))
-        .where(echo == 0)
-        .withColumn("own", F.struct(*(merge(name).over(forwards).alias(name) for name, merge in _MERGES.items())))
-    )
-    count = F.col("own.count") + F.zeroifnull("earlier.count")
-    trailing = F.struct(
-        count.alias("count"),
-        F.least("own.min", "earlier.min").alias("min"),
-        F.greatest("own.max", "earlier.max").alias("max"),
-        ((F.col("own.sum") + F.zeroifnull("earlier.sum")) / count).alias("mean"),
-    )
-    return halves.select(*series.columns, trailing.alias("trailing"))
+    between = Window.partitionBy(*_PERIOD_KEY).orderBy("slot").rangeBetween(min(1 - slots, -1), -1)
+
+    def with_own(points: DataFrame) -> DataFrame:
+        is_last = F.lead("phase").over(in_slot.orderBy("phase")).isNull()
+        placed = points.withColumns({"slot": own_slot, "phase": phase})
+        return placed.withColumns({"own": _totals(single, forwards), "ends_slot": is_last})
+
+    def with_middle(points: DataFrame) -> DataFrame:
+        return points.withColumn("middle", _totals(own, between, ends_slot & F.lit(slots > 1)))
+
+    def unfolded(points: DataFrame, *rows: Column) -> DataFrame:
+        return points.select(*series.columns, "period", F.inline(F.array(*rows))).where(is_echo.isNotNull())
+
+    def summed_up(rows: DataFrame) -> DataFrame:
+        earlier = _totals({name: F.col(name) for name in _MERGES}, backwards, is_echo)
+        halves = rows.withColumn("earlier", earlier).where(~is_echo & own_period.eqNullSafe(F.col("period")))
+        count = F.col("count") + F.zeroifnull("earlier.count")
+        trailing = F.struct(
+            count.alias("count"),
+            F.least("min", "earlier.min").alias("min"),
+            F.greatest("max", "earlier.max").alias("max"),
+            ((F.col("sum") + F.zeroifnull("earlier.sum")) / count).alias("mean"),
+        )
+        return halves.select(*series.columns, trailing.alias("trailing"))
+
+    point = _slot_row(F.col("slot"), F.col("phase"), own, echo=False)
+    echo = _slot_row(F.col("slot") + slots, F.col("phase"), single, echo=True)
+    middle = _slot_row(F.col("slot"), F.lit(micros(slot)), F.col("middle"), echo=True)
+
+    periods = series.withColumn("period", F.explode_outer(F.sequence(own_period, echo_period)))
+    ordinary, crowded = map(with_own, _ordinary_and_crowded(periods, period_slots))
+    in_place = unfolded(with_middle(ordinary), point, echo, F.when(ends_slot, middle))
+    spread = unfolded(crowded, point, echo).unionByName(unfolded(with_middle(crowded.where(ends_slot)), middle))
+    return summed_up(in_place).unionByName(summed_up(spread))
+
+
+def _ordinary_and_crowded(points: DataFrame, period_slots: int) -> tuple[DataFrame, DataFrame]:
+    """The points of ordinary periods, each period in one partition, and the points of the crowded ones.
+
+    A crowded period has more points than slots, and over an eighth of a task's even share. So however large
+    the input is, the keys that are broadcast number at most eight per task.
+    """
+    # Rows multiply after this shuffle, so Spark must not merge its partitions by their size. Whole periods
+    # also spread less evenly than slots do, for which twice the usual number leaves room.
+    tasks = 2 * int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = F.col("period_points")
+    # The join would leave out null keys anyway. Saying so here lets it share one count with the total.
+    keyed = points.where(F.col("stationId").isNotNull() & F.col("period").isNotNull())
+    sizes = keyed.groupBy(*_PERIOD_KEY).agg(F.count("*").alias("period_points"))
+    share = sizes.agg(F.sum(size)).scalar() / tasks
+    marked = points.join(F.broadcast(sizes.where((size > period_slots) & (size > share / 8))), _PERIOD_KEY, "left")
+    ordinary, crowded = (marked.where(wanted).select(*points.columns) for wanted in (size.isNull(), size.isNotNull()))
+    return ordinary.repartition(tasks, *_PERIOD_KEY), crowded
+
+
+def _totals(figures: Column | Mapping[str, Column], window: WindowSpec, only: Column | bool = True) -> Column:
+    """Count, min, max and sum, merged from the ``figures`` of the window's rows for which ``only`` holds."""
+    merged = (merge(F.when(F.lit(only), figures[name])).over(window).alias(name) for name, merge in _MERGES.items())
+    return F.struct(*merged)
+
+
+def _slot_row(slot: Column, phase: Column, figures: Column | Mapping[str, Column], echo: bool) -> Column:
+    """A row at ``phase`` microseconds into a slot. An echo's figures count for the slot's points before that phase."""
+    place = [slot.alias("slot"), phase.alias("phase"), F.lit(echo).alias("echo")]
+    return F.struct(*place, *(figures[name].alias(name) for name in _MERGES))

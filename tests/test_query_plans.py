@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow.analytics.stations import rolling_day
 from stationflow.cli import ready_made_queries
 from stationflow.dataset import FeedExport
 from stationflow.operators.joins import join_lookup
@@ -57,6 +58,16 @@ def steps_of(frame) -> list:
     return steps
 
 
+def shuffled_rows(frame) -> int:
+    """Run a query and count the rows that its shuffles wrote."""
+    frame.collect()
+    steps = [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    for step in steps:
+        steps += (step.children().apply(at) for at in range(step.children().size()))
+        steps += [step.plan()] if step.nodeName().endswith("QueryStage") else []
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in steps if step.nodeName() == "Exchange")
+
+
 @pytest.fixture
 def plan_of(spark, exports):
     return lambda name: plan_text(ready_made_queries()[name](spark, str(exports["sample"])))
@@ -100,6 +111,16 @@ def test_the_rolling_day_parses_and_collapses_its_series_once(spark, exports):
     assert "ReusedExchange" in plan_text(rolled)
 
 
+@pytest.mark.parametrize("stations", [1, 100])
+def test_the_rolling_day_shuffles_hourly_points_once_however_long_their_history(spark, stations):
+    series = spark.range(20_000).selectExpr(
+        f"concat('A', id % {stations}) stationId",
+        f"timestamp_seconds(3600 * (id div {stations})) observationTime",
+        "id % 7 * 3D tempInDegC",
+    )
+    assert 20_000 <= shuffled_rows(rolling_day(series)) < 22_000
+
+
 @pytest.mark.parametrize(
     "name", ["newest_observations_per_station", "station_balanced_sample", "office_hottest_stations"]
 )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import bisect
 import random
 import statistics
 from collections import Counter
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from stationflow.schemas import TEMPERATURE
 from stationflow.sources.archive import archive_rows
 from stationflow.specs import sql_for
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.feeds import frame
+from tests.feeds import at, frame
 
 
 @pytest.mark.parametrize("slot", [timedelta(minutes=50), timedelta(hours=7), timedelta(days=400)], ids=str)
@@ -46,6 +48,37 @@ def test_the_slots_of_the_rolling_day(spark, exports, slot):
     assert_matches_sql(rolling_day(series, slot), sql_for(analytics.rolling_day_temperature), exports["awkward"])
 
 
+def test_the_rolling_day_runs_on_across_ordinary_and_crowded_periods(spark):
+    rng, day = random.Random(1), 86_400
+    months = range(-40 * day, 40 * day, 7_200)
+    # One period ends and the next begins at second 0, so one burst crowds the earlier and one the later.
+    times = {"steady": months, "before": {*months, *range(-day, 0, 8)}, "after": {*months, *range(0, day, 8)}}
+    expected = []
+    for station, seconds in times.items():
+        seconds, values = sorted(seconds), np.array([rng.uniform(-9, 30) for _ in seconds])
+        for end, second in enumerate(seconds):
+            window = values[bisect.bisect(seconds, second - day) : end + 1]
+            expected.append((station, second, values[end], len(window), window.min(), window.max(), window.mean()))
+    points = frame(spark, [row[:3] for row in expected], "stationId string, observationTime bigint, tempInDegC double")
+    rolled = rolling_day(points.withColumn("observationTime", F.timestamp_seconds("observationTime")))
+    assert_same_rows(rows_of(rolled.withColumn("observationTime", F.unix_seconds("observationTime"))), expected)
+
+
+def test_the_rolling_day_keeps_null_stations_null_readings_and_repeats(spark):
+    noon, later = at("2025-07-01 12:00"), at("2025-07-01 15:00")
+    expected = [
+        (None, noon, 1.0, 1, 1.0, 1.0, 1.0),
+        (None, later, 3.0, 2, 1.0, 3.0, 2.0),
+        ("", noon, None, 1, None, None, None),
+        ("A", noon, 5.0, 1, 5.0, 5.0, 5.0),
+        ("A", noon, 5.0, 2, 5.0, 5.0, 5.0),
+    ]
+    schema = "stationId string, observationTime timestamp, tempInDegC double"
+    assert rows_of(rolling_day(frame(spark, [row[:3] for row in expected], schema))) == expected
+    assert rows_of(rolling_day(frame(spark, [("A", None, 5.0)], schema)), "stationId") == [("A",)]
+    assert rows_of(rolling_day(frame(spark, [], schema))) == []
+
+
 @pytest.mark.parametrize("job", [rolling_day, find_spikes])
 def test_one_dense_day_is_spread_over_many_tasks(spark, job):
     session = spark.newSession()
