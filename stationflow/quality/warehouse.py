@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, TimestampType
 
+from stationflow.functions.columns import as_column
 from stationflow.operators.records import union_batches
 from stationflow.schemas import ENTITIES, OBSERVATION, TEMPERATURE, Entity
 from stationflow.sinks.warehouse import Warehouse
@@ -34,19 +37,50 @@ def log_table_states(warehouse: Warehouse, stage: int) -> None:
 def profile_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """Per table and column: the table's rows, the column's non-null values and how many of them are distinct.
 
-    Each column is read and counted by itself. For several distinct counts at once, Spark would repeat every row
-    per column and hold each value in a key as wide as the table, which large tables would spill to disk.
+    Cells are counted as pairs of a column's number and a value, in one aggregation per type. For all types at once,
+    Spark would hold each value in a key with a place for every type, which large tables would spill to disk.
     """
-
-    def profiles(name: str) -> Iterator[DataFrame]:
+    columns, cells_by_type = [], defaultdict(list)
+    for name in names:
         table = warehouse.table(name)
-        for column in table.columns:
-            yield table.agg(
-                F.lit(name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count(column).alias("filled_count"),
-                F.count_distinct(column).alias("distinct_count"),
-            )
-
-    return union_batches(*(profile for name in names for profile in profiles(name)))
+        for scanned in _read_together(table):
+            numbers = F.lit([len(columns) + table.columns.index(column) for column in scanned])
+            values = table.select(F.posexplode(F.array(*map(as_column, scanned))).alias("pos", "value"))
+            cells = values.select(numbers[F.col("pos")].alias("number"), "value")
+            cells_by_type[table.schema[scanned[0]].dataType].append(cells)
+        columns += [(name, field) for field in table.schema]
+
+    def profile(number: int, name: str, column: str) -> Column:
+        own = F.col("number") == number
+        filled = own & F.col("value").isNotNull()
+        return F.struct(
+            F.lit(number).alias("number"),
+            F.lit(name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            _total("count", own).alias("row_count"),
+            _total("count", filled).alias("filled_count"),
+            F.count_if(filled).alias("distinct_count"),
+        )
+
+    def profiles(kind: DataType) -> DataFrame:
+        counted = union_batches(*cells_by_type[kind]).groupBy("number", "value").count()
+        rows = [profile(at, name, field.name) for at, (name, field) in enumerate(columns) if field.dataType == kind]
+        return counted.agg(F.array(rows).alias("profiles")).select(F.inline("profiles"))
+
+    return union_batches(*map(profiles, cells_by_type)).coalesce(1).sortWithinPartitions("number").drop("number")
+
+
+def _read_together(table: DataFrame) -> list[list[str]]:
+    """The columns of each scan: numbers or times of one type, or else a single column.
+
+    Texts such as ids and names may be long and all distinct, so no task holds those of two columns.
+    """
+    scans = defaultdict(list)
+    for field in table.schema:
+        is_short = isinstance(field.dataType, (NumericType, TimestampType))
+        scans[field.dataType if is_short else field.name].append(field.name)
+    return list(scans.values())
+
+
+def _total(column: str, condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col(column))))

@@ -170,3 +170,23 @@ def test_tables_are_profiled_one_column_at_a_time(spark, warehouse):
     ]
     assert "Expand" not in [step.nodeName() for step in steps]
     assert [step.output().size() for step in steps if step.nodeName().startswith("Scan")] == [1] * 4
+
+
+def test_a_profile_reads_numbers_and_times_in_one_scan_each_and_aggregates_once_per_type(spark, warehouse):
+    nan, schema = float("nan"), "low double, seen timestamp, value double, number bigint, landed timestamp"
+    rows = [(0.0, RUN, 0.0, 2**62, RUN), (-0.0, None, nan, 2**62 + 1, RUN), (None, None, nan, None, RUN.replace(day=1))]
+    warehouse.overwrite(frame(spark, 2 * rows, schema), "readings")
+    warehouse.overwrite(frame(spark, [], "low double, high double"), "vacant")
+    profile = profile_tables(warehouse, ["vacant", "readings"])
+    steps = steps_of(profile)
+    assert profile.collect() == [
+        ("vacant", "low", 0, 0, 0),
+        ("vacant", "high", 0, 0, 0),
+        ("readings", "low", 6, 4, 1),
+        ("readings", "seen", 6, 2, 1),
+        ("readings", "value", 6, 6, 2),
+        ("readings", "number", 6, 4, 2),
+        ("readings", "landed", 6, 6, 2),
+    ]
+    assert sorted(step.output().size() for step in steps if step.nodeName().startswith("Scan parquet")) == [1, 2, 2, 2]
+    assert [step.nodeName() for step in steps].count("Exchange") == 2 * len({"double", "timestamp", "bigint"})
