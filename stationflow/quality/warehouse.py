@@ -18,20 +18,36 @@ STATE_LOG = "table_state_log"
 
 
 def log_table_states(warehouse: Warehouse, stage: int) -> None:
-    """Note the rows, distinct ids and temperatures of the four tables in ``table_state_log``, under ``stage``."""
+    """Note the rows, distinct ids and temperatures of the four tables in ``table_state_log``, under ``stage``.
 
-    def state(entity: Entity) -> DataFrame:
+    The tables are read back together and counted in one aggregation, in which a number tells them apart.
+    """
+    entities = [entity for entity in ENTITIES if warehouse.exists(entity.name)]
+    if not entities:
+        return
+
+    def stored(entity: Entity) -> DataFrame:
         identifier, temperature = ("stationId", TEMPERATURE.column) if entity is OBSERVATION else ("id", F.lit(None))
-        return warehouse.table(entity.name).agg(
+        return warehouse.table(entity.name).select(
+            F.lit(entities.index(entity)).alias("number"),
+            F.col(identifier).cast("string").alias("id"),
+            F.isnotnull(temperature).alias("has_temperature"),
+        )
+
+    def state(entity: Entity) -> Column:
+        own = F.col("number") == entities.index(entity)
+        return F.struct(
             F.lit(stage).alias("stage"),
             F.lit(entity.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(identifier).alias("distinct_ids"),
-            F.count(temperature).alias("temp_readings"),
+            _total("rows", own).alias("row_count"),
+            F.count_if(own & F.col("id").isNotNull()).alias("distinct_ids"),
+            _total("temperatures", own).alias("temp_readings"),
         )
 
-    if states := [state(entity) for entity in ENTITIES if warehouse.exists(entity.name)]:
-        warehouse.replace_partitions(union_batches(*states), STATE_LOG, "stage")
+    by_id = union_batches(*map(stored, entities)).groupBy("number", "id")
+    counted = by_id.agg(F.count("*").alias("rows"), F.count_if("has_temperature").alias("temperatures"))
+    states = counted.agg(F.array(*map(state, entities)).alias("states")).select(F.inline("states"))
+    warehouse.replace_partitions(states, STATE_LOG, "stage")
 
 
 def profile_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:

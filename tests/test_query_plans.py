@@ -12,7 +12,7 @@ from stationflow.operators.joins import join_lookup
 from stationflow.operators.keys import distinct_station_ids
 from stationflow.operators.records import unpack_responses
 from stationflow.quality.sensors import find_stuck_runs
-from stationflow.quality.warehouse import profile_tables
+from stationflow.quality.warehouse import log_table_states, profile_tables
 from stationflow.schemas import OBSERVATION
 from stationflow.sources.feeds import StoredFeed
 from stationflow.sources.lookups import station_listing
@@ -190,3 +190,24 @@ def test_a_profile_reads_numbers_and_times_in_one_scan_each_and_aggregates_once_
     ]
     assert sorted(step.output().size() for step in steps if step.nodeName().startswith("Scan parquet")) == [1, 2, 2, 2]
     assert [step.nodeName() for step in steps].count("Exchange") == 2 * len({"double", "timestamp", "bigint"})
+
+
+def test_the_states_of_all_tables_come_from_one_aggregation(spark, warehouse, monkeypatch):
+    logged = []
+    monkeypatch.setattr(warehouse, "replace_partitions", lambda rows, *_: logged.append(rows))
+    log_table_states(warehouse, 1)
+    reports = [("A", 1.0), ("A", 1.0), ("a", None), (None, 2.0)]
+    warehouse.overwrite(frame(spark, reports, "stationId string, tempInDegC double"), "observation")
+    warehouse.overwrite(frame(spark, [("A",), ("A",), ("",), (None,)], "id string"), "station")
+    warehouse.overwrite(frame(spark, [], "id string"), "county")
+    warehouse.overwrite(spark.range(3), "office")
+    log_table_states(warehouse, 2)
+    (states,) = logged
+    steps = [step.nodeName() for step in steps_of(states)]
+    assert rows_of(states) == [
+        (2, "county", 0, 0, 0),
+        (2, "observation", 4, 2, 3),
+        (2, "office", 3, 3, 0),
+        (2, "station", 4, 2, 0),
+    ]
+    assert steps.count("Exchange") == 2
